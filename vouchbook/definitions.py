@@ -2,7 +2,8 @@
 
 Each ``.sql`` file lies beside the plan it describes and spells the business rules out literally,
 with the default rules and run date and no regard for speed. A ``-- uses:`` line names the other
-files whose results it reads.
+files whose results it reads. ``${name}`` stands for a whole statement, so that a file can apply
+it to tables of its own making.
 """
 
 from __future__ import annotations
@@ -15,7 +16,8 @@ from pathlib import Path
 def definition(name: str) -> str:
     """One self-contained statement over the source tables that gives the named result."""
     steps = ",\n".join(f"{step} AS (\n{_texts()[step]})" for step in _steps(name))
-    return f"WITH {steps}\nSELECT * FROM {name}"
+    statement = f"WITH {steps}\nSELECT * FROM {name}"
+    return re.sub(r"\$\{(\w+)\}", lambda nested: definition(nested[1]), statement)
 
 
 @cache

@@ -69,9 +69,14 @@ def dates_through(first: date, last: date) -> list[date]:
     return [first + timedelta(days=offset) for offset in range((last - first).days + 1)]
 
 
+def run_stamp(as_of: date) -> str:
+    """The run date as eight digits, for use in names."""
+    return as_of.isoformat().replace("-", "")
+
+
 def midnight(day: date) -> Column:
     """The zone-less time at which a day starts."""
-    return F.expr(f"TIMESTAMP_NTZ '{day.year:04}-{day.month:02}-{day.day:02} 00:00:00'")
+    return F.expr(f"TIMESTAMP_NTZ '{day.isoformat()} 00:00:00'")
 
 
 def day_of(time: Column) -> Column:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import operator
+import re
 import string
 from collections.abc import Iterable, Mapping
 from functools import reduce
@@ -39,6 +40,11 @@ def contains_any(text: Column, keywords: Iterable[str]) -> Column:
     return text.isNotNull() & found
 
 
+def without_words(text: Column, words: Iterable[str]) -> Column:
+    """The text with every occurrence of the words deleted."""
+    return F.regexp_replace(text, "|".join(map(re.escape, words)), "")
+
+
 def phone_digits(phone: Column) -> Column:
     """A phone number reduced to its ASCII digits; null for placeholders such as ``000``."""
     return F.when(phone.rlike("[1-9]"), F.regexp_replace(phone, "[^0-9]+", ""))

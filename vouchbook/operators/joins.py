@@ -1,8 +1,9 @@
-"""Equi-joins in which a hot key does not end up in a single task."""
+"""Combining tables, without letting a hot key end up in a single task."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -32,5 +33,10 @@ def lookup(
     return rows.join(table.withColumnsRenamed(theirs), condition, how).drop(*theirs.values())
 
 
+def stack(*parts: DataFrame) -> DataFrame:
+    """All rows of all parts, matched by column name; a column that a part lacks is null."""
+    return reduce(lambda rows, more: rows.unionByName(more, allowMissingColumns=True), parts)
+
+
 def _copy_of(key: str) -> Column:
     return F.expr(f"CASE WHEN `{key}` IS NOT NULL THEN `{key}` END")

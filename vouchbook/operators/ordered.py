@@ -111,8 +111,6 @@ class OrderedGroups:
         The block borders come from a sample. The rows are checkpointed at once, so that every
         later step, and every retry of one, sees the same borders.
         """
-        if not keys:
-            rows, keys = rows.withColumn(_ONLY_GROUP, F.lit(0)), [_ONLY_GROUP]
         blocked = rows.repartitionByRange(*keys, *order).withColumn(_BLOCK, F.spark_partition_id())
         return cls(checkpoint(blocked), keys, order)
 
@@ -146,7 +144,7 @@ class OrderedGroups:
 
     def rows(self) -> DataFrame:
         """The rows with the added columns, in no particular order."""
-        return self.blocked.drop(_BLOCK, _ONLY_GROUP)
+        return self.blocked.drop(_BLOCK)
 
     def _carries(self, values: dict[str, Running]) -> DataFrame:
         """The outside values for each block of the groups that span several blocks."""
@@ -167,6 +165,33 @@ class OrderedGroups:
         return carries.where("_blocks > 1").drop("_blocks")
 
 
+def number_rows(rows: DataFrame, order: Sequence[Column | str], name: str) -> DataFrame:
+    """Sort a whole table and put a gapless number, from 1, in front of each row.
+
+    Each task numbers its own range and adds the sizes of the ranges before it. Ties in ``order``
+    are broken by all other columns. The result stays in order, ready to be written.
+    """
+    ranges = rows.repartitionByRange(*order).sortWithinPartitions(*order, *rows.columns)
+    placed = checkpoint(
+        ranges.withColumns(
+            {
+                _ONLY_GROUP: F.lit(0),
+                _BLOCK: F.spark_partition_id(),
+                "_id": F.monotonically_increasing_id(),
+            }
+        )
+    )
+    so_far = F.sum("size").over(Window.partitionBy(_ONLY_GROUP).orderBy(_BLOCK))
+    # One row per partition, so the broadcast is bounded.
+    shifts = (
+        placed.groupBy(_ONLY_GROUP, _BLOCK)
+        .agg(F.count("*").alias("size"), F.max("_id").alias("last_id"))
+        .select(_BLOCK, (so_far - F.col("last_id")).alias("_shift"))
+    )
+    number = (F.col("_id") + F.col("_shift")).alias(name)
+    return placed.join(F.broadcast(shifts), _BLOCK).select(number, *rows.columns)
+
+
 def _add(inside: Column, outside: Column) -> Column:
     return inside + F.coalesce(outside, F.lit(0))
 

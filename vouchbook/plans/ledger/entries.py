@@ -59,6 +59,11 @@ def live_rewards(rewards: DataFrame, *required: str) -> DataFrame:
     return rewards.where(is_live() & all_present(*required))
 
 
+def referrals(rewards: DataFrame, rules: Rules) -> DataFrame:
+    """The live raw acquisitions that name both a referrer and an invitee."""
+    return live_rewards(rewards, "openid", "invitee_openid").where(is_acquisition(rules))
+
+
 def new_customer_bookings(rewards: DataFrame, rules: Rules, *required: str) -> DataFrame:
     """The live, dated raw entries that book an order of a new customer."""
     dated = live_rewards(rewards, "create_time", *required)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from vouchbook.operators.joins import lookup
 from vouchbook.operators.ordered import OrderedGroups, group_sum, running_count
 from vouchbook.plans.ledger.entries import decode_entries, live_rewards
-from vouchbook.plans.ledger.lookups import expand_copies, with_copies
+from vouchbook.plans.ledger.lookups import expand_copies, multiplying_keys, with_copies
 from vouchbook.plans.ledger.reconciliation import has_keyword, is_plain_adjustment, ordinary_entries
 from vouchbook.rules import DEFAULT_RULES, Rules
 from vouchbook.sources.tables import Tables
@@ -17,7 +17,7 @@ from vouchbook.sources.tables import Tables
 def flag_abnormal_rows(tables: Tables, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Every enriched row of an ordinary order, with ``is_abnormal`` 1 if it is dropped."""
     entries = decode_entries(tables.rewards, rules).where("order_id IS NOT NULL")
-    rows = with_copies(ordinary_entries(entries, tables), tables)
+    rows = with_copies(ordinary_entries(entries, tables), multiplying_keys(tables))
     several = rows.groupBy("order_id").agg(F.sum("copies").alias("size")).where("size > 1")
     flagged = lookup(rows, several, "order_id").select(
         "reward_id",

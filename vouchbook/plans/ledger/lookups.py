@@ -16,7 +16,7 @@ from collections.abc import Collection, Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vouchbook.operators.joins import lookup
+from vouchbook.operators.joins import lookup, stack
 from vouchbook.sources.tables import Tables
 
 ENRICHED_COLUMNS = (
@@ -44,6 +44,14 @@ ENRICHED_COLUMNS = (
     "reward_id",
 )
 
+ROLE_KEYS = {
+    "invitee": "invitee_id",
+    "cost": "reward_city_id",
+    "referrer": "referrer_id",
+    "signup": "referrer_id",
+    "manager": "manager_id",
+}
+
 
 def enrich(entries: DataFrame, tables: Tables) -> DataFrame:
     """Add names, phones, the sign-up and both cities, one row per combination of matches."""
@@ -53,11 +61,26 @@ def enrich(entries: DataFrame, tables: Tables) -> DataFrame:
     return join_roles(entries, roles)
 
 
-def with_copies(entries: DataFrame, tables: Tables) -> DataFrame:
-    """Add ``copies``, the number of rows that ``enrich`` gives each entry."""
-    roles = counted_roles(entries, tables)
-    copies = " * ".join(f"coalesce({role}_copies, 1)" for role in roles)
-    return join_roles(entries, roles).select(*entries.columns, F.expr(f"{copies} AS copies"))
+def multiplying_keys(tables: Tables) -> DataFrame:
+    """The lookup keys that multiply an entry's rows: ``role``, ``key`` as text, and ``factor``."""
+    return stack(
+        *(
+            rows.groupBy(F.col(rows.columns[0]).cast("string").alias("key"))
+            .agg(F.lit(role).alias("role"), F.count("*").alias("factor"))
+            .where("key IS NOT NULL AND factor > 1")
+            for role, rows in _role_tables(tables).items()
+        )
+    )
+
+
+def with_copies(entries: DataFrame, multiplying: DataFrame) -> DataFrame:
+    """Add ``copies``, each entry's number of enriched rows, given the ``multiplying_keys``."""
+    rows = entries.withColumn("copies", F.expr("1L"))
+    for role, key in ROLE_KEYS.items():
+        factors = multiplying.where(f"role = '{role}'").select("key", "factor")
+        rows = lookup(rows.withColumn("key", F.expr(f"string({key})")), factors, "key")
+        rows = rows.selectExpr(*entries.columns, "copies * coalesce(factor, 1) AS copies")
+    return rows
 
 
 def expand_copies(rows: DataFrame) -> DataFrame:

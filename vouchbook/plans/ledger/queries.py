@@ -7,8 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from vouchbook.plans.ledger.entries import decode_entries
 from vouchbook.plans.ledger.evidence import flag_abnormal_rows, rank_override_entries
 from vouchbook.plans.ledger.lookups import ENRICHED_COLUMNS, enrich, expand_copies
+from vouchbook.plans.ledger.orders import order_lifecycles
 from vouchbook.plans.ledger.reconciliation import counted_detail, scoped_detail
-from vouchbook.sources.tables import Tables
+from vouchbook.sources.tables import Tables, read_table
 
 _IN_SCOPE_COLUMNS = (
     "reward_id",
@@ -49,3 +50,8 @@ def override_order_ranking(spark: SparkSession, source: str) -> DataFrame:
     """The entries of each hand-settled order, newest first, and listed orders without any."""
     tables = Tables.from_parquet(spark, source)
     return rank_override_entries(tables.rewards, tables.override_orders)
+
+
+def order_lifecycle(spark: SparkSession, source: str) -> DataFrame:
+    """Each order's way from booking through adjustments to reversal, in one row."""
+    return order_lifecycles(read_table(spark, source, "rewards"))

@@ -61,7 +61,6 @@ def reconcile(
     columns: Sequence[str] = DETAIL_COLUMNS,
     rules: Rules = DEFAULT_RULES,
     shrink: Shrink | None = None,
-    within: Sequence[str] = (),
 ) -> DataFrame:
     """Reconcile decoded entries into the given columns of the detail, plus ``copies``.
 
@@ -72,40 +71,52 @@ def reconcile(
         entries: All decoded entries of the orders to reconcile. Never filter them by date or
             city beforehand: a new entry can remove an old one.
         shrink: A step that merges rows, typically ``merge_rows``. It runs before referrers and
-            managers are looked up, which leaves those joins few rows and no hot keys. It must
-            keep the columns that it does not know.
-        within: Columns that tell apart several versions of the ledger, which are then
-            reconciled side by side.
+            managers are looked up, which leaves those joins few rows. It must keep the columns
+            that it does not know.
+    """
+    candidates = pick_candidates(entries, tables, columns, rules)
+    return apply_lookups(candidates, counted_roles(entries, tables, columns), columns, shrink)
+
+
+def pick_candidates(
+    entries: DataFrame,
+    tables: Tables,
+    columns: Sequence[str],
+    rules: Rules,
+    within: Sequence[str] = (),
+) -> DataFrame:
+    """The entries that stay unless a lookup removes them, each with its ``ground``.
+
+    ``within`` names columns that tell apart versions of the ledger to reconcile side by side.
     """
     entries = entries.where("order_id IS NOT NULL")
     carried = _unique(*(name for name in columns if name in entries.columns), *LOOKUP_KEYS)
     orders = summarise_orders(entries, tables, [*within, "order_id"], carried, rules)
-    latest = orders.where("is_override OR (entries = 1 AND NOT is_plain_adjustment)").selectExpr(
+    latest = orders.where("is_override OR (order_entries = 1 AND NOT is_plain_adjustment)").selectExpr(
         *carried, "if(is_override, 'settled', 'lone') AS ground"
     )
-    candidates = latest.unionByName(standing_adjustments(entries, tables, carried, rules))
-    return apply_lookups(candidates, counted_roles(entries, tables, columns), columns, shrink)
+    return latest.unionByName(standing_adjustments(entries, tables, carried, rules))
 
 
 def summarise_orders(
     entries: DataFrame, tables: Tables, keys: Sequence[str], carried: Sequence[str], rules: Rules
 ) -> DataFrame:
-    """Per order, the columns of its latest entry, its number of ``entries`` and ``is_override``.
+    """Per order, the columns of its latest entry, its ``order_entries`` and ``is_override``.
 
     The latest entry has the highest time, with nulls lowest, and then the highest id.
     """
     fields = [name for name in _unique("ordered_at", "reward_id", *carried) if name not in keys]
     latest = F.max(F.struct(*fields, is_plain_adjustment(rules).alias("is_plain_adjustment")))
-    orders = entries.groupBy(*keys).agg(F.count("*").alias("entries"), latest.alias("latest"))
-    return flag_overrides(orders.selectExpr(*keys, "entries", "latest.*"), tables)
+    orders = entries.groupBy(*keys).agg(F.count("*").alias("order_entries"), latest.alias("latest"))
+    return orders.join(listed_overrides(tables), "order_id", "left").selectExpr(
+        *keys, "order_entries", "latest.*", "is_override IS NOT NULL AS is_override"
+    )
 
 
-def flag_overrides(orders: DataFrame, tables: Tables) -> DataFrame:
-    """Add ``is_override`` to rows that are already aggregated by order."""
-    listed = tables.override_orders.distinct().selectExpr(
-        "order_num AS order_id", "true AS is_override"
-    )
-    return orders.join(listed, "order_id", "left").fillna({"is_override": False})
+def listed_overrides(tables: Tables) -> DataFrame:
+    """Each hand-settled order once, as ``order_id``, with ``is_override`` true."""
+    listed = tables.override_orders.distinct()
+    return listed.selectExpr("order_num AS order_id", "true AS is_override")
 
 
 def ordinary_entries(entries: DataFrame, tables: Tables) -> DataFrame:
@@ -130,8 +141,10 @@ def apply_lookups(
     """Join candidates to ``counted_roles`` and work out how many ``copies`` of each row stay."""
     early = {role: roles[role] for role in ("invitee", "cost")}
     late = {role: table for role, table in roles.items() if role not in early}
-    needed = _unique(*columns, "referrer_id", "manager_id", "ground")
-    rows = _weigh(candidates.withColumn("copies", F.expr("1L")), early, needed)
+    pending = {name for table in late.values() for name in table.columns}
+    known = [name for name in columns if name not in pending]
+    rows = candidates.withColumn("copies", F.expr("1L"))
+    rows = _weigh(rows, early, [*known, "referrer_id", "manager_id", "ground"])
     return _weigh(rows if shrink is None else shrink(rows), late, columns)
 
 
@@ -165,9 +178,8 @@ def _weigh(rows: DataFrame, roles: Mapping[str, DataFrame], columns: Sequence[st
         WHEN 'lone' THEN int({is_single})
         WHEN 'adjustment' THEN {repeats}
     END"""
-    joined = join_roles(rows, roles)
-    kept = [name for name in columns if name in joined.columns]
-    return joined.selectExpr(*kept, f"copies * {factor} AS copies").where("copies > 0")
+    weighed = join_roles(rows, roles).selectExpr(*columns, f"copies * {factor} AS copies")
+    return weighed.where("copies > 0")
 
 
 def _unique(*names: str) -> list[str]:

@@ -9,10 +9,9 @@ import itertools
 import tempfile
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
-from vouchbook.storage.files import OwnFolder
+from vouchbook.storage.files import OwnFolder, write_counted
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -64,16 +63,11 @@ class Scratch:
     def __exit__(self, *failure: object) -> None:
         self._folder.remove()
 
-    def stage(self, rows: DataFrame, replaces: Staged | None = None, **counted: Column) -> Staged:
-        """Write rows and read them back, counting ``rows`` and the rows meeting each condition."""
+    def stage(self, rows: DataFrame, replaces: Staged | None = None, **counts: str) -> Staged:
+        """Write rows and read them back. ``rows`` and the given SQL aggregates are counted too."""
         name = f"step-{next(self._numbers)}"
-        counts = Observation()
-        rows.observe(
-            counts,
-            F.count("*").alias("rows"),
-            *(F.count_if(condition).alias(label) for label, condition in counted.items()),
-        ).write.parquet(self._folder.path(name))
+        counted = write_counted(rows, self._folder.path(name), **counts)
         if replaces is not None:
             self._folder.remove(replaces.name)
         stored = self._spark.read.schema(rows.schema).parquet(self._folder.path(name))
-        return Staged(stored, counts.get, name)
+        return Staged(stored, counted, name)

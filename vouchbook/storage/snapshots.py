@@ -6,11 +6,11 @@ import re
 from collections.abc import Mapping
 from datetime import date
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StructField, StructType
 
-from vouchbook.storage.files import Folder
+from vouchbook.storage.files import Folder, write_counted
 from vouchbook.storage.versions import VersionedFolder
 
 
@@ -27,17 +27,11 @@ class Snapshots:
 
     def publish(self, as_of: date, reports: Mapping[str, DataFrame]) -> dict[str, int]:
         """Write the reports, each in its own row order, and return their row counts."""
-        folder = self.folder(as_of)
-        replaced, part = folder.latest(), folder.new_part()
         row_counts = {}
-        for name, report in reports.items():
-            written = Observation()
-            dated = report.select(F.lit(as_of).alias("as_of"), "*")
-            dated.observe(written, F.count("*").alias("rows")).write.parquet(
-                folder.path(f"{part}/{name}")
-            )
-            row_counts[name] = written.get["rows"]
-        folder.commit(replaced, [part], row_counts=row_counts)
+        with self.folder(as_of).replacing(reports=list(reports)) as path:
+            for name, report in reports.items():
+                dated = report.select(F.lit(as_of).alias("as_of"), "*")
+                row_counts[name] = write_counted(dated, f"{path}/{name}")["rows"]
         return row_counts
 
     def folder(self, as_of: date) -> VersionedFolder:
@@ -61,6 +55,6 @@ class Snapshots:
     def _location(self, as_of: date, report: str) -> str | None:
         folder = self.folder(as_of)
         version = folder.latest()
-        if version is None or report not in version.notes["row_counts"]:
+        if version is None or report not in version.notes["reports"]:
             return None
         return folder.path(f"{version.parts[0]}/{report}")

@@ -16,7 +16,8 @@ from __future__ import annotations
 import bisect
 import json
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import asdict, dataclass
 from typing import Any
 
@@ -48,6 +49,17 @@ class VersionedFolder(Folder):
         self.create_text(_commit_file(version.number), json.dumps(asdict(version)))
         return version
 
+    @contextmanager
+    def replacing(self, **notes: Any) -> Iterator[str]:
+        """Give a new path to write to, which replaces the output if the block ends normally."""
+        replaced, part = self.latest(), self.new_part()
+        yield self.path(part)
+        self.commit(replaced, [part], **notes)
+
+    def location(self) -> str:
+        """The path that the last successful ``replacing`` block wrote to."""
+        return self.path(self.current().parts[0])
+
     def latest(self) -> Version | None:
         """The current version, or None before the first commit."""
         # Commits are numbered without gaps, so a search finds the last without listing them all.
@@ -79,11 +91,9 @@ class VersionedFolder(Folder):
 
 def publish(rows: DataFrame, root: str, partition_by: Sequence[str] = ()) -> str:
     """Replace the table in ``root`` by these rows, and return the folder of its Parquet files."""
-    folder = VersionedFolder(rows.sparkSession, root)
-    replaced, part = folder.latest(), folder.new_part()
-    rows.write.partitionBy(*partition_by).parquet(folder.path(part))
-    folder.commit(replaced, [part], schema=rows.schema.jsonValue())
-    return folder.path(part)
+    with VersionedFolder(rows.sparkSession, root).replacing(schema=rows.schema.jsonValue()) as path:
+        rows.write.partitionBy(*partition_by).parquet(path)
+    return path
 
 
 def read_published(spark: SparkSession, root: str) -> DataFrame:
