@@ -79,6 +79,11 @@ def midnight(day: date) -> Column:
     return F.expr(f"TIMESTAMP_NTZ '{day.isoformat()} 00:00:00'")
 
 
+def interval(span: timedelta) -> Column:
+    """A length of time, to compare with the difference of two times."""
+    return F.expr(f"INTERVAL '{span.total_seconds():f}' SECOND")
+
+
 def day_of(time: Column) -> Column:
     """The calendar day of a time."""
     return time.cast("date")

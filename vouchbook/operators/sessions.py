@@ -12,7 +12,7 @@ from datetime import date, timedelta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from vouchbook.functions.periods import midnight, seconds_between
+from vouchbook.functions.periods import interval, midnight, seconds_between
 from vouchbook.operators.joins import lookup
 
 
@@ -36,7 +36,7 @@ def join_stretches(stretches: DataFrame, key: str, gap: timedelta, *aggregates:
     in_order = Window.partitionBy(key).orderBy("started_at", "ended_at")
     busy_until = F.max("ended_at").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     return (
-        stretches.withColumn("after_pause", F.col("started_at") - busy_until > F.lit(gap))
+        stretches.withColumn("after_pause", F.col("started_at") - busy_until > interval(gap))
         .withColumn("session", F.count_if("after_pause").over(in_order))
         .groupBy(key, "session")
         .agg(

@@ -81,13 +81,13 @@ def manager_kpis(detail: DataFrame, as_of: date, rules: Rules = DEFAULT_RULES) -
     return with_net_active(figures).select("city", "manager_name", *KPI_COLUMNS)
 
 
-def city_summary(kpis: DataFrame) -> DataFrame:
+def city_summary(kpis: DataFrame, within: Sequence[str] = ()) -> DataFrame:
     """The city report. It adds up managers, so a person under two managers counts twice."""
     totals = [F.sum(name).alias(name) for name in KPI_COLUMNS]
     return (
-        kpis.groupBy("city")
+        kpis.groupBy(*within, "city")
         .agg(F.count("*").alias("manager_count"), *totals)
-        .orderBy(F.desc("mtd_acquired"), "city")
+        .orderBy(*within, F.desc("mtd_acquired"), "city")
     )
 
 

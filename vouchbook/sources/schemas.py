@@ -19,7 +19,8 @@ class SchemaMismatch(ValueError):
     """A source lacks a declared column or holds it with another type."""
 
 
-def _schema(**columns: DataType) -> StructType:
+def schema_of(**columns: DataType) -> StructType:
+    """A schema of nullable columns with the given names and types."""
     return StructType([StructField(name, kind) for name, kind in columns.items()])
 
 
@@ -42,23 +43,23 @@ ENTRY_FIELDS: dict[str, DataType] = {
 }
 
 SCHEMAS: dict[str, StructType] = {
-    "rewards": _schema(reward_id=LongType(), **ENTRY_FIELDS),
-    "reward_changes": _schema(
+    "rewards": schema_of(reward_id=LongType(), **ENTRY_FIELDS),
+    "reward_changes": schema_of(
         change_id=LongType(),
         change_type=StringType(),
         changed_at=TimestampNTZType(),
         reward_id=LongType(),
         **ENTRY_FIELDS,
     ),
-    "reward_dump": _schema(line_id=LongType(), **dict.fromkeys(ENTRY_FIELDS, StringType())),
-    "users": _schema(openid=StringType(), nick_name=StringType(), phone_num=StringType()),
-    "referrers": _schema(openid=StringType(), city_id=LongType(), create_time=TimestampNTZType()),
-    "cities": _schema(id=LongType(), city_name=StringType()),
-    "city_rules": _schema(
+    "reward_dump": schema_of(line_id=LongType(), **dict.fromkeys(ENTRY_FIELDS, StringType())),
+    "users": schema_of(openid=StringType(), nick_name=StringType(), phone_num=StringType()),
+    "referrers": schema_of(openid=StringType(), city_id=LongType(), create_time=TimestampNTZType()),
+    "cities": schema_of(id=LongType(), city_name=StringType()),
+    "city_rules": schema_of(
         city_name=StringType(), charge_to=StringType(), is_excluded=BooleanType()
     ),
-    "override_orders": _schema(order_num=StringType()),
-    "manager_roster": _schema(manager_name=StringType()),
+    "override_orders": schema_of(order_num=StringType()),
+    "manager_roster": schema_of(manager_name=StringType()),
 }
 
 
