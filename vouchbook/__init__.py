@@ -1 +1,12 @@
-"""Referral-programme analytics on PySpark."""
+"""Referral-programme analytics on PySpark.
+
+A *referrer* brings in an *invitee* and earns a reward, and a sales *manager* gets the credit. This
+package reconciles the ledger of those rewards and builds reports, audits and models on it.
+"""
+
+from vouchbook.jobs.daily_report import read_report, run_daily_report
+from vouchbook.rules import Rules
+from vouchbook.session import session_builder
+from vouchbook.sources.tables import Tables
+
+__all__ = ["Rules", "Tables", "read_report", "run_daily_report", "session_builder"]

@@ -13,6 +13,11 @@ from functools import cache
 from pathlib import Path
 
 
+def defined_results() -> list[str]:
+    """The names of all results that have a definition."""
+    return sorted(_texts())
+
+
 def definition(name: str) -> str:
     """One self-contained statement over the source tables that gives the named result."""
     steps = ",\n".join(f"{step} AS (\n{_texts()[step]})" for step in _steps(name))

@@ -15,6 +15,8 @@ from vouchbook.operators.forests import find_roots
 from vouchbook.operators.joins import lookup, stack
 from vouchbook.storage.scratch import Scratch, Staged, checkpoint
 
+_LABELS = ("id", "upstream", "downstream")
+
 # Trimming one layer of loose ends at a time goes on while it removes at least this share.
 _WORTHWHILE_TRIM = 0.25
 
@@ -79,26 +81,38 @@ def _numbered(edges: DataFrame, scratch: Scratch) -> tuple[DataFrame, Staged]:
 
 def _spread_minima(edges: DataFrame, scratch: Scratch, directed: bool) -> DataFrame:
     """Per ``id``, the smallest ids ``upstream`` and ``downstream`` of it, itself included."""
-    neighbours = edges.selectExpr(
-        "stack(2, src, src, least(src, dst), dst, least(src, dst), dst)"
-    ).toDF("id", "upstream", "downstream")
-    labels = scratch.stage(neighbours.groupBy("id").agg(*_minima(directed)), changed="count(*)")
+    ends = edges.selectExpr("stack(2, src, src, least(src, dst), dst, least(src, dst), dst)")
+    first = ends.toDF(*_LABELS).groupBy("id").agg(*_minima(directed), F.col("id").alias("mate"))
+    labels = scratch.stage(first, changed="count(*)")
     while labels.counts["changed"]:
-        known = labels.rows.select("id", "upstream", "downstream")
-        shortcuts = known.selectExpr("stack(2, upstream, id, id, downstream) AS (src, dst)")
-        paths = stack(edges, shortcuts.where("src != dst"))
-        offers = stack(
-            known.selectExpr("*", "upstream + downstream AS before"),
-            lookup(paths, known.selectExpr("id AS src", "upstream"), "src").selectExpr(
-                "dst AS id", "upstream"
-            ),
-            lookup(paths, known.selectExpr("id AS dst", "downstream"), "dst").selectExpr(
-                "src AS id", "downstream"
-            ),
-        )
-        improved = offers.groupBy("id").agg(*_minima(directed), F.max("before").alias("before"))
+        improved = _pass_on(edges, labels.rows, directed)
         labels = scratch.stage(improved, labels, changed="count_if(upstream + downstream < before)")
-    return labels.rows.select("id", "upstream", "downstream")
+    return labels.rows.select(*_LABELS)
+
+
+def _pass_on(edges: DataFrame, labels: DataFrame, directed: bool) -> DataFrame:
+    """Pass the labels along all edges and shortcuts once.
+
+    A node's ``mate`` is the last label that it had on both sides. The two reach each other, and
+    other nodes follow the mate, so telling it of a better label tells them all.
+    """
+    shortcuts = labels.selectExpr(
+        "stack(4, upstream, id, id, downstream, mate, id, id, mate) AS (src, dst)"
+    )
+    paths = stack(edges, shortcuts.where("src != dst"))
+    forward = lookup(paths, labels.selectExpr("id AS src", "upstream"), "src")
+    backward = lookup(paths, labels.selectExpr("id AS dst", "downstream"), "dst")
+    own = labels.selectExpr(
+        *_LABELS,
+        "if(upstream = downstream, upstream, mate) AS mate",
+        "upstream + downstream AS before",
+    )
+    offers = stack(
+        own, forward.withColumnRenamed("dst", "id"), backward.withColumnRenamed("src", "id")
+    )
+    return offers.groupBy("id").agg(
+        *_minima(directed), F.max("mate").alias("mate"), F.max("before").alias("before")
+    )
 
 
 def _minima(directed: bool) -> list[Column]:

@@ -39,4 +39,5 @@ def stack(*parts: DataFrame) -> DataFrame:
 
 
 def _copy_of(key: str) -> Column:
-    return F.expr(f"CASE WHEN `{key}` IS NOT NULL THEN `{key}` END")
+    """The key's value, in a form that the optimizer does not reduce to the key again."""
+    return F.expr(f"greatest(`{key}`, `{key}`)")

@@ -81,13 +81,6 @@ class VersionedFolder(Folder):
         """The commit with this number."""
         return Version(**json.loads(self.read_text(_commit_file(number))))
 
-    def unused_parts(self) -> list[str]:
-        """Paths of replaced and abandoned parts, for a retention job to delete between runs."""
-        version = self.latest()
-        used = set(version.parts if version else ())
-        parts = (name for name in self.names() if name.startswith("part-"))
-        return [self.path(name) for name in parts if name not in used]
-
 
 def publish(rows: DataFrame, root: str, partition_by: Sequence[str] = ()) -> str:
     """Replace the table in ``root`` by these rows, and return the folder of its Parquet files."""
@@ -104,5 +97,20 @@ def read_published(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.schema(schema).parquet(folder.path(version.parts[0])).select(*schema.names)
 
 
+def unused_parts(spark: SparkSession, root: str) -> list[str]:
+    """The replaced and abandoned parts of the output in ``root``, or of those directly below it.
+
+    A retention job may delete them while no job is writing and no reader uses an old version.
+    """
+    top = VersionedFolder(spark, root)
+    below = (VersionedFolder(spark, top.path(name)) for name in top.names())
+    unused = []
+    for folder in [top] if top.latest() else below:
+        if version := folder.latest():
+            parts = (name for name in folder.names() if name.startswith("part-"))
+            unused += [folder.path(name) for name in parts if name not in version.parts]
+    return unused
+
+
 def _commit_file(number: int) -> str:
     return f"_commits/{number:08}.json"
