@@ -83,7 +83,7 @@ def write_tables(folder: Path, **tables: Iterable[Mapping | tuple]) -> str:
 
 def run_sql(statement: str, source: str) -> pa.Table:
     """The result of DuckDB SQL over the tables in a folder."""
-    with duckdb.connect() as database:
+    with duckdb.connect(config={"memory_limit": "2GB", "temp_directory": ""}) as database:
         for name in SCHEMAS:
             database.sql(f"CREATE VIEW {name} AS FROM '{source}/{name}.parquet'")
         return database.sql(statement).to_arrow_table()

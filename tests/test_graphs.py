@@ -5,9 +5,10 @@ from collections import defaultdict
 
 import pytest
 
-from tests.support import tuples
+from tests.support import entry, frame, tuples
 from vouchbook.operators.components import connected_components, strong_components
 from vouchbook.operators.forests import find_roots, subtree_totals
+from vouchbook.plans.network.referrals import generations
 from vouchbook.storage.scratch import Scratch
 
 
@@ -74,6 +75,19 @@ def test_roots(spark, parents, passes):
     assert len(passes) < 15
 
 
+def test_a_referrer_who_only_came_second_is_a_root(spark):
+    claims = [
+        entry(1, None, openid="undated", invitee_openid="customer"),
+        entry(2, "2024-01-01", openid="first", invitee_openid="customer"),
+        entry(3, openid="itself", invitee_openid="itself"),
+    ]
+    assert sorted(tuples(generations(frame(spark, "rewards", claims)))) == [
+        ("customer", "first", "first", 1),
+        ("first", None, "first", 0),
+        ("undated", None, "undated", 0),
+    ]
+
+
 def test_subtree_totals(spark, parents, passes):
     distances = defaultdict(list)
     for node in parents:

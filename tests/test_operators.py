@@ -61,6 +61,13 @@ def test_lookup_lets_spark_split_a_hot_key_where_a_plain_join_does_not(spark):
     assert sorted(tuples(split)) == sorted(tuples(plain))
 
 
+def test_successive_lookups_on_one_hot_key_are_each_split(spark):
+    rows = spark.range(30_000, numPartitions=8).selectExpr("id", "if(id % 3 = 0, 0, id) AS key")
+    keys = rows.select("key").distinct()
+    twice = lookup(lookup(rows, keys, "key", "left_semi"), keys.selectExpr("key", "1 AS one"), "key")
+    assert final_plan(twice).count("skew=true") == 2
+
+
 def test_lookup_matches_null_keys_only_on_request(spark):
     rows = spark.createDataFrame([(None,)], "key string")
     table = spark.createDataFrame([(None, 1), ("", 2)], "key string, value int")

@@ -33,7 +33,7 @@ def deliver(spark, tmp_path):
 
     def run(job_type, rows, crash=None, **settings):
         def drain():
-            job = job_type(spark, tables, str(tmp_path / "output"), **settings)
+            job = job_type(tables, str(tmp_path / "output"), **settings)
             job.follow(str(landing), files_per_batch=1).awaitTermination()
             return job.result()
 

@@ -53,7 +53,7 @@ def daily_report(options: argparse.Namespace) -> None:
 def backfill(options: argparse.Namespace) -> None:
     """Publish the city report for each unfinished run date in a range."""
     tables, rules = _inputs(options)
-    snapshots = Snapshots(_spark(), options.output)
+    snapshots = Snapshots(tables.spark, options.output)
     backfill_city_summary(tables, snapshots, options.first, options.last, rules)
 
 
@@ -73,7 +73,7 @@ def stream(options: argparse.Namespace) -> None:
     """Run a streaming job on the Parquet files that arrive in a folder."""
     tables, rules = _inputs(options)
     job_type = _STREAMS[options.name]
-    job = job_type(_spark(), tables, options.output, rules, **_run_date(options, job_type))
+    job = job_type(tables, options.output, rules, **_run_date(options, job_type))
     trigger = {"processingTime": options.every} if options.every else {}
     job.follow(options.landing, options.files_per_batch, **trigger).awaitTermination()
 

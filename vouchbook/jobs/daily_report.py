@@ -72,8 +72,7 @@ def run_daily_report(
     run ends without publishing, so a broken extract cannot wipe out a good snapshot. With
     ``export_to``, the same reports are also exported there as text for readers.
     """
-    spark = tables.rewards.sparkSession
-    roster = tables.manager_roster
+    spark, roster = tables.spark, tables.manager_roster
     with Scratch(spark, "daily-report") as scratch:
         detail = scratch.stage(
             counted_detail(tables, REFERRER_INPUTS, rules), copies="coalesce(sum(copies), 0)"

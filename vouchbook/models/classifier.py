@@ -7,6 +7,7 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from vouchbook.storage.scratch import checkpoint
 from vouchbook.storage.versions import VersionedFolder
 
 
@@ -32,7 +33,7 @@ def train_classifier(
     )
     training = examples.selectExpr("features", "double(label) AS label", "double(weight) AS weight")
     with VersionedFolder(spark, model_folder).replacing() as path:
-        learner.fit(training.union(prior)).save(path)
+        learner.fit(checkpoint(training.union(prior))).save(path)
 
 
 def with_probability(rows: DataFrame, model_folder: str, name: str) -> DataFrame:

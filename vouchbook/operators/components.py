@@ -50,7 +50,7 @@ def _cyclic_core(edges: Staged, scratch: Scratch) -> DataFrame:
         if edges.counts["rows"] in (0, before):
             return edges.rows
         if edges.counts["rows"] > (1 - _WORTHWHILE_TRIM) * before:
-            return scratch.stage(_without_rooted_chains(edges.rows), edges).rows
+            return scratch.stage(_without_loose_chains(edges.rows), edges).rows
 
 
 def _without_loose_ends(edges: DataFrame) -> DataFrame:
@@ -60,13 +60,23 @@ def _without_loose_ends(edges: DataFrame) -> DataFrame:
     return lookup(lookup(edges, left, "dst", "left_semi"), entered, "src", "left_semi")
 
 
-def _without_rooted_chains(edges: DataFrame) -> DataFrame:
-    """Drop the nodes to which only one path leads, from a node that nothing leads to."""
-    entries = edges.groupBy("dst").agg(F.min("src").alias("parent"), F.count("*").alias("ways_in"))
-    roots = find_roots(entries.where("ways_in = 1").selectExpr("dst AS node", "parent"))
-    entered = entries.selectExpr("dst AS root")
-    chained = lookup(roots.where("root IS NOT NULL"), entered, "root", "left_anti")
-    return lookup(edges, chained.selectExpr("node AS src"), "src", "left_anti")
+def _without_loose_chains(edges: DataFrame) -> DataFrame:
+    """Drop the nodes from which the only way on, forwards or backwards, leads to a dead end."""
+    forwards = edges.selectExpr("true AS forwards", "src AS start", "dst AS next")
+    backwards = edges.selectExpr("false AS forwards", "dst AS start", "src AS next")
+    exits = (
+        stack(forwards, backwards)
+        .groupBy("forwards", "start")
+        .agg(F.min("next").alias("next"), F.count("*").alias("ways_on"))
+        .selectExpr(
+            "struct(forwards, start) AS node", "struct(forwards, next AS start) AS parent", "ways_on"
+        )
+    )
+    ends = find_roots(exits.where("ways_on = 1").drop("ways_on")).where("root IS NOT NULL")
+    stuck = lookup(ends, exits.selectExpr("node AS root"), "root", "left_anti")
+    for end in ("src", "dst"):
+        edges = lookup(edges, stuck.selectExpr(f"node.start AS {end}"), end, "left_anti")
+    return edges
 
 
 def _numbered(edges: DataFrame, scratch: Scratch) -> tuple[DataFrame, Staged]:

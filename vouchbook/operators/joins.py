@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
@@ -23,14 +23,15 @@ def lookup(
 
     Spark splits them only when both sides come straight from a shuffle and no later step relies
     on the join's partitioning. A plain join to a per-key aggregate, or one followed by a step on
-    the same key, shares that step's partitioning and so keeps the hot key whole. Comparing a copy
-    of each key, rather than the key itself, gives the join shuffles of its own.
+    the same key, shares that step's partitioning and so keeps the hot key whole. Here the table
+    is joined on a copy of its key, and the result gets a copy too, so that nothing is shared.
     """
     keys = [on] if isinstance(on, str) else list(on)
     theirs = {key: f"_lookup_{key}" for key in keys}
-    pairs = [(_copy_of(key), _copy_of(theirs[key])) for key in keys]
-    condition = [left.eqNullSafe(right) if nulls_match else left == right for left, right in pairs]
-    return rows.join(table.withColumnsRenamed(theirs), condition, how).drop(*theirs.values())
+    equals = "<=>" if nulls_match else "="
+    condition = F.expr(" AND ".join(f"`{key}` {equals} {_copy_of(theirs[key])}" for key in keys))
+    joined = rows.join(table.withColumnsRenamed(theirs), condition, how).drop(*theirs.values())
+    return joined.withColumns({key: F.expr(_copy_of(key)) for key in keys})
 
 
 def stack(*parts: DataFrame) -> DataFrame:
@@ -38,6 +39,6 @@ def stack(*parts: DataFrame) -> DataFrame:
     return reduce(lambda rows, more: rows.unionByName(more, allowMissingColumns=True), parts)
 
 
-def _copy_of(key: str) -> Column:
+def _copy_of(key: str) -> str:
     """The key's value, in a form that the optimizer does not reduce to the key again."""
-    return F.expr(f"greatest(`{key}`, `{key}`)")
+    return f"greatest(`{key}`, NULL)"

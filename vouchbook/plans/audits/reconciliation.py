@@ -11,13 +11,13 @@ from vouchbook.functions.text import ascii_lower
 from vouchbook.operators.joins import lookup, stack
 from vouchbook.plans.ledger.entries import billed_as, decode_entries, is_live
 from vouchbook.plans.ledger.lookups import (
+    LOOKUP_KEYS,
     counted_roles,
     expand_copies,
     multiplying_keys,
     with_copies,
 )
 from vouchbook.plans.ledger.reconciliation import (
-    LOOKUP_KEYS,
     apply_lookups,
     counted_detail,
     excluded_cities,

@@ -5,30 +5,40 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vouchbook.operators.joins import lookup
+from vouchbook.operators.joins import lookup, stack
 from vouchbook.operators.ordered import OrderedGroups, group_sum, running_count
 from vouchbook.plans.ledger.entries import decode_entries, live_rewards
 from vouchbook.plans.ledger.lookups import expand_copies, multiplying_keys, with_copies
-from vouchbook.plans.ledger.reconciliation import has_keyword, is_plain_adjustment, ordinary_entries
+from vouchbook.plans.ledger.reconciliation import has_keyword, is_plain_adjustment, listed_overrides
 from vouchbook.rules import DEFAULT_RULES, Rules
 from vouchbook.sources.tables import Tables
+from vouchbook.storage.scratch import checkpoint
 
 
 def flag_abnormal_rows(tables: Tables, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Every enriched row of an ordinary order, with ``is_abnormal`` 1 if it is dropped."""
     entries = decode_entries(tables.rewards, rules).where("order_id IS NOT NULL")
-    rows = with_copies(ordinary_entries(entries, tables), multiplying_keys(tables))
+    rows = checkpoint(
+        with_copies(entries, multiplying_keys(tables)).select(
+            "reward_id",
+            "order_id",
+            "record_kind",
+            has_keyword(rules).alias("has_keyword"),
+            is_plain_adjustment(rules).alias("stands"),
+            "copies",
+        )
+    )
     several = rows.groupBy("order_id").agg(F.sum("copies").alias("size")).where("size > 1")
-    flagged = lookup(rows, several, "order_id").select(
+    exceptional = several.join(listed_overrides(tables), "order_id", "full")
+    ordinary = lookup(rows, exceptional, "order_id").where("is_override IS NULL")
+    return expand_copies(ordinary).selectExpr(
         "reward_id",
         "order_id",
         "record_kind",
-        F.coalesce("size", F.lit(1)).alias("order_rows"),
-        has_keyword(rules).alias("has_keyword"),
-        (F.col("size").isNotNull() & ~is_plain_adjustment(rules)).cast("int").alias("is_abnormal"),
-        "copies",
+        "coalesce(size, 1) AS order_rows",
+        "has_keyword",
+        "int(size IS NOT NULL AND NOT stands) AS is_abnormal",
     )
-    return expand_copies(flagged)
 
 
 def rank_override_entries(rewards: DataFrame, override_orders: DataFrame) -> DataFrame:
@@ -40,7 +50,7 @@ def rank_override_entries(rewards: DataFrame, override_orders: DataFrame) -> Dat
     ranked = orders.with_values(position=running_count(), entries=group_sum(F.lit(1))).rows()
     unmatched = listed.join(orders.rows().select("order_num").distinct(), "order_num", "left_anti")
     rank = F.coalesce(F.col("entries") - F.col("position") + 1, F.lit(0))
-    return ranked.unionByName(unmatched, allowMissingColumns=True).select(
+    return stack(ranked, unmatched).select(
         F.col("order_num").alias("order_id"),
         rank.alias("recency_rank"),
         "reward_id",

@@ -5,7 +5,7 @@ the referrer's sign-up and the manager's account. No lookup table promises uniqu
 entry gets one row for each combination of matches. Those extra rows decide what reconciliation
 keeps, so no lookup can be left out, even when none of its columns is needed.
 
-Most plans therefore count equal rows instead of making them. A role whose columns are not needed
+Equal rows are counted instead of being made one by one. A role whose columns are not needed
 then shrinks to its repeated keys, which are few.
 """
 
@@ -51,34 +51,38 @@ ROLE_KEYS = {
     "signup": "referrer_id",
     "manager": "manager_id",
 }
+LOOKUP_KEYS = tuple(dict.fromkeys(ROLE_KEYS.values()))
 
 
-def enrich(entries: DataFrame, tables: Tables) -> DataFrame:
-    """Add names, phones, the sign-up and both cities, one row per combination of matches."""
-    roles = _role_tables(tables)
-    for role in ("referrer", "manager"):
-        roles[role] = _used_by(entries, roles[role])
-    return join_roles(entries, roles)
+def enrich(entries: DataFrame, tables: Tables, is_batch: bool = False) -> DataFrame:
+    """Add names, phones, the sign-up and both cities, one row per combination of matches.
+
+    ``is_batch`` says that the entries are a small part of the ledger. It changes only the plan.
+    """
+    roles = counted_roles(entries, tables, ENRICHED_COLUMNS, is_batch)
+    copies = " * ".join(f"coalesce({role}_copies, 1)" for role in roles)
+    columns = dict.fromkeys([*entries.columns, *ENRICHED_COLUMNS])
+    return expand_copies(join_roles(entries, roles).selectExpr(*columns, f"{copies} AS copies"))
 
 
 def multiplying_keys(tables: Tables) -> DataFrame:
-    """The lookup keys that multiply an entry's rows: ``role``, ``key`` as text, and ``factor``."""
-    return stack(
-        *(
-            rows.groupBy(F.col(rows.columns[0]).cast("string").alias("key"))
-            .agg(F.lit(role).alias("role"), F.count("*").alias("factor"))
-            .where("key IS NOT NULL AND factor > 1")
-            for role, rows in _role_tables(tables).items()
-        )
+    """The values, as text ``key``, of each lookup ``column`` that multiply rows by a ``factor``."""
+    repeated = (
+        rows.groupBy(F.expr(f"string({ROLE_KEYS[role]}) AS key"))
+        .agg(F.lit(ROLE_KEYS[role]).alias("column"), F.count("*").alias(role))
+        .where(f"key IS NOT NULL AND {role} > 1")
+        for role, rows in _role_tables(tables, columns=()).items()
     )
+    factor = " * ".join(f"coalesce(max({role}), 1)" for role in ROLE_KEYS)
+    return stack(*repeated).groupBy("column", "key").agg(F.expr(f"{factor} AS factor"))
 
 
 def with_copies(entries: DataFrame, multiplying: DataFrame) -> DataFrame:
     """Add ``copies``, each entry's number of enriched rows, given the ``multiplying_keys``."""
     rows = entries.withColumn("copies", F.expr("1L"))
-    for role, key in ROLE_KEYS.items():
-        factors = multiplying.where(f"role = '{role}'").select("key", "factor")
-        rows = lookup(rows.withColumn("key", F.expr(f"string({key})")), factors, "key")
+    for column in LOOKUP_KEYS:
+        factors = multiplying.where(f"column = '{column}'").select("key", "factor")
+        rows = lookup(rows.withColumn("key", F.expr(f"string({column})")), factors, "key")
         rows = rows.selectExpr(*entries.columns, "copies * coalesce(factor, 1) AS copies")
     return rows
 
@@ -89,23 +93,15 @@ def expand_copies(rows: DataFrame) -> DataFrame:
 
 
 def counted_roles(
-    entries: DataFrame, tables: Tables, columns: Collection[str] = ()
+    entries: DataFrame, tables: Tables, columns: Collection[str], is_batch: bool = False
 ) -> dict[str, DataFrame]:
     """Each role's table with one row per key and variant of its values among ``columns``.
 
     ``<role>_copies`` counts the source rows of the variant and ``<role>_matches`` those of the
     key. ``<role>_variant`` numbers a key's variants from the smallest, nulls first.
     """
-    roles = {}
-    for role, rows in _role_tables(tables).items():
-        key, *values = rows.columns
-        # Variants are ranked by a role's values from the left, so only trailing ones can go.
-        while values and values[-1] not in columns:
-            values.pop()
-        if values and role in ("referrer", "manager"):
-            rows = _used_by(entries, rows)
-        roles[role] = _count_variants(rows, role, key, values)
-    return roles
+    roles = _needed_roles(entries, tables, columns, is_batch)
+    return {role: _count_variants(rows, role) for role, rows in roles.items()}
 
 
 def join_roles(rows: DataFrame, roles: Mapping[str, DataFrame]) -> DataFrame:
@@ -128,35 +124,51 @@ def charge_city(rows: DataFrame, city_rules: DataFrame, column: str) -> DataFram
     return lookup(rows, charges, column).withColumn(column, charged).drop("charge_to")
 
 
-def accounts_of(entries: DataFrame, users: DataFrame) -> DataFrame:
-    """The rows of ``users`` that decoded entries refer to in any role."""
-    used = entries.selectExpr("explode(array(invitee_id, referrer_id, manager_id)) AS openid")
-    return users.join(used.distinct(), "openid", "left_semi")
-
-
-def _role_tables(tables: Tables) -> dict[str, DataFrame]:
-    """Each role as a table of its key followed by its values, under the entries' names."""
-    home_cities = tables.cities.toDF("city_id", "referrer_city")
-    signups = tables.referrers.toDF("referrer_id", "city_id", "referrer_created_at")
-    cost_cities = tables.cities.toDF("reward_city_id", "cost_city")
-    return {
-        "invitee": tables.users.toDF("invitee_id", "invitee_name", "invitee_phone"),
-        "cost": charge_city(cost_cities, tables.city_rules, "cost_city"),
-        "referrer": tables.users.toDF("referrer_id", "referrer_name", "referrer_phone"),
-        "signup": signups.join(home_cities, "city_id", "left").select(
-            "referrer_id", "referrer_city", "referrer_created_at"
+def _role_tables(tables: Tables, columns: Collection[str]) -> dict[str, DataFrame]:
+    """Each role as a table of its key followed by the values that ``columns`` call for."""
+    users, cities = tables.users, tables.cities
+    signups = lookup(tables.referrers, cities.withColumnRenamed("id", "city_id"), "city_id")
+    charged = charge_city(cities, tables.city_rules, "city_name") if "cost_city" in columns else cities
+    sources = {
+        "invitee": (users, "openid", {"invitee_name": "nick_name", "invitee_phone": "phone_num"}),
+        "cost": (charged, "id", {"cost_city": "city_name"}),
+        "referrer": (users, "openid", {"referrer_name": "nick_name", "referrer_phone": "phone_num"}),
+        "signup": (
+            signups,
+            "openid",
+            {"referrer_city": "city_name", "referrer_created_at": "create_time"},
         ),
-        "manager": tables.users.selectExpr("openid AS manager_id", "nick_name AS manager_name"),
+        "manager": (users, "openid", {"manager_name": "nick_name"}),
     }
+    roles = {}
+    for role, (rows, key, values) in sources.items():
+        # Variants are ranked by a role's values from the left, so only trailing ones can go.
+        while values and next(reversed(values)) not in columns:
+            values.popitem()
+        renamed = {ROLE_KEYS[role]: key, **values}
+        roles[role] = rows.selectExpr(*(f"{source} AS {name}" for name, source in renamed.items()))
+    return roles
 
 
-def _used_by(entries: DataFrame, accounts: DataFrame) -> DataFrame:
-    """Cut accounts down to those used in a role. Few are managers, so the ledger need not move."""
-    key = accounts.columns[0]
-    return accounts.join(entries.select(key).distinct(), key, "left_semi")
+def _needed_roles(
+    entries: DataFrame, tables: Tables, columns: Collection[str], is_batch: bool
+) -> dict[str, DataFrame]:
+    """The role tables, cut down to the accounts in use wherever that saves more than it costs."""
+    roles = _role_tables(tables, columns)
+    if is_batch:
+        accounts = entries.selectExpr("explode(array(invitee_id, referrer_id, manager_id))")
+        in_use = dict.fromkeys(("invitee", "referrer", "signup", "manager"), accounts.distinct())
+    else:
+        # Nearly all accounts are invitees, but few are referrers and fewer still are managers.
+        named = [role for role in ("referrer", "manager") if len(roles[role].columns) > 1]
+        in_use = {role: entries.select(ROLE_KEYS[role]).distinct() for role in named}
+    for role, keys in in_use.items():
+        roles[role] = lookup(roles[role], keys.toDF(ROLE_KEYS[role]), ROLE_KEYS[role], "left_semi")
+    return roles
 
 
-def _count_variants(rows: DataFrame, role: str, key: str, values: list[str]) -> DataFrame:
+def _count_variants(rows: DataFrame, role: str) -> DataFrame:
+    key, *values = rows.columns
     variants = rows.where(f"{key} IS NOT NULL").groupBy(key, *values).count()
     if values:
         ranked = f"PARTITION BY {key} ORDER BY {', '.join(values)}"

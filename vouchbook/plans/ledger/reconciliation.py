@@ -22,14 +22,13 @@ from pyspark.sql import functions as F
 from vouchbook.functions.text import contains_any
 from vouchbook.operators.joins import lookup
 from vouchbook.plans.ledger.entries import decode_entries
-from vouchbook.plans.ledger.lookups import ENRICHED_COLUMNS, counted_roles, join_roles
+from vouchbook.plans.ledger.lookups import ENRICHED_COLUMNS, LOOKUP_KEYS, counted_roles, join_roles
 from vouchbook.rules import DEFAULT_RULES, Rules
 from vouchbook.sources.tables import Tables
 
 DETAIL_COLUMNS = tuple(
     name for name in ENRICHED_COLUMNS if name not in ("order_type", "adjust_reason", "reward_id")
 )
-LOOKUP_KEYS = ("invitee_id", "reward_city_id", "referrer_id", "manager_id")
 
 Shrink = Callable[[DataFrame], DataFrame]
 
@@ -61,6 +60,7 @@ def reconcile(
     columns: Sequence[str] = DETAIL_COLUMNS,
     rules: Rules = DEFAULT_RULES,
     shrink: Shrink | None = None,
+    is_batch: bool = False,
 ) -> DataFrame:
     """Reconcile decoded entries into the given columns of the detail, plus ``copies``.
 
@@ -73,9 +73,10 @@ def reconcile(
         shrink: A step that merges rows, typically ``merge_rows``. It runs before referrers and
             managers are looked up, which leaves those joins few rows. It must keep the columns
             that it does not know.
+        is_batch: Whether the entries are a small part of the ledger. It changes only the plan.
     """
-    candidates = pick_candidates(entries, tables, columns, rules)
-    return apply_lookups(candidates, counted_roles(entries, tables, columns), columns, shrink)
+    roles = counted_roles(entries, tables, columns, is_batch)
+    return apply_lookups(pick_candidates(entries, tables, columns, rules), roles, columns, shrink)
 
 
 def pick_candidates(
@@ -119,16 +120,12 @@ def listed_overrides(tables: Tables) -> DataFrame:
     return listed.selectExpr("order_num AS order_id", "true AS is_override")
 
 
-def ordinary_entries(entries: DataFrame, tables: Tables) -> DataFrame:
-    """The entries whose order is not settled by hand."""
-    return lookup(entries, tables.override_orders.toDF("order_id"), "order_id", "left_anti")
-
-
 def standing_adjustments(
     entries: DataFrame, tables: Tables, carried: Sequence[str], rules: Rules
 ) -> DataFrame:
     """The candidates that are kept whatever else their order holds."""
-    adjustments = ordinary_entries(entries.where(is_plain_adjustment(rules)), tables)
+    overrides = tables.override_orders.toDF("order_id")
+    adjustments = lookup(entries.where(is_plain_adjustment(rules)), overrides, "order_id", "left_anti")
     return adjustments.selectExpr(*carried, "'adjustment' AS ground")
 
 

@@ -28,7 +28,11 @@ def sponsors(links: DataFrame) -> DataFrame:
 
 def generations(rewards: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Each linked account with its sponsor, the top of its chain and its distance from there."""
-    return find_roots(sponsors(referral_links(rewards, rules))).selectExpr(
+    links = referral_links(rewards, rules)
+    placed = find_roots(sponsors(links))
+    # An uninvited account whose claims all came second is in no chain, but is a root all the same.
+    apart = links.selectExpr("src AS node").distinct().join(placed, "node", "left_anti")
+    return stack(placed, apart.selectExpr("node", "node AS root", "0 AS steps")).selectExpr(
         "node AS account_id", "parent AS sponsor_id", "root AS root_id", "int(steps) AS generation"
     )
 

@@ -23,6 +23,7 @@ def session_builder(name: str = "vouchbook") -> SparkSession.Builder:
             # Joins rely on adaptive execution to broadcast by measured size and to split hot keys.
             "spark.sql.adaptive.enabled": "true",
             "spark.sql.adaptive.skewJoin.enabled": "true",
+            "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
             # Loops and batches repeat the same plans; their compiled code should stay cached.
             "spark.sql.codegen.cache.maxEntries": "2000",
             "spark.python.sql.dataFrameDebugging.enabled": "false",

@@ -23,18 +23,19 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 class Tables:
     """The programme's tables. Each is opened on first use, so a job needs only those it reads."""
 
-    def __init__(self, open_table: Callable[[str], DataFrame]) -> None:
+    def __init__(self, spark: SparkSession, open_table: Callable[[str], DataFrame]) -> None:
+        self.spark = spark
         self._open = cache(open_table)
 
     @classmethod
     def from_parquet(cls, spark: SparkSession, folder: str) -> Tables:
         """The tables stored as ``<folder>/<name>.parquet``."""
-        return cls(lambda name: read_table(spark, folder, name))
+        return cls(spark, lambda name: read_table(spark, folder, name))
 
     def replacing(self, **frames: DataFrame) -> Tables:
         """The same tables, with the named ones replaced by the given DataFrames."""
         checked = {name: conform(rows, SCHEMAS[name], name) for name, rows in frames.items()}
-        return Tables(lambda name: checked[name] if name in checked else self._open(name))
+        return Tables(self.spark, lambda name: checked[name] if name in frames else self._open(name))
 
     @property
     def rewards(self) -> DataFrame:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vouchbook.functions.periods import day_of, hour_of
@@ -48,15 +48,9 @@ class CitySummaryStream(StreamJob):
     reads = "reward_changes"
 
     def __init__(
-        self,
-        spark: SparkSession,
-        tables: Tables,
-        output: str,
-        rules: Rules = DEFAULT_RULES,
-        *,
-        as_of: date,
+        self, tables: Tables, output: str, rules: Rules = DEFAULT_RULES, *, as_of: date
     ) -> None:
-        super().__init__(spark, tables, output, rules)
+        super().__init__(tables, output, rules)
         self._as_of = as_of
         self._detail = DetailStore(tables, output, KPI_INPUTS, rules)
 

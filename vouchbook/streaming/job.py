@@ -30,14 +30,12 @@ class StreamJob(ABC):
     #: The key by which a batch replaces stored rows; without one, batches are appended.
     keys: Sequence[str] = ()
 
-    def __init__(
-        self, spark: SparkSession, tables: Tables, output: str, rules: Rules = DEFAULT_RULES
-    ) -> None:
-        self.spark = spark
+    def __init__(self, tables: Tables, output: str, rules: Rules = DEFAULT_RULES) -> None:
+        self.spark = tables.spark
         self.tables = tables
         self.output = output
         self.rules = rules
-        self.table = KeyedTable(spark, f"{output}/table", self.keys)
+        self.table = KeyedTable(self.spark, f"{output}/table", self.keys)
 
     @abstractmethod
     def transform(self, stream: DataFrame) -> DataFrame:

@@ -8,13 +8,7 @@ from pyspark.sql import functions as F
 from vouchbook.functions.money import TOTAL
 from vouchbook.operators.joins import lookup
 from vouchbook.plans.ledger.entries import decode_entries
-from vouchbook.plans.ledger.lookups import (
-    ENRICHED_COLUMNS,
-    accounts_of,
-    enrich,
-    multiplying_keys,
-    with_copies,
-)
+from vouchbook.plans.ledger.lookups import ENRICHED_COLUMNS, enrich, multiplying_keys, with_copies
 from vouchbook.plans.ledger.reconciliation import is_plain_adjustment, listed_overrides
 from vouchbook.storage.scratch import Scratch
 from vouchbook.storage.versions import publish, read_published
@@ -33,9 +27,8 @@ class EnrichedLedgerStream(StreamJob):
     def store(self, batch: DataFrame, batch_id: int) -> None:
         # Looking up per batch shuffles only the accounts in the batch, not the whole user table.
         with Scratch(self.spark, "enrich") as scratch:
-            entries = scratch.stage(batch).rows
-            tables = self.tables.replacing(users=accounts_of(entries, self.tables.users))
-            super().store(enrich(entries, tables).select("change_id", *ENRICHED_COLUMNS), batch_id)
+            enriched = enrich(scratch.stage(batch).rows, self.tables, is_batch=True)
+            super().store(enriched.select("change_id", *ENRICHED_COLUMNS), batch_id)
 
 
 class OrderReconciliationStream(StreamJob):

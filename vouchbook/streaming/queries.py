@@ -74,4 +74,4 @@ def _replay(
     job: type[StreamJob], spark: SparkSession, source: str, output: str | None, **settings: date
 ) -> DataFrame:
     output = output or new_folder(spark, "stream")
-    return job(spark, Tables.from_parquet(spark, source), output, **settings).replay(source)
+    return job(Tables.from_parquet(spark, source), output, **settings).replay(source)
