@@ -5,9 +5,11 @@ from __future__ import annotations
 import random
 from datetime import datetime, timedelta
 
-from tests.support import entry
+from tests.support import change, entry
 from vouchbook.sources.schemas import ENTRY_FIELDS
 
+_EARLY_CANCELLATION = {"record_type": "调整单", "adjust_reasons": "提前退租"}
+
 # A ledger small enough to work the reports out by hand: id, order, referrer, invitee, manager,
 # time in 2024, and the values that differ from those of a plain booking.
 _WORKED_LEDGER = [
@@ -21,7 +23,7 @@ _WORKED_LEDGER = [
     (8, "H", "ref2", "i1", "mgr2", "03-03 12:00:00", {}),
     (9, "H", "ref2", "i1", "mgr2", "03-04 12:00:00", {"record_type": "adjustment"}),
     (10, "J", "ref2", "i7", "mgr2", "03-05 12:00:00", {}),
-    (11, "J", "ref2", "i7", "mgr2", "03-06", {"record_type": "调整单", "adjust_reasons": "提前退租"}),
+    (11, "J", "ref2", "i7", "mgr2", "03-06 12:00:00", _EARLY_CANCELLATION),
     (12, "X", "ref2", "i8", "mgr2", "03-07 12:00:00", {}),
     (13, "X", "ref2", "i2", "mgr2", "03-08 12:00:00", {"record_type": "forfeiture"}),
     (14, "K", "ref2", "i3", "mgr2", "03-09 12:00:00", {}),
@@ -62,8 +64,10 @@ def worked_example() -> dict[str, list]:
     }
 
 
-_NAMES = ["阿云", "Kite", "kite", " Kite", "", "007", "NULL", 'a,"b"', "two\r\nlines", "a\\", "🛵", "～"]
-_REASONS = [None] * 4 + ["", " ", "改价", "提前退租", "并非租金退款", "老用户", "退 租", "补差\n价" * 900]
+_NAMES = ["阿云", "Kite", "kite", " Kite", "", "007", "NULL"]
+_NAMES += ['a,"b"', "two\r\nlines", "a\\", "🛵", "～"]
+_REASONS = [None] * 4 + ["", " ", "改价", "提前退租", "并非租金退款", "老用户", "退 租"]
+_REASONS += ["补差\n价" * 900]
 _CODES = {
     "order_type": ["COMMON"] * 12
     + ["RENEWAL"] * 3
@@ -72,7 +76,8 @@ _CODES = {
     "record_type": ["master"] * 14
     + ["adjustment"] * 3
     + ["unbind_rentals", "forfeiture", "主记录", "调整单", "作废", "Adjustment", "transfer", None],
-    "status": ["paid", "pending", "settled", "frozen"] * 8 + ["deleted", "DELETED", "deleted ", None],
+    "status": ["paid", "pending", "settled", "frozen"] * 8
+    + ["deleted", "DELETED", "deleted ", None],
     "is_deleted": [0] * 40 + [1, 2, None],
 }
 # Deliberately damaged values for the text import, beside good ones.
@@ -153,7 +158,7 @@ def messy_tables(seed: int, entries: int = 2500) -> dict[str, list]:
         changed_at = datetime(2024, 3, rng.choice([10, 17, 22])) + rng.randrange(3) * timedelta(
             minutes=150
         )
-        changes.append({"change_id": change_id, "change_type": kind, "changed_at": changed_at, **row})
+        changes.append(change(change_id, kind, changed_at.isoformat(), row))
     changes += rng.choices(changes, k=20)
     rng.shuffle(changes)
 
@@ -173,7 +178,7 @@ def messy_tables(seed: int, entries: int = 2500) -> dict[str, list]:
         "reward_dump": [
             {
                 "line_id": line_id,
-                **{field: rng.choice(_NUMBER_TEXTS[: rng.choice([6, 99])]) for field in ENTRY_FIELDS},
+                **{name: rng.choice(_NUMBER_TEXTS[: rng.choice([6, 99])]) for name in ENTRY_FIELDS},
                 "create_time": rng.choice(_TIME_TEXTS),
             }
             for line_id in range(200)
@@ -182,7 +187,7 @@ def messy_tables(seed: int, entries: int = 2500) -> dict[str, list]:
         # The two busiest referrers are always in scope, so that the reports have substance.
         "referrers": [(openid, 1, datetime(2023, 12, 1)) for openid in referrers[:2]]
         + [signup(openid) for openid in [*referrers[2:12], *referrers[7:9], "idle", None]],
-        "cities": [(1, "甲"), (2, "乙"), (3, "丙"), (4, "丁"), (5, "丙"), (5, "戊"), (6, None), (None, "己")],
+        "cities": [*enumerate("甲乙丙丁丙", 1), (5, "戊"), (6, None), (None, "己")],
         "city_rules": [("丙", None, True), ("丁", "甲", False), ("甲", "乙", False)],
         "override_orders": [(f"n{rng.randrange(170)}",) for _ in range(60)] + [("",), ("none",)],
         "manager_roster": [(name,) for name in rng.choices(_NAMES, k=14)] + [("nobody",)],

@@ -18,7 +18,8 @@ def path(name, length, closed=False):
 
 def tangle(name, nodes, edges):
     rng = random.Random(name)
-    return [(f"{name}{rng.randrange(nodes)}", f"{name}{rng.randrange(nodes)}") for _ in range(edges)]
+    ends = [f"{name}{rng.randrange(nodes)}" for _ in range(2 * edges)]
+    return list(zip(ends[::2], ends[1::2]))
 
 
 def reachable(edges):

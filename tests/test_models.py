@@ -116,7 +116,8 @@ def test_segments_are_tight_and_their_centres_stored(spark, name, on_samples, ou
 
 def test_later_reversals_do_not_change_the_risk_of_an_order(tmp_path, rewards):
     february = Period(date(2024, 2, 1), date(2024, 3, 1))
-    unreversed = rewards.where(before(february.start) | F.col("record_type").isin("master", "主记录"))
+    is_booking = F.col("record_type").isin("master", "主记录")
+    unreversed = rewards.where(before(february.start) | is_booking)
     full, cut = (
         dict(tuples(score_orders(ledger, february, str(tmp_path))["order_num", "risk"]))
         for ledger in (rewards, unreversed)
@@ -181,4 +182,5 @@ def test_planted_abusers_lead_the_ranking_and_a_mix_beats_a_single_signal(spark,
         "phone farm": "shared_phones",
         "circle": "circular",
     }
-    assert {(row.score, row.main_signal) for row in ranking if row.referrer_id.isdigit()} == {(0, None)}
+    ordinary = [row for row in ranking if row.referrer_id.isdigit()]
+    assert {(row.score, row.main_signal) for row in ordinary} == {(0, None)}

@@ -64,7 +64,7 @@ def test_lookup_lets_spark_split_a_hot_key_where_a_plain_join_does_not(spark):
 def test_successive_lookups_on_one_hot_key_are_each_split(spark):
     rows = spark.range(30_000, numPartitions=8).selectExpr("id", "if(id % 3 = 0, 0, id) AS key")
     keys = rows.select("key").distinct()
-    twice = lookup(lookup(rows, keys, "key", "left_semi"), keys.selectExpr("key", "1 AS one"), "key")
+    twice = lookup(lookup(rows, keys, "key", "left_semi"), keys.withColumn("one", F.lit(1)), "key")
     assert final_plan(twice).count("skew=true") == 2
 
 
@@ -76,7 +76,7 @@ def test_lookup_matches_null_keys_only_on_request(spark):
 
 
 def test_latest_per_key_puts_nulls_first_and_breaks_ties_by_value(spark):
-    rows = spark.createDataFrame([("z", 1, None), ("b", 1, 5), ("c", 1, 5)], "v string, k int, t int")
+    rows = spark.createDataFrame([("z", 1, None), ("b", 1, 5), ("c", 1, 5)], ["v", "k", "t"])
     assert tuples(latest_per_key(rows, ["k"], ["t"])) == [("c", 1, 5)]
 
 
@@ -138,6 +138,6 @@ def test_only_a_pause_longer_than_the_gap_ends_a_session(spark):
     gap, start = timedelta(minutes=30), datetime(2024, 3, 10, 1, 45)
     late = start + 3 * gap + timedelta(microseconds=1)
     times = [start, start, start + gap, start + 2 * gap, late]
-    events = spark.createDataFrame([("k", time) for time in times], "key string, time timestamp_ntz")
+    events = spark.createDataFrame([("k", at) for at in times], "key string, time timestamp_ntz")
     sessions = join_stretches(slot_stretches(events, "key", "time", gap), "key", gap)
     assert sorted(tuples(sessions)) == [("k", start, start + 2 * gap, 4), ("k", late, late, 1)]

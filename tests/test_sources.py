@@ -105,6 +105,7 @@ def test_import_quarantines_bad_lines_and_strict_mode_publishes_nothing(spark, t
 
     accepted = read_accepted(spark, output)
     assert accepted.schema.fields[1:] == SCHEMAS["rewards"].fields[1:]
-    assert tuples(accepted["reward", "create_time", "status"]) == [(5, datetime(2024, 3, 1), " paid")]
+    values = accepted["reward", "create_time", "status"]
+    assert tuples(values) == [(5, datetime(2024, 3, 1), " paid")]
     quarantine = read_quarantine(spark, output)["original.reward", "order_amount", "bad_fields"]
     assert tuples(quarantine) == [("5.0", 9, "is_deleted,reward")]

@@ -66,8 +66,12 @@ def test_a_kept_master_is_withdrawn_when_a_second_entry_arrives(deliver):
         ("A", 1, False, 1, Decimal(5), 1),
         ("X", 1, True, 1, Decimal(5), 2),
     ]
-    late = [entry(3, None, order_num="A", record_type="作废"), entry(4, "2020-01-01", order_num="X")]
-    assert sorted(tuples(deliver(OrderReconciliationStream, late, stopping_at_commit("table")))) == [
+    late = [
+        entry(3, None, order_num="A", record_type="作废"),
+        entry(4, "2020-01-01", order_num="X"),
+    ]
+    orders = deliver(OrderReconciliationStream, late, stopping_at_commit("table"))
+    assert sorted(tuples(orders)) == [
         ("A", 2, False, 0, Decimal(0), None),
         ("X", 2, True, 1, Decimal(5), 2),
     ]

@@ -14,11 +14,11 @@ import vouchbook
 
 def ready_made_queries() -> dict[str, Callable[..., DataFrame]]:
     """The public functions of all ``queries`` modules; each takes a session and a source folder."""
-    found = {}
-    for entry in pkgutil.walk_packages(vouchbook.__path__, "vouchbook."):
-        if entry.name.endswith(".queries"):
-            members = vars(importlib.import_module(entry.name))
-            for name, member in members.items():
-                if inspect.isfunction(member) and member.__module__ == entry.name and name[0] != "_":
-                    found[name] = member
-    return found
+    names = (entry.name for entry in pkgutil.walk_packages(vouchbook.__path__, "vouchbook."))
+    modules = (importlib.import_module(name) for name in names if name.endswith(".queries"))
+    return {
+        name: function
+        for module in modules
+        for name, function in inspect.getmembers(module, inspect.isfunction)
+        if function.__module__ == module.__name__ and not name.startswith("_")
+    }

@@ -106,7 +106,7 @@ def _spark() -> SparkSession:
 
 def _inputs(options: argparse.Namespace) -> tuple[Tables, Rules]:
     settings = Settings.load(options.settings) if options.settings else Settings()
-    return settings.tables(_spark(), options.source), settings.rules
+    return settings.tables(_spark(), options.source, f"{options.output}/extract"), settings.rules
 
 
 def _run_date(options: argparse.Namespace, target: Callable) -> dict[str, date]:
@@ -125,7 +125,7 @@ def _parser() -> argparse.ArgumentParser:
 
     def command(run: Callable, *parents: argparse.ArgumentParser) -> argparse.ArgumentParser:
         name = run.__name__.replace("_", "-")
-        added = commands.add_parser(name, help=run.__doc__, description=run.__doc__, parents=parents)
+        added = commands.add_parser(name, help=run.__doc__, parents=parents)
         added.set_defaults(command=run)
         return added
 

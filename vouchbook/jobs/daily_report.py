@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 from dataclasses import dataclass
 from datetime import date
 
@@ -72,16 +73,28 @@ def run_daily_report(
     run ends without publishing, so a broken extract cannot wipe out a good snapshot. With
     ``export_to``, the same reports are also exported there as text for readers.
     """
-    spark, roster = tables.spark, tables.manager_roster
-    with Scratch(spark, "daily-report") as scratch:
-        detail = scratch.stage(
-            counted_detail(tables, REFERRER_INPUTS, rules), copies="coalesce(sum(copies), 0)"
-        )
-        detail_rows = detail.counts["copies"]
-        if not detail_rows:
-            log.warning("%s: the reconciled detail is empty; nothing is published", as_of)
+    with prepared_reports(tables, as_of, rules) as (detail_rows, reports):
+        if not reports:
             return RunSummary(as_of, detail_rows, {})
+        report_rows = Snapshots(tables.spark, output).publish(as_of, reports)
+        if export_to is not None:
+            export_reports(tables.spark, reports, export_to, as_of)
+    log.info("%s: %d detail rows; published %s", as_of, detail_rows, report_rows)
+    return RunSummary(as_of, detail_rows, report_rows)
+
 
+@contextmanager
+def prepared_reports(
+    tables: Tables, as_of: date, rules: Rules = DEFAULT_RULES
+) -> Iterator[tuple[int, dict[str, DataFrame]]]:
+    """Give the detail's row count and, unless it is 0, the reports, for use within the block."""
+    roster = tables.manager_roster
+    with Scratch(tables.spark, "daily-report") as scratch:
+        detail = scratch.stage(counted_detail(tables, REFERRER_INPUTS, rules), copies="sum(copies)")
+        if not detail.counts["rows"]:
+            log.warning("%s: the reconciled detail is empty; there is nothing to publish", as_of)
+            yield 0, {}
+            return
         scoped = in_scope(detail.rows, tables.city_rules)
         kpis = scratch.stage(manager_kpis(scoped, as_of, rules)).rows
         reports = {
@@ -89,14 +102,12 @@ def run_daily_report(
             "manager_scorecard": manager_scorecard(kpis, roster),
             "referrer_report": referrer_report(scoped, as_of, rules),
         }
-        report_rows = Snapshots(spark, output).publish(as_of, reports)
-        if export_to is not None:
-            export_reports(spark, reports, export_to, as_of)
-    log.info("%s: %d detail rows; published %s", as_of, detail_rows, report_rows)
-    return RunSummary(as_of, detail_rows, report_rows)
+        yield detail.counts["copies"], reports
 
 
-def read_report(spark: SparkSession, output: str, report: str, as_of: date | None = None) -> DataFrame:
+def read_report(
+    spark: SparkSession, output: str, report: str, as_of: date | None = None
+) -> DataFrame:
     """One published report, for a run date or for all of them."""
     return Snapshots(spark, output).read(report, REPORT_SCHEMAS[report], as_of)
 

@@ -12,9 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from vouchbook.functions.periods import DEFAULT_RUN_DATE
 from vouchbook.jobs.archive import archive_detail
-from vouchbook.jobs.daily_report import read_reports, run_daily_report
+from vouchbook.jobs.daily_report import prepared_reports, read_reports, run_daily_report
 from vouchbook.jobs.detail_store import DetailStore
-from vouchbook.jobs.display_export import read_cells
+from vouchbook.jobs.display_export import export_reports, read_cells
 from vouchbook.jobs.ledger_store import LedgerStore
 from vouchbook.jobs.version_history import entry_versions
 from vouchbook.plans.ledger.lookups import expand_copies
@@ -35,9 +35,11 @@ def daily_report_run(
 def report_display_export(
     spark: SparkSession, source: str, as_of: date = DEFAULT_RUN_DATE, output: str | None = None
 ) -> DataFrame:
-    """Run the daily job with its CSV export for readers, and return the exported cells."""
-    output = output or new_folder(spark, "reports")
-    run_daily_report(Tables.from_parquet(spark, source), output, as_of, export_to=output)
+    """Export the three reports as CSV files for readers, and return the exported cells."""
+    output = output or new_folder(spark, "export")
+    with prepared_reports(Tables.from_parquet(spark, source), as_of) as (_, reports):
+        if reports:
+            export_reports(spark, reports, output, as_of)
     return read_cells(spark, output, as_of)
 
 
@@ -73,7 +75,9 @@ def incremental_detail_refresh(
     return expand_copies(store.read())
 
 
-def ledger_version_history(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
+def ledger_version_history(
+    spark: SparkSession, source: str, output: str | None = None
+) -> DataFrame:
     """Store every version of every ledger entry, and return their main columns."""
     output = output or new_folder(spark, "history")
     tables = Tables.from_parquet(spark, source)

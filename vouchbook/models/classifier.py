@@ -38,7 +38,8 @@ def train_classifier(
 
 def with_probability(rows: DataFrame, model_folder: str, name: str) -> DataFrame:
     """Replace ``features`` by the stored model's probability of a true label."""
-    model = LogisticRegressionModel.load(VersionedFolder(rows.sparkSession, model_folder).location())
+    path = VersionedFolder(rows.sparkSession, model_folder).location()
+    model = LogisticRegressionModel.load(path)
     # Rounding hides the last bits, which vary with the order in which tasks finish.
     probability = F.round(vector_to_array(F.col("probability"))[1], 6)
     return model.transform(rows).select(*rows.columns, probability.alias(name)).drop("features")

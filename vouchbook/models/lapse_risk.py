@@ -24,7 +24,7 @@ def score_referrers(
     """Score the referrers with a win in the 60 days before ``cutoff``.
 
     The model learns from the same question asked at earlier cutoffs, 30 days apart, all of whose
-    answers were known by ``cutoff``. ``lapsed`` is the actual outcome and plays no part in ``risk``.
+    answers were known by ``cutoff``. ``lapsed``, the actual outcome, plays no part in ``risk``.
     """
     days = (
         new_customer_bookings(rewards, rules, "openid")

@@ -69,7 +69,9 @@ def _without_loose_chains(edges: DataFrame) -> DataFrame:
         .groupBy("forwards", "start")
         .agg(F.min("next").alias("next"), F.count("*").alias("ways_on"))
         .selectExpr(
-            "struct(forwards, start) AS node", "struct(forwards, next AS start) AS parent", "ways_on"
+            "struct(forwards, start) AS node",
+            "struct(forwards, next AS start) AS parent",
+            "ways_on",
         )
     )
     ends = find_roots(exits.where("ways_on = 1").drop("ways_on")).where("root IS NOT NULL")

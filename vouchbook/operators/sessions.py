@@ -31,7 +31,9 @@ def slot_stretches(events: DataFrame, key: str, time: str, gap: timedelta) -> Da
     )
 
 
-def join_stretches(stretches: DataFrame, key: str, gap: timedelta, *aggregates: Column) -> DataFrame:
+def join_stretches(
+    stretches: DataFrame, key: str, gap: timedelta, *aggregates: Column
+) -> DataFrame:
     """Join a key's stretches that overlap or lie at most ``gap`` apart into sessions."""
     in_order = Window.partitionBy(key).orderBy("started_at", "ended_at")
     busy_until = F.max("ended_at").over(in_order.rowsBetween(Window.unboundedPreceding, -1))

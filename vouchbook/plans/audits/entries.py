@@ -1,4 +1,4 @@
-"""Flaws in single ledger entries: double submissions and codes that nobody decodes."""
+"""Flaws in the ledger itself: double submissions, the orders they cost, and unknown codes."""
 
 from __future__ import annotations
 
@@ -7,7 +7,13 @@ from pyspark.sql import functions as F
 
 from vouchbook.functions.text import loose_form
 from vouchbook.operators.joins import lookup
-from vouchbook.plans.ledger.entries import live_rewards
+from vouchbook.plans.ledger.entries import (
+    is_acquisition,
+    is_adjustment,
+    is_master,
+    is_reversal,
+    live_rewards,
+)
 from vouchbook.rules import DEFAULT_RULES, Rules
 from vouchbook.sources.schemas import ENTRY_FIELDS
 from vouchbook.storage.scratch import checkpoint
@@ -30,6 +36,30 @@ def double_submissions(rewards: DataFrame) -> DataFrame:
     )
 
 
+def orders_dropped_unreversed(
+    rewards: DataFrame, override_orders: DataFrame, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
+    """Booked orders that reconciliation drops whole although no entry reverses them.
+
+    They have several entries but no adjustment, as after a double submission or a transfer.
+    Listing such an order as settled by hand brings its latest entry back into the reports.
+    """
+    return (
+        live_rewards(rewards, "order_num")
+        .groupBy("order_num")
+        .agg(
+            F.count("*").alias("entries"),
+            F.count_if(is_master(rules)).alias("bookings"),
+            F.bool_or(is_acquisition(rules)).alias("is_acquisition"),
+            F.max("create_time").alias("last_at"),
+            F.bool_or(is_reversal(rules) | is_adjustment(rules)).alias("is_explained"),
+        )
+        .where("entries > 1 AND bookings > 0 AND NOT is_explained")
+        .join(override_orders, "order_num", "left_anti")
+        .drop("is_explained")
+    )
+
+
 def unknown_codes(rewards: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """The values of the three coded fields that are no known code, and the code probably meant."""
     known = {

@@ -7,7 +7,11 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from vouchbook.functions.periods import DEFAULT_RUN_DATE
-from vouchbook.plans.audits.entries import double_submissions, unknown_codes
+from vouchbook.plans.audits.entries import (
+    double_submissions,
+    orders_dropped_unreversed,
+    unknown_codes,
+)
 from vouchbook.plans.audits.keys import orphan_counts, repeated_keys
 from vouchbook.plans.audits.managers import double_counting, roster_audit
 from vouchbook.plans.audits.reconciliation import case_blind_detail, dispositions, restatements
@@ -34,6 +38,12 @@ def double_submitted_entries(spark: SparkSession, source: str) -> DataFrame:
     return double_submissions(read_table(spark, source, "rewards"))
 
 
+def override_candidates(spark: SparkSession, source: str) -> DataFrame:
+    """Orders missing from the reports without having been reversed, to settle by hand."""
+    tables = Tables.from_parquet(spark, source)
+    return orders_dropped_unreversed(tables.rewards, tables.override_orders)
+
+
 def unmapped_codes(spark: SparkSession, source: str) -> DataFrame:
     """Order types, tiers and record types that have no label, with the code probably meant."""
     return unknown_codes(read_table(spark, source, "rewards"))

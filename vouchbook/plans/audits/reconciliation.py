@@ -12,7 +12,7 @@ from vouchbook.operators.joins import lookup, stack
 from vouchbook.plans.ledger.entries import billed_as, decode_entries, is_live
 from vouchbook.plans.ledger.lookups import (
     LOOKUP_KEYS,
-    counted_roles,
+    counted_lookups,
     expand_copies,
     multiplying_keys,
     with_copies,
@@ -98,7 +98,7 @@ def restatements(tables: Tables, rules: Rules = DEFAULT_RULES) -> DataFrame:
     ]
     entries = decode_entries(tables.rewards, rules).where("order_id IS NOT NULL")
     candidates = _kept_on_their_day(entries, tables, rules)
-    detail = apply_lookups(candidates, counted_roles(entries, tables, columns), columns)
+    detail = apply_lookups(candidates, counted_lookups(entries, tables, columns), columns)
     return (
         in_scope(detail, tables.city_rules)
         .where(billed_as(rules, "COMMON") & all_present("order_date", "manager_name", "invitee_id"))
@@ -118,7 +118,8 @@ def _kept_on_their_day(entries: DataFrame, tables: Tables, rules: Rules) -> Data
     entries = entries.withColumn("order_date", day_of(F.col("ordered_at")))
     carried = ["order_date", "billing_type", *LOOKUP_KEYS]
     order = Window.partitionBy("order_id")
-    days = summarise_orders(entries, tables, ["order_id", "order_date"], carried, rules).withColumns(
+    summaries = summarise_orders(entries, tables, ["order_id", "order_date"], carried, rules)
+    days = summaries.withColumns(
         {
             "is_first_day": F.col("order_date") == F.min("order_date").over(order),
             "is_last_day": F.col("order_date") == F.max("order_date").over(order),

@@ -11,7 +11,7 @@ WITH early AS (
                 ordered_at DESC, reward_id DESC, referrer_city NULLS FIRST, manager_name NULLS FIRST
         ) = 1
         ELSE count(*) OVER (PARTITION BY order_id ORDER BY order_date) = 1
-            OR (record_kind = '调整单' AND NOT regexp_matches(adjust_reason, '退租|租金退款|老用户'))
+            OR record_kind = '调整单' AND NOT regexp_matches(adjust_reason, '退租|租金退款|老用户')
     END
 ),
 views AS (

@@ -90,8 +90,9 @@ def call_list(
     )
     # Invitees are counted per manager and month, and, where the month is null, over all time.
     stint = ["referrer_id", "manager_name", "order_month"]
+    monthly = [*stint, "invitee_id"]
     counts = (
-        wins.groupingSets([[*stint, "invitee_id"], ["referrer_id", "invitee_id"]], *stint, "invitee_id")
+        wins.groupingSets([monthly, ["referrer_id", "invitee_id"]], *monthly)
         .agg(F.max("ordered_at").alias("last_at"))
         .groupBy(*stint)
         .agg(F.count("*").alias("won"), F.max("last_at").alias("last_at"))

@@ -63,6 +63,7 @@ def contested_claims(tables: Tables, rules: Rules = DEFAULT_RULES) -> DataFrame:
         )
     )
     first, last = F.min("earliest"), F.max("latest")
+    earned_by_others = F.sum("earned") - F.min_by("earned", "earliest")
     return (
         claimants.groupBy("invitee_id")
         .agg(
@@ -72,7 +73,7 @@ def contested_claims(tables: Tables, rules: Rules = DEFAULT_RULES) -> DataFrame:
             first["ordered_at"].alias("first_at"),
             last["referrer_id"].alias("last_referrer_id"),
             last["ordered_at"].alias("last_at"),
-            (F.sum("earned") - F.min_by("earned", "earliest")).cast(TOTAL).alias("contested_reward"),
+            earned_by_others.cast(TOTAL).alias("contested_reward"),
         )
         .where("claimants > 1")
     )

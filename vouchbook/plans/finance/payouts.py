@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from vouchbook.functions.money import TOTAL, money_total
 from vouchbook.functions.nulls import all_present
-from vouchbook.functions.periods import month_of
+from vouchbook.functions.periods import day_of, month_of
 from vouchbook.operators.joins import lookup
 from vouchbook.operators.medians import median_by_group
 from vouchbook.operators.ordered import OrderedGroups, group_sum, running_sum
@@ -51,6 +53,24 @@ def publish_statements(tables: Tables, output: str, rules: Rules = DEFAULT_RULES
     return publish(statements, output, ["statement_month"])
 
 
+def unpaid_by_age(tables: Tables, as_of: date, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """The reconciled rewards that are not paid yet, by status and by age on the run date."""
+    age = F.datediff(F.lit(as_of), day_of(F.col("ordered_at")))
+    band = F.when(age.isNull(), "undated").when(age < 0, "dated ahead")
+    for limit in (30, 60, 90):
+        band = band.when(age <= limit, f"up to {limit} days")
+    return (
+        counted_detail(tables, ["status", "referrer_id", "ordered_at", "reward_amount"], rules)
+        .where("status != 'paid' AND reward_amount > 0")
+        .groupBy("status", band.otherwise("older").alias("age"))
+        .agg(
+            F.count("*").alias("entries"),
+            F.count_distinct("referrer_id").alias("referrers"),
+            money_total("reward_amount").alias("reward_total"),
+        )
+    )
+
+
 def concentration(tables: Tables, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Per home city, the shares of the top earner and the top tenth, and the Gini coefficient."""
     levels = (
@@ -88,7 +108,9 @@ def concentration(tables: Tables, rules: Rules = DEFAULT_RULES) -> DataFrame:
     )
 
 
-def outlying_rewards(rewards: DataFrame, rules: Rules = DEFAULT_RULES, factor: int = 5) -> DataFrame:
+def outlying_rewards(
+    rewards: DataFrame, rules: Rules = DEFAULT_RULES, factor: int = 5
+) -> DataFrame:
     """The bookings whose reward is over ``factor`` times the median of their type and tier."""
     peers = ["order_type", "channel_level"]
     bookings = (
@@ -98,10 +120,8 @@ def outlying_rewards(rewards: DataFrame, rules: Rules = DEFAULT_RULES, factor: i
     )
     histogram = bookings.groupBy(*peers, "reward").count()
     usual = median_by_group(histogram, peers, "reward", "count", F.sum("count").alias("peer_count"))
-    # Filtering on the lowest of the limits first spares the join nearly all of the ledger.
-    lowest_limit = usual.select(F.min("median") * factor).scalar()
     return (
-        lookup(bookings.where(F.col("reward") > lowest_limit), usual, peers, nulls_match=True)
+        lookup(bookings, usual, peers, nulls_match=True)
         .where(F.col("reward") > factor * F.col("median"))
         .selectExpr(
             *bookings.columns,

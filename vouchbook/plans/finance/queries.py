@@ -2,11 +2,19 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
+from vouchbook.functions.periods import DEFAULT_RUN_DATE
 from vouchbook.plans.finance.claims import contested_claims, renewal_origins, self_referrals
-from vouchbook.plans.finance.payouts import concentration, outlying_rewards, publish_statements
-from vouchbook.plans.finance.reversals import reversals_by_manager
+from vouchbook.plans.finance.payouts import (
+    concentration,
+    outlying_rewards,
+    publish_statements,
+    unpaid_by_age,
+)
+from vouchbook.plans.finance.reversals import clawbacks, reversals_by_manager
 from vouchbook.plans.finance.spend import cost_flows, spend_by_cost_city, tier_economics
 from vouchbook.sources.tables import Tables, read_table
 from vouchbook.storage.scratch import new_folder
@@ -37,6 +45,13 @@ def referrer_payout_statement(
     return read_published(spark, output)
 
 
+def unpaid_reward_aging(
+    spark: SparkSession, source: str, as_of: date = DEFAULT_RUN_DATE
+) -> DataFrame:
+    """What the programme still owes its referrers, by status and by how long it has waited."""
+    return unpaid_by_age(Tables.from_parquet(spark, source), as_of)
+
+
 def reward_concentration(spark: SparkSession, source: str) -> DataFrame:
     """How much of each city's rewards goes to a few referrers."""
     return concentration(Tables.from_parquet(spark, source))
@@ -52,6 +67,11 @@ def reversal_rates(spark: SparkSession, source: str) -> DataFrame:
     return reversals_by_manager(read_table(spark, source, "rewards"))
 
 
+def reward_clawbacks(spark: SparkSession, source: str) -> DataFrame:
+    """Rewards paid on orders that were then reversed, as far as they are not yet taken back."""
+    return clawbacks(read_table(spark, source, "rewards"))
+
+
 def renewal_credit_check(spark: SparkSession, source: str) -> DataFrame:
     """Whether each renewal reward goes to the referrer who last won that customer."""
     return renewal_origins(Tables.from_parquet(spark, source))

@@ -1,12 +1,14 @@
-"""How often, and how soon, orders are cancelled, voided or refunded."""
+"""How often orders are cancelled, voided or refunded, and what that leaves to be recovered."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from vouchbook.functions.money import TOTAL, money_total, to_major_units
 from vouchbook.functions.periods import month_of
 from vouchbook.operators.medians import median_by_group
+from vouchbook.plans.ledger.entries import is_master, is_reversal, live_rewards
 from vouchbook.plans.ledger.orders import order_outcomes
 from vouchbook.rules import DEFAULT_RULES, Rules
 
@@ -32,3 +34,22 @@ def reversals_by_manager(rewards: DataFrame, rules: Rules = DEFAULT_RULES) -> Da
         "reversed_count / order_count AS reversal_rate",
         "median / 3600 AS median_hours",
     )
+
+
+def clawbacks(rewards: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Reversed orders on which more reward was paid than their reversals have taken back."""
+    reward = to_major_units(F.col("reward"))
+    is_paid = is_master(rules) & (F.col("status") == "paid")
+    return (
+        live_rewards(rewards, "order_num")
+        .where(is_paid | is_reversal(rules))
+        .groupBy("order_num")
+        .agg(
+            F.count_if(is_reversal(rules)).alias("reversals"),
+            F.max(F.when(is_reversal(rules), F.col("create_time"))).alias("last_reversed_at"),
+            money_total(F.when(is_paid, reward)).alias("paid"),
+            money_total(F.when(is_reversal(rules), -reward)).alias("taken_back"),
+        )
+        .where("reversals > 0 AND paid > 0 AND paid > taken_back")
+        .withColumn("outstanding", (F.col("paid") - F.col("taken_back")).cast(TOTAL))
+    )

@@ -104,7 +104,7 @@ def tier_economics(tables: Tables, rules: Rules = DEFAULT_RULES) -> DataFrame:
     listed = ["referrer_id", "invitee_id", "order_amount"]
     members = rows.groupingSets([[*keys, name] for name in listed], *keys, *listed).agg(
         F.sum("copies").alias("orders"),
-        F.when(F.grouping("order_amount") == 0, F.expr("sum(reward_amount * copies)")).alias("paid"),
+        F.expr("if(grouping(order_amount) = 0, sum(reward_amount * copies), NULL) AS paid"),
     )
     histogram = members.groupBy(*keys, "order_amount").agg(
         F.count("referrer_id").alias("referrers"),

@@ -16,6 +16,7 @@ from collections.abc import Collection, Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from vouchbook.functions.nulls import all_present
 from vouchbook.operators.joins import lookup, stack
 from vouchbook.sources.tables import Tables
 
@@ -44,46 +45,72 @@ ENRICHED_COLUMNS = (
     "reward_id",
 )
 
-ROLE_KEYS = {
-    "invitee": "invitee_id",
-    "cost": "reward_city_id",
-    "referrer": "referrer_id",
-    "signup": "referrer_id",
-    "manager": "manager_id",
+LOOKUP_KEYS = ("invitee_id", "reward_city_id", "referrer_id", "manager_id")
+
+# Each role's key in the entries, and the columns it adds with the source columns they come from.
+_ROLES = {
+    "invitee": ("invitee_id", {"invitee_name": "nick_name", "invitee_phone": "phone_num"}),
+    "cost": ("reward_city_id", {"cost_city": "city_name"}),
+    "referrer": ("referrer_id", {"referrer_name": "nick_name", "referrer_phone": "phone_num"}),
+    "signup": ("referrer_id", {"referrer_city": "city_name", "referrer_created_at": "create_time"}),
+    "manager": ("manager_id", {"manager_name": "nick_name"}),
 }
-LOOKUP_KEYS = tuple(dict.fromkeys(ROLE_KEYS.values()))
+_COUNTS = ("variant_copies", "key_copies", "variant_no")
 
 
 def enrich(entries: DataFrame, tables: Tables, is_batch: bool = False) -> DataFrame:
-    """Add names, phones, the sign-up and both cities, one row per combination of matches.
+    """Add names, phones, the sign-up and both cities, one row per combination of matches."""
+    lookups = counted_lookups(entries, tables, ENRICHED_COLUMNS, is_batch)
+    return expand_copies(join_lookups(entries, lookups))
+
+
+def counted_lookups(
+    entries: DataFrame, tables: Tables, columns: Collection[str], is_batch: bool = False
+) -> dict[str, DataFrame]:
+    """For each lookup key, a table with one row per key and variant of the values in ``columns``.
 
-    ``is_batch`` says that the entries are a small part of the ledger. It changes only the plan.
+    ``variant_copies`` is the number of rows that the variant gives an entry, and ``key_copies``
+    that of all the key's variants. ``variant_no`` is 1 for the smallest variant, nulls first.
+    ``is_batch`` says that the entries are a small part of the ledger; it changes only the plan.
     """
-    roles = counted_roles(entries, tables, ENRICHED_COLUMNS, is_batch)
-    copies = " * ".join(f"coalesce({role}_copies, 1)" for role in roles)
-    columns = dict.fromkeys([*entries.columns, *ENRICHED_COLUMNS])
-    return expand_copies(join_roles(entries, roles).selectExpr(*columns, f"{copies} AS copies"))
+    roles = _role_tables(tables, columns)
+    if is_batch:
+        accounts = entries.selectExpr("explode(array(invitee_id, referrer_id, manager_id))")
+        in_use = dict.fromkeys(roles.keys() - {"cost"}, accounts.distinct())
+    else:
+        # Nearly all accounts are invitees, but few are referrers and fewer still are managers.
+        named = [role for role in ("referrer", "manager") if len(roles[role].columns) > 1]
+        in_use = {role: entries.select(_ROLES[role][0]).distinct() for role in named}
+    for role, used in in_use.items():
+        key = _ROLES[role][0]
+        roles[role] = lookup(roles[role], used.toDF(key), key, "left_semi")
+    return _counted(roles)
 
 
 def multiplying_keys(tables: Tables) -> DataFrame:
-    """The values, as text ``key``, of each lookup ``column`` that multiply rows by a ``factor``."""
-    repeated = (
-        rows.groupBy(F.expr(f"string({ROLE_KEYS[role]}) AS key"))
-        .agg(F.lit(ROLE_KEYS[role]).alias("column"), F.count("*").alias(role))
-        .where(f"key IS NOT NULL AND {role} > 1")
-        for role, rows in _role_tables(tables, columns=()).items()
-    )
-    factor = " * ".join(f"coalesce(max({role}), 1)" for role in ROLE_KEYS)
-    return stack(*repeated).groupBy("column", "key").agg(F.expr(f"{factor} AS factor"))
+    """The keys of all lookups that give an entry several rows, in one table."""
+    return stack(*_counted(_role_tables(tables, columns=())).values())
 
 
 def with_copies(entries: DataFrame, multiplying: DataFrame) -> DataFrame:
     """Add ``copies``, each entry's number of enriched rows, given the ``multiplying_keys``."""
-    rows = entries.withColumn("copies", F.expr("1L"))
-    for column in LOOKUP_KEYS:
-        factors = multiplying.where(f"column = '{column}'").select("key", "factor")
-        rows = lookup(rows.withColumn("key", F.expr(f"string({column})")), factors, "key")
-        rows = rows.selectExpr(*entries.columns, "copies * coalesce(factor, 1) AS copies")
+    lookups = {
+        key: multiplying.where(all_present(key)).select(key, *_COUNTS) for key in LOOKUP_KEYS
+    }
+    return join_lookups(entries, lookups)
+
+
+def join_lookups(
+    rows: DataFrame, lookups: Mapping[str, DataFrame], factor: str = "variant_copies"
+) -> DataFrame:
+    """Left-join counted lookups, multiplying ``copies`` by the SQL ``factor`` on each match."""
+    if "copies" not in rows.columns:
+        rows = rows.withColumn("copies", F.expr("1L"))
+    for key, table in lookups.items():
+        updates = {"copies": F.expr(f"copies * coalesce({factor}, 1)")}
+        if "cost_city" in table.columns:
+            updates["cost_city"] = F.expr("coalesce(cost_city, '')")
+        rows = lookup(rows, table, key).withColumns(updates).drop(*_COUNTS)
     return rows
 
 
@@ -92,31 +119,6 @@ def expand_copies(rows: DataFrame) -> DataFrame:
     return rows.withColumn("copies", F.expr("explode(array_repeat(0, int(copies)))")).drop("copies")
 
 
-def counted_roles(
-    entries: DataFrame, tables: Tables, columns: Collection[str], is_batch: bool = False
-) -> dict[str, DataFrame]:
-    """Each role's table with one row per key and variant of its values among ``columns``.
-
-    ``<role>_copies`` counts the source rows of the variant and ``<role>_matches`` those of the
-    key. ``<role>_variant`` numbers a key's variants from the smallest, nulls first.
-    """
-    roles = _needed_roles(entries, tables, columns, is_batch)
-    return {role: _count_variants(rows, role) for role, rows in roles.items()}
-
-
-def join_roles(rows: DataFrame, roles: Mapping[str, DataFrame]) -> DataFrame:
-    """Left-join role tables, each on its first column."""
-    pending = dict(roles)
-    if "signup" in pending:
-        # Account and sign-up share a key. Joining them first saves a shuffle of the ledger.
-        pending["referrer"] = pending["referrer"].join(pending.pop("signup"), "referrer_id", "full")
-    for table in pending.values():
-        rows = lookup(rows, table, table.columns[0])
-        if "cost_city" in table.columns:
-            rows = rows.fillna({"cost_city": ""})
-    return rows
-
-
 def charge_city(rows: DataFrame, city_rules: DataFrame, column: str) -> DataFrame:
     """Replace a city by the one charged with its costs, once, and a null city by ``''``."""
     charges = city_rules.selectExpr(f"city_name AS {column}", "charge_to")
@@ -126,60 +128,44 @@ def charge_city(rows: DataFrame, city_rules: DataFrame, column: str) -> DataFram
 
 def _role_tables(tables: Tables, columns: Collection[str]) -> dict[str, DataFrame]:
     """Each role as a table of its key followed by the values that ``columns`` call for."""
-    users, cities = tables.users, tables.cities
-    signups = lookup(tables.referrers, cities.withColumnRenamed("id", "city_id"), "city_id")
-    charged = charge_city(cities, tables.city_rules, "city_name") if "cost_city" in columns else cities
-    sources = {
-        "invitee": (users, "openid", {"invitee_name": "nick_name", "invitee_phone": "phone_num"}),
-        "cost": (charged, "id", {"cost_city": "city_name"}),
-        "referrer": (users, "openid", {"referrer_name": "nick_name", "referrer_phone": "phone_num"}),
-        "signup": (
-            signups,
-            "openid",
-            {"referrer_city": "city_name", "referrer_created_at": "create_time"},
-        ),
-        "manager": (users, "openid", {"manager_name": "nick_name"}),
-    }
+    users, cities = tables.users, tables.cities.withColumnRenamed("id", "city_id")
+    sources = {"signup": lookup(tables.referrers, cities, "city_id"), "cost": cities}
+    if "cost_city" in columns:
+        sources["cost"] = charge_city(cities, tables.city_rules, "city_name")
     roles = {}
-    for role, (rows, key, values) in sources.items():
+    for role, (key, values) in _ROLES.items():
+        rows, names = sources.get(role, users), list(values)
         # Variants are ranked by a role's values from the left, so only trailing ones can go.
-        while values and next(reversed(values)) not in columns:
-            values.popitem()
-        renamed = {ROLE_KEYS[role]: key, **values}
-        roles[role] = rows.selectExpr(*(f"{source} AS {name}" for name, source in renamed.items()))
+        while names and names[-1] not in columns:
+            names.pop()
+        renamed = (f"{values[name]} AS {name}" for name in names)
+        roles[role] = rows.selectExpr(f"{rows.columns[0]} AS {key}", *renamed)
     return roles
 
 
-def _needed_roles(
-    entries: DataFrame, tables: Tables, columns: Collection[str], is_batch: bool
-) -> dict[str, DataFrame]:
-    """The role tables, cut down to the accounts in use wherever that saves more than it costs."""
-    roles = _role_tables(tables, columns)
-    if is_batch:
-        accounts = entries.selectExpr("explode(array(invitee_id, referrer_id, manager_id))")
-        in_use = dict.fromkeys(("invitee", "referrer", "signup", "manager"), accounts.distinct())
-    else:
-        # Nearly all accounts are invitees, but few are referrers and fewer still are managers.
-        named = [role for role in ("referrer", "manager") if len(roles[role].columns) > 1]
-        in_use = {role: entries.select(ROLE_KEYS[role]).distinct() for role in named}
-    for role, keys in in_use.items():
-        roles[role] = lookup(roles[role], keys.toDF(ROLE_KEYS[role]), ROLE_KEYS[role], "left_semi")
-    return roles
+def _counted(roles: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
+    counted = {role: _count_variants(rows) for role, rows in roles.items()}
+    # Account and sign-up share a key. Joining them to each other saves a join of the ledger.
+    theirs = {name: f"signup_{name}" for name in _COUNTS}
+    products = {name: f"coalesce({name}, 1L) * coalesce({theirs[name]}, 1)" for name in _COUNTS}
+    counted["referrer"] = (
+        counted["referrer"]
+        .join(counted.pop("signup").withColumnsRenamed(theirs), "referrer_id", "full")
+        .withColumns({name: F.expr(product) for name, product in products.items()})
+        .drop(*theirs.values())
+    )
+    return {_ROLES[role][0]: rows for role, rows in counted.items()}
 
 
-def _count_variants(rows: DataFrame, role: str) -> DataFrame:
+def _count_variants(rows: DataFrame) -> DataFrame:
     key, *values = rows.columns
-    variants = rows.where(f"{key} IS NOT NULL").groupBy(key, *values).count()
+    variants = rows.where(all_present(key)).groupBy(key, *values).count()
     if values:
         ranked = f"PARTITION BY {key} ORDER BY {', '.join(values)}"
         whole_key = "ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"
-        matches, variant = f"sum(count) OVER ({ranked} {whole_key})", f"row_number() OVER ({ranked})"
+        total, number = f"sum(count) OVER ({ranked} {whole_key})", f"row_number() OVER ({ranked})"
     else:
-        variants, matches, variant = variants.where("count > 1"), "count", "1"
+        variants, total, number = variants.where("count > 1"), "count", "1"
     return variants.selectExpr(
-        key,
-        *values,
-        f"count AS {role}_copies",
-        f"{matches} AS {role}_matches",
-        f"{variant} AS {role}_variant",
+        key, *values, "count AS variant_copies", f"{total} AS key_copies", f"{number} AS variant_no"
     )

@@ -22,7 +22,12 @@ from pyspark.sql import functions as F
 from vouchbook.functions.text import contains_any
 from vouchbook.operators.joins import lookup
 from vouchbook.plans.ledger.entries import decode_entries
-from vouchbook.plans.ledger.lookups import ENRICHED_COLUMNS, LOOKUP_KEYS, counted_roles, join_roles
+from vouchbook.plans.ledger.lookups import (
+    ENRICHED_COLUMNS,
+    LOOKUP_KEYS,
+    counted_lookups,
+    join_lookups,
+)
 from vouchbook.rules import DEFAULT_RULES, Rules
 from vouchbook.sources.tables import Tables
 
@@ -30,6 +35,14 @@ DETAIL_COLUMNS = tuple(
     name for name in ENRICHED_COLUMNS if name not in ("order_type", "adjust_reason", "reward_id")
 )
 
+# The rows that a match leaves a candidate: a settled entry keeps only its smallest variant, once,
+# and a lone entry goes if it gets several rows.
+_KEPT_COPIES = """CASE ground
+    WHEN 'settled' THEN int(variant_no = 1)
+    WHEN 'lone' THEN int(key_copies = 1)
+    WHEN 'adjustment' THEN variant_copies
+END"""
+
 Shrink = Callable[[DataFrame], DataFrame]
 
 
@@ -75,8 +88,8 @@ def reconcile(
             that it does not know.
         is_batch: Whether the entries are a small part of the ledger. It changes only the plan.
     """
-    roles = counted_roles(entries, tables, columns, is_batch)
-    return apply_lookups(pick_candidates(entries, tables, columns, rules), roles, columns, shrink)
+    lookups = counted_lookups(entries, tables, columns, is_batch)
+    return apply_lookups(pick_candidates(entries, tables, columns, rules), lookups, columns, shrink)
 
 
 def pick_candidates(
@@ -93,7 +106,8 @@ def pick_candidates(
     entries = entries.where("order_id IS NOT NULL")
     carried = _unique(*(name for name in columns if name in entries.columns), *LOOKUP_KEYS)
     orders = summarise_orders(entries, tables, [*within, "order_id"], carried, rules)
-    latest = orders.where("is_override OR (order_entries = 1 AND NOT is_plain_adjustment)").selectExpr(
+    keeps_latest = "is_override OR (order_entries = 1 AND NOT is_plain_adjustment)"
+    latest = orders.where(keeps_latest).selectExpr(
         *carried, "if(is_override, 'settled', 'lone') AS ground"
     )
     return latest.unionByName(standing_adjustments(entries, tables, carried, rules))
@@ -107,7 +121,8 @@ def summarise_orders(
     The latest entry has the highest time, with nulls lowest, and then the highest id.
     """
     fields = [name for name in _unique("ordered_at", "reward_id", *carried) if name not in keys]
-    latest = F.max(F.struct(*fields, is_plain_adjustment(rules).alias("is_plain_adjustment")))
+    entries = entries.withColumn("is_plain_adjustment", is_plain_adjustment(rules))
+    latest = F.max(F.struct(*fields, "is_plain_adjustment"))
     orders = entries.groupBy(*keys).agg(F.count("*").alias("order_entries"), latest.alias("latest"))
     return orders.join(listed_overrides(tables), "order_id", "left").selectExpr(
         *keys, "order_entries", "latest.*", "is_override IS NOT NULL AS is_override"
@@ -125,24 +140,27 @@ def standing_adjustments(
 ) -> DataFrame:
     """The candidates that are kept whatever else their order holds."""
     overrides = tables.override_orders.toDF("order_id")
-    adjustments = lookup(entries.where(is_plain_adjustment(rules)), overrides, "order_id", "left_anti")
+    plain = entries.where(is_plain_adjustment(rules))
+    adjustments = lookup(plain, overrides, "order_id", "left_anti")
     return adjustments.selectExpr(*carried, "'adjustment' AS ground")
 
 
 def apply_lookups(
     candidates: DataFrame,
-    roles: Mapping[str, DataFrame],
+    lookups: Mapping[str, DataFrame],
     columns: Sequence[str],
     shrink: Shrink | None = None,
 ) -> DataFrame:
-    """Join candidates to ``counted_roles`` and work out how many ``copies`` of each row stay."""
-    early = {role: roles[role] for role in ("invitee", "cost")}
-    late = {role: table for role, table in roles.items() if role not in early}
-    pending = {name for table in late.values() for name in table.columns}
-    known = [name for name in columns if name not in pending]
-    rows = candidates.withColumn("copies", F.expr("1L"))
-    rows = _weigh(rows, early, [*known, "referrer_id", "manager_id", "ground"])
-    return _weigh(rows if shrink is None else shrink(rows), late, columns)
+    """Join candidates to ``counted_lookups`` and work out how many ``copies`` of each row stay."""
+    late = {key: lookups[key] for key in ("referrer_id", "manager_id")}
+    early = {key: table for key, table in lookups.items() if key not in late}
+    if shrink is None:
+        rows = join_lookups(candidates, late | early, _KEPT_COPIES)
+    else:
+        rows = join_lookups(candidates, early, _KEPT_COPIES).where("copies > 0")
+        needed = (name for name in rows.columns if name in (*columns, *late, "ground", "copies"))
+        rows = join_lookups(shrink(rows.select(*needed)), late, _KEPT_COPIES)
+    return rows.where("copies > 0").select(*columns, "copies")
 
 
 def has_keyword(rules: Rules) -> Column:
@@ -165,19 +183,5 @@ def in_scope(detail: DataFrame, city_rules: DataFrame) -> DataFrame:
     return lookup(detail, excluded_cities(city_rules), "referrer_city", "left_anti")
 
 
-def _weigh(rows: DataFrame, roles: Mapping[str, DataFrame], columns: Sequence[str]) -> DataFrame:
-    """Join roles. A settled entry keeps one row, a lone one none if it gets several."""
-    is_first = " AND ".join(f"coalesce({role}_variant, 1) = 1" for role in roles)
-    is_single = " AND ".join(f"coalesce({role}_matches, 1) = 1" for role in roles)
-    repeats = " * ".join(f"coalesce({role}_copies, 1)" for role in roles)
-    factor = f"""CASE ground
-        WHEN 'settled' THEN int({is_first})
-        WHEN 'lone' THEN int({is_single})
-        WHEN 'adjustment' THEN {repeats}
-    END"""
-    weighed = join_roles(rows, roles).selectExpr(*columns, f"copies * {factor} AS copies")
-    return weighed.where("copies > 0")
-
-
 def _unique(*names: str) -> list[str]:
     return list(dict.fromkeys(names))

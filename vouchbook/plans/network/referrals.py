@@ -76,7 +76,9 @@ def linked_groups(rewards: DataFrame, users: DataFrame, rules: Rules = DEFAULT_R
         .where("token IS NOT NULL")
     )
     # All who share a customer or a phone are tied to the smallest of them, not to one another.
-    hubs = tokens.groupBy("kind", "token").agg(F.min("src").alias("dst"), F.max("src").alias("last"))
+    hubs = tokens.groupBy("kind", "token").agg(
+        F.min("src").alias("dst"), F.max("src").alias("last")
+    )
     edges = lookup(tokens, hubs.where("dst != last"), ["kind", "token"], "inner")
     groups = connected_components(edges.select("src", "dst").where("src != dst"))
     return (

@@ -39,7 +39,7 @@ def active_movement(tables: Tables, as_of: date, rules: Rules = DEFAULT_RULES) -
     # An active month speaks for itself and, as the month before, for the next one.
     states = (
         active.selectExpr(
-            *pair, "posexplode(array(order_month, add_months(order_month, 1))) AS (age, order_month)"
+            *pair, "stack(2, 0, order_month, 1, add_months(order_month, 1)) AS (age, order_month)"
         )
         .where(F.col("order_month") <= as_of)
         .groupBy(*pair, "order_month")

@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -16,7 +17,7 @@ from vouchbook.functions.periods import day_of, midnight
 from vouchbook.operators.joins import lookup, stack
 from vouchbook.plans.ledger.changes import as_changes, deciding_changes, without_deletions
 from vouchbook.plans.ledger.entries import decode_entries
-from vouchbook.plans.ledger.lookups import counted_roles
+from vouchbook.plans.ledger.lookups import counted_lookups
 from vouchbook.plans.ledger.reconciliation import apply_lookups, in_scope, pick_candidates
 from vouchbook.plans.reports.managers import (
     KPI_COLUMNS,
@@ -68,10 +69,8 @@ def _details_as_known(tables: Tables, run_dates: list[date], rules: Rules) -> Da
         touched.toDF("order_id"), "order_id", "left_anti"
     )
 
-    roles = counted_roles(stack(entries, decode_entries(changes, rules)), tables, KPI_INPUTS)
-    span = {"span": reporting_span(run_dates)}
-    detail = apply_lookups(
-        stack(moving, steady), roles, ["as_of", *KPI_INPUTS], lambda rows: condense(rows, span, rules)
-    )
+    lookups = counted_lookups(stack(entries, decode_entries(changes, rules)), tables, KPI_INPUTS)
+    shrink = partial(condense, periods={"span": reporting_span(run_dates)}, rules=rules)
+    detail = apply_lookups(stack(moving, steady), lookups, ["as_of", *KPI_INPUTS], shrink)
     dates = F.when(F.col("as_of").isNull(), F.lit(run_dates)).otherwise(F.array("as_of"))
     return in_scope(detail, tables.city_rules).withColumn("as_of", F.explode(dates))

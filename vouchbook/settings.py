@@ -14,7 +14,6 @@ from vouchbook.rules import DEFAULT_RULES, Rules
 from vouchbook.sources.database import Database, Selection, extracted_tables
 from vouchbook.sources.lists import tables_from_lists
 from vouchbook.sources.tables import Tables
-from vouchbook.storage.scratch import new_folder
 
 
 @dataclass(frozen=True)
@@ -40,13 +39,12 @@ class Settings:
             {name: Selection(**how) for name, how in sections.get("tables", {}).items()},
         )
 
-    def tables(self, spark: SparkSession, source: str | None) -> Tables:
-        """The tables in a Parquet folder, or else in the database, with the lists applied."""
+    def tables(self, spark: SparkSession, source: str | None, extract_to: str) -> Tables:
+        """The tables of a Parquet folder, or else fetched from the database, with the lists."""
         if source is not None:
             tables = Tables.from_parquet(spark, source)
         elif self.database is not None:
-            output = new_folder(spark, "extract")
-            tables = extracted_tables(spark, self.database, self.selections, output)
+            tables = extracted_tables(spark, self.database, self.selections, extract_to)
         else:
             raise ValueError("give a source folder, or a [database] section in the settings")
         return tables.replacing(**tables_from_lists(spark, **self.lists))

@@ -35,7 +35,9 @@ class Tables:
     def replacing(self, **frames: DataFrame) -> Tables:
         """The same tables, with the named ones replaced by the given DataFrames."""
         checked = {name: conform(rows, SCHEMAS[name], name) for name, rows in frames.items()}
-        return Tables(self.spark, lambda name: checked[name] if name in frames else self._open(name))
+        return Tables(
+            self.spark, lambda name: checked[name] if name in checked else self._open(name)
+        )
 
     @property
     def rewards(self) -> DataFrame:

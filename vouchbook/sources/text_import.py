@@ -33,7 +33,8 @@ def parse_lines(dump: DataFrame) -> DataFrame:
         text = F.trim(name)
         is_time = kind == TimestampNTZType()
         typed[name] = parse_timestamp(text) if is_time else parse_integer(text, kind)
-        complaints.append(F.expr(f"if({name} IS NULL AND trim(original.{name}) != '', '{name}', NULL)"))
+        is_bad = F.col(name).isNull() & (F.trim(f"original.{name}") != "")
+        complaints.append(F.when(is_bad, name))
     parsed = dump.withColumns({**typed, "original": F.struct(*ENTRY_FIELDS)})
     return parsed.withColumn("bad_fields", F.concat_ws(",", *complaints))
 

@@ -98,17 +98,17 @@ def read_published(spark: SparkSession, root: str) -> DataFrame:
 
 
 def unused_parts(spark: SparkSession, root: str) -> list[str]:
-    """The replaced and abandoned parts of the output in ``root``, or of those directly below it.
+    """The replaced and abandoned parts of all outputs in and below ``root``.
 
     A retention job may delete them while no job is writing and no reader uses an old version.
     """
-    top = VersionedFolder(spark, root)
-    below = (VersionedFolder(spark, top.path(name)) for name in top.names())
-    unused = []
-    for folder in [top] if top.latest() else below:
-        if version := folder.latest():
-            parts = (name for name in folder.names() if name.startswith("part-"))
-            unused += [folder.path(name) for name in parts if name not in version.parts]
+    folder = VersionedFolder(spark, root)
+    version, unused = folder.latest(), []
+    for name in folder.names():
+        if version and name.startswith("part-") and name not in version.parts:
+            unused.append(folder.path(name))
+        elif not name.startswith(("part-", "_")):
+            unused += unused_parts(spark, folder.path(name))
     return unused
 
 

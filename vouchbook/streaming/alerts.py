@@ -17,17 +17,16 @@ from vouchbook.plans.ledger.entries import (
     new_customer_bookings,
 )
 from vouchbook.plans.trends.bursts import SESSION_GAP, is_burst, slotted_bookings, with_invitees
-from vouchbook.storage.keyed import KeyedTable
 from vouchbook.storage.scratch import Scratch
-from vouchbook.streaming.job import StreamJob
+from vouchbook.streaming.job import StreamJob, within_range
 
 
 class ActiveReferrerStream(StreamJob):
     """Reports when a referrer passes the activity threshold under a manager in a month.
 
-    Spark's state, spread by invitee, only says whether an invitee is new. The table holds each
-    group's count and its few earliest invitees, which is enough to correct ``active_at`` when an
-    entry comes late.
+    Spark's state counts the bookings of each invitee, who is new if all of them are in the current
+    batch. The table holds each group's total and its few earliest invitees, which is enough to
+    correct ``active_at`` when an entry comes late.
     """
 
     keys = ("order_month", "biz_manager", "openid")
@@ -37,15 +36,18 @@ class ActiveReferrerStream(StreamJob):
         bookings = new_customer_bookings(stream, self.rules, *people).select(
             month_of(F.col("create_time")).alias("order_month"), *people, "create_time"
         )
-        unseen = bookings.dropDuplicates([*self.keys, "invitee_openid"])
-        return stack(bookings, unseen.withColumn("acquired", F.lit(1)))
+        return stack(bookings, bookings.groupBy(*self.keys, "invitee_openid").count())
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
         keys = list(self.keys)
         with Scratch(self.spark, "active-referrers") as scratch:
-            sightings = scratch.stage(batch).rows
+            bookings = scratch.stage(batch).rows
+            sightings = bookings.groupBy(*keys, "invitee_openid").agg(
+                F.min("create_time").alias("create_time"),
+                F.expr("int(max(count) = count(create_time)) AS acquired"),
+            )
             if self.table.version():
-                stored = self.table.read().join(sightings.select(keys).distinct(), keys, "left_semi")
+                stored = self.table.read().join(bookings.select(keys).distinct(), keys, "left_semi")
                 earliest = stored.select(*keys, F.inline("earliest"))
                 sightings = stack(sightings, earliest, stored.select(*keys, "acquired"))
             counts = sightings.groupBy(keys).agg(F.sum("acquired").alias("acquired"))
@@ -53,11 +55,9 @@ class ActiveReferrerStream(StreamJob):
 
     def result(self) -> DataFrame:
         threshold = self.rules.active_threshold
-        return (
-            self.table.read()
-            .where(F.col("acquired") > threshold)
-            .selectExpr(*self.keys, f"get(earliest, {threshold}).create_time AS active_at", "acquired")
-        )
+        active = self.table.read().where(F.col("acquired") > threshold)
+        active_at = F.get("earliest", threshold)["create_time"]
+        return active.select(*self.keys, active_at.alias("active_at"), "acquired")
 
     def _earliest(self, sightings: DataFrame) -> DataFrame:
         """Per group, its first invitees up to the one that makes it active, in time order."""
@@ -77,39 +77,44 @@ class ActiveReferrerStream(StreamJob):
 class QuickCancellationStream(StreamJob):
     """Pairs each booking with the reversals of its order that follow within seven days.
 
-    The join is on order, week and a salt. Bookings of a hot order are spread over the salts, and
-    the far rarer reversals are copied to each salt and to both weeks that can hold their booking.
+    A pair is appended by the batch that brings its second entry, whichever of the two that is.
+    Entries are matched by order and week, so an order's entries that lie far apart never meet.
     """
 
     within = timedelta(days=7)
-    salts = 4
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        entries = live_rewards(stream, "order_num", "create_time")
-        entries = entries.withColumn("week", slot_of("create_time", self.within))
-        bookings = entries.where(is_master(self.rules)).selectExpr(
-            "order_num",
-            "week",
-            f"pmod(hash(reward_id), {self.salts}) AS salt",
-            "reward_id AS master_id",
-            "create_time AS booked_at",
-            "openid",
-            "reward",
+        is_booking, reverses = is_master(self.rules), is_reversal(self.rules)
+        return (
+            live_rewards(stream, "order_num", "create_time")
+            .where(is_booking | reverses)
+            .withColumns({"week": slot_of("create_time", self.within), "is_booking": is_booking})
+            .select(
+                "order_num", "week", "is_booking", "reward_id", "create_time", "openid", "reward"
+            )
         )
-        reversals = entries.where(is_reversal(self.rules)).selectExpr(
+
+    def store(self, batch: DataFrame, batch_id: int) -> None:
+        entries = self.remember(batch, batch_id)
+        nearby = within_range(entries, batch, "week", margin=1)
+        earlier = nearby.where(F.col("batch_id") < batch_id)
+        super().store(stack(self._pairs(batch, nearby), self._pairs(earlier, batch)), batch_id)
+
+    def _pairs(self, booked: DataFrame, reversing: DataFrame) -> DataFrame:
+        """The bookings among the first entries with their reversals among the second."""
+        bookings = booked.where("is_booking").withColumnsRenamed(
+            {"reward_id": "master_id", "create_time": "booked_at"}
+        )
+        reversals = reversing.where("NOT is_booking").selectExpr(
             "order_num",
             "explode(array(week - 1, week)) AS week",
             "reward_id AS reversal_id",
             "create_time AS reversed_at",
         )
-        salted = reversals.withColumn("salt", F.explode(F.lit(list(range(self.salts)))))
         delay = F.col("reversed_at") - F.col("booked_at")
-        return (
-            bookings.join(salted, ["order_num", "week", "salt"])
-            .where(delay.between(interval(timedelta()), interval(self.within)))
-            .select(
-                "master_id", "reversal_id", "order_num", "openid", "reward", "booked_at", "reversed_at"
-            )
+        pairs = lookup(bookings, reversals, ["order_num", "week"], "inner")
+        return pairs.where(delay.between(interval(timedelta()), interval(self.within))).select(
+            "master_id", "reversal_id", "order_num", "openid", "reward", "booked_at", "reversed_at"
         )
 
 
@@ -126,14 +131,12 @@ class BurstStream(StreamJob):
         return slotted_bookings(stream, self.rules)
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        bookings = KeyedTable(self.spark, f"{self.output}/bookings")
-        if batch_id > bookings.progress().get("batch_id", -1):
-            bookings.update(batch, batch_id=batch_id)
-
+        bookings = self.remember(batch, batch_id)
         stretches = slot_stretches(batch, "openid", "create_time", SESSION_GAP)
         if self.table.version():
             referrers = batch.select("openid").distinct()
-            stretches = stack(stretches, lookup(self.table.read(), referrers, "openid", "left_semi"))
+            stored = lookup(self.table.read(), referrers, "openid", "left_semi")
+            stretches = stack(stretches, stored)
         # New stretches have a slot; stored sessions have none.
         sessions = join_stretches(
             stretches,
@@ -144,8 +147,10 @@ class BurstStream(StreamJob):
         )
         with Scratch(self.spark, "bursts") as scratch:
             changed = scratch.stage(sessions.where("has_changed").drop("has_changed")).rows
+            ends = changed.selectExpr("explode(array(started_at, ended_at)) AS time")
+            slots = ends.withColumn("slot", slot_of("time", SESSION_GAP))
             self.table.update(
-                with_invitees(changed.drop("replaced"), bookings.read()),
+                with_invitees(changed.drop("replaced"), within_range(bookings, slots, "slot")),
                 cleared=changed.select("openid", F.explode("replaced").alias("started_at")),
                 batch_id=batch_id,
             )

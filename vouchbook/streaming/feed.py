@@ -9,13 +9,14 @@ from pyspark.sql import functions as F
 
 from vouchbook.functions.periods import day_of, hour_of
 from vouchbook.jobs.detail_store import DetailStore
+from vouchbook.operators.joins import stack
 from vouchbook.plans.ledger.entries import is_live
 from vouchbook.plans.ledger.reconciliation import in_scope
 from vouchbook.plans.reports.managers import KPI_INPUTS, city_summary, manager_kpis
 from vouchbook.rules import DEFAULT_RULES, Rules
 from vouchbook.sources.tables import Tables
 from vouchbook.storage.versions import publish, read_published
-from vouchbook.streaming.job import StreamJob
+from vouchbook.streaming.job import StreamJob, unseen_changes
 
 
 class HourlyActivityStream(StreamJob):
@@ -26,17 +27,29 @@ class HourlyActivityStream(StreamJob):
 
     def transform(self, stream: DataFrame) -> DataFrame:
         is_backdated = day_of(F.col("create_time")) < day_of(F.col("changed_at"))
-        return (
-            stream.dropDuplicates(["change_id"])
-            .groupBy(hour_of(F.col("changed_at")).alias("hour_start"), "change_type")
-            .agg(
-                F.count("*").alias("changes"),
-                F.count_if((F.col("change_type") != "delete") & ~is_live()).alias("not_live"),
-                F.count_if(is_backdated).alias("backdated"),
-                F.min("create_time").alias("oldest_entry_at"),
-            )
+        return stream.select(
+            "change_id",
+            hour_of(F.col("changed_at")).alias("hour_start"),
+            "change_type",
+            F.lit(1).alias("changes"),
+            ((F.col("change_type") != "delete") & ~is_live()).cast("int").alias("not_live"),
+            is_backdated.eqNullSafe(True).cast("int").alias("backdated"),
+            F.col("create_time").alias("oldest_entry_at"),
         )
 
+    def store(self, batch: DataFrame, batch_id: int) -> None:
+        keys = list(self.keys)
+        seen = self.remember(unseen_changes(batch, self.memory), batch_id)
+        parts = seen.where(F.col("batch_id") == batch_id)
+        if self.table.version():
+            touched = parts.select(keys).distinct()
+            parts = stack(parts, self.table.read().join(touched, keys, "left_semi"))
+        hours = parts.groupBy(keys).agg(
+            *(F.sum(name).alias(name) for name in ("changes", "not_live", "backdated")),
+            F.min("oldest_entry_at").alias("oldest_entry_at"),
+        )
+        super().store(hours, batch_id)
+
 
 class CitySummaryStream(StreamJob):
     """Republishes the city report after every batch of changes.

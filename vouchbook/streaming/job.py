@@ -8,6 +8,7 @@ from collections.abc import Sequence
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from vouchbook.rules import DEFAULT_RULES, Rules
@@ -36,6 +37,7 @@ class StreamJob(ABC):
         self.output = output
         self.rules = rules
         self.table = KeyedTable(self.spark, f"{output}/table", self.keys)
+        self.memory = KeyedTable(self.spark, f"{output}/memory")
 
     @abstractmethod
     def transform(self, stream: DataFrame) -> DataFrame:
@@ -54,7 +56,7 @@ class StreamJob(ABC):
         writer = (
             self.transform(stream)
             .writeStream.outputMode("update" if self.keys else "append")
-            .option("checkpointLocation", f"{self.output}/checkpoint")
+            .option("checkpointLocation", f"{self.output}/_checkpoint")
             .foreachBatch(self._store_once)
             .trigger(**(trigger or {"availableNow": True}))
         )
@@ -75,6 +77,13 @@ class StreamJob(ABC):
         self.follow(landing, files_per_batch).awaitTermination()
         return self.result()
 
+    def remember(self, rows: DataFrame, batch_id: int) -> DataFrame:
+        """Add rows that later batches will need, once, and return all so far with ``batch_id``."""
+        if batch_id > self.memory.progress().get("batch_id", -1):
+            stamped = rows.withColumn("batch_id", F.lit(batch_id).cast("long"))
+            self.memory.update(stamped, batch_id=batch_id)
+        return self.memory.read()
+
     def _store_once(self, batch: DataFrame, batch_id: int) -> None:
         if batch_id > self.table.progress().get("batch_id", -1):
             self.store(batch, batch_id)
@@ -83,6 +92,26 @@ class StreamJob(ABC):
             batch.write.format("noop").mode("append").save()
 
 
+def within_range(stored: DataFrame, batch: DataFrame, column: str, margin: int = 0) -> DataFrame:
+    """The stored rows whose integer column lies in the batch's range, widened by a margin.
+
+    Rows arrive roughly in order, so Parquet's statistics let the scan skip most of history.
+    """
+    low, high = batch.agg(F.min(column) - margin, F.max(column) + margin).first()
+    return stored.where(F.col(column).between(F.lit(low), F.lit(high)))
+
+
+def unseen_changes(batch: DataFrame, table: KeyedTable) -> DataFrame:
+    """The batch's changes that the table does not hold yet, each once.
+
+    A streaming ``dropDuplicates`` would send all copies of a change to one task.
+    """
+    if not table.version():
+        return batch.distinct()
+    seen = within_range(table.read(), batch, "change_id")
+    return batch.distinct().join(seen, "change_id", "left_anti")
+
+
 def _landing_folder(
     spark: SparkSession, source: str, name: str, copy_to: str, batches: int
 ) -> tuple[str, int]:

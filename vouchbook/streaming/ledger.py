@@ -12,7 +12,7 @@ from vouchbook.plans.ledger.lookups import ENRICHED_COLUMNS, enrich, multiplying
 from vouchbook.plans.ledger.reconciliation import is_plain_adjustment, listed_overrides
 from vouchbook.storage.scratch import Scratch
 from vouchbook.storage.versions import publish, read_published
-from vouchbook.streaming.job import StreamJob
+from vouchbook.streaming.job import StreamJob, unseen_changes
 
 
 class EnrichedLedgerStream(StreamJob):
@@ -21,13 +21,13 @@ class EnrichedLedgerStream(StreamJob):
     reads = "reward_changes"
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        inserts = decode_entries(stream.where("change_type = 'insert'"), self.rules)
-        return inserts.dropDuplicates(["change_id"])
+        return decode_entries(stream.where("change_type = 'insert'"), self.rules)
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
         # Looking up per batch shuffles only the accounts in the batch, not the whole user table.
         with Scratch(self.spark, "enrich") as scratch:
-            enriched = enrich(scratch.stage(batch).rows, self.tables, is_batch=True)
+            entries = scratch.stage(unseen_changes(batch, self.table)).rows
+            enriched = enrich(entries, self.tables, is_batch=True)
             super().store(enriched.select("change_id", *ENRICHED_COLUMNS), batch_id)
 
 
