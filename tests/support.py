@@ -26,6 +26,7 @@ UNCOALESCED = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
 # Settings under which, in addition, nothing is broadcast and a few rows count as a hot key.
 SCATTERED = {
     **UNCOALESCED,
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
     "spark.sql.autoBroadcastJoinThreshold": "-1",
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
     "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",

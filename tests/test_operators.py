@@ -40,6 +40,12 @@ def events():
     return [(rng.choice(keys), position, rng.choice(values)) for position in range(200)]
 
 
+@pytest.fixture
+def rows(spark):
+    """A third of these rows share one key."""
+    return spark.range(30_000, numPartitions=8).selectExpr("id", "if(id % 3 = 0, 0, id) AS key")
+
+
 def by_key(events):
     return [[row for row in events if row[0] == key] for key in {row[0] for row in events}]
 
@@ -49,8 +55,7 @@ def ordered(spark, events):
     return OrderedGroups.of(rows, ["key"], ["position"])
 
 
-def test_lookup_lets_spark_split_a_hot_key_where_a_plain_join_does_not(spark):
-    rows = spark.range(30_000, numPartitions=8).selectExpr("id", "if(id % 3 = 0, 0, id) AS key")
+def test_lookup_lets_spark_split_a_hot_key_where_a_plain_join_does_not(rows):
     sizes = rows.groupBy("key").count()
     plain, split = (
         joined.groupBy("key").agg(F.sum(F.col("id") * F.col("count")))
@@ -61,13 +66,18 @@ def test_lookup_lets_spark_split_a_hot_key_where_a_plain_join_does_not(spark):
     assert sorted(tuples(split)) == sorted(tuples(plain))
 
 
-def test_successive_lookups_on_one_hot_key_are_each_split(spark):
-    rows = spark.range(30_000, numPartitions=8).selectExpr("id", "if(id % 3 = 0, 0, id) AS key")
+def test_successive_lookups_on_one_hot_key_are_each_split(rows):
     keys = rows.select("key").distinct()
     twice = lookup(lookup(rows, keys, "key", "left_semi"), keys.withColumn("one", F.lit(1)), "key")
     assert final_plan(twice).count("skew=true") == 2
 
 
+def test_a_table_that_turns_out_empty_leaves_the_hot_key_split(rows):
+    none = rows.groupBy("key").count().where("count > 20000")
+    tasks = lookup(rows, none, "key").groupBy(F.spark_partition_id()).agg(F.count_distinct("id"))
+    assert max(size for _, size in tuples(tasks)) < 10_000
+
+
 def test_lookup_matches_null_keys_only_on_request(spark):
     rows = spark.createDataFrame([(None,)], "key string")
     table = spark.createDataFrame([(None, 1), ("", 2)], "key string, value int")

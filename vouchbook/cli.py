@@ -19,6 +19,7 @@ from vouchbook.rules import Rules
 from vouchbook.session import session_builder
 from vouchbook.settings import Settings
 from vouchbook.sources.tables import Tables
+from vouchbook.sources.text_import import import_lines
 from vouchbook.storage.snapshots import Snapshots
 from vouchbook.storage.versions import publish, unused_parts
 from vouchbook.streaming.alerts import ActiveReferrerStream, BurstStream, QuickCancellationStream
@@ -69,6 +70,12 @@ def refresh_detail(options: argparse.Namespace) -> None:
     DetailStore(tables, options.output, rules=rules).refresh(tables.reward_changes)
 
 
+def import_text(options: argparse.Namespace) -> None:
+    """Give types to entries that arrived as text, and quarantine the bad lines."""
+    tables, _ = _inputs(options)
+    import_lines(tables.reward_dump, options.output, options.strict)
+
+
 def stream(options: argparse.Namespace) -> None:
     """Run a streaming job on the Parquet files that arrive in a folder."""
     tables, rules = _inputs(options)
@@ -146,6 +153,9 @@ def _parser() -> argparse.ArgumentParser:
     command(archive, job)
     command(refresh_detail, job)
 
+    options = command(import_text, job)
+    options.add_argument("--strict", action="store_true", help="fail on a time that is not valid")
+
     options = command(stream, job)
     options.add_argument("name", choices=_STREAMS)
     options.add_argument("--landing", required=True, help="folder in which new files arrive")

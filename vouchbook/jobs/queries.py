@@ -18,37 +18,46 @@ from vouchbook.jobs.display_export import export_reports, read_cells
 from vouchbook.jobs.ledger_store import LedgerStore
 from vouchbook.jobs.version_history import entry_versions
 from vouchbook.plans.ledger.lookups import expand_copies
+from vouchbook.rules import DEFAULT_RULES, Rules
 from vouchbook.sources.tables import Tables
 from vouchbook.storage.scratch import new_folder
 from vouchbook.storage.versions import publish, read_published
 
 
 def daily_report_run(
-    spark: SparkSession, source: str, as_of: date = DEFAULT_RUN_DATE, output: str | None = None
+    spark: SparkSession,
+    source: str,
+    as_of: date = DEFAULT_RUN_DATE,
+    output: str | None = None,
+    rules: Rules = DEFAULT_RULES,
 ) -> DataFrame:
     """Publish the city, manager and referrer reports for a run date, and return them stacked."""
     output = output or new_folder(spark, "reports")
-    run_daily_report(Tables.from_parquet(spark, source), output, as_of)
+    run_daily_report(Tables.from_parquet(spark, source), output, as_of, rules)
     return read_reports(spark, output, as_of)
 
 
 def report_display_export(
-    spark: SparkSession, source: str, as_of: date = DEFAULT_RUN_DATE, output: str | None = None
+    spark: SparkSession,
+    source: str,
+    as_of: date = DEFAULT_RUN_DATE,
+    output: str | None = None,
+    rules: Rules = DEFAULT_RULES,
 ) -> DataFrame:
     """Export the three reports as CSV files for readers, and return the exported cells."""
     output = output or new_folder(spark, "export")
-    with prepared_reports(Tables.from_parquet(spark, source), as_of) as (_, reports):
+    with prepared_reports(Tables.from_parquet(spark, source), as_of, rules) as (_, reports):
         if reports:
             export_reports(spark, reports, output, as_of)
     return read_cells(spark, output, as_of)
 
 
 def detail_time_ordered_archive(
-    spark: SparkSession, source: str, output: str | None = None
+    spark: SparkSession, source: str, output: str | None = None, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
     """Archive the reconciled detail by month in time order, and list its numbered lines."""
     output = output or new_folder(spark, "archive")
-    archive_detail(Tables.from_parquet(spark, source), output)
+    archive_detail(Tables.from_parquet(spark, source), output, rules)
     return read_published(spark, output).select(
         "line_no", "archive_month", "reward_id", "order_id", "ordered_at", "reward_amount"
     )
@@ -66,11 +75,11 @@ def ledger_change_merge(
 
 
 def incremental_detail_refresh(
-    spark: SparkSession, source: str, output: str | None = None
+    spark: SparkSession, source: str, output: str | None = None, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
     """Bring a stored reconciled detail up to date, day by day, and return it."""
     tables = Tables.from_parquet(spark, source)
-    store = DetailStore(tables, output or new_folder(spark, "detail"))
+    store = DetailStore(tables, output or new_folder(spark, "detail"), rules=rules)
     store.refresh(tables.reward_changes)
     return expand_copies(store.read())
 

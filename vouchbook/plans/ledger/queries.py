@@ -9,6 +9,7 @@ from vouchbook.plans.ledger.evidence import flag_abnormal_rows, rank_override_en
 from vouchbook.plans.ledger.lookups import ENRICHED_COLUMNS, enrich, expand_copies
 from vouchbook.plans.ledger.orders import order_lifecycles
 from vouchbook.plans.ledger.reconciliation import counted_detail, scoped_detail
+from vouchbook.rules import DEFAULT_RULES, Rules
 from vouchbook.sources.tables import Tables, read_table
 
 _IN_SCOPE_COLUMNS = (
@@ -25,25 +26,29 @@ _IN_SCOPE_COLUMNS = (
 )
 
 
-def enriched_ledger(spark: SparkSession, source: str) -> DataFrame:
+def enriched_ledger(spark: SparkSession, source: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """The live entries made readable: people, cities, labels and amounts in major units."""
     tables = Tables.from_parquet(spark, source)
-    return enrich(decode_entries(tables.rewards), tables).select(*ENRICHED_COLUMNS)
+    return enrich(decode_entries(tables.rewards, rules), tables).select(*ENRICHED_COLUMNS)
 
 
-def reconciled_detail(spark: SparkSession, source: str) -> DataFrame:
+def reconciled_detail(spark: SparkSession, source: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """The ledger after cancelled, adjusted and hand-settled orders are reconciled, by time."""
-    return expand_copies(counted_detail(Tables.from_parquet(spark, source))).orderBy("ordered_at")
+    detail = counted_detail(Tables.from_parquet(spark, source), rules=rules)
+    return expand_copies(detail).orderBy("ordered_at")
 
 
-def in_scope_detail(spark: SparkSession, source: str) -> DataFrame:
+def in_scope_detail(spark: SparkSession, source: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """The reconciled rows that the reports count: all but referrers from excluded cities."""
-    return expand_copies(scoped_detail(Tables.from_parquet(spark, source), _IN_SCOPE_COLUMNS))
+    tables = Tables.from_parquet(spark, source)
+    return expand_copies(scoped_detail(tables, _IN_SCOPE_COLUMNS, rules))
 
 
-def abnormal_order_flags(spark: SparkSession, source: str) -> DataFrame:
+def abnormal_order_flags(
+    spark: SparkSession, source: str, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
     """For each row of an ordinary order, whether reconciliation drops it and on what evidence."""
-    return flag_abnormal_rows(Tables.from_parquet(spark, source))
+    return flag_abnormal_rows(Tables.from_parquet(spark, source), rules)
 
 
 def override_order_ranking(spark: SparkSession, source: str) -> DataFrame:
@@ -52,6 +57,6 @@ def override_order_ranking(spark: SparkSession, source: str) -> DataFrame:
     return rank_override_entries(tables.rewards, tables.override_orders)
 
 
-def order_lifecycle(spark: SparkSession, source: str) -> DataFrame:
+def order_lifecycle(spark: SparkSession, source: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Each order's way from booking through adjustments to reversal, in one row."""
-    return order_lifecycles(read_table(spark, source, "rewards"))
+    return order_lifecycles(read_table(spark, source, "rewards"), rules)

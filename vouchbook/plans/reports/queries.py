@@ -12,41 +12,51 @@ from vouchbook.functions.periods import DEFAULT_RUN_DATE
 from vouchbook.operators.grouping import merge_rows
 from vouchbook.plans.ledger.reconciliation import scoped_detail
 from vouchbook.plans.reports import managers, referrers
+from vouchbook.rules import DEFAULT_RULES, Rules
 from vouchbook.sources.tables import Tables
 
 
-def manager_kpis(spark: SparkSession, source: str, as_of: date = DEFAULT_RUN_DATE) -> DataFrame:
+def manager_kpis(
+    spark: SparkSession, source: str, as_of: date = DEFAULT_RUN_DATE, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
     """Referrers, active referrers and new customers per manager, yesterday and month to date."""
-    return managers.daily_kpis(Tables.from_parquet(spark, source), as_of)
+    return managers.daily_kpis(Tables.from_parquet(spark, source), as_of, rules)
 
 
-def city_summary(spark: SparkSession, source: str, as_of: date = DEFAULT_RUN_DATE) -> DataFrame:
+def city_summary(
+    spark: SparkSession, source: str, as_of: date = DEFAULT_RUN_DATE, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
     """The city report: the managers' figures added up by city, best city first."""
-    return managers.city_summary(manager_kpis(spark, source, as_of))
+    return managers.city_summary(manager_kpis(spark, source, as_of, rules))
 
 
 def city_summary_month_start(
-    spark: SparkSession, source: str, as_of: date = DEFAULT_RUN_DATE
+    spark: SparkSession, source: str, as_of: date = DEFAULT_RUN_DATE, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
     """The city report on the first of the run date's month, when month to date is still empty."""
-    return city_summary(spark, source, as_of.replace(day=1))
+    return city_summary(spark, source, as_of.replace(day=1), rules)
 
 
 def manager_scorecard(
-    spark: SparkSession, source: str, as_of: date = DEFAULT_RUN_DATE
+    spark: SparkSession, source: str, as_of: date = DEFAULT_RUN_DATE, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
     """The manager report: the figures of the managers on the roster."""
     tables = Tables.from_parquet(spark, source)
-    return managers.manager_scorecard(managers.daily_kpis(tables, as_of), tables.manager_roster)
+    kpis = managers.daily_kpis(tables, as_of, rules)
+    return managers.manager_scorecard(kpis, tables.manager_roster)
 
 
-def referrer_report(spark: SparkSession, source: str, as_of: date = DEFAULT_RUN_DATE) -> DataFrame:
+def referrer_report(
+    spark: SparkSession, source: str, as_of: date = DEFAULT_RUN_DATE, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
     """The referrer report: new customers of each referrer who won one this month."""
-    detail = scoped_detail(Tables.from_parquet(spark, source), referrers.REFERRER_INPUTS)
-    return referrers.referrer_report(detail, as_of)
+    detail = scoped_detail(Tables.from_parquet(spark, source), referrers.REFERRER_INPUTS, rules)
+    return referrers.referrer_report(detail, as_of, rules)
 
 
-def period_kpis(spark: SparkSession, source: str, as_of: date = DEFAULT_RUN_DATE) -> DataFrame:
+def period_kpis(
+    spark: SparkSession, source: str, as_of: date = DEFAULT_RUN_DATE, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
     """The managers' three figures for five common periods, from yesterday to the quarter."""
     spans = {
         "yesterday": periods.yesterday(as_of),
@@ -55,22 +65,27 @@ def period_kpis(spark: SparkSession, source: str, as_of: date = DEFAULT_RUN_DATE
         "quarter_to_date": periods.quarter_to_date(as_of),
         "previous_month": periods.previous_month(as_of),
     }
-    detail = managers.kpi_detail(Tables.from_parquet(spark, source), spans)
-    return managers.period_kpis(detail, spans)
+    detail = managers.kpi_detail(Tables.from_parquet(spark, source), spans, rules)
+    return managers.period_kpis(detail, spans, rules)
 
 
-def active_referrers(spark: SparkSession, source: str, as_of: date = DEFAULT_RUN_DATE) -> DataFrame:
+def active_referrers(
+    spark: SparkSession, source: str, as_of: date = DEFAULT_RUN_DATE, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
     """The referrers behind each manager's active count, yesterday and month to date."""
     spans = managers.report_periods(as_of)
-    detail = managers.kpi_detail(Tables.from_parquet(spark, source), spans)
-    return managers.active_referrers(detail, spans)
+    detail = managers.kpi_detail(Tables.from_parquet(spark, source), spans, rules)
+    return managers.active_referrers(detail, spans, rules)
 
 
-def manager_dominant_city(spark: SparkSession, source: str) -> DataFrame:
+def manager_dominant_city(
+    spark: SparkSession, source: str, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
     """The city that each manager is reported under, and the votes behind that choice."""
     detail = scoped_detail(
         Tables.from_parquet(spark, source),
         ["manager_name"],
+        rules,
         shrink=lambda rows: merge_rows(rows, copies=F.sum("copies")),
     )
-    return managers.dominant_cities(detail)
+    return managers.dominant_cities(detail, rules)

@@ -24,6 +24,11 @@ def session_builder(name: str = "vouchbook") -> SparkSession.Builder:
             "spark.sql.adaptive.enabled": "true",
             "spark.sql.adaptive.skewJoin.enabled": "true",
             "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+            # This rule drops a join with an empty table even after the other side was shuffled
+            # for it, and then nothing splits that shuffle's hot key.
+            "spark.sql.adaptive.optimizer.excludedRules": (
+                "org.apache.spark.sql.execution.adaptive.AQEPropagateEmptyRelation"
+            ),
             # Loops and batches repeat the same plans; their compiled code should stay cached.
             "spark.sql.codegen.cache.maxEntries": "2000",
             "spark.python.sql.dataFrameDebugging.enabled": "false",

@@ -63,14 +63,14 @@ SCHEMAS: dict[str, StructType] = {
 }
 
 
-def conform(rows: DataFrame, schema: StructType, source: str) -> DataFrame:
-    """Select the declared columns, or fail if one is missing or has another type.
+def check_schema(stored: StructType, declared: StructType, source: str) -> None:
+    """Fail if a declared column is missing or has another type; further columns do no harm.
 
     Column names are matched without regard to case, since databases differ in how they fold it.
     """
-    found = {column.name.lower(): column.dataType for column in rows.schema}
+    found = {column.name.lower(): column.dataType for column in stored}
     problems = []
-    for column in schema:
+    for column in declared:
         actual = found.get(column.name.lower())
         if actual is None:
             problems.append(f"{column.name} is missing")
@@ -79,6 +79,9 @@ def conform(rows: DataFrame, schema: StructType, source: str) -> DataFrame:
             problems.append(f"{column.name} is {actual.simpleString()}, not {expected}")
     if problems:
         raise SchemaMismatch(f"{source}: {'; '.join(problems)}")
-    if rows.columns == schema.names:
-        return rows
-    return rows.select(*schema.names).toDF(*schema.names)
+
+
+def conform(rows: DataFrame, declared: StructType, source: str) -> DataFrame:
+    """Check rows against a schema, and select its columns under their declared names."""
+    check_schema(rows.schema, declared, source)
+    return rows.select(*declared.names).toDF(*declared.names)

@@ -7,17 +7,18 @@ from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
-from vouchbook.sources.schemas import SCHEMAS, conform
+from vouchbook.sources.schemas import SCHEMAS, check_schema, conform
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read ``<folder>/<name>.parquet``, a file or a folder of files, with its declared schema.
 
-    The stored schema is compared with the declared one. Merely imposing the declared schema
-    would turn a missing column into nulls, and the reports into silent zeros.
+    The stored schema is checked first. Merely imposing the declared one would
+    turn a missing column into nulls, and the reports into silent zeros.
     """
     path = f"{folder}/{name}.parquet"
-    return conform(spark.read.parquet(path), SCHEMAS[name], path)
+    check_schema(spark.read.parquet(path).schema, SCHEMAS[name], path)
+    return spark.read.schema(SCHEMAS[name]).parquet(path)
 
 
 class Tables:
@@ -49,6 +50,11 @@ class Tables:
         """The ledger's change feed: inserts, updates and deletes, ordered by ``change_id``."""
         return self._open("reward_changes")
 
+    @property
+    def reward_dump(self) -> DataFrame:
+        """Further ledger entries that were handed over as text."""
+        return self._open("reward_dump")
+
     @property
     def users(self) -> DataFrame:
         """Accounts of invitees, referrers and managers."""

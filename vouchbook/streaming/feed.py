@@ -12,7 +12,13 @@ from vouchbook.jobs.detail_store import DetailStore
 from vouchbook.operators.joins import stack
 from vouchbook.plans.ledger.entries import is_live
 from vouchbook.plans.ledger.reconciliation import in_scope
-from vouchbook.plans.reports.managers import KPI_INPUTS, city_summary, manager_kpis
+from vouchbook.plans.reports.managers import (
+    KPI_INPUTS,
+    city_summary,
+    condense,
+    manager_kpis,
+    report_periods,
+)
 from vouchbook.rules import DEFAULT_RULES, Rules
 from vouchbook.sources.tables import Tables
 from vouchbook.storage.versions import publish, read_published
@@ -74,7 +80,9 @@ class CitySummaryStream(StreamJob):
     def store(self, batch: DataFrame, batch_id: int) -> None:
         # Applying a batch twice changes nothing, so its id need not be recorded.
         self._detail.apply(batch)
-        detail = in_scope(self._detail.read(), self.tables.city_rules)
+        stored = self._detail.read().drop("order_id")
+        condensed = condense(stored, report_periods(self._as_of), self.rules)
+        detail = in_scope(condensed, self.tables.city_rules)
         summary = city_summary(manager_kpis(detail, self._as_of, self.rules))
         publish(summary, f"{self.output}/summary")
 
