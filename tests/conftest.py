@@ -16,12 +16,14 @@ pytest.register_assert_rewrite("tests.support")
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     """A session in a zone with daylight saving, on which no result may depend."""
-    database_log = tmp_path_factory.mktemp("database")
+    # On tables this small the JVM's optimising compiler costs more time than it saves.
+    java_options = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
+    java_options += f" -Dderby.system.home={tmp_path_factory.mktemp('database')}"
     session = (
         session_builder("vouchbook-tests")
         .master("local[*]")
         .config("spark.driver.memory", "6g")
-        .config("spark.driver.extraJavaOptions", f"-Dderby.system.home={database_log}")
+        .config("spark.driver.extraJavaOptions", java_options)
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.sql.session.timeZone", "America/Los_Angeles")
         .config("spark.ui.showConsoleProgress", "false")

@@ -80,6 +80,8 @@ def test_keyed_table_replaces_clears_and_folds(spark, tmp_path, monkeypatch):
 
     assert sorted(tuples(table.read())) == [("a", 1), ("a", 1), ("b", 2), ("b", 3), ("d", 5)]
     assert sorted(tuples(table.read(2))) == [("a", 1), ("a", 1), ("b", 2), ("b", 3), ("d", 1)]
+    once_one = table.read(matching=rows(("any", 1)).select("value"))
+    assert tuples(once_one) == [("a", 1), ("a", 1)]
     assert tuples(table.written_since(2)) == [("d", 5)]
     assert table.progress() == {"day": "first", "batch": 4}
     assert len(VersionedFolder(spark, str(tmp_path)).current().parts) == 2

@@ -47,7 +47,7 @@ class ActiveReferrerStream(StreamJob):
                 F.expr("int(max(count) = count(create_time)) AS acquired"),
             )
             if self.table.version():
-                stored = self.table.read().join(bookings.select(keys).distinct(), keys, "left_semi")
+                stored = self.table.read(matching=bookings.select(keys).distinct())
                 earliest = stored.select(*keys, F.inline("earliest"))
                 sightings = stack(sightings, earliest, stored.select(*keys, "acquired"))
             counts = sightings.groupBy(keys).agg(F.sum("acquired").alias("acquired"))
@@ -134,8 +134,7 @@ class BurstStream(StreamJob):
         bookings = self.remember(batch, batch_id)
         stretches = slot_stretches(batch, "openid", "create_time", SESSION_GAP)
         if self.table.version():
-            referrers = batch.select("openid").distinct()
-            stored = lookup(self.table.read(), referrers, "openid", "left_semi")
+            stored = self.table.read(matching=batch.select("openid").distinct())
             stretches = stack(stretches, stored)
         # New stretches have a slot; stored sessions have none.
         sessions = join_stretches(

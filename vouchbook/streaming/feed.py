@@ -48,8 +48,7 @@ class HourlyActivityStream(StreamJob):
         seen = self.remember(unseen_changes(batch, self.memory), batch_id)
         parts = seen.where(F.col("batch_id") == batch_id)
         if self.table.version():
-            touched = parts.select(keys).distinct()
-            parts = stack(parts, self.table.read().join(touched, keys, "left_semi"))
+            parts = stack(parts, self.table.read(matching=parts.select(keys).distinct()))
         hours = parts.groupBy(keys).agg(
             *(F.sum(name).alias(name) for name in ("changes", "not_live", "backdated")),
             F.min("oldest_entry_at").alias("oldest_entry_at"),
