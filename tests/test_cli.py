@@ -1,13 +1,16 @@
 """The command line and its settings file."""
 
+import uuid
+
 import pytest
 
 from tests.ledgers import worked_example
-from tests.support import tuples, write_tables
-from vouchbook import read_report
+from tests.support import assert_as_defined, tuples, write_tables
 from vouchbook.cli import main
+from vouchbook.jobs.daily_report import read_report, read_reports
 from vouchbook.settings import Settings
 from vouchbook.sources.database import Selection
+from vouchbook.sources.tables import read_table
 from vouchbook.storage.versions import read_published
 
 
@@ -41,7 +44,49 @@ def test_a_query_is_run_by_name(spark, tmp_path, source, capsys):
     assert read_published(spark, str(tmp_path / "out")).count() == 6
 
 
-def test_a_run_date_is_refused_where_it_would_be_ignored(source):
+@pytest.mark.parametrize(
+    ("command", "committed"),
+    [
+        ("backfill --first 2024-03-01 --last 2024-03-02", {"2024-03-01", "2024-03-02"}),
+        ("archive", {"out"}),
+        ("refresh-detail", {"ledger", "detail"}),
+        ("import-text --strict", {"out"}),
+        ("stream quick-cancellations --landing {source}/rewards*", {"table", "memory"}),
+    ],
+)
+def test_each_job_commits_its_output(spark, tmp_path, source, capsys, command, committed):
+    output = tmp_path / "out"
+    main([*command.format(source=source).split(), "--source", source, "--output", str(output)])
+    assert {commits.parent.name for commits in output.rglob("_commits")} == committed
+    capsys.readouterr()
+    main(["list-unused", str(output)])
+    assert capsys.readouterr().out == ""
+
+
+def test_the_daily_job_runs_from_a_database_and_lists(spark, tmp_path, source):
+    url = f"jdbc:derby:memory:{uuid.uuid4().hex}"
+    settings, output = tmp_path / "settings.toml", str(tmp_path / "reports")
+    for name in ("rewards", "users", "referrers", "cities"):
+        read_table(spark, source, name).write.jdbc(f"{url};create=true", f"shop_{name}")
+    settings.write_text(
+        f"""
+        database.url = "{url}"
+        [tables]
+        rewards.table = "shop_rewards"
+        users.table = "shop_users"
+        referrers.table = "shop_referrers"
+        cities.table = "shop_cities"
+        [lists]
+        override_orders = ["X"]
+        excluded_cities = ["Cedar"]
+        manager_roster = ["m1", "m2", "m4"]
+        """
+    )
+    main(["daily-report", "--settings", str(settings), "--output", output, "--as-of", "2024-03-15"])
+    assert_as_defined(read_reports(spark, output), "daily_report_run", source)
+
+
+def test_a_run_date_is_refused_where_it_would_be_ignored(spark, source):
     with pytest.raises(SystemExit, match="takes no --as-of"):
         main(["query", "orphan_references", "--source", source, "--as-of", "2024-03-15"])
 

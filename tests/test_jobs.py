@@ -75,9 +75,8 @@ def test_daily_job_publishes_sorted_reports_once_and_an_empty_run_changes_nothin
     assert (run.detail_rows, list(run.report_rows.values())) == (20, [3, 3, 2])
     assert (empty.detail_rows, empty.published) == (0, False)
     assert_as_defined(read_reports(spark, output), "daily_report_run", source)
-    location = Snapshots(spark, output).folder(AS_OF).location()
     for name in REPORT_SCHEMAS:
-        stored = in_file_order(f"{location}/{name}").drop_columns("as_of")
+        stored = in_file_order(f"{run.location}/{name}").drop_columns("as_of")
         assert tuples(stored) == tuples(run_sql(definition(name), source))
 
 

@@ -91,7 +91,8 @@ def test_a_late_change_corrects_its_hour(deliver):
     early = change(1, "update", "2024-03-10 02:10", entry(1, "2024-03-10"))
     late = change(2, "update", "2024-03-10 02:59", entry(2, "2024-03-09", status=None))
     deliver(HourlyActivityStream, [early, change(3, "delete", "2024-03-20", {"reward_id": 3})])
-    assert sorted(tuples(deliver(HourlyActivityStream, [late, early]))) == [
+    hours = deliver(HourlyActivityStream, [late, early], stopping_at_commit("table"))
+    assert sorted(tuples(hours)) == [
         (datetime(2024, 3, 10, 2), "update", 2, 1, 1, datetime(2024, 3, 9)),
         (datetime(2024, 3, 20), "delete", 1, 0, 0, None),
     ]

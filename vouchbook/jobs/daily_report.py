@@ -48,16 +48,17 @@ REPORT_SCHEMAS = {
 
 @dataclass(frozen=True)
 class RunSummary:
-    """The rows of a run's reconciled detail and of each report it published."""
+    """The rows of a run's reconciled detail and of each report, and where it published them."""
 
     as_of: date
     detail_rows: int
     report_rows: Mapping[str, int]
+    location: str | None
 
     @property
     def published(self) -> bool:
         """Whether the run got as far as publishing."""
-        return bool(self.report_rows)
+        return self.location is not None
 
 
 def run_daily_report(
@@ -73,14 +74,16 @@ def run_daily_report(
     run ends without publishing, so a broken extract cannot wipe out a good snapshot. With
     ``export_to``, the same reports are also exported there as text for readers.
     """
+    snapshots = Snapshots(tables.spark, output)
     with prepared_reports(tables, as_of, rules) as (detail_rows, reports):
         if not reports:
-            return RunSummary(as_of, detail_rows, {})
-        report_rows = Snapshots(tables.spark, output).publish(as_of, reports)
+            return RunSummary(as_of, detail_rows, {}, None)
+        report_rows = snapshots.publish(as_of, reports)
         if export_to is not None:
             export_reports(tables.spark, reports, export_to, as_of)
-    log.info("%s: %d detail rows; published %s", as_of, detail_rows, report_rows)
-    return RunSummary(as_of, detail_rows, report_rows)
+    location = snapshots.folder(as_of).location()
+    log.info("%s: %d detail rows; published %s in %s", as_of, detail_rows, report_rows, location)
+    return RunSummary(as_of, detail_rows, report_rows, location)
 
 
 @contextmanager

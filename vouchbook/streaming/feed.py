@@ -72,8 +72,10 @@ class CitySummaryStream(StreamJob):
         self._as_of = as_of
         self._detail = DetailStore(tables, output, KPI_INPUTS, rules)
 
-    def transform(self, stream: DataFrame) -> DataFrame:
+    def prepare(self) -> None:
         self._detail.initialise()
+
+    def transform(self, stream: DataFrame) -> DataFrame:
         return stream
 
     def store(self, batch: DataFrame, batch_id: int) -> None:

@@ -39,6 +39,9 @@ class StreamJob(ABC):
         self.table = KeyedTable(self.spark, f"{output}/table", self.keys)
         self.memory = KeyedTable(self.spark, f"{output}/memory")
 
+    def prepare(self) -> None:
+        """Batch work to do at each start, before the stream runs."""
+
     @abstractmethod
     def transform(self, stream: DataFrame) -> DataFrame:
         """The streaming plan, including any steps that keep state."""
@@ -53,6 +56,7 @@ class StreamJob(ABC):
 
     def start(self, stream: DataFrame, **trigger: Any) -> StreamingQuery:
         """Start on any stream with the declared schema; by default, stop when it is drained."""
+        self.prepare()
         writer = (
             self.transform(stream)
             .writeStream.outputMode("update" if self.keys else "append")
@@ -73,8 +77,11 @@ class StreamJob(ABC):
         """Feed the table stored in ``source`` through the job in batches; return the result."""
         copy_to = f"{self.output}/landing"
         landing, files = _landing_folder(self.spark, source, self.reads, copy_to, batches)
-        files_per_batch = min(max(files // batches, 1), self.spark.sparkContext.defaultParallelism)
-        self.follow(landing, files_per_batch).awaitTermination()
+        cores = self.spark.sparkContext.defaultParallelism
+        # State partitions are never coalesced, so Spark's default number suits few clusters.
+        with default_settings(self.spark, {"spark.sql.shuffle.partitions": str(cores)}):
+            query = self.follow(landing, files_per_batch=min(max(files // batches, 1), cores))
+        query.awaitTermination()
         return self.result()
 
     def remember(self, rows: DataFrame, batch_id: int) -> DataFrame:

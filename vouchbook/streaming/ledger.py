@@ -39,13 +39,15 @@ class OrderReconciliationStream(StreamJob):
 
     keys = ("order_id",)
 
-    def transform(self, stream: DataFrame) -> DataFrame:
+    def prepare(self) -> None:
         # Worked out once per start, so that no batch has to read the lookup tables.
-        factors = f"{self.output}/multiplying_keys"
-        publish(multiplying_keys(self.tables), factors)
+        publish(multiplying_keys(self.tables), f"{self.output}/multiplying_keys")
+
+    def transform(self, stream: DataFrame) -> DataFrame:
+        multiplying = read_published(self.spark, f"{self.output}/multiplying_keys")
         entries = decode_entries(stream, self.rules).where("order_id IS NOT NULL")
         orders = (
-            with_copies(entries, read_published(self.spark, factors))
+            with_copies(entries, multiplying)
             .withColumn("stands", is_plain_adjustment(self.rules))
             .groupBy("order_id")
             .agg(
