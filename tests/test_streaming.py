@@ -133,3 +133,17 @@ def test_a_late_entry_joins_two_bursts_and_leaves_no_stale_row(deliver):
     bridge = entry(9, "2024-03-01 10:30", invitee_openid=None)
     bursts = deliver(BurstStream, [bridge], stopping_at_commit("table"))
     assert tuples(bursts) == [("ref1", ten, eleven, 9, 7)]
+
+
+def test_a_table_of_several_files_is_replayed_in_place_and_only_once(spark, tmp_path):
+    files = tmp_path / "rewards.parquet"
+    files.mkdir()
+    for number, kind in enumerate(["forfeiture", "master", "unbind_rentals"]):
+        rows = [entry(number, order_num="A", record_type=kind)]
+        pq.write_table(arrow_table("rewards", rows), files / f"{number}.parquet")
+    job = QuickCancellationStream(Tables.from_parquet(spark, str(tmp_path)), str(tmp_path / "out"))
+    for _ in range(2):
+        pairs = job.replay(str(tmp_path))["master_id", "reversal_id"]
+        assert sorted(tuples(pairs)) == [(1, 0), (1, 2)]
+    assert job.table.version() == 3
+    assert not (tmp_path / "out" / "landing").exists()
