@@ -1,24 +1,33 @@
-"""The ready-made queries by name."""
+"""The ready-made queries over the referral tables, by name."""
 
 from __future__ import annotations
 
-import importlib
 import inspect
-import pkgutil
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
-import vouchbook
+from vouchbook.jobs import queries as jobs
+from vouchbook.models import queries as models
+from vouchbook.plans.audits import queries as audits
+from vouchbook.plans.cohorts import queries as cohorts
+from vouchbook.plans.finance import queries as finance
+from vouchbook.plans.ledger import queries as ledger
+from vouchbook.plans.network import queries as network
+from vouchbook.plans.reports import queries as reports
+from vouchbook.plans.sketches import queries as sketches
+from vouchbook.plans.trends import queries as trends
+from vouchbook.sources import queries as sources
+from vouchbook.streaming import queries as streaming
+
+_PLANS = (ledger, reports, audits, finance, trends, cohorts, network, sketches)
 
 
 def ready_made_queries() -> dict[str, Callable[..., DataFrame]]:
-    """The public functions of all ``queries`` modules; each takes a session and a source folder."""
-    names = (entry.name for entry in pkgutil.walk_packages(vouchbook.__path__, "vouchbook."))
-    modules = (importlib.import_module(name) for name in names if name.endswith(".queries"))
+    """The public functions of the ``queries`` modules; each takes a session and a source folder."""
     return {
         name: function
-        for module in modules
+        for module in (*_PLANS, sources, jobs, streaming, models)
         for name, function in inspect.getmembers(module, inspect.isfunction)
         if function.__module__ == module.__name__ and not name.startswith("_")
     }
