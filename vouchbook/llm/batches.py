@@ -22,7 +22,7 @@ SLICE_SIZE = 1 << 18
 
 
 def slices(batch: pa.RecordBatch, column: int, size: int = SLICE_SIZE) -> Iterator[pa.RecordBatch]:
-    """Cut a batch into slices that hold, beyond their first row, ``size`` bytes or items at most."""
+    """Slices of a batch that hold, beyond their first row, ``size`` bytes or items at most."""
     values = batch.column(column)
     length = pc.list_value_length if pa.types.is_nested(values.type) else pc.binary_length
     marks = np.cumsum(length(values).fill_null(0).to_numpy(), dtype=np.int64) // size

@@ -67,7 +67,7 @@ def one_row_per_id(rows: DataFrame, key: str = "doc_id", content: str = "text")
 
 
 def per_document(rows: DataFrame, gathered: Column) -> DataFrame:
-    """Gather a document's rows into one. Lists do not shrink, so they are made after the shuffle."""
+    """Gather a document's rows into one. Lists save nothing, so the shuffle comes first."""
     return rows.repartition("doc_id").groupBy("doc_id").agg(gathered)
 
 

@@ -3,7 +3,7 @@
 Each language has a Bloom filter of the n-grams typical of it. The filters share their hash
 functions and are stored side by side, a bit per language in each cell, so one lookup returns the
 mask of all languages that hold an n-gram. A text's masks are counted bit by bit. A fuller filter
-also answers more n-grams that it never saw, so the counts are corrected for that before they decide.
+also answers more n-grams that it never saw, so the counts are first corrected for that.
 """
 
 from __future__ import annotations

@@ -127,7 +127,7 @@ def _majority_bits(name: str) -> Column:
 
 
 def _variants(lines: DataFrame, hashes: list[str]) -> DataFrame:
-    """The distinct normalised lines, each with an ``id`` and the place where it ``first`` occurs."""
+    """The distinct normalised lines, each with an ``id`` and the place of its ``first`` copy."""
     return (
         lines.groupBy("digest", *hashes)
         .agg(F.min(F.struct("doc_id", "line_no")).alias("first"), F.count("*").alias("copies"))

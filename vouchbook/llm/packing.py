@@ -31,7 +31,7 @@ _WORDS_PER_CALL = 1000
 
 
 class Slots(NamedTuple):
-    """Places for ``pieces`` pieces of one length, ``each`` to a sequence, in adjoining sequences."""
+    """Places for ``pieces`` pieces of one length, ``each`` to each of adjoining sequences."""
 
     length: int
     first_rank: int

@@ -5,7 +5,7 @@ all pieces that end there, and each relaxes the best score of that position: a s
 
 In a unigram model a piece scores its log probability. The scores of a BPE model are merge ranks,
 whose sum means nothing. There a step scores 0 if merging the two adjoining pieces' text gives those
-pieces again, and is barred otherwise. Exactly one path survives, the one that merging would produce,
+pieces again, and is barred otherwise. Exactly one path survives, the one that merging produces,
 so both kinds of model get the ids that they were trained with.
 """
 

@@ -3,8 +3,8 @@
 Among all earlier suffixes, the one that shares the longest prefix with a given suffix is its
 nearest neighbour in suffix order, on either side, that has a smaller position (Crochemore and Ilie,
 "Computing Longest Previous Factor in linear time and applications", 2008). There is no suffix array
-of the whole corpus: ``recurrence`` deals the suffixes into blocks so that any two with a long common
-prefix meet, and each block is sorted by itself.
+of the whole corpus: ``recurrence`` deals the suffixes into blocks so that any two with a long
+common prefix meet, and each block is sorted by itself.
 """
 
 from __future__ import annotations
