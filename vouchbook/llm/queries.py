@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vouchbook.llm import neighbours, sentence_pieces
+from vouchbook.llm.corpus import valid_text
 from vouchbook.llm.language import identify_language, train_language_filters
 from vouchbook.llm.line_dedup import dedup_lines
 from vouchbook.llm.near_dedup import near_duplicate_groups
@@ -62,7 +63,7 @@ def sentence_piece_round_trip(
 
 def substring_dedup(spark: SparkSession, source: str) -> DataFrame:
     """What is left of each document without the 13-word passages of earlier documents."""
-    single_spaced = F.trim(F.regexp_replace("text", r"\s{2,}|[\t-\r]", " "))
+    single_spaced = F.trim(F.regexp_replace(valid_text(), r"\s{2,}|[\t-\r]", " "))
     return dedup_passages(_texts(spark, source)).select(
         "doc_id",
         "n_words",
