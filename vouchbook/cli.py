@@ -14,10 +14,13 @@ from vouchbook.catalog import ready_made_queries
 from vouchbook.jobs.archive import archive_detail
 from vouchbook.jobs.backfill import backfill_city_summary
 from vouchbook.jobs.daily_report import run_daily_report
-from vouchbook.jobs.detail_store import DetailStore
+from vouchbook.jobs.detail_store import DetailStore, FullyFedDetailStore
+from vouchbook.jobs.live_report import LiveCityReport
+from vouchbook.jobs.repair import repair_detail
 from vouchbook.rules import Rules
 from vouchbook.session import session_builder
 from vouchbook.settings import Settings
+from vouchbook.sources.schemas import LOOKUP_FEEDS
 from vouchbook.sources.tables import Tables
 from vouchbook.sources.text_import import import_lines
 from vouchbook.storage.snapshots import Snapshots
@@ -48,7 +51,9 @@ def main(arguments: Sequence[str] | None = None) -> None:
 def daily_report(options: argparse.Namespace) -> None:
     """Publish the city, manager and referrer reports for one run date."""
     tables, rules = _inputs(options)
-    run_daily_report(tables, options.output, options.as_of, rules, options.export_to)
+    run_daily_report(
+        tables, options.output, options.as_of, rules, options.export_to, options.case_blind
+    )
 
 
 def backfill(options: argparse.Namespace) -> None:
@@ -65,9 +70,22 @@ def archive(options: argparse.Namespace) -> None:
 
 
 def refresh_detail(options: argparse.Namespace) -> None:
-    """Bring a stored ledger and its reconciled detail up to date with the change feed."""
+    """Bring a stored ledger and its reconciled detail up to date with the change feeds."""
     tables, rules = _inputs(options)
-    DetailStore(tables, options.output, rules=rules).refresh(tables.reward_changes)
+    store_type, feeds = DetailStore, ["reward_changes"]
+    if options.lookup_feeds:
+        store_type, feeds = FullyFedDetailStore, [*feeds, *LOOKUP_FEEDS.values()]
+    store = store_type(tables, options.output, rules=rules)
+    if options.as_of:
+        store.followers.append(LiveCityReport(store, options.output, options.as_of).follow)
+    store.refresh(options.days_per_batch, **{name: tables[name] for name in feeds})
+
+
+def repair(options: argparse.Namespace) -> None:
+    """Check a stored detail against a full reconciliation of the source, and mend what differs."""
+    tables, rules = _inputs(options)
+    store = DetailStore(tables, options.output, rules=rules)
+    repair_detail(store, f"{options.output}/drift").show()
 
 
 def import_text(options: argparse.Namespace) -> None:
@@ -86,9 +104,14 @@ def stream(options: argparse.Namespace) -> None:
 
 
 def query(options: argparse.Namespace) -> None:
-    """Run a ready-made query with the default rules; publish its result or show the first rows."""
+    """Run a ready-made query; publish its result or show the first rows."""
     run = ready_made_queries()[options.name]
-    result = run(_spark(), options.source, **_run_date(options, run))
+    settings, arguments = _settings(options), _run_date(options, run)
+    if settings.lists:
+        raise SystemExit("queries read the rule tables in --source and would ignore [lists]")
+    if "rules" in inspect.signature(run).parameters:
+        arguments["rules"] = settings.rules
+    result = run(_spark(), options.source, **arguments)
     if options.output:
         print(publish(result, options.output))
     else:
@@ -111,18 +134,20 @@ def _spark() -> SparkSession:
     return session_builder().getOrCreate()
 
 
+def _settings(options: argparse.Namespace) -> Settings:
+    return Settings.load(options.settings) if options.settings else Settings()
+
+
 def _inputs(options: argparse.Namespace) -> tuple[Tables, Rules]:
-    settings = Settings.load(options.settings) if options.settings else Settings()
+    settings = _settings(options)
     return settings.tables(_spark(), options.source, f"{options.output}/extract"), settings.rules
 
 
 def _run_date(options: argparse.Namespace, target: Callable) -> dict[str, date]:
-    """The ``as_of`` argument for a query or job, if it takes one and the user gave one."""
-    parameter = inspect.signature(target).parameters.get("as_of")
-    if parameter is None and options.as_of:
-        raise SystemExit(f"{options.name} takes no --as-of")
-    if parameter and parameter.default is parameter.empty and not options.as_of:
-        raise SystemExit(f"{options.name} needs --as-of")
+    """The ``as_of`` argument for a query or job. One that takes a run date must be given one."""
+    takes_date = "as_of" in inspect.signature(target).parameters
+    if takes_date != bool(options.as_of):
+        raise SystemExit(f"{options.name} {'needs' if takes_date else 'takes no'} --as-of")
     return {"as_of": options.as_of} if options.as_of else {}
 
 
@@ -145,13 +170,20 @@ def _parser() -> argparse.ArgumentParser:
     options = command(daily_report, job)
     options.add_argument("--as-of", required=True, help="the run date", **day)
     options.add_argument("--export-to", help="also export the reports as CSV to this folder")
+    options.add_argument("--case-blind", action="store_true", help="ignore case in codes, orders")
 
     options = command(backfill, job)
     options.add_argument("--first", required=True, help="the first run date", **day)
     options.add_argument("--last", required=True, help="the last run date", **day)
 
     command(archive, job)
-    command(refresh_detail, job)
+
+    options = command(refresh_detail, job)
+    options.add_argument("--lookup-feeds", action="store_true", help="follow the lookup tables too")
+    options.add_argument("--days-per-batch", type=int, default=1)
+    options.add_argument("--as-of", help="also keep the city report for this run date", **day)
+
+    command(repair, job)
 
     options = command(import_text, job)
     options.add_argument("--strict", action="store_true", help="fail on a time that is not valid")
@@ -166,6 +198,7 @@ def _parser() -> argparse.ArgumentParser:
     options = command(query)
     options.add_argument("name", choices=ready_made_queries(), metavar="NAME")
     options.add_argument("--source", required=True, help="folder of Parquet tables")
+    options.add_argument("--settings", help="TOML file with the rules")
     options.add_argument("--output", help="folder to publish the result in")
     options.add_argument("--as-of", help="the run date, for queries that have one", **day)
 

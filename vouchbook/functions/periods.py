@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 
 ONE_DAY = timedelta(days=1)
 
-# The run date of the ready-made queries when the caller names none. No job reads the clock.
+# The run date of the ready-made queries when Python code names none. Jobs and the command line
+# always need a date, and nothing reads the clock.
 DEFAULT_RUN_DATE = date(2024, 3, 15)
 
 

@@ -14,6 +14,7 @@ from pyspark.sql.types import LongType, StringType, TimestampNTZType
 
 from vouchbook.jobs.display_export import export_reports
 from vouchbook.operators.joins import stack
+from vouchbook.plans.ledger.letter_case import case_folded
 from vouchbook.plans.ledger.reconciliation import counted_detail, in_scope
 from vouchbook.plans.reports.managers import (
     KPI_COLUMNS,
@@ -67,13 +68,17 @@ def run_daily_report(
     as_of: date,
     rules: Rules = DEFAULT_RULES,
     export_to: str | None = None,
+    case_blind: bool = False,
 ) -> RunSummary:
     """Publish the three reports for a run date, replacing any earlier run for that date.
 
     The ledger is reconciled once and all reports come from that one detail. If it is empty the
     run ends without publishing, so a broken extract cannot wipe out a good snapshot. With
-    ``export_to``, the same reports are also exported there as text for readers.
+    ``export_to``, the same reports are also exported there as text for readers. With
+    ``case_blind``, statuses, codes and order numbers are compared without regard to ASCII case.
     """
+    if case_blind:
+        tables = case_folded(tables, rules)
     snapshots = Snapshots(tables.spark, output)
     with prepared_reports(tables, as_of, rules) as (detail_rows, reports):
         if not reports:

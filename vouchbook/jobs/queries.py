@@ -6,19 +6,21 @@ a new one under ``spark.checkpoint.dir``.
 
 from __future__ import annotations
 
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
 from vouchbook.functions.periods import DEFAULT_RUN_DATE
 from vouchbook.jobs.archive import archive_detail
 from vouchbook.jobs.daily_report import prepared_reports, read_reports, run_daily_report
-from vouchbook.jobs.detail_store import DetailStore
+from vouchbook.jobs.detail_store import DetailStore, FullyFedDetailStore
 from vouchbook.jobs.display_export import export_reports, read_cells
 from vouchbook.jobs.ledger_store import LedgerStore
+from vouchbook.jobs.live_report import LiveCityReport
 from vouchbook.jobs.version_history import entry_versions
 from vouchbook.plans.ledger.lookups import expand_copies
 from vouchbook.rules import DEFAULT_RULES, Rules
+from vouchbook.sources.schemas import LOOKUP_FEEDS
 from vouchbook.sources.tables import Tables
 from vouchbook.storage.scratch import new_folder
 from vouchbook.storage.versions import publish, read_published
@@ -37,6 +39,19 @@ def daily_report_run(
     return read_reports(spark, output, as_of)
 
 
+def case_blind_daily_report(
+    spark: SparkSession,
+    source: str,
+    as_of: date = DEFAULT_RUN_DATE,
+    output: str | None = None,
+    rules: Rules = DEFAULT_RULES,
+) -> DataFrame:
+    """The daily job with statuses, codes and order numbers compared without regard to case."""
+    output = output or new_folder(spark, "reports")
+    run_daily_report(Tables.from_parquet(spark, source), output, as_of, rules, case_blind=True)
+    return read_reports(spark, output, as_of)
+
+
 def report_display_export(
     spark: SparkSession,
     source: str,
@@ -80,7 +95,25 @@ def incremental_detail_refresh(
     """Bring a stored reconciled detail up to date, day by day, and return it."""
     tables = Tables.from_parquet(spark, source)
     store = DetailStore(tables, output or new_folder(spark, "detail"), rules=rules)
-    store.refresh(tables.reward_changes)
+    store.refresh(reward_changes=tables.reward_changes)
+    return expand_copies(store.read())
+
+
+def lookup_change_refresh(
+    spark: SparkSession,
+    source: str,
+    as_of: date = DEFAULT_RUN_DATE + timedelta(days=7),
+    output: str | None = None,
+    rules: Rules = DEFAULT_RULES,
+    days_per_batch: int = 3,
+) -> DataFrame:
+    """Apply all five change feeds to a stored detail and its city report; return the detail."""
+    output = output or new_folder(spark, "detail")
+    tables = Tables.from_parquet(spark, source)
+    store = FullyFedDetailStore(tables, output, rules=rules)
+    store.followers.append(LiveCityReport(store, output, as_of).follow)
+    feeds = {name: tables[name] for name in ("reward_changes", *LOOKUP_FEEDS.values())}
+    store.refresh(days_per_batch, **feeds)
     return expand_copies(store.read())
 
 

@@ -15,7 +15,6 @@ from vouchbook.storage.scratch import checkpoint
 
 HORIZON_DAYS = 30
 RECENT_DAYS = 60
-_TRAINING_PERIODS = 6
 
 
 def score_referrers(
@@ -23,7 +22,7 @@ def score_referrers(
 ) -> DataFrame:
     """Score the referrers with a win in the 60 days before ``cutoff``.
 
-    The model learns from the same question asked at earlier cutoffs, 30 days apart, all of whose
+    The model learns from the same question asked at all earlier cutoffs, 30 days apart, whose
     answers were known by ``cutoff``. ``lapsed``, the actual outcome, plays no part in ``risk``.
     """
     days = (
@@ -32,8 +31,11 @@ def score_referrers(
         .agg(F.count("*").alias("wins"))
     )
     # ``age`` counts days back from a period's cutoff: 1 is the day before, 0 and less the future.
+    # Each day is copied only to the few periods that can see it.
+    first = f"greatest(ceil((age - {2 * RECENT_DAYS}) / {HORIZON_DAYS}), 0)"
+    last = f"greatest(ceil(age / {HORIZON_DAYS}), 0)"
     histories = checkpoint(
-        days.withColumn("periods_ago", F.expr(f"explode(sequence(0, {_TRAINING_PERIODS}))"))
+        days.withColumn("periods_ago", F.expr(f"explode(sequence({first}, {last}))"))
         .withColumn("age", F.expr(f"age - periods_ago * {HORIZON_DAYS}"))
         .where(f"age > -{HORIZON_DAYS} AND age <= {2 * RECENT_DAYS}")
         .groupBy("openid", "periods_ago")

@@ -17,55 +17,75 @@ from vouchbook.models.lapse_risk import HORIZON_DAYS, score_referrers
 from vouchbook.models.reason_classifier import review_list, score_reasons
 from vouchbook.models.reversal_risk import score_orders
 from vouchbook.models.segments import assign_segments, referrer_traits, segment_profiles
+from vouchbook.rules import DEFAULT_RULES, Rules
 from vouchbook.sources.tables import Tables, read_table
 from vouchbook.storage.scratch import checkpoint, new_folder
 from vouchbook.storage.versions import publish
 
 
 def order_reversal_risk(
-    spark: SparkSession, source: str, as_of: date = DEFAULT_RUN_DATE, output: str | None = None
+    spark: SparkSession,
+    source: str,
+    as_of: date = DEFAULT_RUN_DATE,
+    output: str | None = None,
+    rules: Rules = DEFAULT_RULES,
 ) -> DataFrame:
     """The booking-time risk of reversal for last month's orders. Stores the model."""
     output = output or new_folder(spark, "reversal-model")
-    return score_orders(read_table(spark, source, "rewards"), previous_month(as_of), output)
+    return score_orders(read_table(spark, source, "rewards"), previous_month(as_of), output, rules)
 
 
 def referrer_lapse_risk(
-    spark: SparkSession, source: str, as_of: date = DEFAULT_RUN_DATE, output: str | None = None
+    spark: SparkSession,
+    source: str,
+    as_of: date = DEFAULT_RUN_DATE,
+    output: str | None = None,
+    rules: Rules = DEFAULT_RULES,
 ) -> DataFrame:
     """The risk, as seen 30 days ago, that a productive referrer would lapse. Stores the model."""
     output = output or new_folder(spark, "lapse-model")
     cutoff = as_of - timedelta(days=HORIZON_DAYS)
-    return score_referrers(read_table(spark, source, "rewards"), cutoff, output)
+    return score_referrers(read_table(spark, source, "rewards"), cutoff, output, rules)
 
 
 def city_acquisition_forecast(
-    spark: SparkSession, source: str, as_of: date = DEFAULT_RUN_DATE
+    spark: SparkSession, source: str, as_of: date = DEFAULT_RUN_DATE, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
     """Each city's new-customer orders for the month's first two weeks, forecast from before."""
-    return forecast_acquisitions(read_table(spark, source, "rewards"), as_of.replace(day=1))
+    rewards = read_table(spark, source, "rewards")
+    return forecast_acquisitions(rewards, as_of.replace(day=1), rules=rules)
 
 
 def reversal_reason_classifier(
-    spark: SparkSession, source: str, as_of: date = DEFAULT_RUN_DATE, output: str | None = None
+    spark: SparkSession,
+    source: str,
+    as_of: date = DEFAULT_RUN_DATE,
+    output: str | None = None,
+    rules: Rules = DEFAULT_RULES,
 ) -> DataFrame:
     """How much each reason since last month reads like a reversal. Stores model and review list."""
     output = output or new_folder(spark, "reason-model")
-    rewards = read_table(spark, source, "rewards")
-    scored = checkpoint(score_reasons(rewards, previous_month(as_of).start, f"{output}/model"))
-    publish(review_list(scored), f"{output}/review_list")
+    rewards, cutoff = read_table(spark, source, "rewards"), previous_month(as_of).start
+    scored = checkpoint(score_reasons(rewards, cutoff, f"{output}/model", rules))
+    publish(review_list(scored, rules), f"{output}/review_list")
     return scored.select("reward_id", "is_reversal", "score")
 
 
 def referrer_segments(
-    spark: SparkSession, source: str, as_of: date = DEFAULT_RUN_DATE, output: str | None = None
+    spark: SparkSession,
+    source: str,
+    as_of: date = DEFAULT_RUN_DATE,
+    output: str | None = None,
+    rules: Rules = DEFAULT_RULES,
 ) -> DataFrame:
     """Five segments of referrers. Stores each segment's size and centre."""
-    segmented = assign_segments(referrer_traits(read_table(spark, source, "rewards"), as_of))
+    segmented = assign_segments(referrer_traits(read_table(spark, source, "rewards"), as_of, rules))
     publish(segment_profiles(segmented), output or new_folder(spark, "segments"))
     return segmented.drop("point")
 
 
-def referrer_abuse_score(spark: SparkSession, source: str) -> DataFrame:
+def referrer_abuse_score(
+    spark: SparkSession, source: str, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
     """Referrers ranked by how unusual their reversals, bursts, phones and circles are."""
-    return abuse_ranking(Tables.from_parquet(spark, source))
+    return abuse_ranking(Tables.from_parquet(spark, source), rules)

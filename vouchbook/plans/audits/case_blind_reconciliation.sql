@@ -1,11 +1,7 @@
 -- The rows kept when ASCII case is ignored in orders, codes and statuses.
--- uses: kept_rows, case_folded_rewards
-WITH folded_overrides (order_num) AS (
-    SELECT translate(order_num, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz')
-    FROM override_orders
-),
-blind AS (
-    WITH rewards AS (FROM case_folded_rewards), override_orders AS (FROM folded_overrides)
+-- uses: kept_rows, case_folded_rewards, case_folded_overrides
+WITH blind AS (
+    WITH rewards AS (FROM case_folded_rewards), override_orders AS (FROM case_folded_overrides)
     SELECT * FROM (${kept_rows})
 )
 SELECT

@@ -8,14 +8,17 @@ from pyspark.sql import functions as F
 from vouchbook.functions.text import loose_form
 from vouchbook.operators.joins import lookup
 from vouchbook.plans.ledger.entries import (
+    decode_entries,
     is_acquisition,
     is_adjustment,
     is_master,
     is_reversal,
     live_rewards,
 )
+from vouchbook.plans.ledger.lookups import with_copies
 from vouchbook.rules import DEFAULT_RULES, Rules
 from vouchbook.sources.schemas import ENTRY_FIELDS
+from vouchbook.sources.tables import Tables
 from vouchbook.storage.scratch import checkpoint
 
 
@@ -36,27 +39,33 @@ def double_submissions(rewards: DataFrame) -> DataFrame:
     )
 
 
-def orders_dropped_unreversed(
-    rewards: DataFrame, override_orders: DataFrame, rules: Rules = DEFAULT_RULES
-) -> DataFrame:
+def orders_dropped_unreversed(tables: Tables, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Booked orders that reconciliation drops whole although no entry reverses them.
 
-    They have several entries but no adjustment, as after a double submission or a transfer.
+    They have several rows but no adjustment. The ``cause`` is ``several_entries``, as after a
+    double submission or a transfer, or a ``repeated_lookup_key`` that multiplies a lone booking.
     Listing such an order as settled by hand brings its latest entry back into the reports.
     """
+    flags = {
+        "is_booking": is_master(rules),
+        "is_acquisition": is_acquisition(rules),
+        "is_explained": is_reversal(rules) | is_adjustment(rules),
+    }
+    entries = decode_entries(tables.rewards.withColumns(flags), rules).where("order_id IS NOT NULL")
     return (
-        live_rewards(rewards, "order_num")
-        .groupBy("order_num")
+        with_copies(entries, tables)
+        .groupBy(F.col("order_id").alias("order_num"))
         .agg(
             F.count("*").alias("entries"),
-            F.count_if(is_master(rules)).alias("bookings"),
-            F.bool_or(is_acquisition(rules)).alias("is_acquisition"),
-            F.max("create_time").alias("last_at"),
-            F.bool_or(is_reversal(rules) | is_adjustment(rules)).alias("is_explained"),
+            F.count_if("is_booking").alias("bookings"),
+            F.bool_or("is_acquisition").alias("is_acquisition"),
+            F.max("ordered_at").alias("last_at"),
+            F.expr("sum(copies) > 1 AND NOT bool_or(is_explained) AS is_lost"),
         )
-        .where("entries > 1 AND bookings > 0 AND NOT is_explained")
-        .join(override_orders, "order_num", "left_anti")
-        .drop("is_explained")
+        .where("is_lost AND bookings > 0")
+        .join(tables.override_orders, "order_num", "left_anti")
+        .drop("is_lost")
+        .withColumn("cause", F.expr("if(entries > 1, 'several_entries', 'repeated_lookup_key')"))
     )
 
 

@@ -15,17 +15,22 @@ from vouchbook.plans.audits.entries import (
 from vouchbook.plans.audits.keys import orphan_counts, repeated_keys
 from vouchbook.plans.audits.managers import double_counting, roster_audit
 from vouchbook.plans.audits.reconciliation import case_blind_detail, dispositions, restatements
+from vouchbook.rules import DEFAULT_RULES, Rules
 from vouchbook.sources.tables import Tables, read_table
 
 
-def ledger_row_disposition(spark: SparkSession, source: str) -> DataFrame:
+def ledger_row_disposition(
+    spark: SparkSession, source: str, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
     """For every ledger entry, whether it reaches the reports or which rule removed it."""
-    return dispositions(Tables.from_parquet(spark, source))
+    return dispositions(Tables.from_parquet(spark, source), rules)
 
 
-def repeated_lookup_keys(spark: SparkSession, source: str) -> DataFrame:
+def repeated_lookup_keys(
+    spark: SparkSession, source: str, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
     """Repeated user, referrer and city keys, and the orders they knock out of the reports."""
-    return repeated_keys(Tables.from_parquet(spark, source))
+    return repeated_keys(Tables.from_parquet(spark, source), rules)
 
 
 def orphan_references(spark: SparkSession, source: str) -> DataFrame:
@@ -38,34 +43,37 @@ def double_submitted_entries(spark: SparkSession, source: str) -> DataFrame:
     return double_submissions(read_table(spark, source, "rewards"))
 
 
-def override_candidates(spark: SparkSession, source: str) -> DataFrame:
+def override_candidates(
+    spark: SparkSession, source: str, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
     """Orders missing from the reports without having been reversed, to settle by hand."""
-    tables = Tables.from_parquet(spark, source)
-    return orders_dropped_unreversed(tables.rewards, tables.override_orders)
+    return orders_dropped_unreversed(Tables.from_parquet(spark, source), rules)
 
 
-def unmapped_codes(spark: SparkSession, source: str) -> DataFrame:
+def unmapped_codes(spark: SparkSession, source: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Order types, tiers and record types that have no label, with the code probably meant."""
-    return unknown_codes(read_table(spark, source, "rewards"))
+    return unknown_codes(read_table(spark, source, "rewards"), rules)
 
 
-def manager_name_audit(spark: SparkSession, source: str) -> DataFrame:
+def manager_name_audit(spark: SparkSession, source: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """The roster against the ledger: unused names, unlisted managers, near misses, namesakes."""
-    return roster_audit(Tables.from_parquet(spark, source))
+    return roster_audit(Tables.from_parquet(spark, source), rules)
 
 
 def city_double_counting(
-    spark: SparkSession, source: str, as_of: date = DEFAULT_RUN_DATE
+    spark: SparkSession, source: str, as_of: date = DEFAULT_RUN_DATE, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
     """How far the city report's sums exceed the true numbers of distinct people."""
-    return double_counting(Tables.from_parquet(spark, source), as_of)
+    return double_counting(Tables.from_parquet(spark, source), as_of, rules)
 
 
-def case_blind_reconciliation(spark: SparkSession, source: str) -> DataFrame:
+def case_blind_reconciliation(
+    spark: SparkSession, source: str, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
     """The detail as a database that ignores letter case gives it, to explain a migration."""
-    return case_blind_detail(Tables.from_parquet(spark, source))
+    return case_blind_detail(Tables.from_parquet(spark, source), rules)
 
 
-def report_restatement(spark: SparkSession, source: str) -> DataFrame:
+def report_restatement(spark: SparkSession, source: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Each day's new customers as first reported and after later cancellations."""
-    return restatements(Tables.from_parquet(spark, source))
+    return restatements(Tables.from_parquet(spark, source), rules)

@@ -10,13 +10,7 @@ from vouchbook.functions.periods import day_of
 from vouchbook.functions.text import ascii_lower
 from vouchbook.operators.joins import lookup, stack
 from vouchbook.plans.ledger.entries import billed_as, decode_entries, is_live
-from vouchbook.plans.ledger.lookups import (
-    LOOKUP_KEYS,
-    counted_lookups,
-    expand_copies,
-    multiplying_keys,
-    with_copies,
-)
+from vouchbook.plans.ledger.lookups import LOOKUP_KEYS, counted_lookups, expand_copies, with_copies
 from vouchbook.plans.ledger.reconciliation import (
     apply_lookups,
     counted_detail,
@@ -44,7 +38,7 @@ def dispositions(tables: Tables, rules: Rules = DEFAULT_RULES) -> DataFrame:
             F.expr("bool_or(excluded IS NULL AND manager_name IS NOT NULL) AS has_manager"),
         )
     )
-    entries = with_copies(decode_entries(tables.rewards, rules), multiplying_keys(tables))
+    entries = with_copies(decode_entries(tables.rewards, rules), tables)
     live = (
         lookup(entries, listed_overrides(tables), "order_id")
         .join(outcomes, "reward_id", "left")
@@ -98,7 +92,7 @@ def restatements(tables: Tables, rules: Rules = DEFAULT_RULES) -> DataFrame:
     ]
     entries = decode_entries(tables.rewards, rules).where("order_id IS NOT NULL")
     candidates = _kept_on_their_day(entries, tables, rules)
-    detail = apply_lookups(candidates, counted_lookups(entries, tables, columns), columns)
+    detail = apply_lookups(candidates, counted_lookups(tables, columns), columns)
     return (
         in_scope(detail, tables.city_rules)
         .where(billed_as(rules, "COMMON") & all_present("order_date", "manager_name", "invitee_id"))

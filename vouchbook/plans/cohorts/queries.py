@@ -14,31 +14,40 @@ from vouchbook.plans.cohorts.referrers import (
     call_list,
     cohort_retention,
 )
+from vouchbook.rules import DEFAULT_RULES, Rules
 from vouchbook.sources.tables import Tables, read_table
 
 
-def referrer_cohort_retention(spark: SparkSession, source: str) -> DataFrame:
+def referrer_cohort_retention(
+    spark: SparkSession, source: str, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
     """The share of each month's sign-ups who still win customers in later months."""
-    return cohort_retention(Tables.from_parquet(spark, source))
+    return cohort_retention(Tables.from_parquet(spark, source), rules)
 
 
-def referrer_activation_funnel(spark: SparkSession, source: str) -> DataFrame:
+def referrer_activation_funnel(
+    spark: SparkSession, source: str, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
     """How many sign-ups win a first customer and become active, and how long it takes."""
-    return activation_funnel(Tables.from_parquet(spark, source))
+    return activation_funnel(Tables.from_parquet(spark, source), rules)
 
 
-def invitee_renewal_cohorts(spark: SparkSession, source: str) -> DataFrame:
+def invitee_renewal_cohorts(
+    spark: SparkSession, source: str, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
     """Each month's referred customers followed through their renewals."""
-    return renewal_cohorts(Tables.from_parquet(spark, source))
+    return renewal_cohorts(Tables.from_parquet(spark, source), rules)
 
 
 def dormant_referrers(
-    spark: SparkSession, source: str, as_of: date = DEFAULT_RUN_DATE
+    spark: SparkSession, source: str, as_of: date = DEFAULT_RUN_DATE, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
     """A call list of once-active referrers who have won no customer for 30 days."""
-    return call_list(Tables.from_parquet(spark, source), as_of)
+    return call_list(Tables.from_parquet(spark, source), as_of, rules=rules)
 
 
-def referrer_assignment_history(spark: SparkSession, source: str) -> DataFrame:
+def referrer_assignment_history(
+    spark: SparkSession, source: str, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
     """When each referrer was under which manager and in which tier."""
-    return assignment_spells(read_table(spark, source, "rewards"))
+    return assignment_spells(read_table(spark, source, "rewards"), rules)

@@ -16,73 +16,82 @@ from vouchbook.plans.finance.payouts import (
 )
 from vouchbook.plans.finance.reversals import clawbacks, reversals_by_manager
 from vouchbook.plans.finance.spend import cost_flows, spend_by_cost_city, tier_economics
+from vouchbook.rules import DEFAULT_RULES, Rules
 from vouchbook.sources.tables import Tables, read_table
 from vouchbook.storage.scratch import new_folder
 from vouchbook.storage.versions import read_published
 
 
-def cost_city_spend(spark: SparkSession, source: str) -> DataFrame:
+def cost_city_spend(spark: SparkSession, source: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Order value and reward cost by paying city, month and billing type, with subtotals."""
-    return spend_by_cost_city(Tables.from_parquet(spark, source))
+    return spend_by_cost_city(Tables.from_parquet(spark, source), rules)
 
 
-def cross_city_costs(spark: SparkSession, source: str) -> DataFrame:
+def cross_city_costs(spark: SparkSession, source: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Which cities pay for the rewards of other cities' referrers."""
-    return cost_flows(Tables.from_parquet(spark, source))
+    return cost_flows(Tables.from_parquet(spark, source), rules)
 
 
-def channel_tier_economics(spark: SparkSession, source: str) -> DataFrame:
+def channel_tier_economics(
+    spark: SparkSession, source: str, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
     """The referrer tiers month by month: customers won, cost per customer and typical order."""
-    return tier_economics(Tables.from_parquet(spark, source))
+    return tier_economics(Tables.from_parquet(spark, source), rules)
 
 
 def referrer_payout_statement(
-    spark: SparkSession, source: str, output: str | None = None
+    spark: SparkSession, source: str, output: str | None = None, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
     """Publish each referrer's monthly reward statement and return it as stored."""
     output = output or new_folder(spark, "statements")
-    publish_statements(Tables.from_parquet(spark, source), output)
+    publish_statements(Tables.from_parquet(spark, source), output, rules)
     return read_published(spark, output)
 
 
 def unpaid_reward_aging(
-    spark: SparkSession, source: str, as_of: date = DEFAULT_RUN_DATE
+    spark: SparkSession, source: str, as_of: date = DEFAULT_RUN_DATE, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
     """What the programme still owes its referrers, by status and by how long it has waited."""
-    return unpaid_by_age(Tables.from_parquet(spark, source), as_of)
+    return unpaid_by_age(Tables.from_parquet(spark, source), as_of, rules)
 
 
-def reward_concentration(spark: SparkSession, source: str) -> DataFrame:
+def reward_concentration(
+    spark: SparkSession, source: str, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
     """How much of each city's rewards goes to a few referrers."""
-    return concentration(Tables.from_parquet(spark, source))
+    return concentration(Tables.from_parquet(spark, source), rules)
 
 
-def reward_outliers(spark: SparkSession, source: str) -> DataFrame:
+def reward_outliers(spark: SparkSession, source: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Rewards more than five times the median for their order type and tier."""
-    return outlying_rewards(read_table(spark, source, "rewards"))
+    return outlying_rewards(read_table(spark, source, "rewards"), rules)
 
 
-def reversal_rates(spark: SparkSession, source: str) -> DataFrame:
+def reversal_rates(spark: SparkSession, source: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """The share of each manager's orders that is later reversed, and how soon."""
-    return reversals_by_manager(read_table(spark, source, "rewards"))
+    return reversals_by_manager(read_table(spark, source, "rewards"), rules)
 
 
-def reward_clawbacks(spark: SparkSession, source: str) -> DataFrame:
+def reward_clawbacks(spark: SparkSession, source: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Rewards paid on orders that were then reversed, as far as they are not yet taken back."""
-    return clawbacks(read_table(spark, source, "rewards"))
+    return clawbacks(read_table(spark, source, "rewards"), rules)
 
 
-def renewal_credit_check(spark: SparkSession, source: str) -> DataFrame:
+def renewal_credit_check(
+    spark: SparkSession, source: str, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
     """Whether each renewal reward goes to the referrer who last won that customer."""
-    return renewal_origins(Tables.from_parquet(spark, source))
+    return renewal_origins(Tables.from_parquet(spark, source), rules)
 
 
-def contested_invitees(spark: SparkSession, source: str) -> DataFrame:
+def contested_invitees(spark: SparkSession, source: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Customers whom several referrers claim as new, with the rewards at stake."""
-    return contested_claims(Tables.from_parquet(spark, source))
+    return contested_claims(Tables.from_parquet(spark, source), rules)
 
 
-def self_referral_suspects(spark: SparkSession, source: str) -> DataFrame:
+def self_referral_suspects(
+    spark: SparkSession, source: str, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
     """New-customer rewards where the customer seems to be the referrer."""
     tables = Tables.from_parquet(spark, source)
-    return self_referrals(tables.rewards, tables.users)
+    return self_referrals(tables.rewards, tables.users, rules)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from vouchbook.functions.money import TOTAL, money_total, to_major_units
 from vouchbook.functions.periods import month_of
 from vouchbook.operators.medians import median_by_group
-from vouchbook.plans.ledger.entries import is_master, is_reversal, live_rewards
+from vouchbook.plans.ledger.entries import is_reversal, live_rewards
 from vouchbook.plans.ledger.orders import order_outcomes
 from vouchbook.rules import DEFAULT_RULES, Rules
 
@@ -37,9 +37,15 @@ def reversals_by_manager(rewards: DataFrame, rules: Rules = DEFAULT_RULES) -> Da
 
 
 def clawbacks(rewards: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """Reversed orders on which more reward was paid than their reversals have taken back."""
+    """Reversed orders on which more reward was paid than their reversals have taken back.
+
+    An adjustment restates the reward, so ``paid`` is that of the latest paid entry which states one
+    and is no reversal. Every live reversal counts as taken back, even while pending or frozen: it
+    is booked already and needs no second claim.
+    """
     reward = to_major_units(F.col("reward"))
-    is_paid = is_master(rules) & (F.col("status") == "paid")
+    is_paid = ~is_reversal(rules) & (F.col("status") == "paid") & F.col("reward").isNotNull()
+    payment = F.when(is_paid, F.struct("create_time", "reward_id", reward.alias("amount")))
     return (
         live_rewards(rewards, "order_num")
         .where(is_paid | is_reversal(rules))
@@ -47,7 +53,7 @@ def clawbacks(rewards: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
         .agg(
             F.count_if(is_reversal(rules)).alias("reversals"),
             F.max(F.when(is_reversal(rules), F.col("create_time"))).alias("last_reversed_at"),
-            money_total(F.when(is_paid, reward)).alias("paid"),
+            F.max(payment)["amount"].cast(TOTAL).alias("paid"),
             money_total(F.when(is_reversal(rules), -reward)).alias("taken_back"),
         )
         .where("reversals > 0 AND paid > 0 AND paid > taken_back")

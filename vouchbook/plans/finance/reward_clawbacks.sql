@@ -1,10 +1,12 @@
 -- Reversed orders whose paid reward has not been taken back in full.
 -- uses: live_rewards
 WITH payments AS (
-    SELECT order_num, (sum(reward) * 0.01)::DECIMAL(32, 2) AS paid
+    SELECT order_num, (reward::DECIMAL(19, 0) * 0.01)::DECIMAL(32, 2) AS paid
     FROM live_rewards
-    WHERE is_master AND status = 'paid'
-    GROUP BY order_num
+    WHERE NOT is_reversal AND status = 'paid' AND reward IS NOT NULL
+    QUALIFY row_number() OVER (
+        PARTITION BY order_num ORDER BY create_time DESC NULLS LAST, reward_id DESC
+    ) = 1
 ),
 reversed AS (
     SELECT

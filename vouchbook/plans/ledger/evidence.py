@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from vouchbook.operators.joins import lookup, stack
 from vouchbook.operators.ordered import OrderedGroups, group_sum, running_count
 from vouchbook.plans.ledger.entries import decode_entries, live_rewards
-from vouchbook.plans.ledger.lookups import expand_copies, multiplying_keys, with_copies
+from vouchbook.plans.ledger.lookups import expand_copies, with_copies
 from vouchbook.plans.ledger.reconciliation import has_keyword, is_plain_adjustment, listed_overrides
 from vouchbook.rules import DEFAULT_RULES, Rules
 from vouchbook.sources.tables import Tables
@@ -19,7 +19,7 @@ def flag_abnormal_rows(tables: Tables, rules: Rules = DEFAULT_RULES) -> DataFram
     """Every enriched row of an ordinary order, with ``is_abnormal`` 1 if it is dropped."""
     entries = decode_entries(tables.rewards, rules).where("order_id IS NOT NULL")
     rows = checkpoint(
-        with_copies(entries, multiplying_keys(tables)).select(
+        with_copies(entries, tables).select(
             "reward_id",
             "order_id",
             "record_kind",

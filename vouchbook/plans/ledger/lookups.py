@@ -5,8 +5,8 @@ the referrer's sign-up and the manager's account. No lookup table promises uniqu
 entry gets one row for each combination of matches. Those extra rows decide what reconciliation
 keeps, so no lookup can be left out, even when none of its columns is needed.
 
-Equal rows are counted instead of being made one by one. A role whose columns are not needed
-then shrinks to its repeated keys, which are few.
+For reconciliation, equal rows are counted instead of being made one by one. A role whose columns
+are not needed then shrinks to its repeated keys, which are few.
 """
 
 from __future__ import annotations
@@ -17,8 +17,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vouchbook.functions.nulls import all_present
-from vouchbook.operators.joins import lookup, stack
+from vouchbook.operators.joins import lookup
 from vouchbook.sources.tables import Tables
+from vouchbook.storage.scratch import Scratch
 
 ENRICHED_COLUMNS = (
     "order_id",
@@ -57,47 +58,44 @@ _ROLES = {
 }
 _COUNTS = ("variant_copies", "key_copies", "variant_no")
 
+# One row is spelled out into at most this many.
+PIECE_COPIES = 1 << 16
 
-def enrich(entries: DataFrame, tables: Tables, is_batch: bool = False) -> DataFrame:
+
+def enrich(entries: DataFrame, tables: Tables) -> DataFrame:
     """Add names, phones, the sign-up and both cities, one row per combination of matches."""
-    lookups = counted_lookups(entries, tables, ENRICHED_COLUMNS, is_batch)
-    return expand_copies(join_lookups(entries, lookups))
+    for role, table in _role_tables(tables, ENRICHED_COLUMNS).items():
+        entries = lookup(entries, table, _ROLES[role][0])
+    return entries.fillna({"cost_city": ""})
+
 
+def accounts_of(entries: DataFrame) -> DataFrame:
+    """The ``openid`` of every account that decoded entries name, in any role."""
+    named = entries.selectExpr("explode(array(invitee_id, referrer_id, manager_id)) AS openid")
+    return named.distinct()
 
-def counted_lookups(
-    entries: DataFrame, tables: Tables, columns: Collection[str], is_batch: bool = False
-) -> dict[str, DataFrame]:
+
+def narrowed_to(batch: DataFrame, tables: Tables, scratch: Scratch) -> Tables:
+    """The tables with only the accounts and sign-ups that a batch needs, from one scan of each."""
+    needed = {
+        name: scratch.stage(lookup(tables[name], accounts_of(batch), "openid", "left_semi")).rows
+        for name in ("users", "referrers")
+    }
+    return tables.replacing(**needed)
+
+
+def counted_lookups(tables: Tables, columns: Collection[str] = ()) -> dict[str, DataFrame]:
     """For each lookup key, a table with one row per key and variant of the values in ``columns``.
 
     ``variant_copies`` is the number of rows that the variant gives an entry, and ``key_copies``
     that of all the key's variants. ``variant_no`` is 1 for the smallest variant, nulls first.
-    ``is_batch`` says that the entries are a small part of the ledger; it changes only the plan.
     """
-    roles = _role_tables(tables, columns)
-    if is_batch:
-        accounts = entries.selectExpr("explode(array(invitee_id, referrer_id, manager_id))")
-        in_use = dict.fromkeys(roles.keys() - {"cost"}, accounts.distinct())
-    else:
-        # Nearly all accounts are invitees, but few are referrers and fewer still are managers.
-        named = [role for role in ("referrer", "manager") if len(roles[role].columns) > 1]
-        in_use = {role: entries.select(_ROLES[role][0]).distinct() for role in named}
-    for role, used in in_use.items():
-        key = _ROLES[role][0]
-        roles[role] = lookup(roles[role], used.toDF(key), key, "left_semi")
-    return _counted(roles)
+    return _counted(_role_tables(tables, columns))
 
 
-def multiplying_keys(tables: Tables) -> DataFrame:
-    """The keys of all lookups that give an entry several rows, in one table."""
-    return stack(*_counted(_role_tables(tables, columns=())).values())
-
-
-def with_copies(entries: DataFrame, multiplying: DataFrame) -> DataFrame:
-    """Add ``copies``, each entry's number of enriched rows, given the ``multiplying_keys``."""
-    lookups = {
-        key: multiplying.where(all_present(key)).select(key, *_COUNTS) for key in LOOKUP_KEYS
-    }
-    return join_lookups(entries, lookups)
+def with_copies(entries: DataFrame, tables: Tables) -> DataFrame:
+    """Add ``copies``, each decoded entry's number of enriched rows."""
+    return join_lookups(entries, counted_lookups(tables))
 
 
 def join_lookups(
@@ -114,9 +112,28 @@ def join_lookups(
     return rows
 
 
-def expand_copies(rows: DataFrame) -> DataFrame:
-    """Repeat each row as often as its ``copies`` says, and drop that column."""
-    return rows.withColumn("copies", F.expr("explode(array_repeat(0, int(copies)))")).drop("copies")
+def expand_copies(rows: DataFrame, order_by: str | None = None) -> DataFrame:
+    """Repeat each row as often as its ``copies`` says, and drop that column.
+
+    A row with very many copies is first cut into pieces, which are dealt over the tasks. With
+    ``order_by``, the sort deals them, and the result is in that order.
+    """
+    if order_by:
+        pieces = _in_pieces(rows).orderBy(order_by, "piece").drop("piece")
+    else:
+        is_large = F.col("copies") > PIECE_COPIES
+        tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        dealt = _in_pieces(rows.where(is_large)).drop("piece").repartition(tasks)
+        pieces = rows.where(~is_large).union(dealt)
+    repeats = F.expr("explode(sequence(1L, copies, 1L))")
+    return pieces.withColumn("copies", repeats).drop("copies")
+
+
+def _in_pieces(rows: DataFrame) -> DataFrame:
+    for size in (PIECE_COPIES**2, PIECE_COPIES):
+        rows = rows.withColumn("piece", F.expr(f"explode(sequence(0L, (copies - 1) div {size}))"))
+        rows = rows.withColumn("copies", F.expr(f"least(copies - piece * {size}, {size})"))
+    return rows
 
 
 def charge_city(rows: DataFrame, city_rules: DataFrame, column: str) -> DataFrame:

@@ -35,7 +35,7 @@ def enriched_ledger(spark: SparkSession, source: str, rules: Rules = DEFAULT_RUL
 def reconciled_detail(spark: SparkSession, source: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """The ledger after cancelled, adjusted and hand-settled orders are reconciled, by time."""
     detail = counted_detail(Tables.from_parquet(spark, source), rules=rules)
-    return expand_copies(detail).orderBy("ordered_at")
+    return expand_copies(detail, order_by="ordered_at")
 
 
 def in_scope_detail(spark: SparkSession, source: str, rules: Rules = DEFAULT_RULES) -> DataFrame:

@@ -73,7 +73,6 @@ def reconcile(
     columns: Sequence[str] = DETAIL_COLUMNS,
     rules: Rules = DEFAULT_RULES,
     shrink: Shrink | None = None,
-    is_batch: bool = False,
 ) -> DataFrame:
     """Reconcile decoded entries into the given columns of the detail, plus ``copies``.
 
@@ -86,9 +85,8 @@ def reconcile(
         shrink: A step that merges rows, typically ``merge_rows``. It runs before referrers and
             managers are looked up, which leaves those joins few rows. It must keep the columns
             that it does not know.
-        is_batch: Whether the entries are a small part of the ledger. It changes only the plan.
     """
-    lookups = counted_lookups(entries, tables, columns, is_batch)
+    lookups = counted_lookups(tables, columns)
     return apply_lookups(pick_candidates(entries, tables, columns, rules), lookups, columns, shrink)
 
 

@@ -5,25 +5,30 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from vouchbook.plans.network.referrals import downlines, generations, linked_groups, rings
+from vouchbook.rules import DEFAULT_RULES, Rules
 from vouchbook.sources.tables import Tables, read_table
 
 
-def referral_generations(spark: SparkSession, source: str) -> DataFrame:
+def referral_generations(
+    spark: SparkSession, source: str, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
     """Every customer traced back to the referrer at the top of its chain of invitations."""
-    return generations(read_table(spark, source, "rewards"))
+    return generations(read_table(spark, source, "rewards"), rules)
 
 
-def referrer_downline(spark: SparkSession, source: str) -> DataFrame:
+def referrer_downline(spark: SparkSession, source: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """All customers each referrer brought in, directly or through people they invited."""
-    return downlines(read_table(spark, source, "rewards"))
+    return downlines(read_table(spark, source, "rewards"), rules)
 
 
-def referral_rings(spark: SparkSession, source: str) -> DataFrame:
+def referral_rings(spark: SparkSession, source: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Groups of accounts that collect rewards by referring each other in a circle."""
-    return rings(read_table(spark, source, "rewards"))
+    return rings(read_table(spark, source, "rewards"), rules)
 
 
-def linked_referrer_groups(spark: SparkSession, source: str) -> DataFrame:
+def linked_referrer_groups(
+    spark: SparkSession, source: str, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
     """Referrers grouped by the customers and phone numbers that they pass between them."""
     tables = Tables.from_parquet(spark, source)
-    return linked_groups(tables.rewards, tables.users)
+    return linked_groups(tables.rewards, tables.users, rules)

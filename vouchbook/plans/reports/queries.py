@@ -12,9 +12,14 @@ from vouchbook.functions.periods import DEFAULT_RUN_DATE
 from vouchbook.operators.grouping import merge_rows
 from vouchbook.plans.ledger.reconciliation import scoped_detail
 from vouchbook.plans.reports import managers, referrers
+from vouchbook.plans.reports.proposals import Proposal, proposal_impact
 from vouchbook.rules import DEFAULT_RULES, Rules
 from vouchbook.sources.tables import Tables
 
+# Other wordings of a reversal: rent refunded, old client, not continued, returned, paid back,
+# terminated, recovered.
+_FURTHER_KEYWORDS = ("租金已退", "老客户", "不再续用", "归还", "返还", "终止", "追回")
+
 
 def manager_kpis(
     spark: SparkSession, source: str, as_of: date = DEFAULT_RUN_DATE, rules: Rules = DEFAULT_RULES
@@ -89,3 +94,17 @@ def manager_dominant_city(
         shrink=lambda rows: merge_rows(rows, copies=F.sum("copies")),
     )
     return managers.dominant_cities(detail, rules)
+
+
+def rule_change_impact(
+    spark: SparkSession, source: str, as_of: date = DEFAULT_RUN_DATE, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
+    """Whose figures and city each of four proposed changes of the rules would move."""
+    tables = Tables.from_parquet(spark, source)
+    proposals = {
+        "more_keywords": Proposal(reversal_keywords=(*rules.reversal_keywords, *_FURTHER_KEYWORDS)),
+        "no_overrides": Proposal(override_orders=tables.override_orders.limit(0)),
+        "no_exclusions": Proposal(excluded_cities=()),
+        "lower_threshold": Proposal(active_threshold=max(rules.active_threshold - 1, 0)),
+    }
+    return proposal_impact(tables, as_of, proposals, rules)

@@ -14,15 +14,18 @@ from vouchbook.plans.sketches.estimates import (
     reach_by_period,
 )
 from vouchbook.plans.sketches.samples import audit_sample
+from vouchbook.rules import DEFAULT_RULES, Rules
 from vouchbook.sources.tables import Tables, read_table
 from vouchbook.storage.scratch import new_folder
 from vouchbook.storage.versions import publish, read_published
 
 
-def approx_invitee_reach(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
+def approx_invitee_reach(
+    spark: SparkSession, source: str, output: str | None = None, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
     """Store daily sketches of new customers, and estimate days, weeks, months and years."""
     output = output or new_folder(spark, "reach-sketches")
-    publish(daily_reach_sketches(read_table(spark, source, "rewards")), output)
+    publish(daily_reach_sketches(read_table(spark, source, "rewards"), rules), output)
     return reach_by_period(read_published(spark, output))
 
 
@@ -37,7 +40,7 @@ def approx_heavy_referrers(spark: SparkSession, source: str) -> DataFrame:
 
 
 def manager_audit_sample(
-    spark: SparkSession, source: str, as_of: date = DEFAULT_RUN_DATE
+    spark: SparkSession, source: str, as_of: date = DEFAULT_RUN_DATE, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
     """A repeatable sample of each manager's new-customer orders, for checking by phone."""
-    return audit_sample(Tables.from_parquet(spark, source), as_of)
+    return audit_sample(Tables.from_parquet(spark, source), as_of, rules=rules)

@@ -69,7 +69,7 @@ def _details_as_known(tables: Tables, run_dates: list[date], rules: Rules) -> Da
         touched.toDF("order_id"), "order_id", "left_anti"
     )
 
-    lookups = counted_lookups(stack(entries, decode_entries(changes, rules)), tables, KPI_INPUTS)
+    lookups = counted_lookups(tables, KPI_INPUTS)
     shrink = partial(condense, periods={"span": reporting_span(run_dates)}, rules=rules)
     detail = apply_lookups(stack(moving, steady), lookups, ["as_of", *KPI_INPUTS], shrink)
     dates = F.when(F.col("as_of").isNull(), F.lit(run_dates)).otherwise(F.array("as_of"))

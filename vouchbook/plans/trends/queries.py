@@ -12,36 +12,43 @@ from vouchbook.plans.reports.managers import KPI_INPUTS
 from vouchbook.plans.trends.acquisitions import active_movement, leaderboards, rolling_acquisitions
 from vouchbook.plans.trends.kpi_history import kpi_history
 from vouchbook.plans.trends.point_in_time import scorecards_as_known
+from vouchbook.rules import DEFAULT_RULES, Rules
 from vouchbook.sources.tables import Tables
 
 
-def daily_kpi_history(spark: SparkSession, source: str) -> DataFrame:
+def daily_kpi_history(spark: SparkSession, source: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Every manager's daily and month-to-date figures for every run date."""
-    return kpi_history(scoped_detail(Tables.from_parquet(spark, source), KPI_INPUTS))
+    return kpi_history(scoped_detail(Tables.from_parquet(spark, source), KPI_INPUTS, rules), rules)
 
 
 def point_in_time_scorecard(
     spark: SparkSession,
     source: str,
-    first: date = DEFAULT_RUN_DATE + timedelta(days=1),
-    last: date = DEFAULT_RUN_DATE + timedelta(days=7),
+    as_of: date = DEFAULT_RUN_DATE + timedelta(days=7),
+    days: int = 7,
+    rules: Rules = DEFAULT_RULES,
 ) -> DataFrame:
-    """The scorecards of a range of run dates, each from the ledger as it stood that morning."""
-    return scorecards_as_known(Tables.from_parquet(spark, source), dates_through(first, last))
+    """The scorecards of the last few run dates, each from the ledger as it stood that morning."""
+    run_dates = dates_through(as_of - timedelta(days=days - 1), as_of)
+    return scorecards_as_known(Tables.from_parquet(spark, source), run_dates, rules)
 
 
 def monthly_active_movement(
-    spark: SparkSession, source: str, as_of: date = DEFAULT_RUN_DATE
+    spark: SparkSession, source: str, as_of: date = DEFAULT_RUN_DATE, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
     """The month-on-month change in each manager's active referrers."""
-    return active_movement(Tables.from_parquet(spark, source), as_of)
+    return active_movement(Tables.from_parquet(spark, source), as_of, rules)
 
 
-def rolling_city_acquisitions(spark: SparkSession, source: str) -> DataFrame:
+def rolling_city_acquisitions(
+    spark: SparkSession, source: str, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
     """Distinct new customers per home city over the trailing day, week and 30 days."""
-    return rolling_acquisitions(Tables.from_parquet(spark, source))
+    return rolling_acquisitions(Tables.from_parquet(spark, source), rules=rules)
 
 
-def top_referrers_per_city(spark: SparkSession, source: str) -> DataFrame:
+def top_referrers_per_city(
+    spark: SparkSession, source: str, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
     """Each city's monthly top ten referrers by new customers."""
-    return leaderboards(Tables.from_parquet(spark, source))
+    return leaderboards(Tables.from_parquet(spark, source), rules=rules)

@@ -42,15 +42,24 @@ ENTRY_FIELDS: dict[str, DataType] = {
     "is_deleted": IntegerType(),
 }
 
+# What a change feed holds in front of the changed row.
+_CHANGE_FIELDS: dict[str, DataType] = {
+    "change_id": LongType(),
+    "change_type": StringType(),
+    "changed_at": TimestampNTZType(),
+}
+
+# The change feed of each lookup table.
+LOOKUP_FEEDS = {
+    "users": "user_changes",
+    "referrers": "referrer_changes",
+    "cities": "city_changes",
+    "override_orders": "override_changes",
+}
+
 SCHEMAS: dict[str, StructType] = {
     "rewards": schema_of(reward_id=LongType(), **ENTRY_FIELDS),
-    "reward_changes": schema_of(
-        change_id=LongType(),
-        change_type=StringType(),
-        changed_at=TimestampNTZType(),
-        reward_id=LongType(),
-        **ENTRY_FIELDS,
-    ),
+    "reward_changes": schema_of(**_CHANGE_FIELDS, reward_id=LongType(), **ENTRY_FIELDS),
     "reward_dump": schema_of(line_id=LongType(), **dict.fromkeys(ENTRY_FIELDS, StringType())),
     "users": schema_of(openid=StringType(), nick_name=StringType(), phone_num=StringType()),
     "referrers": schema_of(openid=StringType(), city_id=LongType(), create_time=TimestampNTZType()),
@@ -61,6 +70,10 @@ SCHEMAS: dict[str, StructType] = {
     "override_orders": schema_of(order_num=StringType()),
     "manager_roster": schema_of(manager_name=StringType()),
 }
+SCHEMAS |= {
+    feed: StructType([*schema_of(**_CHANGE_FIELDS), *SCHEMAS[table]])
+    for table, feed in LOOKUP_FEEDS.items()
+}
 
 
 def check_schema(stored: StructType, declared: StructType, source: str) -> None:

@@ -40,6 +40,10 @@ class Tables:
             self.spark, lambda name: checked[name] if name in checked else self._open(name)
         )
 
+    def __getitem__(self, name: str) -> DataFrame:
+        """Any table by its name, such as one of the ``LOOKUP_FEEDS``."""
+        return self._open(name)
+
     @property
     def rewards(self) -> DataFrame:
         """The reward ledger: one row per entry, one or several entries per order."""

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Mapping
 from contextlib import closing
 
 from py4j.java_gateway import JavaObject
@@ -10,11 +11,13 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 
-def write_counted(rows: DataFrame, path: str, **counts: str) -> dict[str, int]:
+def write_counted(
+    rows: DataFrame, path: str, options: Mapping[str, str] | None = None, **counts: str
+) -> dict[str, int]:
     """Write Parquet to a new path; return ``rows`` and other SQL aggregates from the same pass."""
     observation = Observation()
     metrics = (F.expr(value).alias(name) for name, value in {"rows": "count(*)", **counts}.items())
-    rows.observe(observation, *metrics).write.parquet(path)
+    rows.observe(observation, *metrics).write.options(**options or {}).parquet(path)
     return observation.get
 
 

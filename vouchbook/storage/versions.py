@@ -82,9 +82,10 @@ class VersionedFolder(Folder):
         return Version(**json.loads(self.read_text(_commit_file(number))))
 
 
-def publish(rows: DataFrame, root: str, partition_by: Sequence[str] = ()) -> str:
+def publish(rows: DataFrame, root: str, partition_by: Sequence[str] = (), **notes: Any) -> str:
     """Replace the table in ``root`` by these rows, and return the folder of its Parquet files."""
-    with VersionedFolder(rows.sparkSession, root).replacing(schema=rows.schema.jsonValue()) as path:
+    folder = VersionedFolder(rows.sparkSession, root)
+    with folder.replacing(schema=rows.schema.jsonValue(), **notes) as path:
         rows.write.partitionBy(*partition_by).parquet(path)
     return path
 

@@ -2,6 +2,6 @@
 
 Ledger entries arrive days late and may be dated in the future, and a late entry can undo an old
 one. No job therefore sets a watermark: nothing is dropped as late, and the final result equals
-that of a batch run. Running totals per key are kept in Spark's state store. Rows that later
-batches must see again are kept in Parquet tables, where joins can split a hot key.
+that of a batch run. Rows that later batches must see again are kept in sorted Parquet tables, of
+which a batch reads only the stretches that it needs, and where joins can split a hot key.
 """

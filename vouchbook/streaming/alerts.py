@@ -18,7 +18,7 @@ from vouchbook.plans.ledger.entries import (
 )
 from vouchbook.plans.trends.bursts import SESSION_GAP, is_burst, slotted_bookings, with_invitees
 from vouchbook.storage.scratch import Scratch
-from vouchbook.streaming.job import StreamJob, within_range
+from vouchbook.streaming.job import StreamJob
 
 
 class ActiveReferrerStream(StreamJob):
@@ -30,6 +30,7 @@ class ActiveReferrerStream(StreamJob):
     """
 
     keys = ("order_month", "biz_manager", "openid")
+    layout = "unix_date(order_month)"
 
     def transform(self, stream: DataFrame) -> DataFrame:
         people = ("biz_manager", "openid", "invitee_openid")
@@ -38,20 +39,18 @@ class ActiveReferrerStream(StreamJob):
         )
         return stack(bookings, bookings.groupBy(*self.keys, "invitee_openid").count())
 
-    def store(self, batch: DataFrame, batch_id: int) -> None:
+    def store(self, batch: DataFrame, batch_id: int, scratch: Scratch) -> None:
         keys = list(self.keys)
-        with Scratch(self.spark, "active-referrers") as scratch:
-            bookings = scratch.stage(batch).rows
-            sightings = bookings.groupBy(*keys, "invitee_openid").agg(
-                F.min("create_time").alias("create_time"),
-                F.expr("int(max(count) = count(create_time)) AS acquired"),
-            )
-            if self.table.version():
-                stored = self.table.read(matching=bookings.select(keys).distinct())
-                earliest = stored.select(*keys, F.inline("earliest"))
-                sightings = stack(sightings, earliest, stored.select(*keys, "acquired"))
-            counts = sightings.groupBy(keys).agg(F.sum("acquired").alias("acquired"))
-            super().store(counts.join(self._earliest(sightings), keys), batch_id)
+        sightings = batch.groupBy(*keys, "invitee_openid").agg(
+            F.min("create_time").alias("create_time"),
+            F.expr("int(max(count) = count(create_time)) AS acquired"),
+        )
+        if self.table.version():
+            stored = self.table.find(batch.select(keys).distinct())
+            earliest = stored.select(*keys, F.inline("earliest"))
+            sightings = stack(sightings, earliest, stored.select(*keys, "acquired"))
+        counts = sightings.groupBy(keys).agg(F.sum("acquired").alias("acquired"))
+        self.table.update(counts.join(self._earliest(sightings), keys), batch_id=batch_id)
 
     def result(self) -> DataFrame:
         threshold = self.rules.active_threshold
@@ -81,6 +80,7 @@ class QuickCancellationStream(StreamJob):
     Entries are matched by order and week, so an order's entries that lie far apart never meet.
     """
 
+    memory_layout = "week"
     within = timedelta(days=7)
 
     def transform(self, stream: DataFrame) -> DataFrame:
@@ -94,11 +94,13 @@ class QuickCancellationStream(StreamJob):
             )
         )
 
-    def store(self, batch: DataFrame, batch_id: int) -> None:
-        entries = self.remember(batch, batch_id)
-        nearby = within_range(entries, batch, "week", margin=1)
+    def store(self, batch: DataFrame, batch_id: int, scratch: Scratch) -> None:
+        self.remember(batch, batch_id)
+        weeks = batch.selectExpr("explode(sequence(week - 1, week + 1)) AS week")
+        nearby = self.memory.read(near=weeks)
         earlier = nearby.where(F.col("batch_id") < batch_id)
-        super().store(stack(self._pairs(batch, nearby), self._pairs(earlier, batch)), batch_id)
+        pairs = stack(self._pairs(batch, nearby), self._pairs(earlier, batch))
+        self.table.update(pairs, batch_id=batch_id)
 
     def _pairs(self, booked: DataFrame, reversing: DataFrame) -> DataFrame:
         """The bookings among the first entries with their reversals among the second."""
@@ -126,16 +128,17 @@ class BurstStream(StreamJob):
     """
 
     keys = ("openid", "started_at")
+    layout = "xxhash64(openid)"
+    memory_layout = "slot"
 
     def transform(self, stream: DataFrame) -> DataFrame:
         return slotted_bookings(stream, self.rules)
 
-    def store(self, batch: DataFrame, batch_id: int) -> None:
-        bookings = self.remember(batch, batch_id)
+    def store(self, batch: DataFrame, batch_id: int, scratch: Scratch) -> None:
+        self.remember(batch, batch_id)
         stretches = slot_stretches(batch, "openid", "create_time", SESSION_GAP)
         if self.table.version():
-            stored = self.table.read(matching=batch.select("openid").distinct())
-            stretches = stack(stretches, stored)
+            stretches = stack(stretches, self.table.find(batch.select("openid").distinct()))
         # New stretches have a slot; stored sessions have none.
         sessions = join_stretches(
             stretches,
@@ -144,15 +147,14 @@ class BurstStream(StreamJob):
             F.expr("count(slot) > 0 AS has_changed"),
             F.expr("collect_list(if(slot IS NULL, started_at, NULL)) AS replaced"),
         )
-        with Scratch(self.spark, "bursts") as scratch:
-            changed = scratch.stage(sessions.where("has_changed").drop("has_changed")).rows
-            ends = changed.selectExpr("explode(array(started_at, ended_at)) AS time")
-            slots = ends.withColumn("slot", slot_of("time", SESSION_GAP))
-            self.table.update(
-                with_invitees(changed.drop("replaced"), within_range(bookings, slots, "slot")),
-                cleared=changed.select("openid", F.explode("replaced").alias("started_at")),
-                batch_id=batch_id,
-            )
+        changed = scratch.stage(sessions.where("has_changed").drop("has_changed")).rows
+        covered = F.sequence(slot_of("started_at", SESSION_GAP), slot_of("ended_at", SESSION_GAP))
+        bookings = self.memory.read(near=changed.select(F.explode(covered).alias("slot")))
+        self.table.update(
+            with_invitees(changed.drop("replaced"), bookings),
+            cleared=changed.select("openid", F.explode("replaced").alias("started_at")),
+            batch_id=batch_id,
+        )
 
     def result(self) -> DataFrame:
         return self.table.read().where(is_burst())

@@ -9,19 +9,13 @@ from pyspark.sql import functions as F
 
 from vouchbook.functions.periods import day_of, hour_of
 from vouchbook.jobs.detail_store import DetailStore
+from vouchbook.jobs.live_report import LiveCityReport
 from vouchbook.operators.joins import stack
 from vouchbook.plans.ledger.entries import is_live
-from vouchbook.plans.ledger.reconciliation import in_scope
-from vouchbook.plans.reports.managers import (
-    KPI_INPUTS,
-    city_summary,
-    condense,
-    manager_kpis,
-    report_periods,
-)
+from vouchbook.plans.reports.managers import KPI_INPUTS
 from vouchbook.rules import DEFAULT_RULES, Rules
 from vouchbook.sources.tables import Tables
-from vouchbook.storage.versions import publish, read_published
+from vouchbook.storage.scratch import Scratch
 from vouchbook.streaming.job import StreamJob, unseen_changes
 
 
@@ -30,6 +24,8 @@ class HourlyActivityStream(StreamJob):
 
     reads = "reward_changes"
     keys = ("hour_start", "change_type")
+    layout = "unix_date(date(hour_start))"
+    memory_layout = "change_id"
 
     def transform(self, stream: DataFrame) -> DataFrame:
         is_backdated = day_of(F.col("create_time")) < day_of(F.col("changed_at"))
@@ -43,24 +39,24 @@ class HourlyActivityStream(StreamJob):
             F.col("create_time").alias("oldest_entry_at"),
         )
 
-    def store(self, batch: DataFrame, batch_id: int) -> None:
+    def store(self, batch: DataFrame, batch_id: int, scratch: Scratch) -> None:
         keys = list(self.keys)
-        seen = self.remember(unseen_changes(batch, self.memory), batch_id)
-        parts = seen.where(F.col("batch_id") == batch_id)
+        self.remember(unseen_changes(batch, self.memory), batch_id)
+        parts = self.memory.read().where(F.col("batch_id") == batch_id)
         if self.table.version():
-            parts = stack(parts, self.table.read(matching=parts.select(keys).distinct()))
+            parts = stack(parts, self.table.find(parts.select(keys).distinct()))
         hours = parts.groupBy(keys).agg(
             *(F.sum(name).alias(name) for name in ("changes", "not_live", "backdated")),
             F.min("oldest_entry_at").alias("oldest_entry_at"),
         )
-        super().store(hours, batch_id)
+        self.table.update(hours, batch_id=batch_id)
 
 
 class CitySummaryStream(StreamJob):
-    """Republishes the city report after every batch of changes.
+    """Publishes the city report at each start and after every batch of changes.
 
-    Only the orders that a batch touches are reconciled again. The stored detail does not depend
-    on the run date, so the job can be restarted on the same folder with the next one.
+    Only the orders that a batch touches are reconciled again, and only their difference is added
+    to the report's tallies. The job can be restarted on the same folder with the next run date.
     """
 
     reads = "reward_changes"
@@ -69,8 +65,9 @@ class CitySummaryStream(StreamJob):
         self, tables: Tables, output: str, rules: Rules = DEFAULT_RULES, *, as_of: date
     ) -> None:
         super().__init__(tables, output, rules)
-        self._as_of = as_of
         self._detail = DetailStore(tables, output, KPI_INPUTS, rules)
+        self._report = LiveCityReport(self._detail, output, as_of)
+        self._detail.followers.append(self._report.follow)
 
     def prepare(self) -> None:
         self._detail.initialise()
@@ -78,14 +75,9 @@ class CitySummaryStream(StreamJob):
     def transform(self, stream: DataFrame) -> DataFrame:
         return stream
 
-    def store(self, batch: DataFrame, batch_id: int) -> None:
+    def store(self, batch: DataFrame, batch_id: int, scratch: Scratch) -> None:
         # Applying a batch twice changes nothing, so its id need not be recorded.
-        self._detail.apply(batch)
-        stored = self._detail.read().drop("order_id")
-        condensed = condense(stored, report_periods(self._as_of), self.rules)
-        detail = in_scope(condensed, self.tables.city_rules)
-        summary = city_summary(manager_kpis(detail, self._as_of, self.rules))
-        publish(summary, f"{self.output}/summary")
+        self._detail.apply(reward_changes=batch)
 
     def result(self) -> DataFrame:
-        return read_published(self.spark, f"{self.output}/summary")
+        return self._report.read()

@@ -16,6 +16,7 @@ from vouchbook.session import STREAMING_SETTINGS, default_settings
 from vouchbook.sources.schemas import SCHEMAS
 from vouchbook.sources.tables import Tables, read_table
 from vouchbook.storage.keyed import KeyedTable
+from vouchbook.storage.scratch import Scratch
 from vouchbook.storage.versions import VersionedFolder
 
 
@@ -30,14 +31,17 @@ class StreamJob(ABC):
     reads = "rewards"
     #: The key by which a batch replaces stored rows; without one, batches are appended.
     keys: Sequence[str] = ()
+    #: The layouts of the table and of the rows kept by ``remember``; see ``KeyedTable``.
+    layout: str | None = None
+    memory_layout: str | None = None
 
     def __init__(self, tables: Tables, output: str, rules: Rules = DEFAULT_RULES) -> None:
         self.spark = tables.spark
         self.tables = tables
         self.output = output
         self.rules = rules
-        self.table = KeyedTable(self.spark, f"{output}/table", self.keys)
-        self.memory = KeyedTable(self.spark, f"{output}/memory")
+        self.table = KeyedTable(self.spark, f"{output}/table", self.keys, self.layout)
+        self.memory = KeyedTable(self.spark, f"{output}/memory", layout=self.memory_layout)
 
     def prepare(self) -> None:
         """Batch work to do at each start, before the stream runs."""
@@ -46,9 +50,9 @@ class StreamJob(ABC):
     def transform(self, stream: DataFrame) -> DataFrame:
         """The streaming plan, including any steps that keep state."""
 
-    def store(self, batch: DataFrame, batch_id: int) -> None:
-        """Commit one batch of that plan's output together with its id."""
-        self.table.update(batch, batch_id=batch_id)
+    @abstractmethod
+    def store(self, batch: DataFrame, batch_id: int, scratch: Scratch) -> None:
+        """Commit one staged batch of that plan's output, together with its id."""
 
     def result(self) -> DataFrame:
         """The job's result as of the last stored batch."""
@@ -84,30 +88,22 @@ class StreamJob(ABC):
         query.awaitTermination()
         return self.result()
 
-    def remember(self, rows: DataFrame, batch_id: int) -> DataFrame:
-        """Add rows that later batches will need, once, and return all so far with ``batch_id``."""
+    def remember(self, rows: DataFrame, batch_id: int) -> None:
+        """Add rows that later batches will need to ``memory``, once, with their ``batch_id``."""
         if batch_id > self.memory.progress().get("batch_id", -1):
             stamped = rows.withColumn("batch_id", F.lit(batch_id).cast("long"))
             self.memory.update(stamped, batch_id=batch_id)
-        return self.memory.read()
 
     def _store_once(self, batch: DataFrame, batch_id: int) -> None:
         if batch_id > self.table.progress().get("batch_id", -1):
-            self.store(batch, batch_id)
+            # A staged batch has a known size, and its joins run adaptively and split hot keys.
+            with Scratch(self.spark, "batch") as scratch:
+                self.store(scratch.stage(batch).rows, batch_id, scratch)
         else:
             # Already stored, but Spark commits its own state only if the batch is computed.
             batch.write.format("noop").mode("append").save()
 
 
-def within_range(stored: DataFrame, batch: DataFrame, column: str, margin: int = 0) -> DataFrame:
-    """The stored rows whose integer column lies in the batch's range, widened by a margin.
-
-    Rows arrive roughly in order, so Parquet's statistics let the scan skip most of history.
-    """
-    low, high = batch.agg(F.min(column) - margin, F.max(column) + margin).first()
-    return stored.where(F.col(column).between(F.lit(low), F.lit(high)))
-
-
 def unseen_changes(batch: DataFrame, table: KeyedTable) -> DataFrame:
     """The batch's changes that the table does not hold yet, each once.
 
@@ -115,8 +111,7 @@ def unseen_changes(batch: DataFrame, table: KeyedTable) -> DataFrame:
     """
     if not table.version():
         return batch.distinct()
-    seen = within_range(table.read(), batch, "change_id")
-    return batch.distinct().join(seen, "change_id", "left_anti")
+    return batch.distinct().join(table.read(near=batch), "change_id", "left_anti")
 
 
 def _landing_folder(

@@ -6,9 +6,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vouchbook.functions.money import TOTAL
-from vouchbook.operators.joins import lookup
+from vouchbook.operators.joins import lookup, stack
 from vouchbook.plans.ledger.entries import decode_entries
-from vouchbook.plans.ledger.lookups import ENRICHED_COLUMNS, enrich, multiplying_keys, with_copies
+from vouchbook.plans.ledger.lookups import (
+    ENRICHED_COLUMNS,
+    LOOKUP_KEYS,
+    counted_lookups,
+    enrich,
+    join_lookups,
+    narrowed_to,
+)
 from vouchbook.plans.ledger.reconciliation import is_plain_adjustment, listed_overrides
 from vouchbook.storage.scratch import Scratch
 from vouchbook.storage.versions import publish, read_published
@@ -19,16 +26,15 @@ class EnrichedLedgerStream(StreamJob):
     """Appends the enriched rows of every inserted entry once, however often it is delivered."""
 
     reads = "reward_changes"
+    layout = "change_id"
 
     def transform(self, stream: DataFrame) -> DataFrame:
         return decode_entries(stream.where("change_type = 'insert'"), self.rules)
 
-    def store(self, batch: DataFrame, batch_id: int) -> None:
-        # Looking up per batch shuffles only the accounts in the batch, not the whole user table.
-        with Scratch(self.spark, "enrich") as scratch:
-            entries = scratch.stage(unseen_changes(batch, self.table)).rows
-            enriched = enrich(entries, self.tables, is_batch=True)
-            super().store(enriched.select("change_id", *ENRICHED_COLUMNS), batch_id)
+    def store(self, batch: DataFrame, batch_id: int, scratch: Scratch) -> None:
+        entries = scratch.stage(unseen_changes(batch, self.table)).rows
+        enriched = enrich(entries, narrowed_to(entries, self.tables, scratch))
+        self.table.update(enriched.select("change_id", *ENRICHED_COLUMNS), batch_id=batch_id)
 
 
 class OrderReconciliationStream(StreamJob):
@@ -38,29 +44,52 @@ class OrderReconciliationStream(StreamJob):
     """
 
     keys = ("order_id",)
+    layout = "xxhash64(order_id)"
 
     def prepare(self) -> None:
-        # Worked out once per start, so that no batch has to read the lookup tables.
-        publish(multiplying_keys(self.tables), f"{self.output}/multiplying_keys")
+        # Worked out once per start, so that no batch has to read the lookup tables. Each is stored
+        # by itself, so that Spark knows its true size.
+        for key, repeated in counted_lookups(self.tables).items():
+            publish(repeated, f"{self.output}/repeated/{key}")
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        multiplying = read_published(self.spark, f"{self.output}/multiplying_keys")
-        entries = decode_entries(stream, self.rules).where("order_id IS NOT NULL")
-        orders = (
-            with_copies(entries, multiplying)
+        return decode_entries(stream, self.rules).where("order_id IS NOT NULL")
+
+    def store(self, batch: DataFrame, batch_id: int, scratch: Scratch) -> None:
+        self.table.update(self.updated_orders(batch), batch_id=batch_id)
+
+    def updated_orders(self, batch: DataFrame) -> DataFrame:
+        """The new state of the orders that a batch of decoded entries touches."""
+        repeated = {
+            key: read_published(self.spark, f"{self.output}/repeated/{key}") for key in LOOKUP_KEYS
+        }
+        states = (
+            join_lookups(batch, repeated)
             .withColumn("stands", is_plain_adjustment(self.rules))
-            .groupBy("order_id")
-            .agg(
-                F.expr("sum(copies) AS order_rows"),
-                F.expr("max(struct(ordered_at, reward_id, reward_amount)) AS latest"),
-                F.expr("sum(if(stands, copies, 0)) AS standing_rows"),
-                F.expr("sum(if(stands, copies * reward_amount, 0)) AS standing_reward"),
-                F.expr("max(if(stands, reward_id, NULL)) AS standing_id"),
+            .selectExpr(
+                "order_id",
+                "copies AS order_rows",
+                "struct(ordered_at, reward_id, reward_amount) AS latest",
+                "if(stands, copies, 0) AS standing_rows",
+                f"CAST(if(stands, copies * reward_amount, 0) AS {TOTAL}) AS standing_reward",
+                "if(stands, reward_id, NULL) AS standing_id",
             )
         )
+        if self.table.version():
+            states = stack(states, self.table.find(batch.select("order_id").distinct()))
+        orders = states.groupBy("order_id").agg(
+            F.expr("sum(order_rows) AS order_rows"),
+            F.expr("max(latest) AS latest"),
+            F.expr("sum(standing_rows) AS standing_rows"),
+            F.expr(f"CAST(sum(standing_reward) AS {TOTAL}) AS standing_reward"),
+            F.expr("max(standing_id) AS standing_id"),
+        )
+        flagged = lookup(orders, listed_overrides(self.tables), "order_id")
+        return flagged.fillna({"is_override": False})
+
+    def result(self) -> DataFrame:
         return (
-            lookup(orders, listed_overrides(self.tables), "order_id")
-            .fillna({"is_override": False})
+            self.table.read()
             .withColumn("keeps_latest", F.expr("is_override OR order_rows = 1"))
             .withColumn("kept", F.expr("if(keeps_latest, latest.reward_amount, standing_reward)"))
             .selectExpr(

@@ -10,6 +10,7 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame, SparkSession
 
 from vouchbook.functions.periods import DEFAULT_RUN_DATE
+from vouchbook.rules import DEFAULT_RULES, Rules
 from vouchbook.sources.tables import Tables
 from vouchbook.storage.scratch import new_folder
 from vouchbook.streaming.alerts import ActiveReferrerStream, BurstStream, QuickCancellationStream
@@ -19,17 +20,17 @@ from vouchbook.streaming.ledger import EnrichedLedgerStream, OrderReconciliation
 
 
 def stream_enriched_ledger(
-    spark: SparkSession, source: str, output: str | None = None
+    spark: SparkSession, source: str, output: str | None = None, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
     """The entries inserted by the change feed, each enriched and appended exactly once."""
-    return _replay(EnrichedLedgerStream, spark, source, output)
+    return _replay(EnrichedLedgerStream, spark, source, output, rules)
 
 
 def stream_order_reconciliation(
-    spark: SparkSession, source: str, output: str | None = None
+    spark: SparkSession, source: str, output: str | None = None, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
     """Every order's reconciled state, kept current as its entries arrive."""
-    return _replay(OrderReconciliationStream, spark, source, output)
+    return _replay(OrderReconciliationStream, spark, source, output, rules)
 
 
 def stream_city_summary(
@@ -37,41 +38,47 @@ def stream_city_summary(
     source: str,
     as_of: date = DEFAULT_RUN_DATE + timedelta(days=7),
     output: str | None = None,
+    rules: Rules = DEFAULT_RULES,
 ) -> DataFrame:
     """The city report, kept live from the change feed."""
-    return _replay(CitySummaryStream, spark, source, output, as_of=as_of)
+    return _replay(CitySummaryStream, spark, source, output, rules, as_of=as_of)
 
 
 def stream_hourly_ledger_activity(
-    spark: SparkSession, source: str, output: str | None = None
+    spark: SparkSession, source: str, output: str | None = None, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
     """The change feed hour by hour, with its deletions and its changes to earlier days."""
-    return _replay(HourlyActivityStream, spark, source, output)
+    return _replay(HourlyActivityStream, spark, source, output, rules)
 
 
 def stream_active_referrer_alerts(
-    spark: SparkSession, source: str, output: str | None = None
+    spark: SparkSession, source: str, output: str | None = None, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
     """The moment at which each referrer passed the monthly activity threshold."""
-    return _replay(ActiveReferrerStream, spark, source, output)
+    return _replay(ActiveReferrerStream, spark, source, output, rules)
 
 
 def stream_quick_cancellations(
-    spark: SparkSession, source: str, output: str | None = None
+    spark: SparkSession, source: str, output: str | None = None, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
     """Bookings paired with the reversals that follow within seven days."""
-    return _replay(QuickCancellationStream, spark, source, output)
+    return _replay(QuickCancellationStream, spark, source, output, rules)
 
 
 def stream_acquisition_bursts(
-    spark: SparkSession, source: str, output: str | None = None
+    spark: SparkSession, source: str, output: str | None = None, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
     """Sessions in which one referrer signed up more than three customers."""
-    return _replay(BurstStream, spark, source, output)
+    return _replay(BurstStream, spark, source, output, rules)
 
 
 def _replay(
-    job: type[StreamJob], spark: SparkSession, source: str, output: str | None, **settings: date
+    job: type[StreamJob],
+    spark: SparkSession,
+    source: str,
+    output: str | None,
+    rules: Rules,
+    **settings: date,
 ) -> DataFrame:
     output = output or new_folder(spark, "stream")
-    return job(Tables.from_parquet(spark, source), output, **settings).replay(source)
+    return job(Tables.from_parquet(spark, source), output, rules, **settings).replay(source)
