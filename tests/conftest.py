@@ -37,4 +37,7 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
 @pytest.fixture(scope="session")
 def sample_tables() -> Callable[[str], str]:
     """The folder of the sample tables at a scale such as ``sf0.01``."""
-    return lambda scale: os.path.join(os.environ["TEST_DATA_DIR"], scale)
+    folder = os.environ.get("TEST_DATA_DIR")
+    if not folder:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.01 and sf0.1", pytrace=False)
+    return lambda scale: os.path.join(folder, scale)

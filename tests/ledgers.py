@@ -172,7 +172,7 @@ def messy_tables(seed: int, entries: int = 2500) -> dict[str, list]:
 
     repeated = [referrers[7], managers[5], *rng.sample(invitees[20:], 12)]
     users = [account(openid) for openid in [*invitees[:240], "", *managers, *repeated, None, None]]
-    return {
+    tables = {
         "rewards": rewards,
         "reward_changes": changes,
         "reward_dump": [
@@ -192,3 +192,20 @@ def messy_tables(seed: int, entries: int = 2500) -> dict[str, list]:
         "override_orders": [(f"n{rng.randrange(170)}",) for _ in range(60)] + [("",), ("none",)],
         "manager_roster": [(name,) for name in rng.choices(_NAMES, k=14)] + [("nobody",)],
     }
+
+    def feed(rows: list[tuple]) -> list[tuple]:
+        """The rows as changes of every type, some of them twice, on days unrelated to their ids."""
+        kinds = ["insert", "update", "update", "delete", "Insert"]
+        numbered = [
+            (change_id, rng.choice(kinds), datetime(2024, 3, rng.choice([10, 22, 23])), *row)
+            for change_id, row in enumerate(rows)
+        ]
+        return rng.sample(numbered + numbered[:3], len(numbered) + 3)
+
+    changing = [*invitees[230:250], *repeated, referrers[1], managers[2]]
+    return tables | {
+        "user_changes": feed([account(openid) for openid in rng.choices(changing, k=60)]),
+        "referrer_changes": feed([signup(openid) for openid in rng.choices(referrers[4:], k=12)]),
+        "city_changes": feed([(2, "丙"), (5, "甲"), (5, "庚"), (99, "丁"), (99, None)]),
+        "override_changes": feed([(f"n{rng.randrange(30)}",) for _ in range(30)]),
+    }

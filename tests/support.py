@@ -6,6 +6,7 @@ from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
 from datetime import datetime
+from itertools import count
 from pathlib import Path
 from typing import Any
 from unittest.mock import patch
@@ -15,9 +16,11 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from vouchbook.definitions import definition
+from vouchbook.session import default_settings
 from vouchbook.sources.schemas import SCHEMAS
 from vouchbook.storage.versions import Version, VersionedFolder
 
@@ -132,17 +135,40 @@ def configured(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[Non
             spark.conf.set(key, value)
 
 
+def largest_task_share(rows: DataFrame) -> float:
+    """The share of a result's rows that its busiest task produces."""
+    tasks = rows.select(F.spark_partition_id()).toArrow()[0]
+    return max(tasks.value_counts().field("counts").to_pylist()) / len(tasks)
+
+
+def bytes_read_by(spark: SparkSession, action: Callable[[], Any]) -> int:
+    """How many bytes of files an action reads in a local session."""
+
+    def so_far() -> int:
+        file_system = getattr(spark._jvm, "org.apache.hadoop.fs.FileSystem")
+        return sum(counters.getBytesRead() for counters in file_system.getAllStatistics())
+
+    # Vectored reads bypass the counters.
+    with default_settings(spark, {"parquet.hadoop.vectored.io.enabled": "false"}):
+        before = so_far()
+        action()
+        return so_far() - before
+
+
 class Stopped(Exception):
     """Stands for a crash or a lost machine."""
 
 
 @contextmanager
-def stopping_at_commit(folder_name: str, after: bool = False) -> Iterator[None]:
-    """Stop a job just before, or just after, it commits to a folder of this name."""
-    commit = VersionedFolder.commit
+def stopping_at_commit(folder_name: str, after: bool = False, spared: int = 0) -> Iterator[None]:
+    """Stop a job just before, or just after, it commits to a folder of this name.
+
+    The first ``spared`` such commits go through.
+    """
+    commit, numbers = VersionedFolder.commit, count()
 
     def stopping(folder: VersionedFolder, *arguments: Any, **notes: Any) -> Version:
-        if Path(folder.root).name != folder_name:
+        if Path(folder.root).name != folder_name or next(numbers) < spared:
             return commit(folder, *arguments, **notes)
         if after:
             commit(folder, *arguments, **notes)

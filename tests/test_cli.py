@@ -1,16 +1,17 @@
 """The command line and its settings file."""
 
 import uuid
+from datetime import date
 
 import pytest
 
 from tests.ledgers import worked_example
 from tests.support import assert_as_defined, tuples, write_tables
 from vouchbook.cli import main
-from vouchbook.jobs.daily_report import read_report, read_reports
+from vouchbook.jobs.daily_report import read_report, read_reports, run_daily_report
 from vouchbook.settings import Settings
 from vouchbook.sources.database import Selection
-from vouchbook.sources.tables import read_table
+from vouchbook.sources.tables import Tables, read_table
 from vouchbook.storage.versions import read_published
 
 
@@ -49,7 +50,8 @@ def test_a_query_is_run_by_name(spark, tmp_path, source, capsys):
     [
         ("backfill --first 2024-03-01 --last 2024-03-02", {"2024-03-01", "2024-03-02"}),
         ("archive", {"out"}),
-        ("refresh-detail", {"ledger", "detail"}),
+        ("refresh-detail --as-of 2024-03-15", {"ledger", "orders", "detail", "tallies", "summary"}),
+        ("repair", {"ledger", "orders", "detail", "stale", "missing"}),
         ("import-text --strict", {"out"}),
         ("stream quick-cancellations --landing {source}/rewards*", {"table", "memory"}),
     ],
@@ -91,6 +93,33 @@ def test_a_run_date_is_refused_where_it_would_be_ignored(spark, source):
         main(["query", "orphan_references", "--source", source, "--as-of", "2024-03-15"])
 
 
+def test_a_query_with_a_run_date_must_be_given_one(spark, source):
+    with pytest.raises(SystemExit, match="needs --as-of"):
+        main(["query", "city_summary", "--source", source])
+
+
+def test_dispositions_explain_the_daily_job_under_custom_keywords(spark, tmp_path, source):
+    settings, output = tmp_path / "settings.toml", str(tmp_path / "out")
+    settings.write_text('rules.reversal_keywords = ["refund"]')
+    options = ["--source", source, "--settings", str(settings), "--output", output]
+    main(["query", "ledger_row_disposition", *options])
+    explained = {row.reward_id: row for row in read_published(spark, output).collect()}
+    tables, rules = Tables.from_parquet(spark, source), Settings.load(str(settings)).rules
+    run = run_daily_report(tables, str(tmp_path / "reports"), date(2024, 3, 15), rules)
+    assert explained[11].disposition == "reported"
+    assert sum(row.detail_rows for row in explained.values()) == run.detail_rows == 21
+
+
+def test_a_case_blind_report_does_not_change_with_the_case_of_codes(spark, tmp_path, source):
+    example, output = worked_example(), str(tmp_path / "reports")
+    for row in example["rewards"][::2]:
+        for field in ("order_num", "order_type", "record_type", "status"):
+            row[field] = row[field] and row[field].swapcase()
+    options = ["--source", write_tables(tmp_path / "miscased", **example), "--output", output]
+    main(["daily-report", *options, "--as-of", "2024-03-15", "--case-blind"])
+    assert_as_defined(read_reports(spark, output), "daily_report_run", source)
+
+
 def test_the_database_password_comes_from_the_environment(tmp_path, monkeypatch):
     # The address and the credentials are made up for the test.
     monkeypatch.setenv("LEDGER_PASSWORD", "hunter")

@@ -1,5 +1,6 @@
 """Every ready-made query against its plain SQL definition."""
 
+import duckdb
 import pytest
 
 from tests.ledgers import messy_tables
@@ -19,6 +20,32 @@ QUERIES = ready_made_queries()
 EXACT = [name for name in QUERIES if name in defined_results()]
 SORTED = ["city_summary", "manager_scorecard", "referrer_report"]
 
+# Conditions that hold on every row of a result, whatever the input.
+LAWS = {
+    "repeated_lookup_keys": "lost_orders <= ledger_rows",
+    "city_double_counting": (
+        "distinct_referrers <= summed_referrers AND distinct_acquired <= summed_acquired"
+    ),
+    "report_restatement": "still_counted BETWEEN 0 AND first_reported",
+    "cost_city_spend": "4 * sum(entries) OVER (PARTITION BY level) = sum(entries) OVER ()",
+    "cross_city_costs": "abs(sum(entry_share) OVER (PARTITION BY cost_city) - 1) < 1e-9",
+    "referrer_payout_statement": (
+        "month_reward = acquisition_reward + renewal_reward + other_reward"
+    ),
+    "reward_concentration": "top_share <= top_tenth_share AND top_tenth_share <= 1",
+    "daily_kpi_history": (
+        "mtd_acquired = max(mtd_acquired)"
+        " OVER (PARTITION BY manager_name, last_day(as_of) ORDER BY as_of)"
+    ),
+    "monthly_active_movement": "active = retained + gained",
+    "rolling_city_acquisitions": "acquired_1d <= acquired_7d AND acquired_7d <= acquired_30d",
+    "referrer_cohort_retention": "retention > 0 AND retention <= 1",
+    "referrer_activation_funnel": "activated <= started AND started <= signed_up",
+    "invitee_renewal_cohorts": "renewing <= cohort_size",
+    "referrer_assignment_history": "count_if(valid_to IS NULL) OVER (PARTITION BY openid) = 1",
+    "rule_change_impact": "proposal <> 'lower_threshold' OR mtd_acquired_change = 0",
+}
+
 
 @pytest.fixture(scope="module")
 def messy(tmp_path_factory):
@@ -53,6 +80,12 @@ def test_messy_tables_give_the_defined_result(name, on_messy, messy):
     assert_as_defined(result, name, messy)
 
 
+@pytest.mark.parametrize("name", LAWS)
+def test_results_obey_their_laws(name, on_messy):
+    verdicts = duckdb.from_arrow(on_messy[name].result()).select(LAWS[name]).fetchall()
+    assert set(verdicts) == {(True,)}
+
+
 @pytest.mark.parametrize("name", QUERIES)
 def test_empty_tables_are_no_error(name, on_empty, empty):
     result = on_empty[name].result()

@@ -28,11 +28,9 @@ from vouchbook.definitions import definition
 from vouchbook.jobs.archive import archive_detail
 from vouchbook.jobs.backfill import backfill_city_summary
 from vouchbook.jobs.daily_report import REPORT_SCHEMAS, read_report, read_reports, run_daily_report
-from vouchbook.jobs.detail_store import DetailStore
 from vouchbook.jobs.display_export import HEADERS, export_reports, for_display, read_cells
 from vouchbook.jobs.ledger_store import LedgerStore
 from vouchbook.jobs.version_history import entry_versions, ledger_on
-from vouchbook.plans.ledger.lookups import expand_copies
 from vouchbook.plans.ledger.reconciliation import DETAIL_COLUMNS
 from vouchbook.sources.tables import Tables
 from vouchbook.storage.snapshots import Snapshots
@@ -43,14 +41,7 @@ AS_OF = date(2024, 3, 15)
 
 @pytest.fixture(scope="module")
 def source(tmp_path_factory):
-    changes = [
-        change(1, "insert", "2024-03-16", entry(30, order_num="A", record_type="unbind_rentals")),
-        change(2, "delete", "2024-03-17", {"reward_id": 11}),
-        change(4, "update", "2024-03-17", entry(9, order_num="B", record_type="adjustment")),
-        change(3, "update", "2024-03-18", entry(9, order_num="C")),
-    ]
-    folder = tmp_path_factory.mktemp("example")
-    return write_tables(folder, **worked_example(), reward_changes=changes)
+    return write_tables(tmp_path_factory.mktemp("example"), **worked_example())
 
 
 @pytest.fixture
@@ -153,19 +144,6 @@ def test_ledger_store_ignores_replays_late_changes_and_unfinished_merges(spark,
     assert sorted(tuples(stored)) == [(2, None, 9), (3, 500, None), (5, 500, 5)]
 
 
-def test_detail_store_resumes_after_a_stop_between_ledger_and_detail(tmp_path, source, tables):
-    changes = tables.reward_changes
-    first_day = changes.where("change_id = 1")
-    assert DetailStore(tables, str(tmp_path)).refresh(first_day) == [date(2024, 3, 16)]
-    with stopping_at_commit("detail"), pytest.raises(Stopped):
-        DetailStore(tables, str(tmp_path)).refresh(changes)
-
-    store = DetailStore(tables, str(tmp_path))
-    assert store.refresh(changes) == [date(2024, 3, 17), date(2024, 3, 18)]
-    assert store.refresh(changes) == []
-    assert_as_defined(expand_copies(store.read()), "incremental_detail_refresh", source)
-
-
 def test_a_past_ledger_is_restored_from_the_history(spark):
     changes = [
         change(1, "update", "2024-03-16 23:59:59", entry(1, reward=7)),

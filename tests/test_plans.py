@@ -6,11 +6,22 @@ from datetime import date
 import pytest
 
 from tests.ledgers import messy_tables
-from tests.support import SCATTERED, assert_as_defined, configured, final_plan, write_tables
+from tests.support import (
+    SCATTERED,
+    assert_as_defined,
+    configured,
+    final_plan,
+    largest_task_share,
+    write_tables,
+)
+from vouchbook.plans.ledger.entries import decode_entries
+from vouchbook.plans.ledger.lookups import enrich, expand_copies
 from vouchbook.plans.ledger.orders import order_lifecycles
+from vouchbook.plans.ledger.reconciliation import counted_detail
 from vouchbook.plans.reports.managers import city_summary, daily_kpis
 from vouchbook.plans.sketches.samples import audit_sample
 from vouchbook.sources.tables import Tables
+from vouchbook.streaming.ledger import OrderReconciliationStream
 
 AS_OF = date(2024, 3, 15)
 
@@ -54,6 +65,37 @@ def test_scans_skip_deleted_rows_and_unused_columns(summary, capsys):
     assert all("is_deleted,0" in pushed and "status,deleted" in pushed for pushed in ledger_filters)
 
 
+def test_enrichment_scans_the_ledger_once_and_reconciliation_twice(tables, capsys):
+    def ledger_scans(result):
+        result.explain("formatted")
+        return capsys.readouterr().out.count("rewards.parquet]")
+
+    assert ledger_scans(enrich(decode_entries(tables.rewards), tables)) == 1
+    assert ledger_scans(counted_detail(tables)) == 2
+    assert ledger_scans(city_summary(daily_kpis(tables, AS_OF))) == 2
+
+
+def test_a_streamed_batch_splits_its_hot_city_and_its_hot_referrer(spark, tables, tmp_path):
+    job = OrderReconciliationStream(tables, str(tmp_path / "output"))
+    job.prepare()
+    job.transform(tables.rewards).repartition(8).write.parquet(str(tmp_path / "batch"))
+    plan = final_plan(job.updated_orders(spark.read.parquet(str(tmp_path / "batch"))))
+    assert {"reward_city_id", "referrer_id"} <= set(re.findall(r"\(skew=true\) \[(\w+)", plan))
+
+
+@pytest.mark.parametrize("order_by", [None, "key"])
+def test_the_copies_of_one_row_are_made_by_many_tasks(spark, tables, order_by):
+    row = spark.range(1).selectExpr("hash(id) AS key", "1500L * 1500 AS copies")
+    copies = expand_copies(row, order_by)
+    assert copies.count() == 1500**2
+    assert largest_task_share(copies) < 0.3
+
+
+def test_more_copies_than_a_32_bit_number_holds_are_no_error(spark):
+    row = spark.range(1).selectExpr("id", "1500L * 1500 * 1500 AS copies")
+    assert len(expand_copies(row).take(3)) == 3
+
+
 def test_the_sample_is_cut_down_before_the_shuffle(tables, source):
     sample = audit_sample(tables, AS_OF)
     assert_as_defined(sample, "manager_audit_sample", source)

@@ -8,7 +8,7 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from tests.support import tuples
+from tests.support import Stopped, stopping_at_commit, tuples
 from vouchbook.storage import keyed
 from vouchbook.storage.keyed import KeyedTable
 from vouchbook.storage.scratch import Scratch, shared_folder
@@ -67,7 +67,7 @@ def test_a_snapshot_replaces_its_own_date_whole_and_no_other(spark, tmp_path):
 
 def test_keyed_table_replaces_clears_and_folds(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(keyed, "FOLD_AT", 2)
-    table = KeyedTable(spark, str(tmp_path), ["key"])
+    table = KeyedTable(spark, str(tmp_path), ["key"], layout="ascii(key)")
 
     def rows(*values):
         return spark.createDataFrame(values, "key string, value int")
@@ -82,11 +82,45 @@ def test_keyed_table_replaces_clears_and_folds(spark, tmp_path, monkeypatch):
     assert sorted(tuples(table.read(2))) == [("a", 1), ("a", 1), ("b", 2), ("b", 3), ("d", 1)]
     once_one = table.read(matching=rows(("any", 1)).select("value"))
     assert tuples(once_one) == [("a", 1), ("a", 1)]
-    assert tuples(table.written_since(2)) == [("d", 5)]
+    assert tuples(table.written_since(3)) == [("d", 5)]
     assert table.progress() == {"day": "first", "batch": 4}
+    assert tuples(table.last_keys()) == [("e",)]
+    assert tuples(table.find(rows(("c", 0), ("d", 0)).select("key"))) == [("d", 5)]
     assert len(VersionedFolder(spark, str(tmp_path)).current().parts) == 2
 
 
+def test_the_first_part_is_rewritten_only_when_updates_rival_it(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(keyed, "FOLD_AT", 2)
+    table, folder = KeyedTable(spark, str(tmp_path), ["id"]), VersionedFolder(spark, str(tmp_path))
+    table.update(spark.range(100))
+    (first,) = folder.current().parts
+    for gone in range(3):
+        table.update(spark.range(0), cleared=spark.range(gone, gone + 1))
+    with stopping_at_commit(tmp_path.name), pytest.raises(Stopped):
+        table.update(spark.range(100, 150))
+    assert (folder.current().parts[0], table.read().count()) == (first, 97)
+
+    table.update(spark.range(100, 150))
+    (only,) = folder.current().parts
+    assert spark.read.parquet(folder.path(only)).count() == table.read().count() == 147
+
+
+def test_signed_counts_add_up_and_vanish_at_zero(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), summed="n")
+    for rows in ([("a", 2), (None, 1), ("b", 1)], [("a", -2), (None, 3)]):
+        table.update(spark.createDataFrame(rows, "name string, n long"))
+    assert dict(tuples(table.read())) == {None: 4, "b": 1}
+
+
+def test_a_read_finds_every_wanted_place_however_many_there_are(spark, tmp_path, monkeypatch):
+    table = KeyedTable(spark, str(tmp_path), ["id"], layout="xxhash64(id)")
+    table.update(spark.range(5000))
+    assert table.read(near=spark.range(3)).count() == 3
+    monkeypatch.setattr(keyed, "_MOST_PLACES", 50)
+    assert table.find(spark.range(0, 5000, 7)).count() == 715
+    assert table.find(spark.range(0)).isEmpty()
+
+
 def test_scratch_lies_in_the_shared_folder_and_is_removed_afterwards(spark):
     with Scratch(spark, "test") as scratch:
         staged = scratch.stage(spark.range(5), odd="count_if(id % 2 = 1)")

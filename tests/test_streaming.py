@@ -18,6 +18,7 @@ from tests.support import (
     tuples,
     write_tables,
 )
+from vouchbook.plans.reports.managers import city_summary, daily_kpis
 from vouchbook.sources.tables import Tables
 from vouchbook.streaming.alerts import ActiveReferrerStream, BurstStream, QuickCancellationStream
 from vouchbook.streaming.feed import CitySummaryStream, HourlyActivityStream
@@ -81,12 +82,23 @@ def test_a_city_left_without_managers_disappears_and_stays_gone(deliver):
     settings = {"as_of": date(2024, 3, 15)}
     deletion = change(9, "delete", "2024-03-16", {"reward_id": 18})
     older = change(5, "update", "2024-03-17", entry(18, openid="ref4", biz_manager="mgr3"))
-    summary = deliver(CitySummaryStream, [deletion], stopping_at_commit("summary"), **settings)
+    crash = stopping_at_commit("summary", spared=1)
+    summary = deliver(CitySummaryStream, [deletion], crash, **settings)
     expected = [("Alder", 2, 1, 2, 1, 2, 1, 4, 7), ("Birch", 1, 1, 1, 0, 0, 0, 0, 3)]
     assert sorted(tuples(summary)) == expected
     assert sorted(tuples(deliver(CitySummaryStream, [older], **settings))) == expected
 
 
+def test_the_city_report_is_current_without_any_file_and_after_a_new_run_date(spark, tmp_path):
+    tables = Tables.from_parquet(spark, write_tables(tmp_path / "tables", **worked_example()))
+    (tmp_path / "landing").mkdir()
+    for as_of in (date(2024, 3, 15), date(2024, 3, 16)):
+        job = CitySummaryStream(tables, str(tmp_path / "output"), as_of=as_of)
+        job.follow(str(tmp_path / "landing"), files_per_batch=1).awaitTermination()
+        expected = city_summary(daily_kpis(tables, as_of))
+        assert sorted(tuples(job.result())) == sorted(tuples(expected))
+
+
 def test_a_late_change_corrects_its_hour(deliver):
     early = change(1, "update", "2024-03-10 02:10", entry(1, "2024-03-10"))
     late = change(2, "update", "2024-03-10 02:59", entry(2, "2024-03-09", status=None))
