@@ -36,7 +36,7 @@ def hand_made_model(model_type, seed):
 
 
 def ids_of(encoder, text):
-    return [number for (number,) in struct.iter_unpack("<i", encoder.encode([text])[0])]
+    return [number for (number,) in struct.iter_unpack("<i", encoder.encode([text])[0].as_py())]
 
 
 @pytest.fixture(scope="module")

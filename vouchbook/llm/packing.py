@@ -17,17 +17,19 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from vouchbook.llm.batches import PerWorker, map_batches, slices
+from vouchbook.llm.batches import PerWorker, map_batches, offsets_of, slices
 from vouchbook.llm.corpus import named, other_columns, valid_text, workspace
-from vouchbook.llm.word_cache import WordCache
+from vouchbook.llm.word_cache import SLICE_BYTES, WordCache
 from vouchbook.operators.ordered import OrderedGroups, running_count
 
 _ID = np.dtype("<u4")
-_WORDS_PER_CALL = 1000
+_WORDS_PER_CALL = 500
+_CACHED_WORDS = 1_200_000
 
 
 class Slots(NamedTuple):
@@ -58,15 +60,15 @@ def token_pieces(
     encoder = PerWorker(docs.sparkSession, _word_cache if by_word else _tokenizer, definition)
     ending, step = np.array([end_id], _ID).tobytes(), capacity * _ID.itemsize
 
-    def encode(texts: list[str]) -> list[bytes]:
+    def encode(texts: pa.Array) -> list[bytes]:
         if by_word:
-            return encoder.get().encode([text.replace("\n", " ").split(" ") for text in texts])
-        encodings = (encoder.get().encode(text, add_special_tokens=False) for text in texts)
-        return [np.array(encoding.ids, _ID).tobytes() for encoding in encodings]
+            return encoder.get().encode(pc.ascii_split_whitespace(texts)).to_pylist()
+        whole = partial(encoder.get().encode, add_special_tokens=False)
+        return [np.array(whole(text).ids, _ID).tobytes() for text in texts.to_pylist()]
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
-        for part in (part for batch in batches for part in slices(batch, 1)):
-            documents = (ids + ending for ids in encode(part["text"].to_pylist()))
+        for part in (part for batch in batches for part in slices(batch, 1, SLICE_BYTES)):
+            documents = (ids + ending for ids in encode(part["text"]))
             pieces = [
                 (doc_id, start // step, ids[start : start + step])
                 for doc_id, ids in zip(part["doc_id"].to_pylist(), documents)
@@ -174,13 +176,14 @@ def _tokenizer(definition: str) -> Tokenizer:
 
 
 def _word_cache(definition: str) -> WordCache:
-    return WordCache(partial(_encode_words, _tokenizer(definition)))
+    return WordCache(partial(_encode_words, _tokenizer(definition)), _CACHED_WORDS)
 
 
 def _encode_words(tokenizer: Tokenizer, words: list[str]) -> Iterator[bytes]:
     for first in range(0, len(words), _WORDS_PER_CALL):
         some = words[first : first + _WORDS_PER_CALL]
-        encoding = tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
-        ids = np.array(encoding.ids, _ID).tobytes()
-        bounds = np.searchsorted(encoding.word_ids, np.arange(len(some) + 1)) * _ID.itemsize
+        encoding = tokenizer.encode(" ".join(some), add_special_tokens=False)
+        ids, token_starts = np.array(encoding.ids, _ID).tobytes(), [s for s, _ in encoding.offsets]
+        word_starts = offsets_of([len(word) + 1 for word in some])
+        bounds = np.searchsorted(token_starts, word_starts) * _ID.itemsize
         yield from (ids[start:end] for start, end in pairwise(bounds.tolist()))

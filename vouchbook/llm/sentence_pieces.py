@@ -16,7 +16,7 @@ import re
 import struct
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import groupby, pairwise
+from itertools import chain, groupby, pairwise
 from pathlib import Path
 
 import ahocorasick
@@ -28,7 +28,8 @@ from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
 from vouchbook.llm.batches import PerWorker, offsets_of, with_computed
-from vouchbook.llm.word_cache import WordCache
+from vouchbook.llm.hashing import byte_symbols
+from vouchbook.llm.word_cache import SLICE_BYTES, WordCache
 
 # Piece types and model types as the model file numbers them, and its sign for a space.
 _NORMAL, _UNKNOWN, _CONTROL, _USER_DEFINED, _UNUSED, _BYTE = range(1, 7)
@@ -38,6 +39,8 @@ _SPACE = "▁"
 _UNKNOWN_PENALTY = 10.0
 _UNKNOWN_SURFACE = " ⁇ "
 
+_CACHED_WORDS = 600_000
+
 
 def encode(docs: DataFrame, model_path: str) -> DataFrame:
     """Replace ``text`` by its ``ids``, without start or end marks; null for a null text.
@@ -48,12 +51,11 @@ def encode(docs: DataFrame, model_path: str) -> DataFrame:
     encoder = PerWorker(docs.sparkSession, Encoder, Path(model_path).read_bytes())
 
     def compute(texts: pa.Array) -> list[pa.Array]:
-        encoded = encoder.get().encode(texts.fill_null("").to_pylist())
-        offsets = offsets_of([len(ids) // 4 for ids in encoded])
-        values = np.frombuffer(b"".join(encoded), "<i4")
-        return [pa.ListArray.from_arrays(offsets, values, mask=texts.is_null())]
+        data, offsets = byte_symbols(encoder.get().encode(texts.fill_null("").to_pylist()))
+        return [pa.ListArray.from_arrays(offsets // 4, data.view("<i4"), mask=texts.is_null())]
 
-    return with_computed(docs, [F.make_valid_utf8("text")], compute, "ids array<int>", ["text"])
+    texts = [F.make_valid_utf8("text")]
+    return with_computed(docs, texts, compute, "ids array<int>", ["text"], SLICE_BYTES // 2)
 
 
 def decode(rows: DataFrame, model_path: str) -> DataFrame:
@@ -95,23 +97,29 @@ class Encoder:
         self._automaton.make_automaton()
 
         # Text can be cut into words wherever no piece reaches across.
-        spans_words = any(" " in piece.lstrip(" ") for piece in self._scores)
-        self._words = re.compile("(?s).+" if spans_words else " *[^ ]+| +").findall
+        self._spans_words = any(" " in p.lstrip(" ") for p in (*self._scores, *self._symbols))
         longest_first = map(re.escape, sorted(self._symbols, key=len, reverse=True))
         self._around_symbols = re.compile(f"({'|'.join(longest_first)})").split
-        self._cache = WordCache(lambda words: map(self._segment, words), capacity=400_000)
-
-    def encode(self, texts: list[str]) -> list[bytes]:
-        """Each text's ids as little-endian 32-bit numbers."""
-        return self._cache.encode([self._split(text) for text in texts])
-
-    def _split(self, text: str) -> list[str]:
-        text = self._normalise(text).replace(_SPACE, " ")
-        if not self._symbols:
-            return self._words(text)
-        parts = self._around_symbols(text)
-        split = ([part] if part in self._symbols else self._words(part) for part in parts)
-        return [word for words in split for word in words]
+        self._cache = WordCache(lambda words: map(self._segment, words), _CACHED_WORDS)
+
+    def encode(self, texts: list[str]) -> pa.Array:
+        """Each text's ids as the bytes of little-endian 32-bit numbers."""
+        normalised = [self._normalise(text).replace(_SPACE, " ") for text in texts]
+        return self._cache.encode(self._words(normalised))
+
+    def _words(self, texts: list[str]) -> pa.ListArray:
+        """Cut texts around the model's own symbols and before each run of spaces."""
+        parts = [self._around_symbols(text) if self._symbols else [text] for text in texts]
+        data, offsets = byte_symbols(pa.array(chain.from_iterable(parts), pa.large_string()))
+        begins = np.zeros(len(data) + 1, bool)
+        if not self._spans_words:
+            begins[1:-1] = (data[1:] == ord(" ")) & (data[:-1] != ord(" "))
+        begins[offsets] = True
+        bounds = np.flatnonzero(begins)
+        buffers = pa.py_buffer(bounds), pa.py_buffer(data)
+        words = pa.LargeStringArray.from_buffers(len(bounds) - 1, *buffers)
+        text_starts = offsets[offsets_of(list(map(len, parts)))]
+        return pa.ListArray.from_arrays(np.searchsorted(bounds, text_starts), words)
 
     def _segment(self, word: str) -> bytes:
         """The ids on the best path through a word."""

@@ -2,26 +2,35 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable
+
+import pyarrow as pa
+import pyarrow.compute as pc
+
+# The larger a slice of text, the smaller the share of its words that are distinct.
+SLICE_BYTES = 1 << 23
 
 
 class WordCache:
-    """Encodes texts word by word, remembering the encodings of up to ``capacity`` words."""
+    """Encodes texts word by word, remembering the encodings of about ``capacity`` words."""
 
-    def __init__(
-        self, encode_words: Callable[[list[str]], Iterable[bytes]], capacity: int = 600_000
-    ) -> None:
+    def __init__(self, encode_words: Callable[[list[str]], Iterable[bytes]], capacity: int) -> None:
         self._encode_words = encode_words
         self._capacity = capacity
         self._known: dict[str, bytes] = {}
 
-    def encode(self, texts: Sequence[Sequence[str]]) -> list[bytes]:
+    def encode(self, texts: pa.ListArray) -> pa.Array:
         """For each text, given as its words, their encodings end to end."""
-        known = self._known
+        known, words = self._known, texts.values.dictionary_encode()
+        distinct = words.dictionary.to_numpy(False).tolist()
+        encodings = list(map(known.get, distinct))
+        missing = [number for number, encoding in enumerate(encodings) if encoding is None]
+        for number, encoding in zip(missing, self._encode_words([distinct[n] for n in missing])):
+            known[distinct[number]] = encodings[number] = encoding
         # The words met first are mostly the frequent ones, so the latest make room.
         if len(known) > self._capacity:
             for _ in range(len(known) - self._capacity * 3 // 4):
                 known.popitem()
-        if new := list(set().union(*texts).difference(known)):
-            known.update(zip(new, self._encode_words(new), strict=True))
-        return [b"".join(map(known.__getitem__, words)) for words in texts]
+        by_word = pa.array(encodings, pa.large_binary()).take(words.indices)
+        nothing = pa.scalar(b"", pa.large_binary())
+        return pc.binary_join(pa.ListArray.from_arrays(texts.offsets, by_word), nothing)
