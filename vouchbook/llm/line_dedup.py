@@ -1,15 +1,16 @@
 """Removing lines that repeat across the corpus, exactly or nearly. DataFrame functions only.
 
-A line is normalised to its lower-case words, without punctuation and with every number written as
-0. Equal normalised lines are one *variant*. Each variant gets a SimHash of its distinct words, cut
-into 32-bit blocks. By the pigeonhole principle, hashes that differ in fewer bits than there are
-blocks agree in a whole block; many that differ in more do too. Variants that agree in a block are
-linked if their edit similarity, counted in words, is high enough.
+A line is normalised to its lower-case words, without punctuation and numbers, so that dates and
+counters do not tell boilerplate apart. Equal normalised lines are one *variant*. Each variant gets
+a SimHash of its distinct words, cut into 32-bit blocks. By the pigeonhole principle, hashes that
+differ in fewer bits than there are blocks agree in a whole block; many that differ in more do too.
+Variants that agree in a block are linked if their edit similarity, in words, is high enough.
 """
 
 from __future__ import annotations
 
 from functools import partial
+from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -62,9 +63,8 @@ def dedup_lines(docs: DataFrame, min_percent: int = 80, blocks: int = 4) -> Data
 
 
 def normalised_words(line: Column) -> Column:
-    """A line's runs of letters and digits in lower case, with each run of 0-9 written as 0."""
-    plain = F.regexp_replace(F.lower(line), "[0-9]+", "0")
-    return F.regexp_extract_all(plain, F.lit(r"[\p{L}\p{M}\p{N}]+"), 0)
+    """A line's runs of letters, with their accents, in lower case."""
+    return F.regexp_extract_all(F.lower(line), F.lit(r"\p{L}[\p{L}\p{M}]*"), 0)
 
 
 def are_similar(one: Column, other: Column, min_percent: int) -> Column:
@@ -100,16 +100,13 @@ def _hashed_lines(texts: DataFrame, hashes: list[str]) -> DataFrame:
     lines = texts.select("doc_id", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
     identity = ["doc_id", "line_no", "digest"]
     features = (
-        lines.where(F.col("line").rlike(r"\p{L}"))
-        .withColumn("words", normalised_words(F.col("line")))
+        lines.withColumn("words", normalised_words(F.col("line")))
         .withColumn("digest", F.xxhash64("words"))
         .select(*identity, F.posexplode(F.array_distinct("words")).alias("word_no", "word"))
-        .selectExpr(
-            *identity,
-            f"word_no div {_LANE_CAPACITY} AS piece",
-            *(f"xxhash64({seed}, word) AS {name}" for seed, name in enumerate(hashes)),
-        )
+        .withColumn("piece", F.expr(f"word_no div {_LANE_CAPACITY}"))
     )
+    for source, name in pairwise(["word", *hashes]):
+        features = features.withColumn(name, F.xxhash64(source))
     pieces = features.groupBy(*identity, "piece").agg(*map(_majority_bits, hashes))
     return pieces.groupBy(*identity).agg(*(F.bit_xor(name).alias(name) for name in hashes))
 
