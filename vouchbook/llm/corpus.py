@@ -71,6 +71,14 @@ def per_document(rows: DataFrame, gathered: Column) -> DataFrame:
     return rows.repartition("doc_id").groupBy("doc_id").agg(gathered)
 
 
+def attach(docs: DataFrame, notes: DataFrame, how: str = "left", on: str = "doc_id") -> DataFrame:
+    """Join documents to a much narrower table with at most one row for each.
+
+    Each task hashes its share of the notes, so the texts stream past and are never sorted.
+    """
+    return docs.join(notes.hint("shuffle_hash"), on, how)
+
+
 @contextmanager
 def workspace(spark: SparkSession, purpose: str) -> Iterator[Scratch]:
     """A scratch folder for an operator's steps, each of which frees its shuffle files."""

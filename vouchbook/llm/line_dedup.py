@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vouchbook.llm.buckets import linked_components, shared_buckets
-from vouchbook.llm.corpus import bind, one_row_per_id, per_document, stored, workspace
+from vouchbook.llm.corpus import attach, bind, one_row_per_id, per_document, stored, workspace
 from vouchbook.operators.joins import lookup
 
 _TILE_SIDE = 32
@@ -146,7 +146,7 @@ def _words_of(variants: DataFrame, texts: DataFrame) -> DataFrame:
     def picked(lines: Column) -> Column:
         return F.transform("places", lambda place: F.struct(place.id, lines[place.line_no]))
 
-    found = texts.join(wanted, "doc_id").select(F.inline(bind(F.split("text", "\n"), picked)))
+    found = attach(texts, wanted, "inner").select(F.inline(bind(F.split("text", "\n"), picked)))
     return found.toDF("id", "line").select("id", normalised_words(F.col("line")).alias("words"))
 
 
@@ -181,8 +181,7 @@ def _without_lines(docs: DataFrame, removed: DataFrame) -> DataFrame:
 
     untouched = F.when(F.col("removed_lines").isNull(), F.col("text"))
     return (
-        docs.drop("removed_lines")
-        .join(removed, "doc_id", "left")
+        attach(docs.drop("removed_lines"), removed)
         .withColumn("text", untouched.otherwise(bind(F.split("text", "\n"), rejoined)))
         .withColumn("removed_lines", F.expr("coalesce(removed_lines, array())"))
     )
