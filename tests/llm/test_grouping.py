@@ -46,7 +46,8 @@ def test_buckets_give_the_components_of_all_their_pairs_from_few_comparisons(spa
         return pairs.where("a div 1000 = id div 1000").select("a", "id")
 
     with Scratch(spark, "test") as scratch:
-        shared = scratch.stage(shared_buckets(pairs_frame(spark, members, "bucket", "id"))).rows
+        rows = pairs_frame(spark, members, "bucket", "id").selectExpr("*", "1 AS weight")
+        shared = scratch.stage(shared_buckets(rows)).rows
         found = dict(tuples(linked_components(shared, confirm, scratch, tile_side=8)))
     pairs = (pair for items in buckets.values() for pair in combinations(items, 2))
     links = [(a, b) for a, b in pairs if a // 1000 == b // 1000]

@@ -10,7 +10,8 @@ from vouchbook.llm.near_dedup import MinHash, near_duplicate_groups
 from vouchbook.llm.queries import minhash_dedup
 
 
-def test_threshold_chains_short_texts_and_a_crowd_of_variants(spark):
+def test_threshold_chains_short_texts_and_a_crowd_that_spans_many_tiles(spark, monkeypatch):
+    monkeypatch.setattr("vouchbook.llm.near_dedup._TILE_SIDE", 100)
     rng, base, chain, crowd = random.Random(0), prose(1, 104), prose(2, 200), prose(3, 100)
     texts = [
         base,
@@ -24,6 +25,8 @@ def test_threshold_chains_short_texts_and_a_crowd_of_variants(spark):
         "Été",
         "a b " * 30,
         "b a " * 9,
+        prose(4, 40_000),
+        edited(prose(4, 40_000), range(0, 5000, 5)),
         *[crowd] * 100,
         *(edited(crowd, rng.sample(range(100), rng.randrange(1, 6)), str(n)) for n in range(600)),
     ]
@@ -39,7 +42,7 @@ def test_the_samples_are_grouped_as_by_brute_force(spark, sample_tables):
     assert by_id(minhash_dedup(spark, source)) == expected
 
 
-@pytest.mark.parametrize("settings", [{"bands": 300}, {"band_rows": 0}, {"min_percent": 0}])
+@pytest.mark.parametrize("settings", [{"bands": 0}, {"band_rows": 0}, {"min_percent": 0}])
 def test_unusable_settings_are_refused(settings):
     with pytest.raises(ValueError):
         MinHash(**settings)

@@ -8,7 +8,6 @@ so it spreads over the cluster however large a bucket is.
 All comparisons are handed to the caller as a table of tiles:
 
     tile      the rows to compare with each other share this number
-    bucket    the bucket that they share; null in a comparison with a pivot
     id        the item
     is_left   compare left rows with right rows ...
     rank      ... of a higher rank. Rows of equal rank are in one component already.
@@ -35,7 +34,7 @@ _POOR_PROGRESS = 0.9
 
 
 def shared_buckets(members: DataFrame) -> DataFrame:
-    """Of ``bucket`` and ``id`` rows, those not alone in their bucket, with its first ``pivot``."""
+    """The rows that are not alone in their ``bucket``, with its smallest ``id`` as ``pivot``."""
     sizes = members.groupBy("bucket").agg(F.min("id").alias("pivot"), F.count("*").alias("size"))
     return lookup(members, sizes.where("size > 1").drop("size"), "bucket", "inner")
 
@@ -46,10 +45,11 @@ def linked_components(
     """The components of the confirmed links, as ``star_components`` returns them.
 
     Args:
-        members: The staged result of ``shared_buckets``.
+        members: The staged result of ``shared_buckets``. Each item has a ``weight`` of 1 or more,
+            by the memory that comparing it takes.
         confirm: Turns tiles into two id columns of links. It may leave out a link whose ends its
             other links connect.
-        tile_side: About how many left rows, and how many right rows, a tile holds at most.
+        tile_side: About the most that a tile's left rows weigh, and likewise its right rows.
     """
 
     def extended(components: DataFrame, tiles: DataFrame) -> DataFrame:
@@ -64,14 +64,15 @@ def linked_components(
         components = extended(components, _pivot_tiles(members))
         rest = scratch.stage(
             _undecided(members.where("id != pivot"), components, seed),
-            pairs="sum(double(outsiders))",
+            weight="sum(weight)",
+            pairs="sum(double(weight) * outsiders)",
         )
         members, counts = rest.rows, rest.counts
         if not counts["rows"]:
             return components
         poor_passes += counts["pairs"] > _POOR_PROGRESS * open_pairs
         open_pairs = counts["pairs"]
-        if open_pairs <= tile_side * counts["rows"] or poor_passes == _PATIENCE:
+        if open_pairs <= tile_side * counts["weight"] or poor_passes == _PATIENCE:
             return extended(components, _remaining_tiles(members, tile_side))
 
 
@@ -80,7 +81,6 @@ def _pivot_tiles(members: DataFrame) -> DataFrame:
     pairs = members.where("id != pivot").select("id", "pivot").distinct()
     return pairs.selectExpr(
         "xxhash64(id, pivot) AS tile",
-        "bigint(NULL) AS bucket",
         f"stack(2, id, true, 0L, pivot, false, {_HIGHEST_RANK}) AS (id, is_left, rank)",
     )
 
@@ -88,15 +88,15 @@ def _pivot_tiles(members: DataFrame) -> DataFrame:
 def _undecided(members: DataFrame, components: DataFrame, seed: int) -> DataFrame:
     """The members of buckets that still span several components, with a new random pivot.
 
-    ``outsiders`` counts the members outside the bucket's largest component, which ranks highest.
+    ``outsiders`` weighs the members outside the bucket's largest component, which ranks highest.
     """
-    labelled = lookup(members.select("bucket", "id"), components, "id").selectExpr(
-        "bucket", "id", "coalesce(component, id) AS component"
+    labelled = lookup(members, components, "id").selectExpr(
+        "bucket", "id", "weight", "coalesce(component, id) AS component"
     )
     drawn = F.expr(f"min_by(id, xxhash64(id, {seed}))")
     buckets = (
         labelled.groupBy("bucket", "component")
-        .agg(F.count("*").alias("size"), drawn.alias("id"))
+        .agg(F.sum("weight").alias("size"), drawn.alias("id"))
         .groupBy("bucket")
         .agg(
             F.expr("sum(size) - max(size) AS outsiders"),
@@ -107,7 +107,7 @@ def _undecided(members: DataFrame, components: DataFrame, seed: int) -> DataFram
     )
     rank = f"if(component = largest, {_HIGHEST_RANK}, component) AS rank"
     undecided = lookup(labelled, buckets.where("outsiders > 0"), "bucket", "inner")
-    return undecided.selectExpr("bucket", "id", "pivot", "size", "outsiders", rank)
+    return undecided.selectExpr("bucket", "id", "weight", "pivot", "size", "outsiders", rank)
 
 
 def _remaining_tiles(members: DataFrame, side: int) -> DataFrame:
@@ -126,5 +126,5 @@ def _remaining_tiles(members: DataFrame, side: int) -> DataFrame:
         "*", "false AS is_left", f"{every('outsiders')} AS down", f"{own('size')} AS across"
     )
     return left.union(right).selectExpr(
-        "xxhash64(bucket, down, across) AS tile", "bucket", "id", "is_left", "rank"
+        "xxhash64(bucket, down, across) AS tile", "id", "is_left", "rank"
     )

@@ -135,7 +135,7 @@ def _variants(lines: DataFrame, hashes: list[str]) -> DataFrame:
 def _block_buckets(variants: DataFrame, hashes: list[str]) -> DataFrame:
     halves = [f"shiftright({name}, {shift}) & {2**32 - 1}" for name in hashes for shift in (0, 32)]
     buckets = ", ".join(f"{half} | {number << 32}" for number, half in enumerate(halves))
-    return variants.selectExpr(f"explode(array({buckets})) AS bucket", "id")
+    return variants.selectExpr(f"explode(array({buckets})) AS bucket", "id", "1L AS weight")
 
 
 def _words_of(variants: DataFrame, texts: DataFrame) -> DataFrame:

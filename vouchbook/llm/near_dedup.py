@@ -11,25 +11,26 @@ import hashlib
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import cache, cached_property, partial
-from itertools import pairwise
+from functools import cached_property, partial
+from itertools import compress, pairwise
 
 import numpy as np
 import pyarrow as pa
+from numpy.typing import ArrayLike
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vouchbook.llm.batches import map_groups, offsets_of, run_starts, with_computed
+from vouchbook.llm.batches import map_groups, offsets_of, ranges, run_starts, slices, with_computed
 from vouchbook.llm.buckets import linked_components, shared_buckets
 from vouchbook.llm.corpus import one_row_per_id, stored, text_bytes, workspace
 from vouchbook.llm.hashing import byte_symbols, gram_hashes, mix, word_symbols
 from vouchbook.operators.joins import lookup
 
-_TILE_SIDE = 256
+# Each side of a tile holds about this many documents, of which a long one counts as several.
+_TILE_SIDE = 1024
+_SHINGLES_PER_WEIGHT = 1000
 # A signature may fall this many standard deviations short of the threshold and still be confirmed.
 _SIGNATURE_SLACK = 5
-# A bucket's lowest bits hold the number of its band.
-_BAND_BITS = 8
 
 
 @dataclass(frozen=True)
@@ -47,8 +48,8 @@ class MinHash:
     band_rows: int = 5
 
     def __post_init__(self) -> None:
-        if not 0 < self.bands <= 1 << _BAND_BITS or min(self.shingle_words, self.band_rows) < 1:
-            raise ValueError(f"need 1 to {1 << _BAND_BITS} bands, and positive lengths")
+        if min(self.shingle_words, self.bands, self.band_rows) < 1:
+            raise ValueError("shingle_words, bands and band_rows must be positive")
         if not 0 < self.min_percent <= 100:
             raise ValueError("min_percent must be from 1 to 100")
 
@@ -69,10 +70,26 @@ class MinHash:
         length = min(self.shingle_words, len(words))
         return set(map(b" ".join, zip(*(words[skip:] for skip in range(length)))))
 
-    def links(self, one: set[bytes], other: set[bytes]) -> bool:
-        """Whether two non-empty sets are similar enough."""
-        common = len(one & other)
-        return 100 * common >= self.min_percent * (len(one) + len(other) - common)
+    def hashed_shingles(self, texts: pa.Array) -> list[np.ndarray]:
+        """Each text's full set as sorted 64-bit hashes."""
+        words = word_symbols(pa.array([text.lower() for text in texts.to_pylist()], pa.binary()))
+        grams, sets = gram_hashes(words.values, self.shingle_words), []
+        for start, end in pairwise(words.offsets.tolist()):
+            if end - start >= self.shingle_words:
+                hashes = np.sort(grams[start : end - self.shingle_words + 1])
+                sets.append(hashes[run_starts(hashes)])
+            else:
+                sets.append(gram_hashes(words.values[start:end], end - start))
+        return sets
+
+    def suffices(self, common: ArrayLike, one_size: ArrayLike, other_size: ArrayLike) -> ArrayLike:
+        """Whether non-empty sets of these sizes, with this much in common, are linked."""
+        return 100 * common >= self.min_percent * (one_size + other_size - common)
+
+    def links(self, one_text: bytes, other_text: bytes) -> bool:
+        """Whether two texts with words are linked, by their shingles themselves."""
+        one, other = self.shingles(one_text), self.shingles(other_text)
+        return self.suffices(len(one & other), len(one), len(other))
 
 
 def near_duplicate_groups(docs: DataFrame, minhash: MinHash = MinHash()) -> DataFrame:
@@ -99,10 +116,10 @@ def _groups(docs: DataFrame, minhash: MinHash) -> DataFrame:
             with_computed(texts, [F.col("text")], partial(_sketch, minhash), schema, drop=["text"])
         )
         sketches = scratch.stage(_with_originals(sketched.rows), sketched).rows
-        originals = sketches.where("id = original AND n_shingles > 0").select("id", "signature")
-        members = scratch.stage(shared_buckets(_band_buckets(originals, minhash))).rows
+        originals = sketches.where("id = original AND n_shingles > 0")
+        members = scratch.stage(_band_buckets(originals, minhash)).rows
         involved = originals.join(members.select("id").distinct(), "id", "left_semi")
-        candidates = scratch.stage(involved.join(texts, "id")).rows
+        candidates = scratch.stage(involved.select("id", "signature").join(texts, "id")).rows
 
         confirm = partial(_confirm, minhash, candidates)
         components = linked_components(members, confirm, scratch, _TILE_SIDE)
@@ -117,16 +134,7 @@ def _groups(docs: DataFrame, minhash: MinHash) -> DataFrame:
 
 def _sketch(minhash: MinHash, texts: pa.Array) -> tuple[np.ndarray, list[bytes], list[bytes]]:
     """Each text's set size, its digest, and 16 bits of the minimum under each hash function."""
-    lowered = [text.lower() for text in texts.to_pylist()]
-    words = word_symbols(pa.array(lowered, pa.large_binary()))
-    length = minhash.shingle_words
-    grams, sets = gram_hashes(words.values, length), []
-    for start, end in pairwise(words.offsets.tolist()):
-        if end - start >= length:
-            hashes = np.sort(grams[start : end - length + 1])
-            sets.append(hashes[run_starts(hashes)])
-        else:
-            sets.append(gram_hashes(words.values[start:end], end - start))
+    sets = minhash.hashed_shingles(texts)
     sizes = np.array([len(hashes) for hashes in sets])
     keys, starts = np.concatenate(sets).astype(np.uint32), offsets_of(sizes[sizes > 0])[:-1]
 
@@ -139,7 +147,7 @@ def _sketch(minhash: MinHash, texts: pa.Array) -> tuple[np.ndarray, list[bytes],
         np.minimum.reduceat(hashed, starts, out=row)
     signatures = np.zeros((len(texts), minhash.minima), "<u2")
     signatures[sizes > 0] = minima.T
-    digests = [hashlib.sha256(text).digest() for text in lowered]
+    digests = [hashlib.sha256(text).digest() for text in texts.to_pylist()]
     return sizes, digests, [signature.tobytes() for signature in signatures]
 
 
@@ -152,10 +160,19 @@ def _with_originals(sketches: DataFrame) -> DataFrame:
 
 
 def _band_buckets(sketches: DataFrame, minhash: MinHash) -> DataFrame:
+    """The documents that agree in a band with another, by bucket.
+
+    Near copies agree in many bands, so their buckets hold much the same documents. Those with the
+    same smallest member are merged, which spares handling the group once for each band.
+    """
     width = 2 * minhash.band_rows
-    key = f"xxhash64(substring(signature, band * {width} + 1, {width}))"
     bands = sketches.selectExpr("*", f"explode(sequence(0, {minhash.bands - 1})) AS band")
-    return bands.selectExpr(f"shiftleft({key}, {_BAND_BITS}) | band AS bucket", "id")
+    members = bands.selectExpr(
+        f"xxhash64(band, substring(signature, band * {width} + 1, {width})) AS bucket",
+        "id",
+        f"1 + n_shingles div {_SHINGLES_PER_WEIGHT} AS weight",
+    )
+    return shared_buckets(members).withColumn("bucket", F.col("pivot")).distinct()
 
 
 def _confirm(minhash: MinHash, candidates: DataFrame, tiles: DataFrame) -> DataFrame:
@@ -179,20 +196,14 @@ def _confirm(minhash: MinHash, candidates: DataFrame, tiles: DataFrame) -> DataF
 def _verify_signatures(minhash: MinHash, block: pa.RecordBatch) -> list:
     """The rows that are in a plausible pair; a left row lists its right partners."""
     ids, ranks = block["id"].to_numpy(), block["rank"].to_numpy()
-    is_left, buckets = block["is_left"].to_numpy(False), block["bucket"].to_pylist()
-    shape = (len(block), minhash.bands, minhash.band_rows)
-    signatures = byte_symbols(block["signature"]).values.view("<u2").reshape(shape)
-    signatures = np.ascontiguousarray(signatures.transpose(2, 0, 1))
-    partners = {}
+    is_left, partners = block["is_left"].to_numpy(False), {}
+    signatures = byte_symbols(block["signature"]).values.view("<u2").reshape(len(block), -1)
     for rows in _tiles(block):
         right_rows = rows[~is_left[rows]]
         for left in rows[is_left[rows]].tolist():
             right = right_rows[ranks[right_rows] > ranks[left]]
-            agreeing = (signatures[:, right] == signatures[:, left, None]).sum(0, dtype=np.int16)
-            plausible = agreeing.sum(1) >= minhash.min_agreement
-            if buckets[left] is not None:
-                # A pair that shares several bands is taken up in the first of them only.
-                plausible &= agreeing.argmax(1) == buckets[left] % (1 << _BAND_BITS)
+            agreeing = (signatures[right] == signatures[left]).sum(axis=1, dtype=np.int32)
+            plausible = agreeing >= minhash.min_agreement
             if plausible.any():
                 partners[left] = ids[right[plausible]]
                 partners.update(dict.fromkeys(right[plausible].tolist(), ids[:0]))
@@ -201,18 +212,32 @@ def _verify_signatures(minhash: MinHash, block: pa.RecordBatch) -> list:
 
 
 def _compare_sets(minhash: MinHash, block: pa.RecordBatch) -> np.ndarray:
-    """Links that connect all of a tile's similar pairs; connected pairs are not compared."""
-    ids, ranks = block["id"].to_pylist(), block["rank"].to_pylist()
-    texts, partners, links = block["text"], block["partners"], []
+    """Links that connect all of the tiles' similar pairs.
+
+    A row meets all its partners at once on numbered shingles. Only a link that connects something
+    new is then checked on the shingles themselves.
+    """
+    ids, ranks, texts = block["id"].to_pylist(), block["rank"].to_pylist(), block["text"]
+    parts = slices(block.select(["text"]), 0)
+    sets = [hashes for part in parts for hashes in minhash.hashed_shingles(part["text"])]
+    sizes = np.array([len(hashes) for hashes in sets])
+    numbers = pa.array(np.concatenate(sets)).dictionary_encode().indices.to_numpy()
+    offsets, holder = offsets_of(sizes), np.full(len(numbers), -1, np.int32)
+    links = []
     for rows in _tiles(block):
-        shingles = cache(lambda row: minhash.shingles(texts[row].as_py()))
         row_of, merged = {ids[row]: row for row in rows.tolist()}, {}
         for row in rows.tolist():
-            for partner in partners[row].values.to_numpy().tolist():
-                mine, theirs = _root(merged, ranks[row]), _root(merged, ranks[row_of[partner]])
-                if mine != theirs and minhash.links(shingles(row), shingles(row_of[partner])):
+            others = [row_of[other] for other in block["partners"][row].values.to_numpy().tolist()]
+            if not others:
+                continue
+            holder[numbers[offsets[row] : offsets[row + 1]]] = row
+            is_shared = holder[numbers[ranges(offsets[others], sizes[others])]] == row
+            common = np.add.reduceat(is_shared, offsets_of(sizes[others])[:-1], dtype=np.int64)
+            for other in compress(others, minhash.suffices(common, sizes[row], sizes[others])):
+                mine, theirs = _root(merged, ranks[row]), _root(merged, ranks[other])
+                if mine != theirs and minhash.links(texts[row].as_py(), texts[other].as_py()):
                     merged[min(mine, theirs)] = max(mine, theirs)
-                    links.append((ids[row], partner))
+                    links.append((ids[row], ids[other]))
     return np.array(links, np.int64).reshape(-1, 2).T
 
 
