@@ -51,13 +51,8 @@ def sentence_piece_round_trip(
 ) -> DataFrame:
     """Each document's SentencePiece ids, and whether decoding them gives its text back."""
     model = _tokenizer_file(tokenizers, "piece_bpe_32k.model")
-    docs = _texts(spark, source).withColumn("original", F.sha2("text", 256))
-    decoded = sentence_pieces.decode(sentence_pieces.encode(docs, model), model)
-    return decoded.selectExpr(
-        "doc_id",
-        "bigint(coalesce(array_size(ids), 0)) AS n_tokens",
-        "ids",
-        "sha2(text, 256) <=> original AS round_trips",
+    return sentence_pieces.encode(_texts(spark, source), model, verify=True).selectExpr(
+        "doc_id", "bigint(coalesce(array_size(ids), 0)) AS n_tokens", "ids", "round_trips"
     )
 
 

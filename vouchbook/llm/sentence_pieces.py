@@ -12,6 +12,7 @@ so both kinds of model get the ids that they were trained with.
 from __future__ import annotations
 
 import math
+import operator
 import re
 import struct
 from collections.abc import Iterator
@@ -42,20 +43,25 @@ _UNKNOWN_SURFACE = " ⁇ "
 _CACHED_WORDS = 600_000
 
 
-def encode(docs: DataFrame, model_path: str) -> DataFrame:
+def encode(docs: DataFrame, model_path: str, verify: bool = False) -> DataFrame:
     """Replace ``text`` by its ``ids``, without start or end marks; null for a null text.
 
     Characters that the model lacks become byte pieces if it has those, and else the unknown id.
-    The model file is read on the machine that submits the job.
+    The model file is read on the machine that submits the job. With ``verify``, the same task
+    decodes the ids again, and ``round_trips`` tells whether that gave the text back.
     """
-    encoder = PerWorker(docs.sparkSession, Encoder, Path(model_path).read_bytes())
+    spark, model = docs.sparkSession, Path(model_path).read_bytes()
+    encoder, decoder = PerWorker(spark, Encoder, model), PerWorker(spark, Decoder, model)
 
-    def compute(texts: pa.Array) -> list[pa.Array]:
-        data, offsets = byte_symbols(encoder.get().encode(texts.fill_null("").to_pylist()))
-        return [pa.ListArray.from_arrays(offsets // 4, data.view("<i4"), mask=texts.is_null())]
+    def compute(column: pa.Array) -> list:
+        texts = column.to_pylist()
+        data, offsets = byte_symbols(encoder.get().encode([text or "" for text in texts]))
+        ids = pa.ListArray.from_arrays(offsets // 4, data.view("<i4"), mask=column.is_null())
+        return [ids, list(map(operator.eq, decoder.get().decode(ids), texts))] if verify else [ids]
 
+    schema = "ids array<int>, round_trips boolean" if verify else "ids array<int>"
     texts = [F.make_valid_utf8("text")]
-    return with_computed(docs, texts, compute, "ids array<int>", ["text"], SLICE_BYTES // 2)
+    return with_computed(docs, texts, compute, schema, drop=["text"], slice_size=SLICE_BYTES // 2)
 
 
 def decode(rows: DataFrame, model_path: str) -> DataFrame:
