@@ -14,7 +14,7 @@ from tests.llm.corpora import by_id, defined, documents, patchwork, prose, table
 from tests.support import assert_same_rows
 from vouchbook.llm.hashing import word_symbols
 from vouchbook.llm.queries import substring_dedup, suffix_array_dedup
-from vouchbook.llm.recurrence import Windows, later_copies
+from vouchbook.llm.recurrence import Windows, _stretches, later_copies
 from vouchbook.llm.substring_dedup import dedup_passages
 from vouchbook.llm.suffix_dedup import dedup_byte_strings, longest_previous_factors, suffix_array
 
@@ -22,7 +22,9 @@ from vouchbook.llm.suffix_dedup import dedup_byte_strings, longest_previous_fact
 @pytest.fixture(scope="module")
 def texts():
     long = prose(7, 45_000)
-    return patchwork(2, 120) | {1: long, 2: f"{long[200_000:]} {long[:90_000]} {prose(8)}"}
+    periodic = ["la " * 40_000, "so la " * 9000 + "la " * 20, "z" * 100, "y" * 101, "w" * 900_000]
+    quoting = f"{long[200_000:]} {long[:90_000]} {prose(8)}"
+    return patchwork(2, 120) | dict(enumerate([long, quoting, *periodic]))
 
 
 @pytest.fixture(scope="module")
@@ -98,6 +100,18 @@ def test_longest_previous_factors(values, floor):
     assert factors.tolist() == [length if length >= floor else 0 for length in expected]
 
 
+@given(st.lists(st.text("ab", max_size=40), min_size=1, max_size=4), st.integers(1, 8))
+def test_stretches_hold_each_window_once_and_equal_windows_share_an_anchor(texts, anchor):
+    tiles = _stretches(Windows(8, anchor, False), pa.array(range(len(texts))), pa.array(texts))
+    anchors, places = {}, []
+    for value, row, start, count, recurs in (found for tile in tiles for found in tile.tolist()):
+        held = [texts[row][at : at + 8] for at in range(start, start + count)]
+        assert all(anchors.setdefault(window, value) == value for window in held)
+        assert recurs or len(set(held)) == count
+        places += [(row, at) for at in range(start, start + count)]
+    assert places == [(row, at) for row, text in enumerate(texts) for at in range(len(text) - 7)]
+
+
 @given(st.lists(st.text("a\0é \n", max_size=40), min_size=1, max_size=5))
 def test_word_hashes_are_equal_exactly_for_equal_words(texts):
     hashes, offsets = word_symbols(pa.array(["skipped", *texts])[1:])

@@ -28,6 +28,7 @@ from pyspark.sql import functions as F
 from vouchbook.llm.batches import map_batches, map_groups, offsets_of, run_starts, slices
 from vouchbook.llm.corpus import per_document, stored, text_bytes, workspace
 from vouchbook.llm.hashing import Symbols, byte_symbols, gram_hashes, word_symbols
+from vouchbook.operators.grouping import merge_rows
 from vouchbook.operators.joins import lookup
 
 # A judge gets fragments in corpus order, with their ``doc_id``, ``text`` and number of ``windows``.
@@ -56,8 +57,8 @@ class Windows:
     of_words: bool
 
     def __post_init__(self) -> None:
-        if not 0 < self.anchor <= self.length < _TILE_WINDOWS:
-            raise ValueError(f"need 0 < anchor length <= window length < {_TILE_WINDOWS}")
+        if not 0 < self.anchor <= self.length < _TILE_WINDOWS // 2:
+            raise ValueError(f"need 0 < anchor length <= window length < {_TILE_WINDOWS // 2}")
 
     def symbols(self, texts: pa.Array) -> Symbols:
         """The texts as numbers, one per unit."""
@@ -71,20 +72,25 @@ class Windows:
 
 
 def later_copies(
-    docs: DataFrame, windows: Windows, judge: Judge, with_text: bool, group_fragments: int
+    docs: DataFrame, windows: Windows, judge: Judge, by_text: bool, group_fragments: int
 ) -> DataFrame:
     """The stretches of windows that the judge rejects, as if it had seen the whole corpus at once.
 
-    ``docs`` has one row per id. A result row has the ``doc_id``, the first window's ``start``, the
-    number of ``windows`` and, if asked for, the ``text`` under them. No group of fragments is much
-    larger than ``group_fragments``.
+    ``docs`` has one row per id. A result row has the ``doc_id``, the first window's ``start`` and
+    the number of ``windows``.
+
+    Args:
+        by_text: For a judge that treats equal windows of one document alike. Rows also have the
+            ``text`` under the stretch, which may stand for several places. Any other judge must
+            spare only one of equal windows.
+        group_fragments: About the most fragments that the judge gets of one anchor at a time.
     """
     if group_fragments < 2:
         raise ValueError("a group must be able to hold two fragments")
     texts = docs.select(F.col("doc_id").cast("long"), text_bytes().alias("text"))
     texts = texts.where("doc_id IS NOT NULL")
     schema = "doc_id long, start int, windows int, text binary, is_copy boolean"
-    decide, found = partial(_decide, windows, judge, with_text), []
+    decide, found = partial(_decide, windows, judge, by_text), []
     with workspace(docs.sparkSession, "recurrence") as scratch:
         stretches = scratch.stage(_recurring_stretches(texts, windows))
         fragments = scratch.stage(_fragments(texts, stretches.rows, windows), stretches).rows
@@ -102,6 +108,8 @@ def later_copies(
             if not hot.counts["rows"]:
                 return reduce(DataFrame.union, found)
             fragments = judged.where("NOT is_copy").withColumn("anchor", F.xxhash64("text"))
+            if by_text:
+                fragments = merge_rows(fragments, start=F.min("start"))
 
 
 def merge_spans(spans: Iterable[tuple[int, int]]) -> list[tuple[int, int]]:
@@ -131,6 +139,8 @@ def _recurring_stretches(texts: DataFrame, windows: Windows) -> DataFrame:
     partitions = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     buckets = max(2 * partitions, size // _TEXT_BYTES_PER_BUCKET)
     pack = partial(_packets, windows, buckets)
+    # Packets depend on the order of the rows, which a task repeated after a failure must keep.
+    texts = texts.sortWithinPartitions("doc_id")
     packets = map_batches(texts, lambda batches: map(pack, batches), "bucket long, packet binary")
     schema = "anchor long, doc_id long, start int, windows short"
     return packets.groupBy("bucket").applyInArrow(_recurring, schema)
@@ -145,10 +155,10 @@ def _packets(windows: Windows, buckets: int, batch: pa.RecordBatch) -> tuple[np.
     found = np.concatenate([np.empty(0, _STRETCH), *tiles])
     order = np.argsort(found["anchor"])
     firsts = run_starts(found["anchor"][order])
-    found["recurs"] = True
-    found["recurs"][order[firsts]] = np.diff(firsts, append=len(found)) > 1
-    # Choosing by position, not by the sort's whim, lets a repeated task fill the same buckets.
     leaders = np.minimum.reduceat(order, firsts)
+    recurs = np.ones(len(found), bool)
+    recurs[leaders] = np.diff(firsts, append=len(found)) > 1
+    found["recurs"] |= recurs
     bucket = np.arange(len(found)) % buckets
     bucket[leaders] = found["anchor"][leaders] % buckets
 
@@ -159,31 +169,43 @@ def _packets(windows: Windows, buckets: int, batch: pa.RecordBatch) -> tuple[np.
 
 
 def _stretches(windows: Windows, ids: pa.Array, texts: pa.Array) -> Iterator[np.ndarray]:
-    """The runs of windows that share one occurrence of an anchor, a tile of windows at a time."""
+    """The runs of windows that share an anchor, a tile of windows at a time."""
     values, offsets = windows.symbols(texts)
     choices = windows.length - windows.anchor + 1
     for base in range(0, len(values) - windows.length + 1, _TILE_WINDOWS):
         tile = values[base : base + _TILE_WINDOWS + windows.length - 1]
         hashes = gram_hashes(tile, windows.anchor)
-        # With the position in the low bits, a window's minimum names its leftmost smallest hash.
-        lowest, covered = hashes >> 16 << 16 | np.arange(len(hashes), dtype=np.uint64), 1
-        while covered < choices:
-            step = min(covered, choices - covered)
-            lowest, covered = np.minimum(lowest[:-step], lowest[step:]), covered + step
-        firsts = run_starts(lowest)
-        at = (lowest[firsts] & 0xFFFF).astype(np.int64)
+        firsts, at = _minimum_runs(hashes, choices)
+        anchors, row = hashes[at].view(np.int64), np.searchsorted(offsets, base + at, "right") - 1
+
+        # Periodic text has the same anchor every few places. Such runs are joined, up to a limit.
+        begins = np.zeros(len(firsts), bool)
+        for must_agree in (anchors, row, firsts // choices):
+            begins[run_starts(must_agree)] = True
+        firsts, anchors, row = firsts[begins], anchors[begins], row[begins]
 
         # The tile runs across documents; keep the windows that lie within the anchor's own.
-        row = np.searchsorted(offsets, base + at, "right") - 1
         start = np.maximum(base + firsts, offsets[row])
-        end = base + np.append(firsts[1:], len(lowest))
+        end = base + np.append(firsts[1:], len(hashes) - choices + 1)
         count = np.minimum(end, offsets[row + 1] - windows.length + 1) - start
-        found = np.zeros(len(firsts), _STRETCH)
-        found["anchor"], found["doc_id"] = hashes[at].view(np.int64), ids.to_numpy()[row]
+        found = np.empty(len(firsts), _STRETCH)
+        found["anchor"], found["doc_id"] = anchors, ids.to_numpy()[row]
         found["start"], found["windows"] = start - offsets[row], count
+        found["recurs"] = ~np.append(begins[1:], True)[begins]
         yield found.compress(count > 0)
 
 
+def _minimum_runs(hashes: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
+    """Slide over a tile's hashes: the first window with each new minimum, and where that lies."""
+    # With the position in the low bits, a window's minimum names its leftmost smallest hash.
+    lowest, covered = hashes >> 16 << 16 | np.arange(len(hashes), dtype=np.uint64), 1
+    while covered < width:
+        step = min(covered, width - covered)
+        lowest, covered = np.minimum(lowest[:-step], lowest[step:]), covered + step
+    firsts = run_starts(lowest)
+    return firsts, (lowest[firsts] & 0xFFFF).astype(np.int64)
+
+
 def _recurring(packets: pa.Table) -> pa.Table:
     found = np.frombuffer(b"".join(packets["packet"].to_pylist()), _STRETCH)
     _, anchor_no, counts = np.unique(found["anchor"], return_inverse=True, return_counts=True)
@@ -208,7 +230,7 @@ def _fragments(texts: DataFrame, stretches: DataFrame, windows: Windows) -> Data
     return map_batches(joined, cut, "anchor long, doc_id long, start int, windows int, text binary")
 
 
-def _decide(windows: Windows, judge: Judge, with_text: bool, block: pa.RecordBatch) -> tuple:
+def _decide(windows: Windows, judge: Judge, by_text: bool, block: pa.RecordBatch) -> tuple:
     """A block's stretches of copies, and one by one the windows that must go round again."""
     block = block.sort_by([("doc_id", "ascending"), ("start", "ascending")])
     counts = block["windows"].to_numpy()
@@ -224,7 +246,7 @@ def _decide(windows: Windows, judge: Judge, with_text: bool, block: pa.RecordBat
     skipped = firsts - offsets[rows]
 
     fragments, texts = block["text"].to_numpy(False), np.full(len(rows), None)
-    needs_text = is_open[firsts] | with_text
+    needs_text = is_open[firsts] | by_text
     texts[needs_text] = fragments[rows[needs_text]]
     partial_rows = np.flatnonzero(needs_text & (lengths < counts[rows]))
     for own in np.split(partial_rows, run_starts(rows[partial_rows]))[1:]:
