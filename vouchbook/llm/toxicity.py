@@ -25,6 +25,7 @@ from vouchbook.llm.toxicity_features import features, term_counts
 
 _FOLDS = 4
 _SLICE_BYTES = 1 << 21
+_EXAMPLES_PER_TASK = 100_000
 # A term's weight is this many standard errors below the share of its documents that are toxic.
 _CAUTION = 2.5
 
@@ -86,8 +87,13 @@ def train_toxicity(
             return ToxicityModel(base_rate)
 
         lexicon = _learn_lexicon(examples.rows, base_rate, max_terms)
-        described = scratch.stage(_with_features(examples.rows, lexicon, F.col("fold"))).rows
-        described = described.withColumn("features", array_to_vector("features"))
+        staged = scratch.stage(_with_features(examples.rows, lexicon, F.col("fold")))
+        # Few partitions in a fixed order make the many boosting passes cheap and repeatable.
+        described = (
+            staged.rows.coalesce(1 + staged.counts["rows"] // _EXAMPLES_PER_TASK)
+            .sortWithinPartitions("features", "label")
+            .withColumn("features", array_to_vector("features"))
+        )
         booster = GBTClassifier(maxIter=trees, maxDepth=depth, stepSize=0.3, maxBins=64, seed=0)
         if not examples.counts["can_calibrate"]:
             return ToxicityModel(base_rate, lexicon, booster.fit(described))
