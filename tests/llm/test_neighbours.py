@@ -1,6 +1,7 @@
 """Learned partitions and the search through them, against brute force."""
 
 import math
+from itertools import product
 
 import numpy as np
 import pyarrow as pa
@@ -66,6 +67,12 @@ def test_a_third_of_equal_vectors_is_searched_in_blocks_with_exact_ties(spark):
     assert recall(tuples(found), true_neighbours(vectors, range(0, 600, 10))) == 1
 
 
+def test_a_query_whose_partition_is_too_small_visits_more(spark):
+    rows = spark.createDataFrame(embeddings(list(enumerate(clustered(48)))))
+    found = search(build_index(rows, partitions=16), rows, probes=1)
+    assert sorted(tuples(found["query_id", "rank"])) == list(product(range(48), range(1, 6)))
+
+
 def test_recall_and_scores_on_the_samples(spark, sample_tables):
     source = sample_tables("sf0.1")
     stored = pq.read_table(f"{source}/embeddings.parquet").sort_by("vec_id")["embedding"]

@@ -14,13 +14,14 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from vouchbook.llm.batches import map_batches, slices, with_computed
+from vouchbook.llm.batches import map_batches, offsets_of, slices, with_computed
 from vouchbook.llm.corpus import one_row_per_id, stored
 from vouchbook.llm.routing import Router, learn_router
 
@@ -32,10 +33,11 @@ _ROUNDING = 1e-9
 
 @dataclass(frozen=True)
 class VectorIndex:
-    """All usable ``rows`` with their ``part``, and the router that put them there."""
+    """All usable ``rows`` with their ``part``, the router that chose it, and each part's size."""
 
     rows: DataFrame
     router: Router
+    sizes: np.ndarray
 
 
 @dataclass(frozen=True)
@@ -60,8 +62,13 @@ def build_index(
     if partitions is None:
         partitions = min(math.isqrt(count) // 4, len(sample) // _SAMPLE_PER_PARTITION)
     router = learn_router(sample, max(1, min(partitions, len(sample))))
-    placed = _routed(vectors, router, 1).selectExpr("vec_id", "embedding", "parts[0] AS part")
-    return VectorIndex(stored(placed, "vector-index"), router)
+    placed = with_computed(
+        vectors, [F.col("embedding")], lambda some: [_ranked(router, some, 1)[:, 0]], "part int"
+    )
+    rows, sizes = stored(placed, "vector-index"), np.zeros(len(router.bias), np.int64)
+    for part, size in rows.groupBy("part").count().collect():
+        sizes[part] = size
+    return VectorIndex(rows, router, sizes)
 
 
 def choose_probes(
@@ -84,7 +91,7 @@ def choose_probes(
     found = index.rows.join(F.broadcast(exact), "vec_id").select("query_id", "part").collect()
     if not found:
         return Probing(1, 1.0)
-    routes = _ranked(index.router, sample["embedding"], len(index.router.bias)).tolist()
+    routes = _ranked(index.router, sample["embedding"], len(index.sizes)).tolist()
     route_of = dict(zip(sample["vec_id"].to_pylist(), routes))
     needed = np.array([route_of[query_id].index(part) + 1 for query_id, part in found])
     probes = int(np.quantile(needed, recall, method="inverted_cdf"))
@@ -97,15 +104,13 @@ def search(
     """Each query's ``k`` nearest in its ``probes`` partitions, other than the row with its id.
 
     Returns ``query_id``, ``rank`` (from 1), ``vec_id`` and the cosine as ``score``; ties go to the
-    smaller ``vec_id``. A partition's rows and its visitors are both cut into blocks of about
-    ``block_rows``, so a crowded or popular partition spreads over many tasks.
+    smaller ``vec_id``. A query visits further partitions if these hold too few rows. A partition's
+    rows and its visitors are both cut into blocks of about ``block_rows``, so a crowded or popular
+    partition spreads over many tasks.
     """
-    probes = min(probes, len(index.router.bias))
-    routes = stored(_routed(_usable(queries), index.router, probes), "vector-routes")
-    visits = routes.selectExpr("vec_id", "embedding", "explode(parts) AS part")
-
-    def blocks(rows: DataFrame, name: str) -> DataFrame:
-        return rows.groupBy("part").agg(F.ceil(F.count("*") / block_rows).alias(name))
+    route = partial(_routes, index.router, index.sizes, probes, k)
+    routes = with_computed(_usable(queries), [F.col("embedding")], route, "parts array<int>")
+    visits = stored(routes, "vector-routes").withColumn("part", F.explode("parts")).drop("parts")
 
     def own(name: str) -> Column:
         return F.pmod(F.xxhash64("vec_id"), name)
@@ -114,8 +119,9 @@ def search(
         return F.explode(F.expr(f"sequence(0L, {name} - 1)"))
 
     # One row per partition.
-    grid = blocks(visits, "down").join(blocks(index.rows, "across"), "part")
-    grid = F.broadcast(queries.sparkSession.createDataFrame(grid.toArrow()))
+    grid = visits.groupBy("part").agg(F.ceil(F.count("*") / block_rows).alias("down")).toArrow()
+    across = index.sizes[grid["part"].to_numpy()] // block_rows + 1
+    grid = F.broadcast(queries.sparkSession.createDataFrame(grid.append_column("across", [across])))
 
     def tiled(rows: DataFrame, down: Column, across: Column) -> DataFrame:
         place = (F.col("part").cast("long").alias("tile"), down.alias("i"), across.alias("j"))
@@ -142,12 +148,12 @@ def _sample(vectors: DataFrame, size: int, count: int) -> pa.Table:
     return vectors.where(lot < 2 * size + 64).orderBy(lot, "vec_id").limit(size).toArrow()
 
 
-def _routed(vectors: DataFrame, router: Router, count: int) -> DataFrame:
-    def route(embeddings: pa.Array) -> list[pa.Array]:
-        parts = _ranked(router, embeddings, count)
-        return [pa.FixedSizeListArray.from_arrays(parts.ravel(), count)]
-
-    return with_computed(vectors, [F.col("embedding")], route, "parts array<int>")
+def _routes(router: Router, sizes: np.ndarray, probes: int, k: int, queries: pa.Array) -> list:
+    """The partitions that each query visits, most probable first."""
+    parts = _ranked(router, queries, len(sizes))
+    rows_before = np.cumsum(sizes[parts], axis=1) - sizes[parts]
+    visited = (np.arange(len(sizes)) < probes) | (rows_before <= k)
+    return [pa.ListArray.from_arrays(offsets_of(visited.sum(axis=1)), parts[visited])]
 
 
 def _ranked(router: Router, embeddings: pa.Array | pa.ChunkedArray, count: int) -> np.ndarray:
