@@ -69,3 +69,7 @@ class OwnFolder(Folder):
     def remove(self, name: str = "") -> None:
         """Remove an entry, or without a name the whole folder."""
         self._files.delete(self._entry(name), True)
+
+    def remove_at_exit(self) -> None:
+        """Have the folder, which must exist by now, removed when the application ends."""
+        self._files.deleteOnExit(self._entry(""))
