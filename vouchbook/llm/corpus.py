@@ -9,7 +9,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vouchbook.session import default_settings
-from vouchbook.storage.scratch import Scratch, new_folder
+from vouchbook.storage.files import OwnFolder
+from vouchbook.storage.scratch import Scratch, shared_folder
 
 # Once a step's result is in the shared folder, nothing can need its shuffle files again.
 _FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
@@ -87,7 +88,9 @@ def workspace(spark: SparkSession, purpose: str) -> Iterator[Scratch]:
 
 
 def stored(rows: DataFrame, purpose: str) -> DataFrame:
-    """Write rows to the shared folder for a result that is read after its workspace has gone."""
-    path = new_folder(rows.sparkSession, purpose)
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    """Keep rows in the shared folder until the application ends, for a result that reads them."""
+    spark = rows.sparkSession
+    folder = OwnFolder(spark, shared_folder(spark), purpose)
+    rows.write.parquet(folder.root)
+    folder.remove_at_exit()
+    return spark.read.schema(rows.schema).parquet(folder.root)
