@@ -26,7 +26,7 @@ from vouchbook.llm.toxicity_features import features, term_counts
 _FOLDS = 4
 _SLICE_BYTES = 1 << 21
 _EXAMPLES_PER_TASK = 100_000
-# A term's weight is this many standard errors below the share of its documents that are toxic.
+# A term's weight is this many standard errors below the toxic share of its uses.
 _CAUTION = 2.5
 
 
@@ -128,7 +128,7 @@ def _learn_lexicon(examples: DataFrame, base_rate: float, max_terms: int) -> Lex
             yield term_counts(part["text"], part["class"].to_numpy())
 
     classified = examples.selectExpr("text", "2 * fold + label AS class")
-    counts = map_batches(classified, count, "term string, class int, texts long")
+    counts = map_batches(classified, count, "term string, class int, uses long")
     weights = F.array(*(_weight_without(fold) for fold in range(_FOLDS + 1)))
     heaviest = (
         counts.groupBy("term")
@@ -144,9 +144,9 @@ def _learn_lexicon(examples: DataFrame, base_rate: float, max_terms: int) -> Lex
 
 
 def _weight_without(fold: int) -> Column:
-    """Wilson's lower bound on the toxic share of a term's documents outside a fold."""
-    texts = F.expr(f"if(class div 2 = {fold}, 0, texts)")
-    seen, toxic = F.sum(texts), F.sum(texts * (F.col("class") % 2))
+    """Wilson's lower bound on the toxic share of a term's uses outside a fold."""
+    uses = F.expr(f"if(class div 2 = {fold}, 0, uses)")
+    seen, toxic = F.sum(uses), F.sum(uses * (F.col("class") % 2))
     spread = F.sqrt(toxic * (seen - toxic) / F.greatest(seen, F.lit(1)) + _CAUTION**2 / 4)
     return (toxic + _CAUTION**2 / 2 - _CAUTION * spread) / (seen + _CAUTION**2)
 

@@ -74,14 +74,6 @@ class Words:
         self.plain = pc.replace_with_mask(bare, pa.array(is_odd), undone)
         self.is_disguised = pc.not_equal(self.plain, bare).to_numpy(False)
 
-    def terms(self) -> list[pa.Array]:
-        """For each spelling, the terms under which a lexicon may list it; stems end in ``*``."""
-        stems = (pc.utf8_slice_codeunits(self.plain, 0, length) for length in _STEM_LENGTHS)
-        marked = (
-            pc.utf8_rpad(stem, length + 1, "*") for stem, length in zip(stems, _STEM_LENGTHS)
-        )
-        return [self.plain, *marked]
-
     def among(self, listed: Sequence[str]) -> np.ndarray:
         """For each word in turn, whether it is on a list."""
         return pc.is_in(self.plain, pa.array(listed)).to_numpy(False)[self.spelling]
@@ -97,7 +89,7 @@ def features(
     words, size = Words(texts), len(texts)
     rows, spelling = words.rows, words.spelling
     weight = np.zeros(len(rows))
-    for kind in words.terms():
+    for kind in _terms(words.plain):
         columns = pc.index_in(kind, terms).fill_null(-1).to_numpy()[spelling]
         at = np.flatnonzero(columns >= 0)
         weight[at] = np.maximum(weight[at], weights[lexicon_of_text[rows[at]], columns[at]])
@@ -136,17 +128,27 @@ def features(
 
 
 def term_counts(texts: pa.Array, classes: np.ndarray) -> tuple[pa.Array, np.ndarray, np.ndarray]:
-    """Each term and class, with the number of texts of that class in which the term occurs."""
+    """Each term and class, with the term's uses in texts of that class.
+
+    A word counts once per text, so a stem gains from its different endings but not from repetition.
+    """
     words = Words(texts)
-    kinds = words.terms()
+    plain = words.plain.dictionary_encode()
+    uses = np.sort(plain.indices.to_numpy().astype(np.int64)[words.spelling] << 32 | words.rows)
+    uses = uses[run_starts(uses)]
+    kinds = _terms(plain.dictionary)
     terms = pa.concat_arrays(kinds).dictionary_encode()
-    numbers = terms.indices.to_numpy().reshape(len(kinds), -1)[:, words.spelling].astype(np.int64)
-    pairs = np.sort(numbers << 32 | words.rows, axis=None)
-    pairs = pairs[run_starts(pairs)]
-    keys, counts = np.unique(pairs >> 32 << 32 | classes[pairs & 0xFFFFFFFF], return_counts=True)
+    numbers = terms.indices.to_numpy().astype(np.int64).reshape(len(kinds), -1)[:, uses >> 32]
+    keys, counts = np.unique(numbers << 32 | classes[uses & 0xFFFFFFFF], return_counts=True)
     return terms.dictionary.take(keys >> 32), keys & 0xFFFFFFFF, counts
 
 
+def _terms(words: pa.Array) -> list[pa.Array]:
+    """For each word, the terms under which a lexicon may list it; stems end in ``*``."""
+    stems = (pc.utf8_rpad(pc.utf8_slice_codeunits(words, 0, n), n + 1, "*") for n in _STEM_LENGTHS)
+    return [words, *stems]
+
+
 def _undisguised(word: str) -> str:
     if not any(map(str.isalpha, word)):
         return word
