@@ -20,8 +20,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from vouchbook.definitions import definition
-from vouchbook.session import default_settings
 from vouchbook.sources.schemas import SCHEMAS
+from vouchbook.storage.keyed import KeyedTable
 from vouchbook.storage.versions import Version, VersionedFolder
 
 # Settings under which a handful of rows is spread over many tasks, as a large table would be.
@@ -141,18 +141,20 @@ def largest_task_share(rows: DataFrame) -> float:
     return max(tasks.value_counts().field("counts").to_pylist()) / len(tasks)
 
 
-def bytes_read_by(spark: SparkSession, action: Callable[[], Any]) -> int:
-    """How many bytes of files an action reads in a local session."""
+def stored_records_read_by(action: Callable[[], Any]) -> int:
+    """How many records the Parquet reader decodes for an action's reads of keyed tables."""
+    resolve, counts = KeyedTable._resolve, []
 
-    def so_far() -> int:
-        file_system = getattr(spark._jvm, "org.apache.hadoop.fs.FileSystem")
-        return sum(counters.getBytesRead() for counters in file_system.getAllStatistics())
+    def counting(table, parts, schema, matching=None, places="true"):
+        scan = table._scan(parts, schema).where(places)
+        scan.collect()
+        leaf = scan._jdf.queryExecution().executedPlan().collectLeaves().head()
+        counts.append(leaf.metrics().apply("numOutputRows").value())
+        return resolve(table, parts, schema, matching, places)
 
-    # Vectored reads bypass the counters.
-    with default_settings(spark, {"parquet.hadoop.vectored.io.enabled": "false"}):
-        before = so_far()
+    with patch.object(KeyedTable, "_resolve", counting):
         action()
-        return so_far() - before
+    return sum(counts)
 
 
 class Stopped(Exception):
