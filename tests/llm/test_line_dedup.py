@@ -21,6 +21,11 @@ def similar(one, other, percent=80):
     return one == other or 100 * brute_force.edit_distance(one, other) <= allowed
 
 
+def verdicts(spark, pairs, percent):
+    rows = spark.createDataFrame(pa.table(list(map(list, zip(*pairs))), names=["a", "b"]))
+    return rows.select(are_similar(F.col("a"), F.col("b"), percent)).toArrow()[0].to_pylist()
+
+
 def simhash_blocks(words):
     def majority(piece):
         # Spark seeds its hash with 42.
@@ -83,10 +88,16 @@ def test_the_first_occurrence_stays_whatever_its_case_punctuation_and_numbers(sp
     }
 
 
-def test_edit_similarity_is_exact_whichever_bound_settles_it(spark):
+def test_very_long_lines_with_scattered_edits_are_compared_in_linear_time(spark):
+    words = prose(0, 100_000).split()
+    thinned = [word for at, word in enumerate(words) if at % 5000]
+    others = [thinned, words[:9000] + words[19_000:], words[::-1]]
+    assert verdicts(spark, [(words, other) for other in others], 80) == [True, True, False]
+
+
+def test_edit_similarity_is_exact_whichever_bound_settles_it(spark, monkeypatch):
+    monkeypatch.setattr("vouchbook.llm.line_dedup._PIECE_WORDS", 4)
     rng = random.Random(1)
     lines = [rng.choices(["a", "b", "ab", "é", "e"], k=rng.randint(1, 9)) for _ in range(40)]
     pairs = list(combinations(lines, 2))
-    rows = spark.createDataFrame(pa.table(list(map(list, zip(*pairs))), names=["a", "b"]))
-    verdicts = rows.select(are_similar(F.col("a"), F.col("b"), 50)).toArrow()[0].to_pylist()
-    assert verdicts == [similar(one, other, 50) for one, other in pairs]
+    assert verdicts(spark, pairs, 50) == [similar(one, other, 50) for one, other in pairs]

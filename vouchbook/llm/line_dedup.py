@@ -9,6 +9,7 @@ Variants that agree in a block are linked if their edit similarity, in words, is
 
 from __future__ import annotations
 
+import operator
 from functools import partial
 from itertools import pairwise
 
@@ -20,6 +21,8 @@ from vouchbook.llm.corpus import attach, bind, one_row_per_id, per_document, sto
 from vouchbook.operators.joins import lookup
 
 _TILE_SIDE = 32
+# Long lines are first compared in pieces of this many words.
+_PIECE_WORDS = 512
 
 # One sum counts the votes for four bits of a SimHash, in 16-bit lanes of a long.
 _LANES = 0x0001_0001_0001_0001
@@ -70,26 +73,52 @@ def normalised_words(line: Column) -> Column:
 def are_similar(one: Column, other: Column, min_percent: int) -> Column:
     """Whether two non-empty arrays of words have an edit similarity of at least ``min_percent``.
 
-    Cheap bounds on the distance settle most pairs, since computing it takes quadratic time.
+    The distance takes quadratic time, so it is computed only if bounds that take linear time leave
+    the answer open.
     """
-    allowed = F.floor(F.greatest(F.size(one), F.size(other)) * F.lit(100.0 - min_percent) / 100)
+    longer = F.greatest(F.size(one), F.size(other))
+    allowed = F.floor(longer * F.lit(100.0 - min_percent) / 100)
     unequal_places = F.size(F.array_remove(F.zip_with(one, other, F.equal_null), True))
+    equal_ends = _equal_start(one, other) + _equal_start(F.reverse(one), F.reverse(other))
+    # An edit breaks up at most two pairs of neighbours.
+    lost_pairs = F.size(F.array_except(_neighbour_pairs(one), _neighbour_pairs(other)))
 
+    pieces = F.ceil(longer / _PIECE_WORDS)
+    by_piece = F.zip_with(_cut(one, pieces), _cut(other, pieces), _edit_distance)
+    return (
+        F.when(F.abs(F.size(one) - F.size(other)) > allowed, False)
+        .when((unequal_places <= allowed) | (longer - equal_ends <= allowed), True)
+        .when(lost_pairs > 2 * allowed, False)
+        .when(F.aggregate(by_piece, F.lit(0), operator.add) <= allowed, True)
+        .otherwise((pieces > 1) & (_edit_distance(one, other) <= allowed))
+    )
+
+
+def _equal_start(one: Column, other: Column) -> Column:
+    """How many words two different lines share at their start."""
+    return F.array_position(F.zip_with(one, other, F.equal_null), False) - 1
+
+
+def _neighbour_pairs(words: Column) -> Column:
+    return F.transform(words, lambda word, at: F.xxhash64(word, F.get(words, at + 1)))
+
+
+def _cut(words: Column, pieces: Column) -> Column:
+    def piece(number: Column) -> Column:
+        start, end = ((n * F.size(words) / pieces).cast("int") for n in (number - 1, number))
+        return F.slice(words, start + 1, end - start)
+
+    return F.transform(F.sequence(F.lit(1), pieces), piece)
+
+
+def _edit_distance(one: Column, other: Column) -> Column:
     def as_characters(words: Column) -> Column:
         # Words are only ever compared across the two lines, so all that ``one`` lacks can be alike.
         numbers = F.transform(words, lambda word: F.array_position(one, word) % _CHARACTERS)
         digits = F.transform(numbers, lambda n: F.lpad(F.hex(n + _FIRST_CHARACTER), 8, "0"))
         return F.decode(F.unhex(F.array_join(digits, "")), "UTF-32")
 
-    distance = F.call_function(
-        "levenshtein", as_characters(one), as_characters(other), allowed.cast("int")
-    )
-    return (
-        F.when(F.abs(F.size(one) - F.size(other)) > allowed, False)
-        .when(unequal_places <= allowed, True)
-        .when(F.size(F.array_except(one, other)) > allowed, False)
-        .otherwise(distance >= 0)
-    )
+    return F.levenshtein(as_characters(one), as_characters(other))
 
 
 def _hashed_lines(texts: DataFrame, hashes: list[str]) -> DataFrame:
