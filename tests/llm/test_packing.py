@@ -4,8 +4,9 @@ import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
-from hypothesis import given
+from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
@@ -14,6 +15,7 @@ from tests.llm.corpora import ODD_TEXTS, documents, prose, table, tokenizer_file
 from tests.support import UNCOALESCED, configured, tuples
 from vouchbook.llm.packing import assemble_sequences, pack, plan_slots, token_pieces
 from vouchbook.llm.queries import best_fit_packing
+from vouchbook.llm.word_cache import WordCache
 
 
 def gapless_fills(places):
@@ -25,6 +27,7 @@ def gapless_fills(places):
     return sorted(fills.values())
 
 
+@settings(deadline=None)
 @given(st.lists(st.integers(1, 24), max_size=120))
 def test_the_plan_fills_sequences_exactly_as_best_fit_decreasing(lengths):
     places = [
@@ -69,6 +72,15 @@ def test_assembled_sequences_hold_every_piece_at_its_offset(spark):
     assert Tokenizer.from_file(path).decode(ids.tolist()) == text
 
 
+@settings(deadline=None)
+@given(st.lists(st.lists(st.lists(st.text("ab", max_size=3)), min_size=1), max_size=6))
+def test_a_word_cache_that_overflows_still_encodes_every_word(batches):
+    cache = WordCache(lambda words: [f"<{word}>".encode() for word in words], capacity=4)
+    for texts in batches:
+        encoded = cache.encode(pa.array(texts, pa.list_(pa.string()))).to_pylist()
+        assert encoded == ["".join(f"<{word}>" for word in words).encode() for words in texts]
+
+
 def test_a_piece_that_fits_no_sequence_is_refused(spark):
     with pytest.raises(ValueError, match="no length from 1 to 8"):
         pack(spark.range(1).selectExpr("id AS doc_id", "0 AS piece", "9L AS length"), capacity=8)

@@ -40,6 +40,7 @@ def map_batches(
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for columns in compute(batches):
             yield pa.record_batch(_typed(columns, arrow_schema), schema=arrow_schema)
+        _release_memory()
 
     return rows.mapInArrow(run, schema)
 
@@ -94,6 +95,7 @@ def with_computed(
             for part in slices(batch, width, slice_size):
                 computed = _typed(compute(*part.columns[width:]), arrow_schema)
                 yield pa.record_batch([*part.columns[:width], *computed], names=names)
+        _release_memory()
 
     sent = rows.select(*map(named, carried), *inputs)
     sent = sent.toDF(*(f"c{number}" for number in range(len(sent.columns))))
@@ -133,6 +135,11 @@ def ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     return np.repeat(starts - offsets[:-1], lengths) + np.arange(offsets[-1])
 
 
+def _release_memory() -> None:
+    """A worker outlives its task, and should not sit on memory that other steps need."""
+    pa.default_memory_pool().release_unused()
+
+
 def _typed(columns: Sequence, schema: pa.Schema) -> list[pa.Array]:
     return [
         values.cast(kind) if isinstance(values, pa.Array) else pa.array(values, kind)

@@ -40,8 +40,6 @@ _SPACE = "▁"
 _UNKNOWN_PENALTY = 10.0
 _UNKNOWN_SURFACE = " ⁇ "
 
-_CACHED_WORDS = 600_000
-
 
 def encode(docs: DataFrame, model_path: str, verify: bool = False) -> DataFrame:
     """Replace ``text`` by its ``ids``, without start or end marks; null for a null text.
@@ -61,7 +59,7 @@ def encode(docs: DataFrame, model_path: str, verify: bool = False) -> DataFrame:
 
     schema = "ids array<int>, round_trips boolean" if verify else "ids array<int>"
     texts = [F.make_valid_utf8("text")]
-    return with_computed(docs, texts, compute, schema, drop=["text"], slice_size=SLICE_BYTES // 2)
+    return with_computed(docs, texts, compute, schema, drop=["text"], slice_size=SLICE_BYTES)
 
 
 def decode(rows: DataFrame, model_path: str) -> DataFrame:
@@ -106,7 +104,7 @@ class Encoder:
         self._spans_words = any(" " in p.lstrip(" ") for p in (*self._scores, *self._symbols))
         longest_first = map(re.escape, sorted(self._symbols, key=len, reverse=True))
         self._around_symbols = re.compile(f"({'|'.join(longest_first)})").split
-        self._cache = WordCache(lambda words: map(self._segment, words), _CACHED_WORDS)
+        self._cache = WordCache(lambda words: map(self._segment, words))
 
     def encode(self, texts: list[str]) -> pa.Array:
         """Each text's ids as the bytes of little-endian 32-bit numbers."""

@@ -4,33 +4,46 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
 # The larger a slice of text, the smaller the share of its words that are distinct.
-SLICE_BYTES = 1 << 23
+SLICE_BYTES = 1 << 22
 
 
 class WordCache:
-    """Encodes texts word by word, remembering the encodings of about ``capacity`` words."""
+    """Encodes texts word by word, remembering the encodings of up to ``capacity`` words.
 
-    def __init__(self, encode_words: Callable[[list[str]], Iterable[bytes]], capacity: int) -> None:
+    They are kept in two flat arrays, which take a quarter of the memory of a dictionary.
+    """
+
+    def __init__(
+        self, encode_words: Callable[[list[str]], Iterable[bytes]], capacity: int = 1_000_000
+    ) -> None:
         self._encode_words = encode_words
         self._capacity = capacity
-        self._known: dict[str, bytes] = {}
+        self._words = pa.array([], pa.large_string())
+        self._encodings = pa.array([], pa.large_binary())
 
     def encode(self, texts: pa.ListArray) -> pa.Array:
         """For each text, given as its words, their encodings end to end."""
-        known, words = self._known, texts.values.dictionary_encode()
-        distinct = words.dictionary.to_numpy(False).tolist()
-        encodings = list(map(known.get, distinct))
-        missing = [number for number, encoding in enumerate(encodings) if encoding is None]
-        for number, encoding in zip(missing, self._encode_words([distinct[n] for n in missing])):
-            known[distinct[number]] = encodings[number] = encoding
-        # The words met first are mostly the frequent ones, so the latest make room.
-        if len(known) > self._capacity:
-            for _ in range(len(known) - self._capacity * 3 // 4):
-                known.popitem()
-        by_word = pa.array(encodings, pa.large_binary()).take(words.indices)
+        words = texts.values.dictionary_encode()
+        by_word = self._encodings_of(words.dictionary.cast(pa.large_string())).take(words.indices)
         nothing = pa.scalar(b"", pa.large_binary())
         return pc.binary_join(pa.ListArray.from_arrays(texts.offsets, by_word), nothing)
+
+    def _encodings_of(self, distinct: pa.Array) -> pa.Array:
+        wanted_as = pc.index_in(self._words, distinct)
+        places = np.full(len(distinct), -1)
+        places[wanted_as.drop_null().to_numpy()] = pc.indices_nonzero(wanted_as.is_valid())
+        new = distinct.filter(places < 0)
+        places[places < 0] = len(self._words) + np.arange(len(new))
+
+        encoded = pa.array(self._encode_words(new.to_numpy(False).tolist()), pa.large_binary())
+        words = pa.concat_arrays([self._words, new])
+        encodings = pa.concat_arrays([self._encodings, encoded])
+        # The words met first are mostly the frequent ones, so the latest make room.
+        staying = len(words) if len(words) <= self._capacity else self._capacity * 3 // 4
+        self._words, self._encodings = words[:staying], encodings[:staying]
+        return encodings.take(places)
