@@ -10,6 +10,7 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 
 from vouchbook.definitions import definition
@@ -100,4 +101,7 @@ def defined(name: str, source: str) -> pa.Table:
 
 
 def tokenizer_file(name: str) -> str:
-    return os.path.join(os.environ["TOKENIZER_DIR"], name)
+    """The path of a public tokenizer's file."""
+    if not (folder := os.environ.get("TOKENIZER_DIR")):
+        pytest.fail(f"set TOKENIZER_DIR to the folder that holds {name}", pytrace=False)
+    return os.path.join(folder, name)
