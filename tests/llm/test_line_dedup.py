@@ -7,6 +7,7 @@ from operator import xor
 
 import numpy as np
 import pyarrow as pa
+import pytest
 import regex
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
@@ -26,37 +27,38 @@ def verdicts(spark, pairs, percent):
     return rows.select(are_similar(F.col("a"), F.col("b"), percent)).toArrow()[0].to_pylist()
 
 
-def simhash_blocks(words):
+def simhash_blocks(words, block_bits):
     def majority(piece):
         # Spark seeds its hash with 42.
         first = [xxh64_intdigest(word.encode(), 42) for word in piece]
         second = [xxh64_intdigest(value.to_bytes(8, "little"), 42) for value in first]
         bits = np.unpackbits(np.array(list(zip(first, second)), "<u8").view(np.uint8), axis=1)
-        return np.packbits(2 * bits.sum(axis=0) > len(piece)).view("<u4")
+        return np.packbits(2 * bits.sum(axis=0) > len(piece)).view(f"<u{block_bits // 8}")
 
     return set(enumerate(reduce(xor, map(majority, batched(dict.fromkeys(words), 32_766)))))
 
 
-def later_lines(texts):
+def later_lines(texts, block_bits):
     lines = {
         (doc_id, number): words
         for doc_id, text in texts.items()
         for number, line in enumerate((text or "").split("\n"))
         if (words := regex.findall(r"\p{L}[\p{L}\p{M}]*", line.lower()))
     }
-    blocks = {place: simhash_blocks(words) for place, words in lines.items()}
+    blocks = {place: simhash_blocks(words, block_bits) for place, words in lines.items()}
     pairs = ((a, b) for a, b in combinations(lines, 2) if blocks[a] & blocks[b])
     first = brute_force.components(lines, ((a, b) for a, b in pairs if similar(lines[a], lines[b])))
     return {place for place in lines if first[place] != place}
 
 
-def test_removed_lines_are_those_that_brute_force_finds(spark):
-    rng, bases = random.Random(0), [prose(seed, 120) for seed in range(3)]
+@pytest.mark.parametrize(("block_bits", "length"), [(32, 120), (16, 15)])
+def test_removed_lines_are_those_that_brute_force_finds(spark, block_bits, length):
+    rng, bases = random.Random(0), [prose(seed, length) for seed in range(3)]
 
     def line():
         base = rng.choice(bases)
         variants = [
-            edited(base, [rng.randrange(120)]),
+            edited(base, [rng.randrange(length)]),
             base.split(" ", rng.randrange(1, 3))[-1],
             " ".join(reversed(base.split())),
             prose(rng.getrandbits(32), 12),
@@ -66,7 +68,8 @@ def test_removed_lines_are_those_that_brute_force_finds(spark):
     texts = [*ODD_TEXTS, *["\n".join(line() for _ in range(3)) for _ in range(40)]]
     texts += [prose(9, 40_000)] * 2
     texts = dict(zip(rng.sample(range(-500, 500), len(texts)), texts))
-    result, expected = by_id(dedup_lines(documents(spark, texts))), later_lines(texts)
+    result = by_id(dedup_lines(documents(spark, texts), 80, 128 // block_bits, block_bits))
+    expected = later_lines(texts, block_bits)
     assert {(n, number) for n, (_, removed) in result.items() for number in removed} == expected
 
     lines = [line for text in texts.values() for line in (text or "").split("\n")]

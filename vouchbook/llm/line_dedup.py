@@ -2,13 +2,14 @@
 
 A line is normalised to its lower-case words, without punctuation and numbers, so that dates and
 counters do not tell boilerplate apart. Equal normalised lines are one *variant*. Each variant gets
-a SimHash of its distinct words, cut into 32-bit blocks. By the pigeonhole principle, hashes that
-differ in fewer bits than there are blocks agree in a whole block; many that differ in more do too.
+a SimHash of its distinct words, cut into blocks. By the pigeonhole principle, hashes that differ
+in fewer bits than there are blocks agree in a whole block; many that differ in more do too.
 Variants that agree in a block are linked if their edit similarity, in words, is high enough.
 """
 
 from __future__ import annotations
 
+import math
 import operator
 from functools import partial
 from itertools import pairwise
@@ -33,7 +34,9 @@ _LANE_CAPACITY = (2 << _MAJORITY_BIT) - 2
 _FIRST_CHARACTER, _CHARACTERS = 0x10000, 0x100000
 
 
-def dedup_lines(docs: DataFrame, min_percent: int = 80, blocks: int = 4) -> DataFrame:
+def dedup_lines(
+    docs: DataFrame, min_percent: int = 80, blocks: int = 4, block_bits: int = 32
+) -> DataFrame:
     """Keep, of each connected group of linked lines, the first by ``doc_id`` and position.
 
     Returns the documents with the other lines cut from ``text``, and their numbers, from 0, in
@@ -43,17 +46,20 @@ def dedup_lines(docs: DataFrame, min_percent: int = 80, blocks: int = 4) -> Data
     Args:
         min_percent: Lines are linked if the words to insert, delete or replace are at most the
             remaining percentage of the longer line.
-        blocks: An even number of 32-bit blocks. More find more distant pairs, at more cost.
+        blocks: More blocks find more distant pairs, at more cost.
+        block_bits: Narrower blocks do too, but unrelated lines must seldom share one: keep
+            ``2 ** block_bits`` well above the number of distinct lines.
     """
-    if blocks < 2 or blocks % 2 or not 0 < min_percent <= 100:
-        raise ValueError("blocks must be even and positive, and min_percent from 1 to 100")
+    if not (0 < min_percent <= 100 and 0 < blocks <= 128 and 0 < block_bits <= 56):
+        raise ValueError("need min_percent from 1 to 100, and 1 to 128 blocks of 1 to 56 bits")
     docs = one_row_per_id(docs)
     texts = docs.select("doc_id", "text").where("doc_id IS NOT NULL")
-    hashes = [f"simhash_{number}" for number in range(blocks // 2)]
+    hashes = [f"simhash_{number}" for number in range(math.ceil(blocks / (64 // block_bits)))]
     with workspace(docs.sparkSession, "lines") as scratch:
         lines = scratch.stage(_hashed_lines(texts, hashes)).rows
         variants = scratch.stage(_variants(lines, hashes)).rows
-        members = scratch.stage(shared_buckets(_block_buckets(variants, hashes))).rows
+        buckets = _block_buckets(variants, hashes, blocks, block_bits)
+        members = scratch.stage(shared_buckets(buckets)).rows
         involved = variants.join(members.select("id").distinct(), "id", "left_semi")
         words = scratch.stage(_words_of(involved, texts)).rows
 
@@ -161,9 +167,10 @@ def _variants(lines: DataFrame, hashes: list[str]) -> DataFrame:
     )
 
 
-def _block_buckets(variants: DataFrame, hashes: list[str]) -> DataFrame:
-    halves = [f"shiftright({name}, {shift}) & {2**32 - 1}" for name in hashes for shift in (0, 32)]
-    buckets = ", ".join(f"{half} | {number << 32}" for number, half in enumerate(halves))
+def _block_buckets(variants: DataFrame, hashes: list[str], blocks: int, bits: int) -> DataFrame:
+    shifts = range(0, 64 - bits + 1, bits)
+    values = [f"shiftright({name}, {shift}) & {2**bits - 1}" for name in hashes for shift in shifts]
+    buckets = ", ".join(f"{values[number]} | {number << bits}" for number in range(blocks))
     return variants.selectExpr(f"explode(array({buckets})) AS bucket", "id", "1L AS weight")
 
 
