@@ -1,9 +1,7 @@
 """Fuzzy line deduplication against a comparison of all pairs of lines."""
 
 import random
-from functools import reduce
-from itertools import batched, combinations
-from operator import xor
+from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
@@ -28,14 +26,18 @@ def verdicts(spark, pairs, percent):
 
 
 def simhash_blocks(words, block_bits):
-    def majority(piece):
-        # Spark seeds its hash with 42.
-        first = [xxh64_intdigest(word.encode(), 42) for word in piece]
-        second = [xxh64_intdigest(value.to_bytes(8, "little"), 42) for value in first]
-        bits = np.unpackbits(np.array(list(zip(first, second)), "<u8").view(np.uint8), axis=1)
-        return np.packbits(2 * bits.sum(axis=0) > len(piece)).view(f"<u{block_bits // 8}")
-
-    return set(enumerate(reduce(xor, map(majority, batched(dict.fromkeys(words), 32_766)))))
+    # Spark seeds its hash with 42.
+    hashes = [xxh64_intdigest(word.encode(), 42) for word in set(words)]
+    places, count = np.array([value % 2**32 for value in hashes]), 128 // block_bits
+    arc = int(2**32 * (1 - 0.5 ** (block_bits / 2 / len(hashes))))
+    used = [6 * lane + shift for lane in range(8) for shift in range(block_bits // 8)]
+    blocks = set()
+    for number in range(count):
+        hashes = [xxh64_intdigest(value.to_bytes(8, "little"), 42) for value in hashes]
+        voters = np.array(hashes, "<u8")[(places + number * 2**32 // count) % 2**32 < arc]
+        bits = np.unpackbits(voters.view(np.uint8), bitorder="little").reshape(-1, 64)[:, used]
+        blocks.add((number, tuple(2 * bits.sum(axis=0) > len(voters))))
+    return blocks
 
 
 def later_lines(texts, block_bits):
@@ -76,6 +78,24 @@ def test_removed_lines_are_those_that_brute_force_finds(spark, block_bits, lengt
     assert len(expected) > len(lines) - len(set(lines)) + 10
 
 
+def test_most_lines_with_a_word_in_twenty_changed_go_and_no_original_does(spark):
+    rng, texts = random.Random(2), {}
+    for number in range(300):
+        length = rng.choice([20, 40, 100])
+        texts[number] = prose(number, length)
+        texts[1000 + number] = edited(texts[number], rng.sample(range(length), length // 20))
+    result = by_id(dedup_lines(documents(spark, texts)))
+    emptied = {doc_id for doc_id, (_, removed) in result.items() if removed}
+    assert min(emptied) >= 1000
+    assert len(emptied) >= 0.9 * 300
+
+
+@pytest.mark.parametrize("setting", [{"min_percent": 0}, {"blocks": 0}, {"block_bits": 20}])
+def test_impossible_settings_are_refused(spark, setting):
+    with pytest.raises(ValueError):
+        dedup_lines(documents(spark, {}), **setting)
+
+
 def test_the_first_occurrence_stays_whatever_its_case_punctuation_and_numbers(spark):
     texts = {
         5: "COPYRIGHT 2019, Acme!\n\n---\n42\nown words",

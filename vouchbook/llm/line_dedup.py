@@ -5,11 +5,15 @@ counters do not tell boilerplate apart. Equal normalised lines are one *variant*
 a SimHash of its distinct words, cut into blocks. By the pigeonhole principle, hashes that differ
 in fewer bits than there are blocks agree in a whole block; many that differ in more do too.
 Variants that agree in a block are linked if their edit similarity, in words, is high enough.
+
+If every word voted on every bit, one changed word would flip a few bits in each block. The SimHash
+therefore uses a sparse projection (Li, Hastie and Church, "Very Sparse Random Projections", 2006)
+whose zeros follow the blocks: a word votes on all bits of a block or on none, and an edit leaves
+the blocks alone in which its words abstain.
 """
 
 from __future__ import annotations
 
-import math
 import operator
 from functools import partial
 from itertools import pairwise
@@ -25,17 +29,21 @@ _TILE_SIDE = 32
 # Long lines are first compared in pieces of this many words.
 _PIECE_WORDS = 512
 
-# One sum counts the votes for four bits of a SimHash, in 16-bit lanes of a long.
-_LANES = 0x0001_0001_0001_0001
-_MAJORITY_BIT = 14
-_LANE_CAPACITY = (2 << _MAJORITY_BIT) - 2
+# One sum adds up the votes for eight bits of a SimHash, in signed lanes of a long.
+_LANE_COUNT, _LANE_BITS = 8, 6
+_LANES = sum(1 << lane * _LANE_BITS for lane in range(_LANE_COUNT))
+_WIDEST_BLOCK = _LANE_COUNT * _LANE_BITS
+# Words are hashed onto a ring of this size, and each block hears those on one arc of it.
+_RING = 1 << 32
+# A digest and a block together tell variants apart, in a corpus of any size.
+_VARIANT = ["digest", "block_0"]
 
 # The supplementary planes of Unicode, whose characters stand for words in ``levenshtein``.
 _FIRST_CHARACTER, _CHARACTERS = 0x10000, 0x100000
 
 
 def dedup_lines(
-    docs: DataFrame, min_percent: int = 80, blocks: int = 4, block_bits: int = 32
+    docs: DataFrame, min_percent: int = 80, blocks: int = 6, block_bits: int = 32
 ) -> DataFrame:
     """Keep, of each connected group of linked lines, the first by ``doc_id`` and position.
 
@@ -50,22 +58,23 @@ def dedup_lines(
         block_bits: Narrower blocks do too, but unrelated lines must seldom share one: keep
             ``2 ** block_bits`` well above the number of distinct lines.
     """
-    if not (0 < min_percent <= 100 and 0 < blocks <= 128 and 0 < block_bits <= 56):
-        raise ValueError("need min_percent from 1 to 100, and 1 to 128 blocks of 1 to 56 bits")
+    if not (0 < min_percent <= 100 and 0 < blocks <= 128):
+        raise ValueError("need min_percent from 1 to 100, and 1 to 128 blocks")
+    if block_bits not in range(_LANE_COUNT, _WIDEST_BLOCK + 1, _LANE_COUNT):
+        raise ValueError(f"block_bits must be a multiple of {_LANE_COUNT}, up to {_WIDEST_BLOCK}")
     docs = one_row_per_id(docs)
     texts = docs.select("doc_id", "text").where("doc_id IS NOT NULL")
-    hashes = [f"simhash_{number}" for number in range(math.ceil(blocks / (64 // block_bits)))]
+    names = [f"block_{number}" for number in range(blocks)]
     with workspace(docs.sparkSession, "lines") as scratch:
-        lines = scratch.stage(_hashed_lines(texts, hashes)).rows
-        variants = scratch.stage(_variants(lines, hashes)).rows
-        buckets = _block_buckets(variants, hashes, blocks, block_bits)
-        members = scratch.stage(shared_buckets(buckets)).rows
+        lines = scratch.stage(_hashed_lines(texts, names, block_bits)).rows
+        variants = scratch.stage(_variants(lines, names)).rows
+        members = scratch.stage(shared_buckets(_block_buckets(variants, names))).rows
         involved = variants.join(members.select("id").distinct(), "id", "left_semi")
         words = scratch.stage(_words_of(involved, texts)).rows
 
         confirm = partial(_similar_pairs, words, min_percent)
         components = linked_components(members, confirm, scratch, _TILE_SIDE)
-        later = _later_copies(lines, variants, hashes).union(_later_variants(variants, components))
+        later = _later_copies(lines, variants).union(_later_variants(variants, components))
         numbers = F.sort_array(F.collect_list("line_no")).alias("removed_lines")
         removed = stored(per_document(later, numbers), "removed-lines")
     return _without_lines(docs, removed)
@@ -127,51 +136,65 @@ def _edit_distance(one: Column, other: Column) -> Column:
     return F.levenshtein(as_characters(one), as_characters(other))
 
 
-def _hashed_lines(texts: DataFrame, hashes: list[str]) -> DataFrame:
-    """Each line that has a letter, with a ``digest`` of its words and 64 SimHash bits per column.
+def _hashed_lines(texts: DataFrame, blocks: list[str], bits: int) -> DataFrame:
+    """Each line that has a letter, with a ``digest`` of its words and a column per SimHash block.
 
-    A line with more distinct words than a lane can count is hashed in pieces, which are XORed.
+    The arcs shrink as a line grows, so that all its words abstain with a chance of
+    ``2 ** -(bits / 2)``. Two unrelated lines then agree by abstaining as seldom as by voting alike.
     """
     lines = texts.select("doc_id", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
     identity = ["doc_id", "line_no", "digest"]
-    features = (
+    arc = f"bigint({_RING} * (1 - pow(0.5, {bits // 2} / greatest(size(words), 1))))"
+    # For an inner explode, Spark would find the words again just to filter out empty lines.
+    words = (
         lines.withColumn("words", normalised_words(F.col("line")))
-        .withColumn("digest", F.xxhash64("words"))
-        .select(*identity, F.posexplode(F.array_distinct("words")).alias("word_no", "word"))
-        .withColumn("piece", F.expr(f"word_no div {_LANE_CAPACITY}"))
-    )
-    for source, name in pairwise(["word", *hashes]):
-        features = features.withColumn(name, F.xxhash64(source))
-    pieces = features.groupBy(*identity, "piece").agg(*map(_majority_bits, hashes))
-    return pieces.groupBy(*identity).agg(*(F.bit_xor(name).alias(name) for name in hashes))
-
-
-def _majority_bits(name: str) -> Column:
-    """The aggregate that has each bit set which more than half of a long column's values have."""
-    # Adding this makes a lane reach the majority bit exactly if it holds over half of the votes.
-    bias = f"({(1 << _MAJORITY_BIT) - 1} - shiftright(count(*), 1)) * {_LANES}"
-    votes = (f"sum(shiftright({name}, {shift}) & {_LANES})" for shift in range(16))
-    bits = (
-        f"shiftleft(shiftright({lanes} + {bias}, {_MAJORITY_BIT}) & {_LANES}, {shift})"
-        for shift, lanes in enumerate(votes)
+        .withColumns({"digest": F.xxhash64("words"), "words": F.array_distinct("words")})
+        .select(*identity, F.expr(arc).alias("arc"), "words")
+        .select(*identity, "arc", F.explode_outer("words").alias("word"))
+        .where("word IS NOT NULL")
+        .withColumn("word", F.xxhash64("word"))
     )
-    return F.expr(" | ".join(bits)).alias(name)
+    for number, (source, block) in enumerate(pairwise(["word", *blocks])):
+        place = f"((word & {_RING - 1}) + {number * _RING // len(blocks)}) & {_RING - 1}"
+        voting = F.expr(f"shiftright(({place}) - arc, 63)")
+        words = words.withColumns({block: F.xxhash64(source), f"in_{block}": voting})
+    majorities = (_majority_bits(block, f"in_{block}", bits).alias(block) for block in blocks)
+    return words.groupBy(*identity).agg(*majorities)
+
+
+def _majority_bits(hashes: str, voting: str, bits: int) -> Column:
+    """The aggregate that has each of ``bits`` bits set which most voting rows' ``hashes`` have.
+
+    ``voting`` is all ones or 0. A majority too large for its lane would carry into the next one,
+    alike for equal voters; a block has so few voters that it practically never happens.
+    """
+    top = _LANE_BITS - 1
+    # Adding this sets a lane's top bit exactly if its sum is positive.
+    bias = ((1 << top) - 1) * _LANES
+
+    def majorities(shift: int) -> str:
+        signs = f"shiftleft(shiftright({hashes}, {shift}) & {_LANES}, 1) - {_LANES}"
+        total = f"sum(({signs}) & {voting})"
+        return f"shiftleft(shiftright({total} + {bias}, {top}) & {_LANES}, {shift})"
+
+    return F.expr(" | ".join(map(majorities, range(bits // _LANE_COUNT))))
 
 
-def _variants(lines: DataFrame, hashes: list[str]) -> DataFrame:
+def _variants(lines: DataFrame, blocks: list[str]) -> DataFrame:
     """The distinct normalised lines, each with an ``id`` and the place of its ``first`` copy."""
+    first = F.min(F.struct("doc_id", "line_no")).alias("first")
+    other_blocks = (F.any_value(block).alias(block) for block in blocks[1:])
     return (
-        lines.groupBy("digest", *hashes)
-        .agg(F.min(F.struct("doc_id", "line_no")).alias("first"), F.count("*").alias("copies"))
+        lines.groupBy(*_VARIANT)
+        .agg(first, F.count("*").alias("copies"), *other_blocks)
         .withColumn("id", F.monotonically_increasing_id())
     )
 
 
-def _block_buckets(variants: DataFrame, hashes: list[str], blocks: int, bits: int) -> DataFrame:
-    shifts = range(0, 64 - bits + 1, bits)
-    values = [f"shiftright({name}, {shift}) & {2**bits - 1}" for name in hashes for shift in shifts]
-    buckets = ", ".join(f"{values[number]} | {number << bits}" for number in range(blocks))
-    return variants.selectExpr(f"explode(array({buckets})) AS bucket", "id", "1L AS weight")
+def _block_buckets(variants: DataFrame, blocks: list[str]) -> DataFrame:
+    buckets = (f"{block} | {number << _WIDEST_BLOCK}" for number, block in enumerate(blocks))
+    bucket = f"explode(array({', '.join(buckets)})) AS bucket"
+    return variants.selectExpr(bucket, "id", "1L AS weight")
 
 
 def _words_of(variants: DataFrame, texts: DataFrame) -> DataFrame:
@@ -196,9 +219,9 @@ def _similar_pairs(words: DataFrame, min_percent: int, tiles: DataFrame) -> Data
     return pairs.where(similar).select("a", "b")
 
 
-def _later_copies(lines: DataFrame, variants: DataFrame, hashes: list[str]) -> DataFrame:
+def _later_copies(lines: DataFrame, variants: DataFrame) -> DataFrame:
     """The places of lines that are not the first of their variant."""
-    repeated = lookup(lines, variants.where("copies > 1"), ["digest", *hashes], "inner")
+    repeated = lookup(lines, variants.where("copies > 1"), _VARIANT, "inner")
     return repeated.where("struct(doc_id, line_no) != first").select("doc_id", "line_no")
 
 
