@@ -24,7 +24,10 @@ from pyspark.sql import functions as F
 from vouchbook.llm.buckets import linked_components, shared_buckets
 from vouchbook.llm.corpus import attach, bind, one_row_per_id, per_document, stored, workspace
 from vouchbook.operators.joins import lookup
+from vouchbook.session import default_settings
 
+# Joins hash one side instead of sorting both, if all its partitions turn out to be this small.
+_HASH_JOINS = {"spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m"}
 _TILE_SIDE = 32
 # Long lines are first compared in pieces of this many words.
 _PIECE_WORDS = 512
@@ -62,10 +65,10 @@ def dedup_lines(
         raise ValueError("need min_percent from 1 to 100, and 1 to 128 blocks")
     if block_bits not in range(_LANE_COUNT, _WIDEST_BLOCK + 1, _LANE_COUNT):
         raise ValueError(f"block_bits must be a multiple of {_LANE_COUNT}, up to {_WIDEST_BLOCK}")
-    docs = one_row_per_id(docs)
+    spark, docs = docs.sparkSession, one_row_per_id(docs)
     texts = docs.select("doc_id", "text").where("doc_id IS NOT NULL")
     names = [f"block_{number}" for number in range(blocks)]
-    with workspace(docs.sparkSession, "lines") as scratch:
+    with default_settings(spark, _HASH_JOINS), workspace(spark, "lines") as scratch:
         lines = scratch.stage(_hashed_lines(texts, names, block_bits)).rows
         variants = scratch.stage(_variants(lines, names)).rows
         members = scratch.stage(shared_buckets(_block_buckets(variants, names))).rows
@@ -82,7 +85,8 @@ def dedup_lines(
 
 def normalised_words(line: Column) -> Column:
     """A line's runs of letters, with their accents, in lower case."""
-    return F.regexp_extract_all(F.lower(line), F.lit(r"\p{L}[\p{L}\p{M}]*"), 0)
+    # The middle part matches nothing new; it takes the commonest letters faster.
+    return F.regexp_extract_all(F.lower(line), F.lit(r"\p{L}[a-z]*[\p{L}\p{M}]*"), 0)
 
 
 def are_similar(one: Column, other: Column, min_percent: int) -> Column:
@@ -156,17 +160,17 @@ def _hashed_lines(texts: DataFrame, blocks: list[str], bits: int) -> DataFrame:
     )
     for number, (source, block) in enumerate(pairwise(["word", *blocks])):
         place = f"((word & {_RING - 1}) + {number * _RING // len(blocks)}) & {_RING - 1}"
-        voting = F.expr(f"shiftright(({place}) - arc, 63)")
+        voting = F.expr(place) < F.col("arc")
         words = words.withColumns({block: F.xxhash64(source), f"in_{block}": voting})
     majorities = (_majority_bits(block, f"in_{block}", bits).alias(block) for block in blocks)
     return words.groupBy(*identity).agg(*majorities)
 
 
 def _majority_bits(hashes: str, voting: str, bits: int) -> Column:
-    """The aggregate that has each of ``bits`` bits set which most voting rows' ``hashes`` have.
+    """The aggregate with each of ``bits`` bits set that most ``voting`` rows' ``hashes`` have.
 
-    ``voting`` is all ones or 0. A majority too large for its lane would carry into the next one,
-    alike for equal voters; a block has so few voters that it practically never happens.
+    A majority too large for its lane would carry into the next one, alike for equal voters; a block
+    has so few voters that it practically never happens.
     """
     top = _LANE_BITS - 1
     # Adding this sets a lane's top bit exactly if its sum is positive.
@@ -174,7 +178,7 @@ def _majority_bits(hashes: str, voting: str, bits: int) -> Column:
 
     def majorities(shift: int) -> str:
         signs = f"shiftleft(shiftright({hashes}, {shift}) & {_LANES}, 1) - {_LANES}"
-        total = f"sum(({signs}) & {voting})"
+        total = f"coalesce(sum({signs}) FILTER (WHERE {voting}), 0)"
         return f"shiftleft(shiftright({total} + {bias}, {top}) & {_LANES}, {shift})"
 
     return F.expr(" | ".join(map(majorities, range(bits // _LANE_COUNT))))
@@ -198,7 +202,10 @@ def _block_buckets(variants: DataFrame, blocks: list[str]) -> DataFrame:
 
 
 def _words_of(variants: DataFrame, texts: DataFrame) -> DataFrame:
-    """Fetch the ``words`` of some variants from the documents in which they first occur."""
+    """Fetch the ``words`` of some variants from the documents in which they first occur.
+
+    They are joined by spaces, which is far less to store and shuffle than an array.
+    """
     places = F.collect_list(F.struct("id", "line_no")).alias("places")
     wanted = per_document(variants.select("id", "first.*"), places)
 
@@ -206,7 +213,8 @@ def _words_of(variants: DataFrame, texts: DataFrame) -> DataFrame:
         return F.transform("places", lambda place: F.struct(place.id, lines[place.line_no]))
 
     found = attach(texts, wanted, "inner").select(F.inline(bind(F.split("text", "\n"), picked)))
-    return found.toDF("id", "line").select("id", normalised_words(F.col("line")).alias("words"))
+    words = F.array_join(normalised_words(F.col("line")), " ")
+    return found.toDF("id", "line").select("id", words.alias("words"))
 
 
 def _similar_pairs(words: DataFrame, min_percent: int, tiles: DataFrame) -> DataFrame:
@@ -215,7 +223,8 @@ def _similar_pairs(words: DataFrame, min_percent: int, tiles: DataFrame) -> Data
     pairs = left.join(right, "tile").where("a_rank < b_rank").select("a", "b").distinct()
     for end in ("a", "b"):
         pairs = lookup(pairs, words.toDF(end, f"{end}_words"), end, "inner")
-    similar = are_similar(F.col("a_words"), F.col("b_words"), min_percent)
+    both = F.struct(*(F.split(f"{end}_words", " ").alias(end) for end in ("a", "b")))
+    similar = bind(both, lambda lines: are_similar(lines.a, lines.b, min_percent))
     return pairs.where(similar).select("a", "b")
 
 
