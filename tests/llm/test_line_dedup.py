@@ -111,6 +111,12 @@ def test_the_first_occurrence_stays_whatever_its_case_punctuation_and_numbers(sp
     }
 
 
+def test_the_first_copy_is_found_among_the_extreme_ids(spark):
+    texts = {2**63 - 1: "same\nlast", 2**63 - 2: "\n\nlast", -(2**63): "own\nsame\nsame"}
+    removed = {n: lines for n, (_, lines) in by_id(dedup_lines(documents(spark, texts))).items()}
+    assert removed == {-(2**63): [2], 2**63 - 2: [], 2**63 - 1: [0, 1]}
+
+
 def test_very_long_lines_with_scattered_edits_are_compared_in_linear_time(spark):
     words = prose(0, 100_000).split()
     thinned = [word for at, word in enumerate(words) if at % 5000]

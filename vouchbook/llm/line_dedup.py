@@ -186,11 +186,13 @@ def _majority_bits(hashes: str, voting: str, bits: int) -> Column:
 
 def _variants(lines: DataFrame, blocks: list[str]) -> DataFrame:
     """The distinct normalised lines, each with an ``id`` and the place of its ``first`` copy."""
-    first = F.min(F.struct("doc_id", "line_no")).alias("first")
-    other_blocks = (F.any_value(block).alias(block) for block in blocks[1:])
+    # To find the least of a struct, Spark would sort the lines on both sides of the shuffle.
+    place = F.col("doc_id").cast("decimal(19)") * 2**31 + F.col("line_no")
+    first = F.struct(F.min("doc_id").alias("doc_id"), F.min_by("line_no", place).alias("line_no"))
+    other_blocks = (F.max(block).alias(block) for block in blocks[1:])
     return (
         lines.groupBy(*_VARIANT)
-        .agg(first, F.count("*").alias("copies"), *other_blocks)
+        .agg(first.alias("first"), F.count("*").alias("copies"), *other_blocks)
         .withColumn("id", F.monotonically_increasing_id())
     )
 
