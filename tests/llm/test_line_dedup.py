@@ -125,7 +125,7 @@ def test_very_long_lines_with_scattered_edits_are_compared_in_linear_time(spark)
 
 
 def test_edit_similarity_is_exact_whichever_bound_settles_it(spark, monkeypatch):
-    monkeypatch.setattr("vouchbook.llm.line_dedup._PIECE_WORDS", 4)
+    monkeypatch.setattr("vouchbook.llm.line_dedup._PIECE_WORDS", (2, 4))
     rng = random.Random(1)
     lines = [rng.choices(["a", "b", "ab", "é", "e"], k=rng.randint(1, 9)) for _ in range(40)]
     pairs = list(combinations(lines, 2))

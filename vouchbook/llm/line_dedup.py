@@ -29,8 +29,8 @@ from vouchbook.session import default_settings
 # Joins hash one side instead of sorting both, if all its partitions turn out to be this small.
 _HASH_JOINS = {"spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m"}
 _TILE_SIDE = 32
-# Long lines are first compared in pieces of this many words.
-_PIECE_WORDS = 512
+# Long lines are first compared in pieces of these many words.
+_PIECE_WORDS = (32, 512)
 
 # One sum adds up the votes for eight bits of a SimHash, in signed lanes of a long.
 _LANE_COUNT, _LANE_BITS = 8, 6
@@ -102,15 +102,17 @@ def are_similar(one: Column, other: Column, min_percent: int) -> Column:
     # An edit breaks up at most two pairs of neighbours.
     lost_pairs = F.size(F.array_except(_neighbour_pairs(one), _neighbour_pairs(other)))
 
-    pieces = F.ceil(longer / _PIECE_WORDS)
-    by_piece = F.zip_with(_cut(one, pieces), _cut(other, pieces), _edit_distance)
-    return (
+    verdict = (
         F.when(F.abs(F.size(one) - F.size(other)) > allowed, False)
         .when((unequal_places <= allowed) | (longer - equal_ends <= allowed), True)
         .when(lost_pairs > 2 * allowed, False)
-        .when(F.aggregate(by_piece, F.lit(0), operator.add) <= allowed, True)
-        .otherwise((pieces > 1) & (_edit_distance(one, other) <= allowed))
     )
+    for piece_words in _PIECE_WORDS:
+        pieces = F.ceil(longer / piece_words)
+        by_piece = F.zip_with(_cut(one, pieces), _cut(other, pieces), _edit_distance)
+        at_most = F.aggregate(by_piece, F.lit(0), operator.add)
+        verdict = verdict.when((pieces > 1) & (at_most <= allowed), True)
+    return verdict.otherwise(_within_edits(one, other, allowed))
 
 
 def _equal_start(one: Column, other: Column) -> Column:
@@ -131,13 +133,20 @@ def _cut(words: Column, pieces: Column) -> Column:
 
 
 def _edit_distance(one: Column, other: Column) -> Column:
-    def as_characters(words: Column) -> Column:
-        # Words are only ever compared across the two lines, so all that ``one`` lacks can be alike.
-        numbers = F.transform(words, lambda word: F.array_position(one, word) % _CHARACTERS)
-        digits = F.transform(numbers, lambda n: F.lpad(F.hex(n + _FIRST_CHARACTER), 8, "0"))
-        return F.decode(F.unhex(F.array_join(digits, "")), "UTF-32")
+    return F.levenshtein(_spelled(one, one), _spelled(other, one))
+
+
+def _within_edits(one: Column, other: Column, allowed: Column) -> Column:
+    """Given a limit, ``levenshtein`` fills only a band of its table, and returns -1 beyond it."""
+    spellings = _spelled(one, one), _spelled(other, one)
+    return F.call_function("levenshtein", *spellings, allowed.cast("int")) >= 0
+
 
-    return F.levenshtein(as_characters(one), as_characters(other))
+def _spelled(words: Column, alphabet: Column) -> Column:
+    """A character for each word. All that ``alphabet``, the opposite line, lacks can be alike."""
+    numbers = F.transform(words, lambda word: F.array_position(alphabet, word) % _CHARACTERS)
+    digits = F.transform(numbers, lambda n: F.lpad(F.hex(n + _FIRST_CHARACTER), 8, "0"))
+    return F.decode(F.unhex(F.array_join(digits, "")), "UTF-32")
 
 
 def _hashed_lines(texts: DataFrame, blocks: list[str], bits: int) -> DataFrame:
