@@ -12,11 +12,13 @@ from xxhash import xxh64_intdigest
 
 from tests.llm import brute_force
 from tests.llm.corpora import ODD_TEXTS, by_id, documents, edited, prose
-from vouchbook.llm.line_dedup import are_similar, dedup_lines
+from vouchbook.llm.line_dedup import _hashed_lines, are_similar, dedup_lines
 
 
 def similar(one, other, percent=80):
     allowed = (100 - percent) * max(len(one), len(other))
+    if 100 * abs(len(one) - len(other)) > allowed:
+        return False
     return one == other or 100 * brute_force.edit_distance(one, other) <= allowed
 
 
@@ -40,19 +42,23 @@ def simhash_blocks(words, block_bits):
     return blocks
 
 
-def later_lines(texts, block_bits):
+def later_lines(texts, percent=80):
     lines = {
         (doc_id, number): words
         for doc_id, text in texts.items()
         for number, line in enumerate((text or "").split("\n"))
         if (words := regex.findall(r"\p{L}[\p{L}\p{M}]*", line.lower()))
     }
-    blocks = {place: simhash_blocks(words, block_bits) for place, words in lines.items()}
-    pairs = ((a, b) for a, b in combinations(lines, 2) if blocks[a] & blocks[b])
-    first = brute_force.components(lines, ((a, b) for a, b in pairs if similar(lines[a], lines[b])))
+    links = ((a, b) for a, b in combinations(lines, 2) if similar(lines[a], lines[b], percent))
+    first = brute_force.components(lines, links)
     return {place for place in lines if first[place] != place}
 
 
+def removed_places(spark, texts, percent=80):
+    result = by_id(dedup_lines(documents(spark, texts), percent))
+    return {(doc_id, number) for doc_id, (_, removed) in result.items() for number in removed}
+
+
 @pytest.mark.parametrize(("block_bits", "length"), [(32, 120), (16, 15)])
 def test_removed_lines_are_those_that_brute_force_finds(spark, block_bits, length):
     rng, bases = random.Random(0), [prose(seed, length) for seed in range(3)]
@@ -71,13 +77,24 @@ def test_removed_lines_are_those_that_brute_force_finds(spark, block_bits, lengt
     texts += [prose(9, 40_000)] * 2
     texts = dict(zip(rng.sample(range(-500, 500), len(texts)), texts))
     result = by_id(dedup_lines(documents(spark, texts), 80, 128 // block_bits, block_bits))
-    expected = later_lines(texts, block_bits)
+    expected = later_lines(texts)
     assert {(n, number) for n, (_, removed) in result.items() for number in removed} == expected
 
     lines = [line for text in texts.values() for line in (text or "").split("\n")]
     assert len(expected) > len(lines) - len(set(lines)) + 10
 
 
+@pytest.mark.parametrize("block_bits", [32, 16])
+def test_lines_agree_in_the_blocks_that_a_plain_simhash_gives(spark, block_bits):
+    texts = {number: edited(prose(number % 3, 15), [number // 3]) for number in range(45)}
+    names = [f"block_{number}" for number in range(128 // block_bits)]
+    hashed = _hashed_lines(documents(spark, texts), names, block_bits).select("doc_id", *names)
+    found = {n: set(enumerate(blocks)) for n, blocks in by_id(hashed).items()}
+    plain = {n: simhash_blocks(text.split(), block_bits) for n, text in texts.items()}
+    for a, b in combinations(texts, 2):
+        assert dict(found[a] & found[b]).keys() == dict(plain[a] & plain[b]).keys()
+
+
 def test_most_lines_with_a_word_in_twenty_changed_go_and_no_original_does(spark):
     rng, texts = random.Random(2), {}
     for number in range(300):
@@ -90,6 +107,29 @@ def test_most_lines_with_a_word_in_twenty_changed_go_and_no_original_does(spark)
     assert len(emptied) >= 0.9 * 300
 
 
+@pytest.mark.parametrize(("percent", "counted_lines"), [(80, 10_000), (80, 0), (95, 50), (30, 50)])
+def test_every_line_with_as_many_edits_as_allowed_goes(spark, monkeypatch, percent, counted_lines):
+    monkeypatch.setattr("vouchbook.llm.line_dedup._COUNTED_LINES", counted_lines, raising=False)
+    rng, texts = random.Random(3), {}
+    for number, length in enumerate([*range(1, 45), 79, 80, 81, 160, 330] * 6):
+        words = prose(number, length).split()
+        other, deleted_share = list(words), rng.choice([0, 0.5, 1])
+        for at in rng.sample(range(length), length * (100 - percent) // 100):
+            other[at] = "" if rng.random() < deleted_share else "changed" + words[at]
+        texts[number] = "\n".join(rng.sample([" ".join(words), " ".join(other)], 2))
+    assert removed_places(spark, texts, percent) == {(number, 1) for number in texts}
+
+
+@pytest.mark.parametrize("percent", [60, 80, 100])
+def test_lines_of_few_repeated_words_are_linked_as_by_comparing_all_pairs(spark, percent):
+    rng, texts = random.Random(4), {}
+    for number in range(40):
+        words, length = prose(number, 3).split(), rng.randint(1, 22)
+        lines = (rng.choices(words, [6, 2, 1], k=length + rng.randrange(3)) for _ in range(4))
+        texts[number] = "\n".join(map(" ".join, lines))
+    assert removed_places(spark, texts, percent) == later_lines(texts, percent)
+
+
 @pytest.mark.parametrize("setting", [{"min_percent": 0}, {"blocks": 0}, {"block_bits": 20}])
 def test_impossible_settings_are_refused(spark, setting):
     with pytest.raises(ValueError):

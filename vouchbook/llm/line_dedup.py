@@ -10,6 +10,10 @@ If every word voted on every bit, one changed word would flip a few bits in each
 therefore uses a sparse projection (Li, Hastie and Church, "Very Sparse Random Projections", 2006)
 whose zeros follow the blocks: a word votes on all bits of a block or on none, and an edit leaves
 the blocks alone in which its words abstain.
+
+Similar lines can still differ in every block, short ones above all. Variants are therefore also
+compared within the buckets of ``line_keys``, which leave out no similar pair. The result is that of
+comparing all pairs of lines.
 """
 
 from __future__ import annotations
@@ -23,7 +27,8 @@ from pyspark.sql import functions as F
 
 from vouchbook.llm.buckets import linked_components, shared_buckets
 from vouchbook.llm.corpus import attach, bind, one_row_per_id, per_document, stored, workspace
-from vouchbook.operators.joins import lookup
+from vouchbook.llm.line_keys import pigeonhole_buckets, word_commonness
+from vouchbook.operators.joins import lookup, stack
 from vouchbook.session import default_settings
 
 # Joins hash one side instead of sorting both, if all its partitions turn out to be this small.
@@ -31,6 +36,8 @@ _HASH_JOINS = {"spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m"}
 _TILE_SIDE = 32
 # Long lines are first compared in pieces of these many words.
 _PIECE_WORDS = (32, 512)
+# About this many lines tell rare words from common ones. That bears on the cost, not the result.
+_COUNTED_LINES = 300_000
 
 # One sum adds up the votes for eight bits of a SimHash, in signed lanes of a long.
 _LANE_COUNT, _LANE_BITS = 8, 6
@@ -57,8 +64,8 @@ def dedup_lines(
     Args:
         min_percent: Lines are linked if the words to insert, delete or replace are at most the
             remaining percentage of the longer line.
-        blocks: More blocks find more distant pairs, at more cost.
-        block_bits: Narrower blocks do too, but unrelated lines must seldom share one: keep
+        blocks: The number of SimHash blocks. It bears on the cost, not on which lines go.
+        block_bits: Their width. Unrelated lines should seldom share a block: keep
             ``2 ** block_bits`` well above the number of distinct lines.
     """
     if not (0 < min_percent <= 100 and 0 < blocks <= 128):
@@ -69,15 +76,21 @@ def dedup_lines(
     texts = docs.select("doc_id", "text").where("doc_id IS NOT NULL")
     names = [f"block_{number}" for number in range(blocks)]
     with default_settings(spark, _HASH_JOINS), workspace(spark, "lines") as scratch:
-        lines = scratch.stage(_hashed_lines(texts, names, block_bits)).rows
-        variants = scratch.stage(_variants(lines, names)).rows
-        members = scratch.stage(shared_buckets(_block_buckets(variants, names))).rows
+        lines = scratch.stage(_hashed_lines(texts, names, block_bits))
+        variants = scratch.stage(_variants(lines.rows, names)).rows
+        commonness = _commonness(texts, lines.counts["rows"])
+        members = stack(
+            scratch.stage(shared_buckets(_block_buckets(variants, names))).rows,
+            *pigeonhole_buckets(_words_of(variants, texts), commonness, min_percent, scratch),
+        )
         involved = variants.join(members.select("id").distinct(), "id", "left_semi")
-        words = scratch.stage(_words_of(involved, texts)).rows
+        # Words joined by spaces are far less to store and shuffle than an array.
+        joined = _words_of(involved, texts).withColumn("words", F.array_join("words", " "))
+        words = scratch.stage(joined).rows
 
         confirm = partial(_similar_pairs, words, min_percent)
         components = linked_components(members, confirm, scratch, _TILE_SIDE)
-        later = _later_copies(lines, variants).union(_later_variants(variants, components))
+        later = _later_copies(lines.rows, variants).union(_later_variants(variants, components))
         numbers = F.sort_array(F.collect_list("line_no")).alias("removed_lines")
         removed = stored(per_document(later, numbers), "removed-lines")
     return _without_lines(docs, removed)
@@ -104,6 +117,7 @@ def are_similar(one: Column, other: Column, min_percent: int) -> Column:
 
     verdict = (
         F.when(F.abs(F.size(one) - F.size(other)) > allowed, False)
+        .when(F.size(F.array_except(one, other)) > allowed, False)
         .when((unequal_places <= allowed) | (longer - equal_ends <= allowed), True)
         .when(lost_pairs > 2 * allowed, False)
     )
@@ -212,11 +226,13 @@ def _block_buckets(variants: DataFrame, blocks: list[str]) -> DataFrame:
     return variants.selectExpr(bucket, "id", "1L AS weight")
 
 
-def _words_of(variants: DataFrame, texts: DataFrame) -> DataFrame:
-    """Fetch the ``words`` of some variants from the documents in which they first occur.
+def _commonness(texts: DataFrame, line_count: int) -> bytes:
+    counted = texts.sample(fraction=min(1.0, _COUNTED_LINES / max(line_count, 1)), seed=0)
+    return word_commonness(counted.select(normalised_words(F.col("text")).alias("words")))
 
-    They are joined by spaces, which is far less to store and shuffle than an array.
-    """
+
+def _words_of(variants: DataFrame, texts: DataFrame) -> DataFrame:
+    """Fetch the ``words`` of some variants from the documents in which they first occur."""
     places = F.collect_list(F.struct("id", "line_no")).alias("places")
     wanted = per_document(variants.select("id", "first.*"), places)
 
@@ -224,8 +240,7 @@ def _words_of(variants: DataFrame, texts: DataFrame) -> DataFrame:
         return F.transform("places", lambda place: F.struct(place.id, lines[place.line_no]))
 
     found = attach(texts, wanted, "inner").select(F.inline(bind(F.split("text", "\n"), picked)))
-    words = F.array_join(normalised_words(F.col("line")), " ")
-    return found.toDF("id", "line").select("id", words.alias("words"))
+    return found.toDF("id", "line").select("id", normalised_words(F.col("line")).alias("words"))
 
 
 def _similar_pairs(words: DataFrame, min_percent: int, tiles: DataFrame) -> DataFrame:
