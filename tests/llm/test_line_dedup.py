@@ -44,10 +44,10 @@ def simhash_blocks(words, block_bits):
 
 def later_lines(texts, percent=80):
     lines = {
-        (doc_id, number): words
+        (doc_id, number): regex.findall(r"\p{L}[\p{L}\p{M}]*|0", regex.sub(r"\p{N}+", "0", line))
         for doc_id, text in texts.items()
-        for number, line in enumerate((text or "").split("\n"))
-        if (words := regex.findall(r"\p{L}[\p{L}\p{M}]*", line.lower()))
+        for number, line in enumerate((text or "").lower().split("\n"))
+        if regex.search(r"\p{L}", line)
     }
     links = ((a, b) for a, b in combinations(lines, 2) if similar(lines[a], lines[b], percent))
     first = brute_force.components(lines, links)
@@ -151,6 +151,20 @@ def test_the_first_occurrence_stays_whatever_its_case_punctuation_and_numbers(sp
     }
 
 
+def test_numbers_count_as_words_whatever_their_values(spark):
+    # The addresses are made up for the test.
+    texts = {
+        1: "Served by.",
+        2: "Served by. 192.0.2.1",
+        3: "Served by 198.51.100.27",
+        4: "the match ended in a draw",
+        5: "the match ended in a draw 2",
+        6: "the game ended in a draw 1 1 2 2 3 3",
+        7: "page\npage ٤٢\npage7\n1 2 3\n1 2 3",
+    }
+    assert removed_places(spark, texts) == {(3, 0), (5, 0), (7, 2)}
+
+
 def test_the_first_copy_is_found_among_the_extreme_ids(spark):
     texts = {2**63 - 1: "same\nlast", 2**63 - 2: "\n\nlast", -(2**63): "own\nsame\nsame"}
     removed = {n: lines for n, (_, lines) in by_id(dedup_lines(documents(spark, texts))).items()}

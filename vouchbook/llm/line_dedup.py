@@ -1,7 +1,8 @@
 """Removing lines that repeat across the corpus, exactly or nearly. DataFrame functions only.
 
-A line is normalised to its lower-case words, without punctuation and numbers, so that dates and
-counters do not tell boilerplate apart. Equal normalised lines are one *variant*. Each variant gets
+A line is normalised to its lower-case words, without punctuation and with every number written as
+0. So the values of dates and counters do not tell boilerplate apart, but a number still counts as a
+word that another line may lack. Equal normalised lines are one *variant*. Each variant gets
 a SimHash of its distinct words, cut into blocks. By the pigeonhole principle, hashes that differ
 in fewer bits than there are blocks agree in a whole block; many that differ in more do too.
 Variants that agree in a block are linked if their edit similarity, in words, is high enough.
@@ -97,9 +98,10 @@ def dedup_lines(
 
 
 def normalised_words(line: Column) -> Column:
-    """A line's runs of letters, with their accents, in lower case."""
+    """A line's runs of letters, with their accents, in lower case, and a 0 for each number."""
+    plain = F.regexp_replace(F.lower(line), r"\p{N}+", "0")
     # The middle part matches nothing new; it takes the commonest letters faster.
-    return F.regexp_extract_all(F.lower(line), F.lit(r"\p{L}[a-z]*[\p{L}\p{M}]*"), 0)
+    return F.regexp_extract_all(plain, F.lit(r"\p{L}[a-z]*[\p{L}\p{M}]*|0"), 0)
 
 
 def are_similar(one: Column, other: Column, min_percent: int) -> Column:
@@ -174,7 +176,8 @@ def _hashed_lines(texts: DataFrame, blocks: list[str], bits: int) -> DataFrame:
     arc = f"bigint({_RING} * (1 - pow(0.5, {bits // 2} / greatest(size(words), 1))))"
     # For an inner explode, Spark would find the words again just to filter out empty lines.
     words = (
-        lines.withColumn("words", normalised_words(F.col("line")))
+        lines.where(F.col("line").rlike(r"\p{L}"))
+        .withColumn("words", normalised_words(F.col("line")))
         .withColumns({"digest": F.xxhash64("words"), "words": F.array_distinct("words")})
         .select(*identity, F.expr(arc).alias("arc"), "words")
         .select(*identity, "arc", F.explode_outer("words").alias("word"))
