@@ -12,6 +12,7 @@ from xxhash import xxh64_intdigest
 
 from tests.llm import brute_force
 from tests.llm.corpora import ODD_TEXTS, by_id, documents, edited, prose
+from vouchbook.llm.buckets import linked_components
 from vouchbook.llm.line_dedup import _hashed_lines, are_similar, dedup_lines
 
 
@@ -184,3 +185,17 @@ def test_edit_similarity_is_exact_whichever_bound_settles_it(spark, monkeypatch)
     lines = [rng.choices(["a", "b", "ab", "é", "e"], k=rng.randint(1, 9)) for _ in range(40)]
     pairs = list(combinations(lines, 2))
     assert verdicts(spark, pairs, 50) == [similar(one, other, 50) for one, other in pairs]
+
+
+def test_lines_that_share_their_rarest_words_by_chance_are_no_candidates(spark, monkeypatch):
+    rng, vocabulary, candidates = random.Random(5), prose(0, 80).split(), set()
+    texts = {number: " ".join(rng.sample(vocabulary, 30)) for number in range(200)}
+    texts[200] = edited(texts[0], range(0, 30, 5))
+
+    def recording(members, *arguments):
+        candidates.update(members.toArrow()["id"].to_pylist())
+        return linked_components(members, *arguments)
+
+    monkeypatch.setattr("vouchbook.llm.line_dedup.linked_components", recording)
+    assert removed_places(spark, texts) == {(200, 0)}
+    assert 2 <= len(candidates) < 10
