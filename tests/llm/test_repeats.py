@@ -15,7 +15,7 @@ from tests.support import assert_same_rows
 from vouchbook.llm.hashing import word_symbols
 from vouchbook.llm.queries import substring_dedup, suffix_array_dedup
 from vouchbook.llm.recurrence import Windows, _stretches, later_copies
-from vouchbook.llm.substring_dedup import dedup_passages
+from vouchbook.llm.substring_dedup import _passages, dedup_passages
 from vouchbook.llm.suffix_dedup import dedup_byte_strings, longest_previous_factors, suffix_array
 
 
@@ -121,3 +121,14 @@ def test_word_hashes_are_equal_exactly_for_equal_words(texts):
     words = [word for text in texts for word in brute_force.words(text)]
     assert np.diff(offsets).tolist() == [len(brute_force.words(text)) for text in texts]
     assert len(set(zip(words, hashes))) == len(set(words)) == len(set(hashes))
+
+
+def test_a_long_repeat_enters_the_automaton_about_once_and_a_merged_window_by_itself():
+    long = [{"start": start, "windows": 4, "merged": False} for start in range(996, -1, -4)]
+    short = [{"start": start, "windows": 1, "merged": start == 1} for start in (0, 1, 2, 3, 9)]
+    stretch = pa.struct({"start": pa.int32(), "windows": pa.int32(), "merged": pa.bool_()})
+    passages = list(_passages(pa.array([long, None, short], pa.list_(stretch)), 13))
+    words = [word for row, start, end in passages if row == 0 for word in range(start, end)]
+    assert set(words) == set(range(1012))
+    assert len(words) < 1.25 * 1012
+    assert [span for row, *span in passages if row] == [[0, 13], [1, 14], [2, 16], [9, 22]]

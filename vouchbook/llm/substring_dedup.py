@@ -4,10 +4,14 @@ Recurring passages are first confirmed word for word; see ``recurrence``. The co
 into small shards. Each compiles the passages confirmed for its documents into an Aho-Corasick
 automaton and streams all its documents through it to locate every occurrence. So an automaton stays
 small and each document passes through one only, however large the corpus is.
+
+A larger corpus repeats more of each document, so the automata must cost little per repeated word:
+adjoining stretches are joined into one passage, and every word is spelled with two characters.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from functools import partial
 from itertools import pairwise
 
@@ -20,13 +24,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vouchbook.llm.batches import ranges, run_starts, with_computed
-from vouchbook.llm.corpus import one_row_per_id, per_document, spare_name
-from vouchbook.llm.hashing import Symbols, word_bounds
+from vouchbook.llm.corpus import attach, one_row_per_id, per_document, spare_name
+from vouchbook.llm.hashing import Symbols, byte_symbols, word_bounds
 from vouchbook.llm.recurrence import GROUP_FRAGMENTS, Windows, later_copies, merge_spans, outside
 
 _SHARD_BYTES = 1 << 17
 # A single very long document may bring more passages than this; it then meets several automata.
 _AUTOMATON_PASSAGES = 1 << 14
+# About this many windows are joined at most, which bounds the depth of an automaton.
+_PASSAGE_WINDOWS = 64
 
 
 def dedup_passages(
@@ -46,13 +52,12 @@ def dedup_passages(
     docs = one_row_per_id(docs)
     windows = Windows(length, min(anchor, length), of_words=True)
     judge = partial(_in_earlier_document, length)
-    confirmed = later_copies(docs, windows, judge, True, group_fragments).select("doc_id", "text")
-    name = spare_name(docs, "passages")
-    passages = per_document(confirmed, F.collect_list("text").alias(name))
+    confirmed = later_copies(docs, windows, judge, True, group_fragments)
+    name, stretch = spare_name(docs, "stretches"), F.struct("start", "windows", "merged")
     return with_computed(
-        docs.join(passages, "doc_id", "left"),
+        attach(docs, per_document(confirmed, F.collect_list(stretch).alias(name))),
         [F.col("text").cast("binary"), F.col("doc_id"), F.col(name)],
-        _search_shard,
+        partial(_search_shard, length),
         "text string, n_words long, removed_spans array<struct<start: long, end: long>>",
         drop=[name],
         slice_size=_SHARD_BYTES,
@@ -72,45 +77,74 @@ def _in_earlier_document(length: int, fragments: pa.RecordBatch) -> np.ndarray:
     return first_ids[run_numbers] < ids
 
 
-def _search_shard(texts: pa.Array, ids: pa.Array, passages: pa.Array) -> tuple[list, list, list]:
-    texts, ids = texts.to_pylist(), ids.to_pylist()
-    streams = [_spaced(b" ".join((text or b"").split())) for text in texts]
+def _search_shard(
+    length: int, texts: pa.Array, ids: pa.Array, stretches: pa.Array
+) -> tuple[list, np.ndarray, list]:
+    shard, ids = byte_symbols(texts.fill_null(b"")), ids.to_pylist()
+    starts, ends = word_bounds(shard)
+    firsts, spelled = np.searchsorted(starts, shard.offsets), _spelled(shard, starts, ends)
+    streams = [spelled[2 * first : 2 * end] for first, end in pairwise(firsts.tolist())]
 
     # A passage confirmed for one document is a later copy in all with a greater id as well.
-    owners = pc.list_parent_indices(passages).to_numpy().tolist()
     lowest_ids = {}
-    for passage, row in zip(passages.flatten().to_numpy(False), owners):
+    for row, start, end in _passages(stretches, length):
+        passage = streams[row][2 * start : 2 * end]
         lowest_ids[passage] = min(ids[row], lowest_ids.get(passage, ids[row]))
 
-    phrases, hits = list(lowest_ids.items()), [[] for _ in texts]
+    phrases, hits = list(lowest_ids.items()), [[] for _ in ids]
     for first in range(0, len(phrases), _AUTOMATON_PASSAGES):
         automaton = ahocorasick.Automaton()
         for passage, lowest_id in phrases[first : first + _AUTOMATON_PASSAGES]:
-            automaton.add_word(_spaced(passage), (len(passage) + 1, lowest_id))
+            automaton.add_word(passage, (len(passage) // 2, lowest_id))
         automaton.make_automaton()
         for stream, doc_id, own in zip(streams, ids, hits):
-            matches = automaton.iter(stream) if doc_id is not None else ()
-            own += [(end - size, end) for end, (size, lowest_id) in matches if doc_id >= lowest_id]
+            for last, (size, lowest_id) in automaton.iter(stream) if doc_id is not None else ():
+                if doc_id >= lowest_id:
+                    own.append((last // 2 + 1 - size, last // 2 + 1))
+
+    spans, kept = list(map(merge_spans, hits)), []
+    for text, own, offset, words in zip(texts.to_pylist(), spans, shard.offsets, pairwise(firsts)):
+        kept.append(_without_words(text, starts[slice(*words)] - offset, own))
+    return kept, np.diff(firsts), spans
+
 
-    spans = [_in_words(stream, merge_spans(own)) for stream, own in zip(streams, hits)]
-    n_words = [stream.count(" ") - 1 if stream.strip(" ") else 0 for stream in streams]
-    return list(map(_without_words, texts, spans)), n_words, spans
+def _spelled(shard: Symbols, starts: np.ndarray, ends: np.ndarray) -> str:
+    """Two characters per word, equal exactly for equal words.
+
+    They come from different alphabets, so only whole words match. The first is small, because an
+    automaton tries the branches of a state one by one.
+    """
+    if not len(starts):
+        return ""
+    bounds = np.column_stack([starts, ends]).ravel()
+    buffers = [None, pa.py_buffer(bounds), pa.py_buffer(shard.values)]
+    words_and_gaps = pa.Array.from_buffers(pa.large_binary(), len(bounds) - 1, buffers)
+    words = words_and_gaps.take(np.arange(0, len(bounds), 2))
+    numbers = words.dictionary_encode().indices.to_numpy()
+    characters = np.column_stack([ord("0") + (numbers & 31), 0x10000 + (numbers >> 5)])
+    return characters.astype("<u4").tobytes().decode("utf-32-le")
 
 
-def _spaced(words: bytes) -> str:
-    """A character per byte, between spaces so that only whole words match."""
-    return f" {words.decode('latin-1')} "
+def _passages(stretches: pa.Array, length: int) -> Iterator[tuple[int, int, int]]:
+    """The row and the span of words of each run of adjoining stretches.
 
+    A merged stretch stays by itself, so that the automaton finds its other places too.
+    """
+    rows = pc.list_parent_indices(stretches).to_numpy()
+    starts, counts, merged = (field.to_numpy(False) for field in stretches.flatten().flatten())
+    order = np.lexsort((starts, rows))
+    rows, starts, ends, merged = rows[order], starts[order], (starts + counts)[order], merged[order]
 
-def _in_words(stream: str, spans: list[tuple[int, int]]) -> list[tuple[int, int]]:
-    """Turn spans from one space of a stream to another into word numbers."""
-    bounds = [0, *(bound for span in spans for bound in span)]
-    numbers = np.cumsum([stream.count(" ", *between) for between in pairwise(bounds)]).tolist()
-    return list(zip(numbers[::2], numbers[1::2]))
+    begins = merged | np.roll(merged, 1) | (starts != np.roll(ends, 1))
+    for must_agree in (rows, starts // _PASSAGE_WINDOWS):
+        begins[run_starts(must_agree)] = True
+    ends = ends[np.roll(begins, -1)] + length - 1
+    return zip(rows[begins].tolist(), starts[begins].tolist(), ends.tolist())
 
 
-def _without_words(text: bytes | None, spans: list[tuple[int, int]]) -> str | None:
+def _without_words(
+    text: bytes | None, starts: np.ndarray, spans: list[tuple[int, int]]
+) -> str | None:
     if spans:
-        starts, _ = word_bounds(Symbols(np.frombuffer(text, np.uint8), np.array([0, len(text)])))
         text = b"".join(outside(text, np.append(starts, len(text))[np.array(spans)].tolist()))
     return None if text is None else text.decode(errors="replace")

@@ -44,7 +44,7 @@ def dedup_byte_strings(
     windows = Windows(length, min(anchor, length), of_words=False)
     copies = later_copies(docs, windows, partial(_start_earlier, length), False, group_fragments)
     span = F.expr(f"struct(start, start + windows + {length - 1} AS end)")
-    spans = per_document(copies.drop("text"), F.collect_list(span).alias("removed_spans"))
+    spans = per_document(copies, F.collect_list(span).alias("removed_spans"))
     return with_computed(
         docs.drop("removed_spans").join(spans, "doc_id", "left"),
         [F.col("text").cast("binary"), F.expr("coalesce(removed_spans, array())")],
