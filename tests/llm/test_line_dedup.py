@@ -14,6 +14,7 @@ from tests.llm import brute_force
 from tests.llm.corpora import ODD_TEXTS, by_id, documents, edited, prose
 from vouchbook.llm.buckets import linked_components
 from vouchbook.llm.line_dedup import _hashed_lines, are_similar, dedup_lines
+from vouchbook.operators.joins import lookup
 
 
 def similar(one, other, percent=80):
@@ -199,3 +200,18 @@ def test_lines_that_share_their_rarest_words_by_chance_are_no_candidates(spark,
     monkeypatch.setattr("vouchbook.llm.line_dedup.linked_components", recording)
     assert removed_places(spark, texts) == {(200, 0)}
     assert 2 <= len(candidates) < 10
+
+
+def test_no_words_are_fetched_for_unrelated_lines_that_share_a_block(spark, monkeypatch):
+    texts, fetched = {number: prose(number, 20) for number in range(40)}, []
+    texts[40] = edited(texts[0], [3])
+
+    def counting(rows, table, on, *arguments):
+        if on == "a":
+            fetched.append(rows.count())
+        return lookup(rows, table, on, *arguments)
+
+    monkeypatch.setattr("vouchbook.llm.line_dedup.lookup", counting)
+    result = by_id(dedup_lines(documents(spark, texts), block_bits=8))
+    assert {doc_id for doc_id, (_, removed) in result.items() if removed} == {40}
+    assert max(fetched) == 1
