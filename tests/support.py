@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
@@ -15,7 +16,7 @@ import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
@@ -157,6 +158,29 @@ def stored_records_read_by(action: Callable[[], Any]) -> int:
     return sum(counts)
 
 
+def shuffles_of(result: DataFrame) -> list[tuple[float, str]]:
+    """For each shuffle behind a result, about how many rows it moves, and its columns."""
+    result.collect()
+    explain = result.sparkSession._jvm.PythonSQLUtils.explainString
+    plan = explain(result._jdf.queryExecution(), "formatted")
+    columns = dict(re.findall(r"\((\d+)\) ShuffleQueryStage\nOutput.*?: (.*)", plan))
+    stages = re.findall(r"ShuffleQueryStage \((\d+)\), .*rowCount=([\d.E+]+)", plan)
+    return [(float(rows), columns[number]) for number, rows in stages]
+
+
+def shuffles_during(action: Callable[[], Any]) -> list[tuple[float, str]]:
+    """The same for all the tables that an action writes."""
+    write, shuffles = DataFrameWriter.parquet, []
+
+    def recording(writer, path):
+        shuffles.extend(shuffles_of(writer._df))
+        write(writer, path)
+
+    with patch.object(DataFrameWriter, "parquet", recording):
+        action()
+    return shuffles
+
+
 class Stopped(Exception):
     """Stands for a crash or a lost machine."""
 
