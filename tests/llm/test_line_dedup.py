@@ -14,6 +14,7 @@ from tests.llm import brute_force
 from tests.llm.corpora import ODD_TEXTS, by_id, documents, edited, prose
 from vouchbook.llm.buckets import linked_components
 from vouchbook.llm.line_dedup import _hashed_lines, are_similar, dedup_lines
+from vouchbook.llm.line_keys import word_commonness
 from vouchbook.operators.joins import lookup
 
 
@@ -215,3 +216,15 @@ def test_no_words_are_fetched_for_unrelated_lines_that_share_a_block(spark, monk
     result = by_id(dedup_lines(documents(spark, texts), block_bits=8))
     assert {doc_id for doc_id, (_, removed) in result.items() if removed} == {40}
     assert max(fetched) == 1
+
+
+def test_the_words_of_every_distinct_line_are_counted(spark, monkeypatch):
+    docs, counted = documents(spark, {number: prose(number % 30, 12) for number in range(50)}), []
+
+    def counting(lines):
+        counted.extend(map(len, lines.toArrow()["hashes"].to_pylist()))
+        return word_commonness(lines)
+
+    monkeypatch.setattr("vouchbook.llm.line_keys.word_commonness", counting)
+    assert dedup_lines(docs).where("text = ''").count() == 20
+    assert counted == [12] * 30
