@@ -6,7 +6,7 @@ import pytest
 
 from tests.ledgers import worked_example
 from tests.support import change, configured, entry, shuffles_during, tuples, write_tables
-from vouchbook.jobs.detail_store import DetailStore
+from vouchbook.jobs.detail_store import DetailStore, FullyFedDetailStore
 from vouchbook.jobs.repair import repair_detail
 from vouchbook.sources.tables import Tables
 from vouchbook.storage.versions import read_published
@@ -44,3 +44,10 @@ def test_a_repair_compares_whole_rows_only_where_checksums_differ(spark, tables,
     shuffles = shuffles_during(lambda: repair_detail(store, f"{tmp_path}/drift"))
     assert large(shuffles, "stored") == large(shuffles, "adjust_reasons") == 0
     assert tuples(read_published(spark, f"{tmp_path}/drift/stale").select("reward_id")) == [(100,)]
+
+
+def test_a_changed_account_shuffles_only_its_own_orders(tables, tmp_path):
+    store = FullyFedDetailStore(tables, str(tmp_path))
+    store.initialise()
+    assert large(shuffles_during(lambda: store.apply(user_changes=tables["user_changes"]))) == 0
+    assert tuples(store.table.written_since(1)["reward_id", "invitee_name"]) == [(101, "renamed")]
