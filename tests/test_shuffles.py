@@ -5,7 +5,15 @@ from datetime import datetime
 import pytest
 
 from tests.ledgers import worked_example
-from tests.support import change, configured, entry, shuffles_during, tuples, write_tables
+from tests.support import (
+    change,
+    configured,
+    entry,
+    shuffles_during,
+    shuffles_of,
+    tuples,
+    write_tables,
+)
 from vouchbook.jobs.detail_store import DetailStore, FullyFedDetailStore
 from vouchbook.jobs.repair import repair_detail
 from vouchbook.sources.tables import Tables
@@ -51,3 +59,11 @@ def test_a_changed_account_shuffles_only_its_own_orders(tables, tmp_path):
     store.initialise()
     assert large(shuffles_during(lambda: store.apply(user_changes=tables["user_changes"]))) == 0
     assert tuples(store.table.written_since(1)["reward_id", "invitee_name"]) == [(101, "renamed")]
+
+
+def test_neither_a_changed_entry_nor_reading_it_back_shuffles_the_store(tables, tmp_path):
+    store = DetailStore(tables, str(tmp_path))
+    store.initialise()
+    assert large(shuffles_during(lambda: store.apply(reward_changes=tables.reward_changes))) == 0
+    assert large(shuffles_of(store.read())) == 0
+    assert tuples(store.read().where("reward_id = 100").select("reward_amount")) == [(7,)]
