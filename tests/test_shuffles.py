@@ -1,6 +1,6 @@
 """How much of a ledger the jobs shuffle when no table is small enough to broadcast."""
 
-from datetime import datetime
+from datetime import date, datetime
 
 import pytest
 
@@ -9,6 +9,7 @@ from tests.support import (
     change,
     configured,
     entry,
+    frame,
     shuffles_during,
     shuffles_of,
     tuples,
@@ -18,7 +19,9 @@ from vouchbook.jobs.detail_store import DetailStore, FullyFedDetailStore
 from vouchbook.jobs.repair import repair_detail
 from vouchbook.sources.tables import Tables
 from vouchbook.storage.versions import read_published
+from vouchbook.streaming.feed import CitySummaryStream
 
+AS_OF = date(2024, 3, 15)
 IDS = range(100, 2100)
 
 
@@ -67,3 +70,17 @@ def test_neither_a_changed_entry_nor_reading_it_back_shuffles_the_store(tables,
     assert large(shuffles_during(lambda: store.apply(reward_changes=tables.reward_changes))) == 0
     assert large(shuffles_of(store.read())) == 0
     assert tuples(store.read().where("reward_id = 100").select("reward_amount")) == [(7,)]
+
+
+def test_a_feed_of_many_files_takes_no_more_passes_over_the_store(spark, tables, tmp_path):
+    files, batches = 6 * spark.sparkContext.defaultParallelism, []
+    changes = [change(number, "update", "2024-03-16", entry(number)) for number in range(files)]
+    feed = frame(spark, "reward_changes", changes).coalesce(1)
+    feed.write.option("maxRecordsPerFile", 1).parquet(f"{tmp_path}/reward_changes.parquet")
+
+    class Counting(CitySummaryStream):
+        def store(self, batch, batch_id, scratch):
+            batches.append(batch.count())
+
+    Counting(tables, f"{tmp_path}/output", as_of=AS_OF).replay(str(tmp_path), batches=3)
+    assert batches == [files // 3] * 3

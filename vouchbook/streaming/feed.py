@@ -60,6 +60,7 @@ class CitySummaryStream(StreamJob):
     """
 
     reads = "reward_changes"
+    scans_history = True
 
     def __init__(
         self, tables: Tables, output: str, rules: Rules = DEFAULT_RULES, *, as_of: date

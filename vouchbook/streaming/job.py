@@ -34,6 +34,8 @@ class StreamJob(ABC):
     #: The layouts of the table and of the rows kept by ``remember``; see ``KeyedTable``.
     layout: str | None = None
     memory_layout: str | None = None
+    #: Whether a batch may scan all history. A replay then takes no more batches for a longer feed.
+    scans_history = False
 
     def __init__(self, tables: Tables, output: str, rules: Rules = DEFAULT_RULES) -> None:
         self.spark = tables.spark
@@ -82,9 +84,10 @@ class StreamJob(ABC):
         copy_to = f"{self.output}/landing"
         landing, files = _landing_folder(self.spark, source, self.reads, copy_to, batches)
         cores = self.spark.sparkContext.defaultParallelism
+        share = max(files // batches, 1)
         # State partitions are never coalesced, so Spark's default number suits few clusters.
         with default_settings(self.spark, {"spark.sql.shuffle.partitions": str(cores)}):
-            query = self.follow(landing, files_per_batch=min(max(files // batches, 1), cores))
+            query = self.follow(landing, share if self.scans_history else min(share, cores))
         query.awaitTermination()
         return self.result()
 
