@@ -17,6 +17,7 @@ from tests.support import (
 )
 from vouchbook.jobs.detail_store import DetailStore, FullyFedDetailStore
 from vouchbook.jobs.repair import repair_detail
+from vouchbook.plans.reports.proposals import Proposal, proposal_impact
 from vouchbook.sources.tables import Tables
 from vouchbook.storage.versions import read_published
 from vouchbook.streaming.feed import CitySummaryStream
@@ -84,3 +85,11 @@ def test_a_feed_of_many_files_takes_no_more_passes_over_the_store(spark, tables,
 
     Counting(tables, f"{tmp_path}/output", as_of=AS_OF).replay(str(tmp_path), batches=3)
     assert batches == [files // 3] * 3
+
+
+def test_a_proposal_does_not_shuffle_the_ledger_again(tables):
+    def cost(**proposals):
+        return large(shuffles_during(lambda: proposal_impact(tables, AS_OF, proposals)))
+
+    lenient = Proposal(reversal_keywords=(), override_orders=tables.override_orders.limit(0))
+    assert 0 < cost(lenient=lenient) == cost()

@@ -10,8 +10,16 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vouchbook.operators.joins import stack
-from vouchbook.plans.ledger.reconciliation import counted_detail, in_scope
+from vouchbook.operators.grouping import merge_rows
+from vouchbook.operators.joins import among, stack
+from vouchbook.plans.ledger.entries import decode_entries
+from vouchbook.plans.ledger.lookups import lookups_for
+from vouchbook.plans.ledger.reconciliation import (
+    apply_lookups,
+    in_scope,
+    is_plain_adjustment,
+    pick_candidates,
+)
 from vouchbook.plans.reports.managers import (
     KPI_COLUMNS,
     KPI_INPUTS,
@@ -54,11 +62,15 @@ def proposal_impact(
 ) -> DataFrame:
     """Per proposal, the managers whose city or figures it would change, and by how much.
 
-    A manager who exists on one side only has no city on the other, and counts as 0 there. Proposals
-    that leave reconciliation alone share the current detail, condensed for the run date.
+    A manager who exists on one side only has no city on the other, and counts as 0 there. The
+    ledger is reconciled once, and for a proposal only the orders that it could treat differently.
     """
+    entries = decode_entries(tables.rewards, rules)
     with Scratch(tables.spark, "proposals") as scratch:
-        current = scratch.stage(_condensed_detail(tables, as_of, rules)).rows
+        lookups = lookups_for(entries, tables, KPI_INPUTS)
+        lookups = {key: scratch.stage(table).rows for key, table in lookups.items()}
+        condensed = partial(_condensed_detail, lookups, as_of)
+        current = scratch.stage(condensed(entries, tables, rules)).rows
         before = manager_kpis(in_scope(current, tables.city_rules), as_of, rules)
         names = F.explode(F.lit(list(proposals)).cast("array<string>")).alias("proposal")
         sides = [before.select("*", names, F.lit(-1).alias("sign"))]
@@ -66,7 +78,12 @@ def proposal_impact(
             new_tables, new_rules = proposal.applied_to(tables, rules)
             detail = current
             if proposal.changes_detail:
-                detail = scratch.stage(_condensed_detail(new_tables, as_of, new_rules)).rows
+                orders = scratch.stage(_orders_at_stake(entries, tables, rules, proposal)).rows
+                at_stake = scratch.stage(among(entries, orders)).rows
+                undone = condensed(at_stake, tables, rules).withColumn("copies", -F.col("copies"))
+                signed = stack(current, undone, condensed(at_stake, new_tables, new_rules))
+                merged = merge_rows(signed, copies=F.sum("copies"))
+                detail = scratch.stage(merged.where("copies > 0")).rows
             after = manager_kpis(in_scope(detail, new_tables.city_rules), as_of, new_rules)
             sides.append(after.withColumns({"proposal": F.lit(name), "sign": F.lit(1)}))
 
@@ -83,6 +100,19 @@ def proposal_impact(
         )
 
 
-def _condensed_detail(tables: Tables, as_of: date, rules: Rules) -> DataFrame:
+def _orders_at_stake(
+    entries: DataFrame, tables: Tables, rules: Rules, proposal: Proposal
+) -> DataFrame:
+    """The orders that join or leave the overrides, or have an adjustment that is judged anew."""
+    new_tables, new_rules = proposal.applied_to(tables, rules)
+    old, new = (side.override_orders.toDF("order_id") for side in (tables, new_tables))
+    judged_anew = entries.where(is_plain_adjustment(rules) != is_plain_adjustment(new_rules))
+    return stack(judged_anew.select("order_id"), old.subtract(new), new.subtract(old)).distinct()
+
+
+def _condensed_detail(
+    lookups: Mapping[str, DataFrame], as_of: date, entries: DataFrame, tables: Tables, rules: Rules
+) -> DataFrame:
     shrink = partial(condense, periods=report_periods(as_of), rules=rules)
-    return counted_detail(tables, KPI_INPUTS, rules, shrink)
+    candidates = pick_candidates(entries, tables, KPI_INPUTS, rules)
+    return apply_lookups(candidates, lookups, KPI_INPUTS, shrink)
