@@ -15,8 +15,10 @@ from tests.support import (
     tuples,
     write_tables,
 )
+from vouchbook.jobs.archive import archive_detail
 from vouchbook.jobs.detail_store import DetailStore, FullyFedDetailStore
 from vouchbook.jobs.repair import repair_detail
+from vouchbook.operators.ordered import number_rows
 from vouchbook.plans.reports.proposals import Proposal, proposal_impact
 from vouchbook.sources.tables import Tables
 from vouchbook.storage.versions import read_published
@@ -93,3 +95,16 @@ def test_a_proposal_does_not_shuffle_the_ledger_again(tables):
 
     lenient = Proposal(reversal_keywords=(), override_orders=tables.override_orders.limit(0))
     assert 0 < cost(lenient=lenient) == cost()
+
+
+def test_the_archive_shuffles_no_customer_as_a_manager_or_referrer(tables, tmp_path, monkeypatch):
+    shuffles = []
+
+    def recording(rows, *arguments):
+        shuffles.extend(shuffles_of(rows))
+        return number_rows(rows, *arguments)
+
+    monkeypatch.setattr("vouchbook.jobs.archive.number_rows", recording)
+    archive_detail(tables, str(tmp_path))
+    lookups = [(rows, columns) for rows, columns in shuffles if "order_id" not in columns]
+    assert large(lookups, "manager_name") == large(lookups, "referrer_name") == 0

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from vouchbook.operators.ordered import number_rows
 from vouchbook.plans.ledger.lookups import expand_copies
-from vouchbook.plans.ledger.reconciliation import DETAIL_COLUMNS, counted_detail
+from vouchbook.plans.ledger.reconciliation import DETAIL_COLUMNS, wide_detail
 from vouchbook.rules import DEFAULT_RULES, Rules
 from vouchbook.sources.tables import Tables
 from vouchbook.storage.versions import publish
@@ -18,7 +18,7 @@ def archive_detail(tables: Tables, output: str, rules: Rules = DEFAULT_RULES) ->
     ``line_no`` runs without gaps through all months. Rows without a time come first, in a month
     named ``undated``.
     """
-    detail = expand_copies(counted_detail(tables, [*DETAIL_COLUMNS, "reward_id"], rules))
+    detail = expand_copies(wide_detail(tables, [*DETAIL_COLUMNS, "reward_id"], rules))
     month = F.expr("coalesce(substring_index(string(date(ordered_at)), '-', 2), 'undated')")
     archive = (
         number_rows(detail, ["ordered_at", "reward_id"], "line_no")
