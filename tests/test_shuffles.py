@@ -19,6 +19,7 @@ from vouchbook.jobs.archive import archive_detail
 from vouchbook.jobs.detail_store import DetailStore, FullyFedDetailStore
 from vouchbook.jobs.repair import repair_detail
 from vouchbook.operators.ordered import number_rows
+from vouchbook.plans.ledger.queries import reconciled_detail
 from vouchbook.plans.reports.proposals import Proposal, proposal_impact
 from vouchbook.sources.tables import Tables
 from vouchbook.storage.versions import read_published
@@ -108,3 +109,8 @@ def test_the_archive_shuffles_no_customer_as_a_manager_or_referrer(tables, tmp_p
     archive_detail(tables, str(tmp_path))
     lookups = [(rows, columns) for rows, columns in shuffles if "order_id" not in columns]
     assert large(lookups, "manager_name") == large(lookups, "referrer_name") == 0
+
+
+def test_the_detail_is_not_shuffled_by_manager(spark, tables, source):
+    steps = ("order", "invitee", "referrer", "cost city", "time")
+    assert large(shuffles_of(reconciled_detail(spark, source)), "order_id") == len(steps)

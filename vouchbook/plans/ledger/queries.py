@@ -8,7 +8,7 @@ from vouchbook.plans.ledger.entries import decode_entries
 from vouchbook.plans.ledger.evidence import flag_abnormal_rows, rank_override_entries
 from vouchbook.plans.ledger.lookups import ENRICHED_COLUMNS, enrich, expand_copies
 from vouchbook.plans.ledger.orders import order_lifecycles
-from vouchbook.plans.ledger.reconciliation import counted_detail, scoped_detail
+from vouchbook.plans.ledger.reconciliation import scoped_detail, wide_detail
 from vouchbook.rules import DEFAULT_RULES, Rules
 from vouchbook.sources.tables import Tables, read_table
 
@@ -34,7 +34,7 @@ def enriched_ledger(spark: SparkSession, source: str, rules: Rules = DEFAULT_RUL
 
 def reconciled_detail(spark: SparkSession, source: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """The ledger after cancelled, adjusted and hand-settled orders are reconciled, by time."""
-    detail = counted_detail(Tables.from_parquet(spark, source), rules=rules)
+    detail = wide_detail(Tables.from_parquet(spark, source), rules=rules)
     return expand_copies(detail, order_by="ordered_at")
 
 
