@@ -21,6 +21,7 @@ from vouchbook.jobs.repair import repair_detail
 from vouchbook.operators.ordered import number_rows
 from vouchbook.plans.ledger.queries import reconciled_detail
 from vouchbook.plans.reports.proposals import Proposal, proposal_impact
+from vouchbook.plans.trends.point_in_time import scorecards_as_known
 from vouchbook.sources.tables import Tables
 from vouchbook.storage.versions import read_published
 from vouchbook.streaming.feed import CitySummaryStream
@@ -114,3 +115,11 @@ def test_the_archive_shuffles_no_customer_as_a_manager_or_referrer(tables, tmp_p
 def test_the_detail_is_not_shuffled_by_manager(spark, tables, source):
     steps = ("order", "invitee", "referrer", "cost city", "time")
     assert large(shuffles_of(reconciled_detail(spark, source)), "order_id") == len(steps)
+
+
+def test_past_scorecards_shuffle_no_untouched_raw_entry_and_no_change_once_per_date(spark, tables):
+    changes = [change(number, "update", "2024-03-10", entry(number)) for number in IDS[:300]]
+    changed = tables.replacing(reward_changes=frame(spark, "reward_changes", changes))
+    run_dates = [date(2024, 3, day) for day in range(16, 23)]
+    shuffles = shuffles_of(scorecards_as_known(changed, run_dates))
+    assert large(shuffles, "reward_id") == 0

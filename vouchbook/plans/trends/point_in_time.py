@@ -10,14 +10,14 @@ from collections.abc import Sequence
 from datetime import date
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from vouchbook.functions.periods import day_of, midnight
-from vouchbook.operators.joins import lookup, stack
+from vouchbook.operators.joins import among, lookup, stack
 from vouchbook.plans.ledger.changes import as_changes, deciding_changes, without_deletions
 from vouchbook.plans.ledger.entries import decode_entries
-from vouchbook.plans.ledger.lookups import counted_lookups
+from vouchbook.plans.ledger.lookups import lookups_for
 from vouchbook.plans.ledger.reconciliation import apply_lookups, in_scope, pick_candidates
 from vouchbook.plans.reports.managers import (
     KPI_COLUMNS,
@@ -54,14 +54,11 @@ def _details_as_known(tables: Tables, run_dates: list[date], rules: Rules) -> Da
     and condensed once, with a null ``as_of``, and then copied to every date.
     """
     changes = tables.reward_changes.where(F.col("changed_at") < midnight(run_dates[-1]))
-    changed = tables.rewards.join(changes.select("reward_id").distinct(), "reward_id", "left_semi")
+    changed = among(tables.rewards, changes.select("reward_id").distinct())
     touched = checkpoint(stack(changed, changes).select("order_num").distinct())
 
-    states = stack(as_changes(lookup(tables.rewards, touched, "order_num", "left_semi")), changes)
-    known = states.withColumn("as_of", F.explode(F.lit(run_dates))).where(
-        "changed_at IS NULL OR date(changed_at) < as_of"
-    )
-    versions = decode_entries(without_deletions(deciding_changes(known, ["as_of"])), rules)
+    states = stack(as_changes(among(tables.rewards, touched)), changes)
+    versions = decode_entries(without_deletions(_deciding_on(states, run_dates)), rules)
     moving = pick_candidates(versions, tables, ["as_of", *KPI_INPUTS], rules, within=["as_of"])
 
     entries = decode_entries(tables.rewards, rules)
@@ -69,8 +66,29 @@ def _details_as_known(tables: Tables, run_dates: list[date], rules: Rules) -> Da
         touched.toDF("order_id"), "order_id", "left_anti"
     )
 
-    lookups = counted_lookups(tables, KPI_INPUTS)
+    lookups = lookups_for(stack(entries, decode_entries(changes, rules)), tables, KPI_INPUTS)
     shrink = partial(condense, periods={"span": reporting_span(run_dates)}, rules=rules)
     detail = apply_lookups(stack(moving, steady), lookups, ["as_of", *KPI_INPUTS], shrink)
     dates = F.when(F.col("as_of").isNull(), F.lit(run_dates)).otherwise(F.array("as_of"))
     return in_scope(detail, tables.city_rules).withColumn("as_of", F.explode(dates))
+
+
+def _deciding_on(states: DataFrame, run_dates: list[date]) -> DataFrame:
+    """Each entry's deciding change on each run date, as ``as_of``.
+
+    A change decides from the first date that knows it until one that knows a higher change. Rows
+    are copied to their dates only after the shuffles, and a window holds one row per date at most.
+    """
+    dates, time = F.lit(run_dates), F.col("changed_at")
+    first = F.array_min(F.filter(dates, lambda as_of: time.isNull() | (day_of(time) < as_of)))
+    ranked = Window.partitionBy("reward_id").orderBy(
+        *map(F.desc, ("change_id", "change_type", "changed_at"))
+    )
+    higher = ranked.rowsBetween(Window.unboundedPreceding, -1)
+    return (
+        deciding_changes(states.withColumn("known_on", first), ["known_on"])
+        .withColumn("outdated_on", F.min("known_on").over(higher))
+        .withColumn("as_of", F.explode(dates))
+        .where("as_of >= known_on AND (outdated_on IS NULL OR as_of < outdated_on)")
+        .drop("known_on", "outdated_on")
+    )
