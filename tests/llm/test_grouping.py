@@ -53,3 +53,23 @@ def test_buckets_give_the_components_of_all_their_pairs_from_few_comparisons(spa
     links = [(a, b) for a, b in pairs if a // 1000 == b // 1000]
     assert found == without_roots(brute_force.components(range(6000), links))
     assert sum(compared) < 5 * len(members)
+
+
+def test_buckets_are_pooled_only_where_that_spares_comparisons(spark):
+    # Thirty buckets hold nearly the same crowd; a hundred others have only item 9000 in common.
+    crowd = [(bucket, item) for bucket in range(1, 31) for item in range(40) if item != bucket]
+    spokes = [(bucket, item) for bucket in range(100, 200) for item in (bucket, bucket + 100, 9000)]
+    compared = []
+
+    def confirm(tiles):
+        left = tiles.where("is_left").selectExpr("tile", "id AS a", "rank AS a_rank")
+        pairs = left.join(tiles.where("NOT is_left"), "tile").where("a_rank < rank")
+        compared.extend(tuple(sorted(pair)) for pair in tuples(pairs.select("a", "id")))
+        return pairs.where("a = 7 AND id = 8 OR a = 250 AND id = 9000").select("a", "id")
+
+    with Scratch(spark, "test") as scratch:
+        rows = pairs_frame(spark, crowd + spokes, "bucket", "id").selectExpr("*", "1 AS weight")
+        shared = scratch.stage(shared_buckets(rows)).rows
+        found = dict(tuples(linked_components(shared, confirm, scratch, tile_side=32, pool=True)))
+    assert found == {8: 7, 9000: 250}
+    assert len(compared) == len(set(compared)) == 40 * 39 // 2 + 3 * 100

@@ -62,6 +62,15 @@ def removed_places(spark, texts, percent=80):
     return {(doc_id, number) for doc_id, (_, removed) in result.items() for number in removed}
 
 
+def quoting_lines():
+    """Forty lines that share most of a passage but are not quite similar, and one near copy."""
+    rng, passage, texts = random.Random(6), prose(0, 60).split(), {}
+    for number in range(40):
+        quoted = [passage[at] for at in sorted(rng.sample(range(60), 57))]
+        texts[number] = " ".join(quoted + [passage[number]] * 18)
+    return {**texts, 40: edited(texts[39], [3])}
+
+
 @pytest.mark.parametrize(("block_bits", "length"), [(32, 120), (16, 15)])
 def test_removed_lines_are_those_that_brute_force_finds(spark, block_bits, length):
     rng, bases = random.Random(0), [prose(seed, length) for seed in range(3)]
@@ -218,6 +227,22 @@ def test_no_words_are_fetched_for_unrelated_lines_that_share_a_block(spark, monk
     assert max(fetched) == 1
 
 
+def test_lines_around_one_passage_do_not_meet_again_in_every_bucket(spark, monkeypatch):
+    texts, met = quoting_lines(), []
+
+    def counting(members, confirm, *arguments):
+        def counted(tiles):
+            left = tiles.where("is_left").selectExpr("tile", "rank AS lower")
+            met.append(left.join(tiles.where("NOT is_left"), "tile").where("lower < rank").count())
+            return confirm(tiles)
+
+        return linked_components(members, counted, *arguments)
+
+    monkeypatch.setattr("vouchbook.llm.line_dedup.linked_components", counting)
+    assert removed_places(spark, texts) == later_lines(texts) == {(40, 0)}
+    assert sum(met) < 8 * len(list(combinations(texts, 2)))
+
+
 def test_the_words_of_every_distinct_line_are_counted(spark, monkeypatch):
     docs, counted = documents(spark, {number: prose(number % 30, 12) for number in range(50)}), []
 
