@@ -14,7 +14,7 @@ from tests.llm import brute_force
 from tests.llm.corpora import ODD_TEXTS, by_id, documents, edited, prose
 from vouchbook.llm.buckets import linked_components
 from vouchbook.llm.line_dedup import _hashed_lines, are_similar, dedup_lines
-from vouchbook.llm.line_keys import word_commonness
+from vouchbook.llm.line_keys import FINE_SKETCH, fine_sketches, may_be_similar, word_commonness
 from vouchbook.operators.joins import lookup
 
 
@@ -243,6 +243,30 @@ def test_lines_around_one_passage_do_not_meet_again_in_every_bucket(spark, monke
     assert sum(met) < 8 * len(list(combinations(texts, 2)))
 
 
+def test_words_are_seldom_fetched_for_lines_that_only_share_a_passage(spark, monkeypatch):
+    texts, fetched = quoting_lines(), []
+
+    def counting(rows, table, on, *arguments):
+        if on == "a":
+            fetched.append(rows.count())
+        return lookup(rows, table, on, *arguments)
+
+    monkeypatch.setattr("vouchbook.llm.line_dedup.lookup", counting)
+    assert removed_places(spark, texts) == {(40, 0)}
+    assert sum(fetched) < 2 * len(texts)
+
+
+def test_fine_sketches_dismiss_no_similar_pair_however_often_a_word_repeats(spark):
+    rng, lines = random.Random(7), []
+    for length in range(1, 400):
+        words = rng.choices(prose(length, 3).split(), [6, 2, 1], k=length)
+        lines += [words, words[length // 5 :] + ["new"] * rng.choice([0, length // 5])]
+    sketches = fine_sketches(spark.createDataFrame(enumerate(lines), ["id", "words"]))
+    meet = F.expr("one.id % 2 = 0 AND other.id = one.id + 1")
+    possible = may_be_similar("one", "other", 80, FINE_SKETCH)
+    assert sketches.alias("one").join(sketches.alias("other"), meet & possible).count() == 399
+
+
 def test_the_words_of_every_distinct_line_are_counted(spark, monkeypatch):
     docs, counted = documents(spark, {number: prose(number % 30, 12) for number in range(50)}), []
 
