@@ -73,3 +73,22 @@ def test_buckets_are_pooled_only_where_that_spares_comparisons(spark):
         found = dict(tuples(linked_components(shared, confirm, scratch, tile_side=32, pool=True)))
     assert found == {8: 7, 9000: 250}
     assert len(compared) == len(set(compared)) == 40 * 39 // 2 + 3 * 100
+
+
+def test_a_crowd_among_unlike_items_is_compared_once_and_in_three_passes(spark):
+    # The items below 100 are similar to each other, and the others to none.
+    passes = []
+
+    def confirm(tiles):
+        left = tiles.where("is_left").selectExpr("tile", "id AS a", "rank AS a_rank")
+        pairs = left.join(tiles.where("NOT is_left"), "tile").where("a_rank < rank")
+        links = pairs.where("a < 100 AND id < 100").select("a", "id")
+        passes.append(links.count())
+        return links
+
+    with Scratch(spark, "test") as scratch:
+        rows = spark.range(300).selectExpr("1L AS bucket", "id", "1 AS weight")
+        shared = scratch.stage(shared_buckets(rows)).rows
+        found = dict(tuples(linked_components(shared, confirm, scratch, tile_side=8)))
+    assert found == dict.fromkeys(range(1, 100), 0)
+    assert passes == [99, 0, 0]

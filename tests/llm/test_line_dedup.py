@@ -13,8 +13,15 @@ from xxhash import xxh64_intdigest
 from tests.llm import brute_force
 from tests.llm.corpora import ODD_TEXTS, by_id, documents, edited, prose
 from vouchbook.llm.buckets import linked_components
-from vouchbook.llm.line_dedup import _hashed_lines, are_similar, dedup_lines
-from vouchbook.llm.line_keys import FINE_SKETCH, fine_sketches, may_be_similar, word_commonness
+from vouchbook.llm.corpus import stored
+from vouchbook.llm.line_dedup import _hashed_lines, are_similar, dedup_lines, normalised_words
+from vouchbook.llm.line_keys import (
+    FINE_SKETCH,
+    fine_sketches,
+    may_be_similar,
+    with_pigeonhole_keys,
+    word_commonness,
+)
 from vouchbook.operators.joins import lookup
 
 
@@ -277,3 +284,41 @@ def test_the_words_of_every_distinct_line_are_counted(spark, monkeypatch):
     monkeypatch.setattr("vouchbook.llm.line_keys.word_commonness", counting)
     assert dedup_lines(docs).where("text = ''").count() == 20
     assert counted == [12] * 30
+
+
+def test_the_texts_are_split_into_words_once(spark, monkeypatch):
+    calls = []
+
+    def counting(line):
+        calls.append(line)
+        return normalised_words(line)
+
+    monkeypatch.setattr("vouchbook.llm.line_dedup.normalised_words", counting)
+    assert removed_places(spark, {1: prose(0, 20), 2: edited(prose(0, 20), [3])}) == {(2, 0)}
+    assert len(calls) == 1
+
+
+@pytest.mark.parametrize("percent", [49, 50, 65, 80, 90])
+def test_similar_lines_share_one_of_about_two_keys_per_edit(spark, percent):
+    rng, lines = random.Random(8), []
+    for length in [*range(10, 70)] * 20:
+        words = [rng.getrandbits(63) for _ in range(length)]
+        other, deleted_share = list(words), rng.choice([0, 0.1, 0.5, 1])
+        # Edits that are no neighbours break the most pairs, and a new word is the rarest.
+        for at in rng.sample(range(0, length, 2), length * (100 - percent) // 100):
+            other[at] = None if rng.random() < deleted_share else rng.getrandbits(63)
+        lines += [words, [word for word in other if word is not None]]
+    rows = spark.createDataFrame(pa.table({"hashes": lines, "length": list(map(len, lines))}))
+    rows = stored(rows.coalesce(1), "test")
+    keys = with_pigeonhole_keys(rows, percent).toArrow()["keys"].to_pylist()
+    assert all(set(one) & set(other) for one, other in zip(keys[::2], keys[1::2]))
+    for words, own in zip(lines, keys):
+        if (edits := len(words) * (100 - percent) // 100) > 1:
+            assert len(own) <= 2 * edits + 2
+
+
+def test_words_whose_hashes_pick_one_character_are_still_told_apart(spark, monkeypatch):
+    monkeypatch.setattr("vouchbook.llm.line_dedup._CHARACTERS", 8)
+    rng, vocabulary = random.Random(9), prose(0, 9).split()
+    pairs = list(combinations([rng.sample(vocabulary, 7) for _ in range(60)], 2))
+    assert verdicts(spark, pairs, 40) == [similar(one, other, 40) for one, other in pairs]
