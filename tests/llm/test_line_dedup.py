@@ -19,6 +19,7 @@ from vouchbook.llm.line_keys import (
     FINE_SKETCH,
     fine_sketches,
     may_be_similar,
+    rarest_token_buckets,
     with_pigeonhole_keys,
     word_commonness,
 )
@@ -263,6 +264,54 @@ def test_words_are_seldom_fetched_for_lines_that_only_share_a_passage(spark, mon
     assert sum(fetched) < 2 * len(texts)
 
 
+def test_comparisons_grow_in_step_with_the_lines_that_quote_one_passage(spark, monkeypatch):
+    def tile_rows(quotes):
+        # Around the passage, three words in four are common ones. Each line has one near copy.
+        rng, common, texts, counts = random.Random(10), prose(1, 20).split(), {}, []
+        for number in range(quotes):
+            own = rng.choices(common, k=72)
+            own[::4] = prose(number + 2, 18).split()
+            texts[number] = " ".join([*own[:36], prose(0, 28), *own[36:]])
+            texts[1000 + number] = edited(texts[number], [3])
+
+        def counting(members, confirm, *arguments):
+            def counted(tiles):
+                counts.append(tiles.count())
+                return confirm(tiles)
+
+            return linked_components(members, counted, *arguments)
+
+        monkeypatch.setattr("vouchbook.llm.line_dedup.linked_components", counting)
+        assert removed_places(spark, texts) == {(1000 + number, 0) for number in range(quotes)}
+        return sum(counts)
+
+    assert tile_rows(500) < 6 * tile_rows(100)
+
+
+@pytest.mark.parametrize("percent", [30, 50, 80])
+def test_similar_lines_of_different_components_share_a_bucket_of_a_rare_token(spark, percent):
+    rng, lines = random.Random(11), []
+    for length in [*range(2, 60)] * 10:
+        words = rng.choices(range(rng.choice([3, 50, 2**62])), k=length)
+        other, deleted_share = list(words), rng.choice([0, 0.1, 0.5, 1])
+        for at in rng.sample(range(length), length * (100 - percent) // 100):
+            other[at] = None if rng.random() < deleted_share else rng.getrandbits(63)
+        lines += [words, [word for word in other if word is not None]]
+    words = spark.createDataFrame(pa.table({"id": range(len(lines)), "words": lines}))
+    items = spark.range(len(lines)).selectExpr("id", "id AS component", "1L AS weight")
+    buckets = [set() for _ in lines]
+    for row in rarest_token_buckets(words, percent, items).collect():
+        buckets[row.id].add(row.bucket)
+    assert all(one & other for one, other in zip(buckets[::2], buckets[1::2]))
+
+
+def test_buckets_too_crowded_for_one_task_lose_no_link(spark, monkeypatch):
+    monkeypatch.setattr("vouchbook.llm.line_keys._SEARCHED_MEMBERS", 20)
+    rng, words = random.Random(12), prose(0, 3).split()
+    texts = {number: " ".join(rng.choices(words, [4, 2, 1], k=11)) for number in range(60)}
+    assert removed_places(spark, texts) == later_lines(texts)
+
+
 def test_fine_sketches_dismiss_no_similar_pair_however_often_a_word_repeats(spark):
     rng, lines = random.Random(7), []
     for length in range(1, 400):
