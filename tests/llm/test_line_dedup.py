@@ -12,6 +12,7 @@ from xxhash import xxh64_intdigest
 
 from tests.llm import brute_force
 from tests.llm.corpora import ODD_TEXTS, by_id, documents, edited, prose
+from tests.support import shuffles_during
 from vouchbook.llm.buckets import linked_components
 from vouchbook.llm.corpus import stored
 from vouchbook.llm.line_dedup import _hashed_lines, are_similar, dedup_lines, normalised_words
@@ -235,6 +236,14 @@ def test_no_words_are_fetched_for_unrelated_lines_that_share_a_block(spark, monk
     assert max(fetched) == 1
 
 
+def test_the_words_of_lines_without_a_candidate_are_not_shuffled_again(spark):
+    texts = {number: prose(number, 20) for number in range(500)}
+    docs = documents(spark, {**texts, 500: edited(texts[0], [3])})
+    shuffles = shuffles_during(lambda: dedup_lines(docs))
+    assert shuffles
+    assert sum(rows for rows, columns in shuffles if "hashes" in columns) < 10
+
+
 def test_lines_around_one_passage_do_not_meet_again_in_every_bucket(spark, monkeypatch):
     texts, met = quoting_lines(), []
 
