@@ -275,11 +275,11 @@ def test_words_are_seldom_fetched_for_lines_that_only_share_a_passage(spark, mon
 
 def test_comparisons_grow_in_step_with_the_lines_that_quote_one_passage(spark, monkeypatch):
     def tile_rows(quotes):
-        # Around the passage, three words in four are common ones. Each line has one near copy.
+        # Rare words precede the passage and common ones follow it. Each line has one near copy.
         rng, common, texts, counts = random.Random(10), prose(1, 20).split(), {}, []
         for number in range(quotes):
             own = rng.choices(common, k=72)
-            own[::4] = prose(number + 2, 18).split()
+            own[:36] = prose(number + 2, 36).split()
             texts[number] = " ".join([*own[:36], prose(0, 28), *own[36:]])
             texts[1000 + number] = edited(texts[number], [3])
 
